@@ -1,0 +1,14 @@
+"""Row filters shared by the reports."""
+
+from __future__ import annotations
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def having_values(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of `columns` is null. Unlike `dropna`, this reaches the scan."""
+    return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
