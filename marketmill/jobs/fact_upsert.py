@@ -1,0 +1,128 @@
+"""Keep the stored order fact current from numbered loads, without rebuilding it.
+
+Every load's raw rows are kept. An order that a load touches is rebuilt from all raw rows that
+belong to it, by the same code as a full build, so both give the same result. The fact is
+partitioned by purchase month, and only the months of touched orders are rewritten.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketmill.checkpoints import materialize
+from marketmill.functions.fact import UNKNOWN_CATEGORY, purchase_date
+from marketmill.functions.numbers import DEFAULT_USD_RATE
+from marketmill.functions.times import month_label
+from marketmill.jobs.outputs import run_together
+from marketmill.jobs.warehouse import FACT
+from marketmill.marketplace import Marketplace
+from marketmill.operators.joins import join_with_nulls, union_all
+from marketmill.sources import feeds, files
+from marketmill.sources.feeds import Feed
+from marketmill.sources.tables import (
+    finish_replacement,
+    is_complete,
+    read_table,
+    replace_partitions,
+    write_table,
+)
+
+MONTH = "order_month"
+UNDATED = "undated"
+_RECEIVED = "received"
+
+
+def merge_load(
+    spark: SparkSession,
+    warehouse: str,
+    load: int,
+    delivered: Mapping[Feed, DataFrame],
+    usd_rate: float = DEFAULT_USD_RATE,
+) -> DataFrame:
+    """Merge raw rows for any of the fact's feeds, and return the stored fact.
+
+    The first load creates the fact. `last_load` is the latest load that touched a row's order.
+    A number stands for one delivery: merging it again, also after a stop, changes nothing.
+    """
+    finish_replacement(spark, warehouse, FACT, MONTH)
+    run_together(
+        spark,
+        (
+            partial(write_table, rows, _history_folder(warehouse, feed), f"load={load}")
+            for feed, rows in delivered.items()
+        ),
+    )
+    history = Marketplace(partial(_read_history, spark, warehouse), usd_rate)
+    if not is_complete(spark, warehouse, FACT):
+        return write_table(_stamped(history.fact(), load), warehouse, FACT, MONTH)
+
+    touched = materialize(_touched_orders(delivered, history))
+    rebuilt = materialize(_stamped(_restricted(history, touched).fact(), load))
+    # Raw rows are only ever added, so an order's new rows cover every month of its old ones.
+    months = [month for (month,) in rebuilt.select(MONTH).distinct().collect()]
+    stored = read_table(spark, warehouse, FACT, rebuilt.schema).where(F.col(MONTH).isin(months))
+    newer = stored.where(F.col("last_load") > load).groupBy("order_id").agg(
+        F.max("last_load").alias("newer_load")
+    )
+    replacements = (
+        join_with_nulls(rebuilt, newer, "order_id", "left")
+        .withColumn("last_load", F.greatest("last_load", "newer_load"))
+        .drop("newer_load")
+    )
+    kept = join_with_nulls(stored, touched, "order_id", "anti")
+    replace_partitions(kept.unionByName(replacements), warehouse, FACT, MONTH)
+    return read_table(spark, warehouse, FACT, rebuilt.schema)
+
+
+def _history_folder(warehouse: str, feed: Feed) -> str:
+    return files.child(warehouse, _RECEIVED, feed.name)
+
+
+def _read_history(spark: SparkSession, warehouse: str, feed: Feed) -> DataFrame:
+    folder = _history_folder(warehouse, feed)
+    loads = [name for name in files.list_names(spark, folder) if is_complete(spark, folder, name)]
+    return spark.read.schema(feed.schema).parquet(*(files.child(folder, name) for name in loads))
+
+
+def _stamped(fact: DataFrame, load: int) -> DataFrame:
+    month = F.coalesce(month_label(purchase_date()), F.lit(UNDATED))
+    return fact.withColumns({"last_load": F.lit(load).cast("bigint"), MONTH: month})
+
+
+def _touched_orders(delivered: Mapping[Feed, DataFrame], history: Marketplace) -> DataFrame:
+    """The order ids that the load names, or reaches through a customer, product or category."""
+    orders = [history.raw(feeds.ORDERS).limit(0)]
+    orders += [rows for feed, rows in delivered.items() if "order_id" in feed.declared]
+    if feeds.CUSTOMERS in delivered:
+        orders.append(_matching(history.raw(feeds.ORDERS), delivered[feeds.CUSTOMERS], "customer_id"))
+    products = [delivered[feeds.PRODUCTS]] if feeds.PRODUCTS in delivered else []
+    if feeds.TRANSLATIONS in delivered:
+        name = "product_category_name"
+        filed, translated = history.raw(feeds.PRODUCTS), delivered[feeds.TRANSLATIONS]
+        products.append(
+            _matching(*(rows.fillna({name: UNKNOWN_CATEGORY}) for rows in (filed, translated)), name)
+        )
+    if products:
+        orders.append(_matching(history.raw(feeds.ITEMS), union_all(products), "product_id"))
+    return union_all(rows.select("order_id") for rows in orders).distinct()
+
+
+def _restricted(history: Marketplace, touched: DataFrame) -> Marketplace:
+    """The part of the history that the `touched` orders are built from."""
+    part = {
+        feed: _matching(history.raw(feed), touched, "order_id")
+        for feed in (feeds.ITEMS, feeds.PAYMENTS, feeds.REVIEWS)
+    }
+    orders = join_with_nulls(history.raw(feeds.ORDERS), touched, "order_id", "semi")
+    part[feeds.ORDERS] = orders
+    part[feeds.CUSTOMERS] = _matching(history.raw(feeds.CUSTOMERS), orders, "customer_id")
+    part[feeds.PRODUCTS] = _matching(history.raw(feeds.PRODUCTS), part[feeds.ITEMS], "product_id")
+    return history.replacing(part)
+
+
+def _matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    return rows.join(wanted.select(key).distinct(), key, "semi")
