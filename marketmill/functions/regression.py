@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 Matrix = Sequence[Sequence[Column]]
 
 
-def varies(name: str) -> Column:
+def varies(column: Column | str) -> Column:
     """Whether a column holds two different values.
 
     A variance merged from several partitions need not be exactly zero for a constant column.
     """
-    return F.min(name) < F.max(name)
+    return F.min(column) < F.max(column)
 
 
 def correlation(x: str, y: str) -> Column:

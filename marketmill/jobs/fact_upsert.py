@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
-from marketmill.functions.fact import UNKNOWN_CATEGORY, purchase_date
+from marketmill.functions.fact import purchase_date
 from marketmill.functions.numbers import DEFAULT_USD_RATE
 from marketmill.functions.times import month_label
 from marketmill.jobs.outputs import run_together
 from marketmill.jobs.warehouse import FACT
 from marketmill.marketplace import Marketplace
-from marketmill.operators.joins import join_with_nulls, union_all
+from marketmill.operators.cleaning import fill_missing_text
+from marketmill.operators.joins import join_with_nulls
+from marketmill.operators.model import FACT_SCHEMA
+from marketmill.operators.rows import union_all
 from marketmill.sources import feeds, files
 from marketmill.sources.feeds import Feed
 from marketmill.sources.tables import (
@@ -34,6 +37,7 @@ from marketmill.sources.tables import (
 MONTH = "order_month"
 UNDATED = "undated"
 _RECEIVED = "received"
+_SCHEMA = f"{FACT_SCHEMA}, last_load bigint, {MONTH} string"
 
 
 def merge_load(
@@ -45,37 +49,45 @@ def merge_load(
 ) -> DataFrame:
     """Merge raw rows for any of the fact's feeds, and return the stored fact.
 
-    The first load creates the fact. `last_load` is the latest load that touched a row's order.
-    A number stands for one delivery: merging it again, also after a stop, changes nothing.
+    The first load creates the fact. `last_load` is the load that last touched a row's order.
+    A number stands for one delivery: a merge that was stopped is redone, a finished one is not.
     """
-    finish_replacement(spark, warehouse, FACT, MONTH)
-    run_together(
-        spark,
-        (
-            partial(write_table, rows, _history_folder(warehouse, feed), f"load={load}")
-            for feed, rows in delivered.items()
-        ),
+    finish_replacement(spark, warehouse, FACT)
+    receipt = files.child(warehouse, _RECEIVED, f"_merged-{load}")
+    if not (files.exists(spark, receipt) and is_complete(spark, warehouse, FACT)):
+        history = _receive(spark, warehouse, load, delivered, usd_rate)
+        if is_complete(spark, warehouse, FACT):
+            _rebuild_orders(_touched_orders(delivered, history), history, warehouse, load)
+        else:
+            write_table(_stamped(history.fact(), load), warehouse, FACT, MONTH)
+        files.write_marker(spark, receipt)
+    return read_table(spark, warehouse, FACT, _SCHEMA)
+
+
+def _receive(
+    spark: SparkSession,
+    warehouse: str,
+    load: int,
+    delivered: Mapping[Feed, DataFrame],
+    usd_rate: float,
+) -> Marketplace:
+    """Store the load's raw rows, and return everything received so far."""
+    writes = (
+        partial(write_table, rows, _history_folder(warehouse, feed), f"load-{load}")
+        for feed, rows in delivered.items()
     )
-    history = Marketplace(partial(_read_history, spark, warehouse), usd_rate)
-    if not is_complete(spark, warehouse, FACT):
-        return write_table(_stamped(history.fact(), load), warehouse, FACT, MONTH)
+    run_together(spark, writes)
+    return Marketplace(partial(_read_history, spark, warehouse), usd_rate)
+
 
-    touched = materialize(_touched_orders(delivered, history))
-    rebuilt = materialize(_stamped(_restricted(history, touched).fact(), load))
+def _rebuild_orders(orders: DataFrame, history: Marketplace, warehouse: str, load: int) -> None:
+    orders = materialize(orders)
+    rebuilt = materialize(_stamped(_restricted(history, orders).fact(), load))
     # Raw rows are only ever added, so an order's new rows cover every month of its old ones.
     months = [month for (month,) in rebuilt.select(MONTH).distinct().collect()]
-    stored = read_table(spark, warehouse, FACT, rebuilt.schema).where(F.col(MONTH).isin(months))
-    newer = stored.where(F.col("last_load") > load).groupBy("order_id").agg(
-        F.max("last_load").alias("newer_load")
-    )
-    replacements = (
-        join_with_nulls(rebuilt, newer, "order_id", "left")
-        .withColumn("last_load", F.greatest("last_load", "newer_load"))
-        .drop("newer_load")
-    )
-    kept = join_with_nulls(stored, touched, "order_id", "anti")
-    replace_partitions(kept.unionByName(replacements), warehouse, FACT, MONTH)
-    return read_table(spark, warehouse, FACT, rebuilt.schema)
+    stored = read_table(orders.sparkSession, warehouse, FACT, _SCHEMA)
+    kept = join_with_nulls(stored.where(F.col(MONTH).isin(months)), orders, "order_id", "anti")
+    replace_partitions(kept.unionByName(rebuilt), warehouse, FACT, MONTH)
 
 
 def _history_folder(warehouse: str, feed: Feed) -> str:
@@ -95,20 +107,22 @@ def _stamped(fact: DataFrame, load: int) -> DataFrame:
 
 def _touched_orders(delivered: Mapping[Feed, DataFrame], history: Marketplace) -> DataFrame:
     """The order ids that the load names, or reaches through a customer, product or category."""
-    orders = [history.raw(feeds.ORDERS).limit(0)]
-    orders += [rows for feed, rows in delivered.items() if "order_id" in feed.declared]
-    if feeds.CUSTOMERS in delivered:
-        orders.append(_matching(history.raw(feeds.ORDERS), delivered[feeds.CUSTOMERS], "customer_id"))
-    products = [delivered[feeds.PRODUCTS]] if feeds.PRODUCTS in delivered else []
-    if feeds.TRANSLATIONS in delivered:
-        name = "product_category_name"
-        filed, translated = history.raw(feeds.PRODUCTS), delivered[feeds.TRANSLATIONS]
-        products.append(
-            _matching(*(rows.fillna({name: UNKNOWN_CATEGORY}) for rows in (filed, translated)), name)
-        )
-    if products:
-        orders.append(_matching(history.raw(feeds.ITEMS), union_all(products), "product_id"))
-    return union_all(rows.select("order_id") for rows in orders).distinct()
+
+    def new(feed: Feed) -> DataFrame:
+        return delivered[feed] if feed in delivered else history.raw(feed).limit(0)
+
+    translated = _matching(
+        fill_missing_text(history.raw(feeds.PRODUCTS)),
+        fill_missing_text(new(feeds.TRANSLATIONS)),
+        "product_category_name",
+    )
+    products = union_all([new(feeds.PRODUCTS), translated])
+    touched = [
+        *(new(feed) for feed in feeds.FACT_FEEDS if "order_id" in feed.declared),
+        _matching(history.raw(feeds.ORDERS), new(feeds.CUSTOMERS), "customer_id"),
+        _matching(history.raw(feeds.ITEMS), products, "product_id"),
+    ]
+    return union_all(rows.select("order_id") for rows in touched).distinct()
 
 
 def _restricted(history: Marketplace, touched: DataFrame) -> Marketplace:

@@ -9,9 +9,14 @@ from marketmill.functions.times import month_label, parse_time
 from marketmill.jobs.business_reports import MONTHLY_GMV
 from marketmill.marketplace import Marketplace
 from marketmill.operators import revenue
-from marketmill.operators.joins import union_all
+from marketmill.operators.rows import union_all
 from marketmill.sources.feeds import ORDERS
-from marketmill.sources.tables import finish_replacement, read_table, replace_partitions, write_table
+from marketmill.sources.tables import (
+    finish_replacement,
+    read_table,
+    replace_partitions,
+    write_table,
+)
 
 MONTH = "order_month"
 BEFORE = "gmv_before_brl"
@@ -42,7 +47,7 @@ def backfill_monthly_gmv(market: Marketplace, late_orders: DataFrame, warehouse:
     stored sums, and only months in which a figure moved are replaced, so a repeat writes nothing.
     """
     spark = late_orders.sparkSession
-    finish_replacement(spark, warehouse, MONTHLY_GMV.name, MONTH)
+    finish_replacement(spark, warehouse, MONTHLY_GMV.name)
     stored = read_monthly_gmv(spark, warehouse)
     months = [month for (month,) in late_orders.select(_month()).distinct().collect() if month]
 

@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.operators.joins import union_all
+from marketmill.operators.rows import union_all
 from marketmill.sources.reports import read_report, save_report
 
 Result = TypeVar("Result")

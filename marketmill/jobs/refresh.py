@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from marketmill.functions.numbers import DEFAULT_USD_RATE
 from marketmill.jobs import business_reports, customer_reports, forecast_reports
 from marketmill.jobs.outputs import run_together
 from marketmill.jobs.warehouse import TABLES, load_warehouse
-from marketmill.operators.joins import union_all
+from marketmill.operators.rows import union_all
 from marketmill.sources import files
 from marketmill.sources.reports import FORECASTS, read_forecasts
 from marketmill.sources.tables import read_table
@@ -44,6 +44,7 @@ def full_refresh(
     run_id: str,
     phases: Sequence[str] = PHASES,
     usd_rate: float = DEFAULT_USD_RATE,
+    file_names: Mapping[str, str] | None = None,
 ) -> list[str]:
     """Run those of `phases` that run `run_id` has not finished yet, and return their names.
 
@@ -54,10 +55,10 @@ def full_refresh(
     if unknown:
         raise ValueError(f"Unknown phases {unknown}; choose from {list(PHASES)}")
     load_marker = _marker(warehouse, LOAD)
-    request = json.dumps([run_id, str(feed_dir), usd_rate])
+    request = json.dumps([run_id, str(feed_dir), usd_rate, file_names], sort_keys=True)
     done = []
     if LOAD in phases and not (files.read_marker(spark, load_marker) or "").startswith(request):
-        load = partial(load_warehouse, spark, feed_dir, warehouse, usd_rate)
+        load = partial(load_warehouse, spark, feed_dir, warehouse, usd_rate, file_names)
         _run_phase(spark, load_marker, f"{request} {uuid.uuid4()}", load)
         done.append(LOAD)
 

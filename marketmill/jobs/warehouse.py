@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.numbers import DEFAULT_USD_RATE, MONEY
 from marketmill.jobs.outputs import run_together
 from marketmill.operators import cleaning, model, quality
-from marketmill.operators.joins import union_all
+from marketmill.operators.rows import union_all
 from marketmill.sources import feeds
 from marketmill.sources.csv import read_csv_feed
 from marketmill.sources.tables import read_table, write_table
@@ -69,7 +69,7 @@ def load_warehouse(
 
 def read_fact(spark: SparkSession, warehouse: str) -> DataFrame:
     """The stored order fact; an error if there is none."""
-    return read_table(spark, warehouse, FACT)
+    return read_table(spark, warehouse, FACT, model.FACT_SCHEMA)
 
 
 def warehouse_totals(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -6,13 +6,13 @@ from collections.abc import Callable, Mapping
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketmill.functions.fact import PERSON
 from marketmill.functions.numbers import DEFAULT_USD_RATE
 from marketmill.operators import cleaning, model
 from marketmill.operators.joins import left_join_children
 from marketmill.sources import feeds
+from marketmill.sources.csv import read_csv_feed
 from marketmill.sources.feeds import Feed
 
 
@@ -34,6 +34,13 @@ class Marketplace:
         """Feeds stored as `raw_<feed>.parquet` in `folder`."""
         return cls(partial(feeds.read_parquet_feed, spark, folder), usd_rate)
 
+    @classmethod
+    def from_csv(
+        cls, spark: SparkSession, folder: str, usd_rate: float = DEFAULT_USD_RATE
+    ) -> Marketplace:
+        """Feeds stored as `<feed>.csv` in `folder`."""
+        return cls(partial(read_csv_feed, spark, folder), usd_rate)
+
     def replacing(self, replacements: Mapping[Feed, DataFrame]) -> Marketplace:
         """The same marketplace with other raw rows for some feeds."""
         return Marketplace(
@@ -82,12 +89,12 @@ class Marketplace:
         """Who placed which order when, for reports on which repeated rows have no effect."""
         time = "order_purchase_timestamp"
         orders = self.raw(feeds.ORDERS).select("order_id", "customer_id", time)
-        buyers = self.raw(feeds.CUSTOMERS).select("customer_id", PERSON).distinct()
+        buyers = cleaning.dedupe_rows(self.raw(feeds.CUSTOMERS).select("customer_id", PERSON))
         return cleaning.coerce_timestamps(orders, [time]).join(buyers, "customer_id", "left")
 
     def spending(self) -> DataFrame:
         """`purchases` with each distinct item GMV of the order, again ignoring repeats."""
-        amounts = self.raw(feeds.ITEMS).select("order_id", model.item_gmv()).distinct()
+        amounts = cleaning.dedupe_rows(self.raw(feeds.ITEMS).select("order_id", model.item_gmv()))
         return left_join_children(self.purchases(), amounts, "order_id")
 
     def _fact(self, totals: DataFrame | None) -> DataFrame:

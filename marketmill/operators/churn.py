@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.fact import PERSON, is_known_purchase, purchase_date
 from marketmill.functions.times import days_apart, month_start
-from marketmill.operators.filters import having_values
 from marketmill.operators.ranking import top_k
+from marketmill.operators.rows import having_values
 
 CHURN_DAYS = 90
 

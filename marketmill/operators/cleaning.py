@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.fact import UNKNOWN_CATEGORY
 from marketmill.functions.times import parse_time
-from marketmill.operators.joins import union_all
+from marketmill.operators.rows import union_all
 from marketmill.sources.feeds import Feed
 
 # What a missing text becomes, in whichever feed has the column.
@@ -23,9 +23,10 @@ TEXT_DEFAULTS = {
 def dedupe_rows(rows: DataFrame) -> DataFrame:
     """Keep one of each set of rows that are equal in every column.
 
-    Copies are merged before the shuffle, so even a massively repeated row causes no skew.
+    Copies are merged before the shuffle, so even a massively repeated row causes no skew. Rows
+    are compared as one struct, which Spark hashes far faster than many separate text columns.
     """
-    return rows.distinct()
+    return rows.select(F.struct("*").alias("row")).distinct().select("row.*")
 
 
 def coerce_timestamps(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

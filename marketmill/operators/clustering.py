@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,38 +13,45 @@ from marketmill.functions.regression import varies
 from marketmill.operators.learning import as_vector, fixed_layout
 from marketmill.operators.rfm import MEASURES, rfm_measures
 
+# Centres that move less than this, in standard deviations, reassign well under 1% of buyers.
+_SETTLED_DISTANCE = 2e-3
+_MAX_ITERATIONS = 300
+_MAX_STARTS = 5
+
 
 def rfm_clusters(fact: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
     """Group all buyers by k-means on standardised recency, log frequency and log spend.
 
-    `cluster_id` counts from 1 by ascending mean recency.
+    `cluster_id` counts from 1 by ascending mean recency. A start that leaves one of its centres
+    without buyers is retried with the next seed.
     """
     buyers, buyer_count = rfm_measures(fact)
     if not buyer_count:
         return buyers.withColumn("cluster_id", F.lit(None).cast("bigint"))
-    coordinates = buyers.withColumns(
-        {
-            "x": F.col("recency"),
-            "y": F.log1p("frequency"),
-            "z": F.log1p(F.greatest("monetary", F.lit(0))),
-        }
-    )
-    points = coordinates.withColumn("features", as_vector(_standardised(coordinates, "xyz")))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=300, tol=2e-3)
-    assigned = k_means.fit(fixed_layout(points, buyer_count, PERSON)).transform(points)
-
-    mean_recency = assigned.groupBy("prediction").agg(F.avg("recency")).collect()
-    ranked = sorted(mean_recency, key=lambda cluster: (cluster[1], cluster[0]))
-    cluster_id = F.array_position(F.lit([label for label, _ in ranked]), F.col("prediction"))
+    spend = F.greatest("monetary", F.lit(0))
+    coordinates = _standardised(buyers, [F.col("recency"), F.log1p("frequency"), F.log1p(spend)])
+    points = buyers.withColumn("features", as_vector(coordinates))
+    training = fixed_layout(points, buyer_count, PERSON)
+
+    for start in range(seed, seed + _MAX_STARTS):
+        k_means = KMeans(k=clusters, seed=start, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DISTANCE)
+        model = k_means.fit(training)
+        assigned = model.transform(points)
+        mean_recency = dict(assigned.groupBy("prediction").agg(F.avg("recency")).collect())
+        if len(mean_recency) == len(model.clusterCenters()):
+            break
+
+    labels = sorted(mean_recency, key=lambda label: (mean_recency[label], label))
+    cluster_id = F.array_position(F.lit(labels), F.col("prediction"))
     return assigned.select(PERSON, *MEASURES, cluster_id.alias("cluster_id"))
 
 
-def _standardised(rows: DataFrame, columns: str) -> list[Column]:
-    """Each column shifted and scaled to mean 0 and variance 1; a constant one becomes 0."""
+def _standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
+    """Each value shifted and scaled to mean 0 and variance 1; a constant one becomes 0."""
     moments = rows.agg(
-        *(F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in columns)
+        *(F.struct(F.avg(value), F.when(varies(value), F.stddev_pop(value))) for value in values)
     ).first()
     return [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0)
-        for name, (mean, deviation) in zip(columns, moments)
+        (value - mean) / deviation if deviation else F.lit(0)
+        for value, (mean, deviation) in zip(values, moments)
     ]

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from marketmill.functions.fact import PERSON, gmv, is_known_purchase, purchase_date
 from marketmill.functions.numbers import or_zero, percent, ratio, rounded_percent
 from marketmill.functions.times import days_apart, month_start, months_apart
-from marketmill.operators.filters import having_values
-from marketmill.operators.joins import union_all
 from marketmill.operators.ranking import median_of_counts
+from marketmill.operators.rows import having_values, union_all
 
 
 def order_level(fact: DataFrame) -> DataFrame:

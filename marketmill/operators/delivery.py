@@ -9,9 +9,9 @@ from marketmill.checkpoints import materialize
 from marketmill.functions.fact import category
 from marketmill.functions.numbers import percent
 from marketmill.functions.times import days_apart
-from marketmill.operators.filters import having_values
 from marketmill.operators.joins import lookup
 from marketmill.operators.ranking import exact_median
+from marketmill.operators.rows import having_values
 
 EARTH_RADIUS_KM = 6371
 

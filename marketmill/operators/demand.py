@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.fact import category, gmv, is_demand, purchase_date
 from marketmill.functions.numbers import or_zero, sum_to_the_cent
 from marketmill.functions.times import DAYS_PER_WEEK, week_start
-from marketmill.operators.filters import having_values
+from marketmill.operators.rows import having_values
 
 WEEK = "week_start"
 VALUE = "weekly_gmv_brl"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.fact import PERSON, category, gmv
 from marketmill.functions.numbers import or_zero, percent, sum_to_the_cent
-from marketmill.operators.filters import having_values
 from marketmill.operators.ranking import top_k
+from marketmill.operators.rows import having_values
 
 
 def geographic_category_demand(fact: DataFrame, min_orders: int = 10) -> DataFrame:

@@ -7,18 +7,13 @@ no broadcast hints: Spark broadcasts a side only after finding it small enough.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MATCH = "_matched_key"
-
+from marketmill.operators.cleaning import dedupe_rows
+from marketmill.operators.rows import having_values, union_all
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name; columns that one of them lacks are null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+_MATCH = "_matched_key"
 
 
 def lookup(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -26,7 +21,7 @@ def lookup(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") ->
 
     A plain join would run inside the aggregate's partitions, which cannot be split.
     """
-    return join_with_nulls(rows, summary.where(F.col(key).isNotNull()), key, how)
+    return join_with_nulls(rows, having_values(summary, key), key, how)
 
 
 def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -35,8 +30,9 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
     Every childless key, the null key among them, is given one blank child. That makes the join
     an inner one, which can be split on either side. Finding those keys reads only key columns.
     """
-    children = children.where(F.col(key).isNotNull())
-    childless = parents.select(key).distinct().join(children.select(key).distinct(), key, "anti")
+    children = having_values(children, key)
+    parent_keys, child_keys = (dedupe_rows(side.select(key)) for side in (parents, children))
+    childless = parent_keys.join(child_keys, key, "anti")
     return join_with_nulls(parents, union_all([children, childless]), key)
 
 

@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TRAINING_TASK = 50_000
-_PROBABILITY_PLACES = 6
+_ROWS_OF_ONE_TASK = 2_000
+_WEIGHT_PLACES = 6
 
 
 def as_vector(features: Sequence[Column]) -> Column:
@@ -21,10 +21,13 @@ def as_vector(features: Sequence[Column]) -> Column:
 
 
 def fixed_layout(rows: DataFrame, row_count: int, key: str) -> DataFrame:
-    """Partition and order rows by their content alone, so that seeded training repeats."""
-    tasks = math.ceil(row_count / ROWS_PER_TRAINING_TASK)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(1, min(tasks, max(cores, tasks // 40))), key).sortWithinPartitions(key)
+    """Partition and order rows by their content alone, so that seeded training repeats.
+
+    Training runs many short jobs, so the number of tasks and their size grow together, each with
+    the square root of the rows.
+    """
+    tasks = math.ceil(math.sqrt(row_count / _ROWS_OF_ONE_TASK))
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
 def learn_probability(
@@ -45,9 +48,9 @@ def learn_probability(
     model = LogisticRegression(regParam=10 / count, tol=1e-5).fit(training)
     log_odds = sum(
         (
-            feature * round(float(weight), _PROBABILITY_PLACES)
+            feature * round(float(weight), _WEIGHT_PLACES)
             for feature, weight in zip(features, model.coefficients)
         ),
-        F.lit(round(model.intercept, _PROBABILITY_PLACES)),
+        F.lit(round(model.intercept, _WEIGHT_PLACES)),
     )
     return 1 / (1 + F.exp(-log_odds))

@@ -27,6 +27,19 @@ ITEM_COLUMNS = (
     "item_gmv_brl",
     "item_gmv_usd",
 )
+FACT_SCHEMA = f"""
+    order_id string, customer_id string,
+    customer_unique_id string, customer_city string, customer_state string,
+    order_status string, order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz,
+    order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz,
+    order_estimated_delivery_date timestamp_ntz, delivery_days double,
+    order_item_id bigint, product_id string, seller_id string,
+    product_category_name_english string, product_category_name_portuguese string,
+    item_price_brl {MONEY}, freight_value_brl {MONEY}, item_gmv_brl {MONEY}, item_gmv_usd {MONEY},
+    payment_value_brl {MONEY}, payment_value_usd {MONEY},
+    payment_installment_count bigint, max_payment_installments bigint,
+    avg_review_score double, review_count bigint
+"""
 
 
 def item_gmv() -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from marketmill.functions.fact import category
 from marketmill.functions.numbers import whole_quotient
 from marketmill.functions.regression import correlation, determinant, trend_line, varies
-from marketmill.operators.filters import having_values
 from marketmill.operators.ranking import cumulative_counts
+from marketmill.operators.rows import having_values
 from marketmill.operators.sampling import uniform_sample
 
 PRICE = "item_price_brl"

@@ -15,9 +15,9 @@ from marketmill.functions.numbers import or_zero
 from marketmill.functions.times import days_apart
 from marketmill.operators.churn import CHURN_DAYS
 from marketmill.operators.delivery import days_late
-from marketmill.operators.filters import having_values
 from marketmill.operators.joins import lookup
 from marketmill.operators.learning import learn_probability
+from marketmill.operators.rows import having_values
 
 LOW_SCORE = 2
 # A seller's or category's record counts half once it rests on this many orders.
@@ -56,26 +56,19 @@ def low_review_risk(fact: DataFrame, test_days: int = 180) -> DataFrame:
     The model learns from the earlier orders: their delivery time, lateness, price and freight,
     and the record of their sellers and categories.
     """
-    parcels = materialize(
-        having_values(fact, "delivery_days", "avg_review_score")
-        .groupBy("order_id", "seller_id", category())
-        .agg(
-            F.min(purchase_date()).alias("purchase_date"),
-            F.max("delivery_days").alias("delivery_days"),
-            F.max(days_late()).alias("days_late"),
-            F.sum("item_price_brl").alias("price"),
-            F.sum("freight_value_brl").alias("freight"),
-            (F.max("avg_review_score") <= LOW_SCORE).alias("is_low"),
+    parcels = materialize(_reviewed_parcels(fact))
+    order_dates = parcels.groupBy("order_id").agg(F.min("purchase_date").alias("day"))
+    today = order_dates.agg(F.max("day")).first()[0]
+    is_training = days_apart(F.col("purchase_date"), F.lit(today)) >= test_days
+    parcels, records = _with_track_records(parcels.withColumn("is_training", is_training))
+    largest = ("is_training", "is_low", "delivery_days", "days_late")
+    orders = materialize(
+        parcels.groupBy("order_id").agg(
+            *(F.max(name).alias(name) for name in largest),
+            *(F.sum(name).alias(name) for name in ("price", "freight")),
+            *(F.avg(name).cast("double").alias(name) for name in records),
         )
     )
-    today = parcels.groupBy("order_id").agg(F.min("purchase_date").alias("day")).agg(F.max("day"))
-    age = days_apart(F.min("purchase_date"), F.lit(today.first()[0]))
-    orders = parcels.groupBy("order_id").agg(
-        (age >= test_days).alias("is_training"),
-        *(F.max(name).alias(name) for name in ("delivery_days", "days_late", "is_low")),
-        *(F.sum(name).alias(name) for name in ("price", "freight")),
-    )
-    orders = materialize(orders.join(_track_records(parcels, orders), "order_id"))
 
     lateness = F.greatest("days_late", F.lit(0))
     features = [
@@ -85,8 +78,7 @@ def low_review_risk(fact: DataFrame, test_days: int = 180) -> DataFrame:
         F.log1p(lateness),
         _log_amount(F.col("price")),
         _log_amount(F.col("freight")),
-        F.col("seller_id_record"),
-        F.col("category_record"),
+        *map(F.col, records),
     ]
     risk = learn_probability(orders.where("is_training"), "order_id", features, F.col("is_low"))
     return orders.where(~F.col("is_training")).select(
@@ -115,32 +107,43 @@ def _buyers_at(visits: DataFrame, cutoff_age: int) -> DataFrame:
     )
 
 
-def _track_records(parcels: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per order: how far above the norm its worst seller and category are in low reviews.
+def _reviewed_parcels(fact: DataFrame) -> DataFrame:
+    """One row per delivered and scored order, seller and category."""
+    return (
+        having_values(fact, "delivery_days", "avg_review_score")
+        .groupBy("order_id", "seller_id", category())
+        .agg(
+            F.min(purchase_date()).alias("purchase_date"),
+            F.max("delivery_days").alias("delivery_days"),
+            F.max(days_late()).alias("days_late"),
+            F.sum("item_price_brl").alias("price"),
+            F.sum("freight_value_brl").alias("freight"),
+            (F.max("avg_review_score") <= LOW_SCORE).alias("is_low"),
+        )
+    )
 
-    Only training orders make up a record. They are dealt into folds, and each is shown the
-    record of the other folds, so that no order's own review is among its features.
+
+def _with_track_records(parcels: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add the damped shares of low and of other reviews of each parcel's seller and category.
+
+    Only training parcels make up a record, and both shares are zero without one. Orders are
+    dealt into folds and shown the record of the other folds, so none sees its own review. The
+    shares are decimals, whose mean over an order does not depend on the order of its rows.
     """
-    fold = F.when(F.col("is_training"), F.pmod(F.xxhash64("order_id"), F.lit(_RECORD_FOLDS)))
-    dealt = lookup(parcels, orders.select("order_id", fold.alias("fold")), "order_id")
-    training = having_values(dealt, "fold")
-    is_low = F.col("is_low").cast("int")
-    norm = orders.where("is_training").agg(or_zero(F.avg(is_low))).first()[0]
-
-    rated, parties = dealt, ("seller_id", "category")
-    for party in parties:
-        views = [F.col("fold") != index for index in range(_RECORD_FOLDS + 1)]
-        excess = [
-            (F.count_if(seen & F.col("is_low")) - norm * F.count_if(seen))
-            / (F.count_if(seen) + _RECORD_PRIOR_ORDERS)
-            for seen in views
-        ]
-        records = training.groupBy(party).agg(F.array(*excess).alias(f"{party}_records"))
-        rated = lookup(rated, records, party)
-    view = F.coalesce("fold", F.lit(_RECORD_FOLDS)).cast("int")
-    return rated.groupBy("order_id").agg(
-        *(
-            F.max(or_zero(F.get(f"{party}_records", view))).alias(f"{party}_record")
-            for party in parties
+    fold = F.pmod(F.hash("order_id"), F.lit(_RECORD_FOLDS))
+    training = parcels.where("is_training").withColumn("fold", fold)
+
+    def shares(outcome: Column) -> Column:
+        views = (F.col("fold") != held_out for held_out in range(_RECORD_FOLDS))
+        damped = (F.count_if(v & outcome) / (F.count_if(v) + _RECORD_PRIOR_ORDERS) for v in views)
+        return F.array(*damped).cast("array<decimal(7,6)>")
+
+    outcomes = {"low": shares(F.col("is_low")), "fine": shares(~F.col("is_low"))}
+    names = []
+    for party in ("seller_id", "category"):
+        record = training.groupBy(party).agg(
+            *(by_fold.alias(f"{party}_{outcome}") for outcome, by_fold in outcomes.items())
         )
-    )
+        parcels = lookup(parcels, record, party)
+        names += record.columns[1:]
+    return parcels.withColumns({name: or_zero(F.get(name, fold)) for name in names}), names

@@ -9,7 +9,8 @@ system with one unknown per category, however many sellers there are.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
 from marketmill.functions.fact import category
-from marketmill.operators.filters import having_values
+from marketmill.functions.numbers import or_zero
+from marketmill.operators.cleaning import dedupe_rows
+from marketmill.operators.rows import having_values
 
 _EFFECT_TOLERANCE = 1e-10
 
@@ -25,72 +28,93 @@ _EFFECT_TOLERANCE = 1e-10
 def seller_adjusted_rating(fact: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Each seller's plain mean score, and the overall mean plus the seller's own effect.
 
-    An observation is a distinct order, seller and category. The positive `penalty` keeps sellers
-    with few observations near the overall mean.
+    An observation is a distinct order, seller and category. The `penalty` keeps sellers with few
+    observations near the overall mean.
     """
-    sellers = materialize(_seller_cells(fact))
-    cells = sellers.select("observations", "scores", F.inline("cells"))
-    totals = sorted(cells.groupBy("category").agg(F.sum("count"), F.sum("total")).collect())
-    names = [name for name, _, _ in totals]
-    counts = np.array([count for _, count, _ in totals], dtype=float)
-    scores = np.array([total for _, _, total in totals], dtype=float)
-    mean = float(scores.sum() / counts.sum()) if names else 0.0
-
-    weight = F.col("observations") + penalty
-    own_excess = (F.col("scores") - mean * F.col("observations")) / weight
-
-    def explained_by(effects: np.ndarray) -> Column:
-        effect_of = F.map_from_arrays(
-            F.lit(names).cast("array<string>"), F.lit(effects.tolist()).cast("array<double>")
-        )
-        total = F.aggregate(
-            "cells", F.lit(0.0), lambda sum_, cell: sum_ + cell["count"] * effect_of[cell.category]
-        )
-        return total / weight
-
-    def per_category(seller_value: Column) -> np.ndarray:
-        spread = sellers.select(seller_value.alias("value"), "cells").select("value", F.inline("cells"))
-        sums = dict(spread.groupBy("category").agg(F.sum(F.col("count") * F.col("value"))).collect())
-        return np.array([sums[name] for name in names])
-
-    effects = _conjugate_gradients(
-        lambda trial: (counts + penalty) * trial - per_category(explained_by(trial)),
-        scores - mean * counts - per_category(own_excess),
-        counts + penalty,
+    if penalty <= 0:
+        raise ValueError("The penalty must be positive, or the effects are not unique")
+    sellers = materialize(_seller_cells(fact)).withColumn("weight", F.col("observations") + penalty)
+    mean = sellers.agg(or_zero(F.sum("scores") / F.sum("observations"))).first()[0]
+    sellers = sellers.withColumn(
+        "excess", (F.col("scores") - mean * F.col("observations")) / F.col("weight")
     )
+    effects = _category_effects(sellers, mean, penalty)
     return sellers.select(
         "seller_id",
         "observations",
         (F.col("scores") / F.col("observations")).alias("raw_score"),
-        (mean + own_excess - explained_by(effects)).alias("adjusted_score"),
+        (mean + F.col("excess") - _owed_to_categories(effects)).alias("adjusted_score"),
     )
 
 
 def _seller_cells(fact: DataFrame) -> DataFrame:
     """One row per seller, with at most one cell per category."""
+    scored = having_values(fact, "seller_id", "avg_review_score")
     return (
-        having_values(fact, "seller_id", "avg_review_score")
-        .select("order_id", "seller_id", category(), "avg_review_score")
-        .distinct()
+        dedupe_rows(scored.select("order_id", "seller_id", category(), "avg_review_score"))
         .groupBy("seller_id", "category")
-        .agg(F.count("*").alias("count"), F.sum("avg_review_score").alias("total"))
+        .agg(F.count("*").alias("size"), F.sum("avg_review_score").alias("total"))
         .groupBy("seller_id")
         .agg(
-            F.sum("count").alias("observations"),
+            F.sum("size").alias("observations"),
             F.sum("total").alias("scores"),
-            F.collect_list(F.struct("category", "count", "total")).alias("cells"),
+            F.collect_list(F.struct("category", "size", "total")).alias("cells"),
         )
     )
 
 
+def _owed_to_categories(effects: Mapping[str, float]) -> Column:
+    """The part of a seller's `excess` score that the given category effects account for."""
+    effect_of = F.from_json(F.lit(json.dumps(effects)), "map<string,double>")
+    owed = F.aggregate(
+        "cells", F.lit(0.0), lambda total, cell: total + cell["size"] * effect_of[cell["category"]]
+    )
+    return owed / F.col("weight")
+
+
+def _category_effects(sellers: DataFrame, mean: float, penalty: float) -> dict[str, float]:
+    """Solve the reduced system. Each step is one pass over the sellers; no matrix is built."""
+    size = F.col("size")
+    equations = sorted(
+        sellers.select("weight", "excess", F.inline("cells"))
+        .groupBy("category")
+        .agg(
+            F.sum(F.col("total") - size * (mean + F.col("excess"))).alias("target"),
+            (penalty + F.sum(size * (1 - size / F.col("weight")))).alias("diagonal"),
+        )
+        .collect()
+    )
+    names = [row.category for row in equations]
+
+    def multiply(effects: np.ndarray) -> np.ndarray:
+        owed = _owed_to_categories(dict(zip(names, effects)))
+        sums = (
+            sellers.select(owed.alias("owed"), "cells")
+            .select("owed", F.inline("cells"))
+            .groupBy("category")
+            .agg(penalty + F.sum(size), F.sum(size * F.col("owed")))
+        )
+        _, own, shared = zip(*sorted(sums.collect()))
+        return np.array(own) * effects - np.array(shared)
+
+    solution = _conjugate_gradients(
+        multiply,
+        np.array([row.target for row in equations]),
+        np.array([row.diagonal for row in equations]),
+    )
+    return dict(zip(names, solution))
+
+
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
 ) -> np.ndarray:
+    """Solve `multiply(x) = target` for a positive definite system (Hestenes and Stiefel, 1952)."""
     solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    while np.any(np.abs(residual / diagonal) > _EFFECT_TOLERANCE):
-        product, size = multiply(direction), residual @ (residual / diagonal)
-        step = size / (direction @ product)
+    correction = direction = residual / diagonal
+    while np.any(np.abs(correction) > _EFFECT_TOLERANCE):
+        product, error = multiply(direction), residual @ correction
+        step = error / (direction @ product)
         solution, residual = solution + step * direction, residual - step * product
-        direction = residual / diagonal + residual @ (residual / diagonal) / size * direction
+        correction = residual / diagonal
+        direction = correction + residual @ correction / error * direction
     return solution

@@ -11,6 +11,7 @@ from marketmill.checkpoints import materialize
 from marketmill.functions.fact import PERSON, category, gmv, is_known_purchase, purchase_date
 from marketmill.functions.numbers import or_zero, percent, rounded_percent
 from marketmill.functions.times import days_apart
+from marketmill.operators.cleaning import dedupe_rows
 from marketmill.operators.ranking import exact_tiles, with_position
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -32,11 +33,8 @@ def segment() -> Column:
 
 def distinct_spending(fact: DataFrame) -> DataFrame:
     """The distinct amounts of each buyer, order and day: equal-priced units count once."""
-    return (
-        fact.where(is_known_purchase())
-        .select(PERSON, "order_id", purchase_date(), "item_gmv_brl")
-        .distinct()
-    )
+    purchases = fact.where(is_known_purchase())
+    return dedupe_rows(purchases.select(PERSON, "order_id", purchase_date(), "item_gmv_brl"))
 
 
 def rfm_measures(fact: DataFrame) -> tuple[DataFrame, int]:

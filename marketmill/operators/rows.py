@@ -1,7 +1,8 @@
-"""Row filters shared by the reports."""
+"""Small row-level building blocks shared by the operators."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
@@ -12,3 +13,8 @@ from pyspark.sql import functions as F
 def having_values(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of `columns` is null. Unlike `dropna`, this reaches the scan."""
     return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name; columns that one of them lacks are null there."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmill.checkpoints import materialize
+
 _RANDOM_BITS = 52
+# With this margin, the chance that too few rows beat the deadline is below 1e-30.
+_SAFETY_DEVIATIONS = 12
 
 
 def uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
@@ -17,16 +23,20 @@ def uniform_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """
     columns = rows.columns
     copies, copy = F.col("_copies"), F.col("_copy")
-    numbered = (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-    )
+    counted = materialize(rows.groupBy(*columns).agg(F.count("*").alias("_copies")))
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns, copy), 64 - _RANDOM_BITS)
     gap = -F.log((bits + 0.5) / 2**_RANDOM_BITS) / (copies - copy + 1)
     waiting_time = F.sum(gap).over(Window.partitionBy(*columns).orderBy(copy))
+
+    # Only rows whose first copy comes early can win, which spares the final top-k all others.
+    share = (size + _SAFETY_DEVIATIONS * (math.sqrt(size) + _SAFETY_DEVIATIONS)) / F.sum(copies)
+    deadline = counted.agg(F.when(share < 1, -F.log1p(-share)).otherwise(math.inf)).scalar()
     return (
-        numbered.withColumn("_waiting_time", waiting_time)
+        counted.withColumn("_copy", F.lit(1).cast("bigint"))
+        .where(gap <= deadline)
+        .withColumn("_copy", F.explode(F.sequence(copy, F.least(copies, F.lit(max(size, 1))))))
+        .withColumn("_waiting_time", waiting_time)
+        .where(F.col("_waiting_time") <= deadline)
         .orderBy("_waiting_time", *columns)
         .limit(size)
         .select(*columns)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from marketmill.functions.fact import gmv, purchase_date
 from marketmill.functions.numbers import ratio, rounded_mean
 from marketmill.functions.regression import trend_line
-from marketmill.operators.filters import having_values
 from marketmill.operators.ranking import top_k
+from marketmill.operators.rows import having_values
 
 
 def seller_performance(fact: DataFrame, min_orders: int = 20) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.fact import PERSON, category, gmv, is_known_purchase, purchase_date
 from marketmill.functions.times import DAYS_PER_WEEK, week_start
-from marketmill.operators.filters import having_values
+from marketmill.operators.rows import having_values
 
 # 2^13 HyperLogLog registers: a standard error of about 1%, and near-exact small counts.
 _REGISTER_BITS = 13

@@ -12,6 +12,8 @@ from marketmill.sources.tables import replacing_writer
 # Spellings of a missing value in the feeds, besides the empty field.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
+SPLIT_ABOVE_BYTES = 128 * 2**20
+
 # Without `enforceSchema`, a file whose header differs is an error rather than misread.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 WRITE_OPTIONS = {
@@ -62,7 +64,8 @@ def _read_fields(spark: SparkSession, path: str) -> DataFrame:
     Records are always split at LF, because once the parser knows of CRLF it rewrites those inside
     quotes too. In a CRLF file that leaves a CR behind the last field, which is cut off here.
     """
-    fields = spark.read.options(**READ_OPTIONS, lineSep="\n").csv(path)
+    options = {**READ_OPTIONS, "lineSep": "\n", "multiLine": not _should_split(spark, path)}
+    fields = spark.read.options(**options).csv(path)
     if not fields.columns or not fields.columns[-1].endswith("\r"):
         return fields
     last = fields.columns[-1]
@@ -70,6 +73,18 @@ def _read_fields(spark: SparkSession, path: str) -> DataFrame:
     return fields.withColumn(last, trimmed).withColumnRenamed(last, last[:-1])
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether the files are worth reading in several tasks each, and it is safe to.
+
+    It is safe unless a quoted field spans lines, which leaves a line with an odd number of quotes.
+    """
+    if files.mean_file_bytes(spark, path) <= SPLIT_ABOVE_BYTES:
+        return False
+    lines = spark.read.text(path, lineSep="\n")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()
+
+
 def _typed(name: str, kind: str) -> Column:
     text = _field(name)
     return F.when(~text.isin("", *MISSING_TOKENS), text).try_cast(kind).alias(name)

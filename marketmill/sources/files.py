@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import SparkSession
 
-_PLAIN_NAME = re.compile(r"\w[\w.=-]*")
-
 
 def child(folder: str, *names: str) -> str:
     """Path of an entry below `folder`.
@@ -17,7 +13,7 @@ def child(folder: str, *names: str) -> str:
     if not folder:
         raise ValueError("The folder must not be empty")
     for name in names:
-        if not _PLAIN_NAME.fullmatch(name):
+        if not name.strip(". ") or "/" in name or "\\" in name:
             raise ValueError(f"Not a plain file or folder name: {name!r}")
     return "/".join([str(folder).rstrip("/"), *names])
 
@@ -36,6 +32,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def mean_file_bytes(spark: SparkSession, path: str) -> float:
+    """The size of the file at `path`, or the mean size of the files below it."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength() / max(1, summary.getFileCount())
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a one-line file."""
     file_system, location = _locate(spark, path)

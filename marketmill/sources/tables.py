@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from marketmill.sources import files
 
 _SUCCESS = "_SUCCESS"
-_PUBLISHED = "_PUBLISHED"
+_REPLACING = "_replacing"
 
 
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:
@@ -48,7 +48,7 @@ def read_table(
     path = files.child(warehouse, name)
     if not is_complete(spark, warehouse, name):
         raise FileNotFoundError(f"Table {name!r} is missing or incomplete at {path}")
-    if _has_unpublished_partitions(spark, warehouse, name):
+    if files.read_marker(spark, files.child(path, _REPLACING)):
         raise RuntimeError(f"An update of {path} was interrupted; run it again")
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
@@ -69,26 +69,27 @@ def replace_partitions(rows: DataFrame, warehouse: str, name: str, partition_by:
     """Replace the partitions that occur in `rows`, which may be computed from the table itself.
 
     Spark swaps partitions one by one, and a stop in between could lose one. So the new rows are
-    saved beside the table first, from where `finish_replacement` can always redo the swap.
+    saved beside the table first, and the table is flagged while the swap lasts. Readers refuse a
+    flagged table, and `finish_replacement` redoes its swap from the saved rows.
     """
-    write_table(rows, warehouse, _pending(name))
-    finish_replacement(rows.sparkSession, warehouse, name, partition_by)
+    spark = rows.sparkSession
+    pending = write_table(rows, warehouse, _pending(name))
+    files.write_marker(spark, files.child(warehouse, name, _REPLACING), partition_by)
+    _swap_in(pending, warehouse, name, partition_by)
 
 
-def finish_replacement(spark: SparkSession, warehouse: str, name: str, partition_by: str) -> None:
+def finish_replacement(spark: SparkSession, warehouse: str, name: str) -> None:
     """Complete a `replace_partitions` that was stopped; call it before reading for the next one."""
-    if not _has_unpublished_partitions(spark, warehouse, name):
-        return
-    rows = read_table(spark, warehouse, _pending(name)).hint("rebalance", partition_by)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_by).parquet(files.child(warehouse, name))
-    files.write_marker(spark, files.child(warehouse, _pending(name), _PUBLISHED))
+    partition_by = files.read_marker(spark, files.child(warehouse, name, _REPLACING))
+    if partition_by:
+        _swap_in(read_table(spark, warehouse, _pending(name)), warehouse, name, partition_by)
 
 
 def _pending(name: str) -> str:
     return f"{name}.pending"
 
 
-def _has_unpublished_partitions(spark: SparkSession, warehouse: str, name: str) -> bool:
-    published = files.child(warehouse, _pending(name), _PUBLISHED)
-    return is_complete(spark, warehouse, _pending(name)) and not files.exists(spark, published)
+def _swap_in(rows: DataFrame, warehouse: str, name: str, partition_by: str) -> None:
+    writer = rows.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(files.child(warehouse, name))
+    files.write_marker(rows.sparkSession, files.child(warehouse, name, _REPLACING))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketmill.checkpoints import materialize
 from marketmill.functions.fact import PERSON, is_dated, purchase_date
 from marketmill.functions.times import days_apart, month_start
 from marketmill.operators.churn import CHURN_DAYS
-from marketmill.operators.cleaning import coerce_timestamps
-from marketmill.operators.filters import having_values
+from marketmill.operators.cleaning import coerce_timestamps, dedupe_rows
+from marketmill.operators.rows import having_values
 from marketmill.sources.feeds import ORDERS
+from marketmill.sources.tables import write_table
 from marketmill.streaming.arrivals import Pace, read_arrivals, resumable_writer
 from marketmill.streaming.upserts import UpsertTable
 
@@ -32,7 +32,8 @@ def start_customer_activity(
     and one of its day, and repeated sightings are dropped before a plain aggregation. The state
     holds one small entry per sighting, never a buyer's whole history in one value.
     """
-    buyers = materialize(having_values(customers, PERSON).select("customer_id", PERSON).distinct())
+    known = having_values(customers, "customer_id", PERSON).select("customer_id", PERSON)
+    buyers = write_table(dedupe_rows(known), target, "buyers")
     orders = coerce_timestamps(read_arrivals(spark, orders_dir, ORDERS, pace), ORDERS.time_columns)
     sightings = F.array(
         F.struct(F.col("order_id"), F.lit(None).alias("purchase_date")),

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketmill.checkpoints import materialize
-from marketmill.functions.numbers import or_zero, ratio
+from marketmill.functions.numbers import ratio
 from marketmill.operators.cleaning import dedupe_rows
-from marketmill.operators.filters import having_values
-from marketmill.operators.joins import union_all
+from marketmill.operators.rows import having_values, union_all
 from marketmill.sources.feeds import REVIEWS
+from marketmill.sources.tables import write_table
 from marketmill.streaming.arrivals import Pace, read_arrivals, resumable_writer
 from marketmill.streaming.upserts import UpsertTable
 
@@ -35,39 +34,17 @@ def start_seller_ratings(
     Each batch moves a seller's sums by the change in its orders' scores, so no seller's history
     is ever added up again.
     """
-    shares = materialize(
-        having_values(fact, "seller_id").groupBy("order_id", "seller_id").agg(F.count("*").alias("rows"))
-    )
-    reviews = having_values(read_arrivals(spark, reviews_dir, REVIEWS, pace), "order_id", "review_score")
-    scores = dedupe_rows(reviews).groupBy("order_id").agg(F.avg("review_score").cast(_SCORE).alias("score"))
+    rows_per_seller = having_values(fact, "seller_id").groupBy("order_id", "seller_id").count()
+    order_sellers = write_table(rows_per_seller, target, "order_sellers")
 
     def revise(rescored: DataFrame, batch: int) -> None:
         ORDER_SCORES.upsert(rescored, target, batch)
         new = ORDER_SCORES.changed_in(spark, target, batch)
-        old = ORDER_SCORES.before(spark, target, batch).withColumnRenamed("score", "old_score")
-        is_first = F.col("old_score").isNull().cast("bigint")
-        shift = (F.col("score") - or_zero(F.col("old_score"))).cast(_SCORE)
-        moves = (
-            new.join(old, "order_id", "left")
-            .join(shares, "order_id")
-            .select(
-                "seller_id",
-                is_first.alias("scored_orders"),
-                (is_first * F.col("rows")).alias("scored_rows"),
-                (shift * F.col("rows").cast("decimal(13,0)")).alias("score_sum"),
-                F.lit(True).alias("has_moved"),
-            )
-        )
-        sums = ("scored_orders", "scored_rows", "score_sum")
-        changed = (
-            union_all([RATINGS.before(spark, target, batch), moves])
-            .groupBy("seller_id")
-            .agg(F.bool_or("has_moved").alias("has_moved"), *(F.sum(n).alias(n) for n in sums))
-            .where("has_moved")
-            .drop("has_moved")
-        )
-        RATINGS.upsert(changed, target, batch)
+        old = ORDER_SCORES.before(spark, target, batch, among=new)
+        moves = _seller_moves(new, old, order_sellers.join(new, "order_id", "semi"))
+        RATINGS.upsert(_moved_sums(RATINGS.before(spark, target, batch), moves), target, batch)
 
+    scores = _order_scores(read_arrivals(spark, reviews_dir, REVIEWS, pace))
     return resumable_writer(scores, target, pace).outputMode("update").foreachBatch(revise).start()
 
 
@@ -75,3 +52,37 @@ def read_seller_ratings(spark: SparkSession, target: str) -> DataFrame:
     """Each seller's scored orders and item-weighted mean score, as of the last finished batch."""
     mean = ratio(F.col("score_sum"), F.col("scored_rows")).alias("avg_review_score")
     return RATINGS.read(spark, target).select("seller_id", "scored_orders", mean)
+
+
+def _order_scores(raw_reviews: DataFrame) -> DataFrame:
+    """Each order's mean score. Messages enter the state as digests, since some are very long."""
+    message = "review_comment_message"
+    scored = having_values(raw_reviews, "order_id", "review_score")
+    return (
+        dedupe_rows(scored.withColumn(message, F.sha2(message, 256)))
+        .groupBy("order_id")
+        .agg(F.avg("review_score").cast(_SCORE).alias("score"))
+    )
+
+
+def _seller_moves(new: DataFrame, old: DataFrame, order_sellers: DataFrame) -> DataFrame:
+    """What entering the `new` scores and withdrawing the `old` ones adds to the sellers' sums."""
+    entries = union_all([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
+    signed_rows = F.col("sign") * F.col("count")
+    return entries.join(order_sellers, "order_id").select(
+        "seller_id",
+        F.col("sign").alias("scored_orders"),
+        signed_rows.alias("scored_rows"),
+        (F.col("score") * signed_rows.cast("decimal(13,0)")).alias("score_sum"),
+    )
+
+
+def _moved_sums(stored: DataFrame, moves: DataFrame) -> DataFrame:
+    sums = [name for name in stored.columns if name != "seller_id"]
+    return (
+        union_all([stored, moves.withColumn("has_moved", F.lit(True))])
+        .groupBy("seller_id")
+        .agg(*(F.sum(name).alias(name) for name in sums), F.bool_or("has_moved").alias("has_moved"))
+        .where("has_moved")
+        .drop("has_moved")
+    )

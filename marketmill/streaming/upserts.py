@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketmill.operators.joins import union_all
+from marketmill.operators.rows import union_all
 from marketmill.sources import files
 from marketmill.sources.tables import write_table
 
 BATCHES_PER_SNAPSHOT = 16
-_SLOTS = 2 * BATCHES_PER_SNAPSHOT
 _BATCH = "_batch"
 
 
@@ -41,14 +40,17 @@ class UpsertTable:
         latest = max((int(marker) for marker in markers if marker), default=-1)
         return self.before(spark, target, latest + 1)
 
-    def before(self, spark: SparkSession, target: str, batch: int) -> DataFrame:
-        """The rows as they stood before `batch`, even if that batch has been written already."""
-        return self._newest(self._versions(spark, target, batch)).drop(_BATCH)
+    def before(
+        self, spark: SparkSession, target: str, batch: int, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows as they stood before `batch`, even if that batch has been written already.
 
-    def changed_in(self, spark: SparkSession, target: str, batch: int) -> DataFrame:
-        """The rows that `batch` wrote."""
-        versions = self._versions(spark, target, batch + 1)
-        return versions.where(F.col(_BATCH) == batch).drop(_BATCH)
+        With `among`, only the keys that occur there are looked up.
+        """
+        versions = self._versions(spark, target, batch)
+        if among is not None:
+            versions = versions.join(among, list(self.keys), "semi")
+        return self._newest(versions).drop(_BATCH)
 
     def upsert(self, changes: DataFrame, target: str, batch: int) -> None:
         """Insert or replace the rows of `changes`. Call it for every batch, also an empty one."""
@@ -60,9 +62,16 @@ class UpsertTable:
         write_table(rows, folder, _slot(batch))
         files.write_marker(spark, files.child(folder, _slot(batch), _BATCH), str(batch))
 
+    def changed_in(self, spark: SparkSession, target: str, batch: int) -> DataFrame:
+        """The rows that `batch` inserted or replaced."""
+        return self._scan(spark, target, [batch]).where(F.col(_BATCH) == batch).drop(_BATCH)
+
     def _versions(self, spark: SparkSession, target: str, batch: int) -> DataFrame:
         last_snapshot = max(0, batch - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
-        paths = (files.child(target, self.name, _slot(n)) for n in range(last_snapshot, batch))
+        return self._scan(spark, target, range(last_snapshot, batch))
+
+    def _scan(self, spark: SparkSession, target: str, batches: Iterable[int]) -> DataFrame:
+        paths = (files.child(target, self.name, _slot(batch)) for batch in batches)
         return spark.read.schema(f"{self.schema}, {_BATCH} bigint").parquet(*paths)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
@@ -71,4 +80,4 @@ class UpsertTable:
 
 
 def _slot(batch: int) -> str:
-    return f"slot-{batch % _SLOTS:02}"
+    return f"slot-{batch % (2 * BATCHES_PER_SNAPSHOT):02}"

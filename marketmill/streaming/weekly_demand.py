@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketmill.checkpoints import materialize
-from marketmill.functions.fact import category, gmv, is_demand, purchase_date
+from marketmill.functions.fact import category, is_demand, purchase_date
 from marketmill.functions.numbers import MONEY_TOTAL
 from marketmill.functions.times import week_start
 from marketmill.marketplace import Marketplace
 from marketmill.operators.cleaning import stage
 from marketmill.operators.demand import VALUE, WEEK
 from marketmill.operators.model import CATEGORY_NAMES, fct_order_item_enriched
+from marketmill.operators.rows import having_values
 from marketmill.sources.feeds import CUSTOMERS, ITEMS, ORDERS
+from marketmill.sources.tables import write_table
 from marketmill.streaming.arrivals import Pace, read_arrivals, resumable_writer
 from marketmill.streaming.upserts import UpsertTable
 
@@ -32,35 +33,55 @@ def start_weekly_demand(
     market: Marketplace,
     target: str,
     pace: Pace = Pace(),
+    order_shards: int = 4,
 ) -> StreamingQuery:
     """Follow both folders; `market` supplies customers, products and translations at the start.
 
     The join emits each pair of order and item once, whichever came first, and each batch adds
-    its new pairs to the stored weeks.
+    its new pairs to the stored weeks. An order's items are salted over `order_shards` state
+    partitions, each with its own copy of the order; keep that number for the life of `target`.
     """
-    addresses = materialize(market.staged(CUSTOMERS).select("customer_id"))
-    products = materialize(market.products().select("product_id", *CATEGORY_NAMES))
-    orders = (
-        stage(read_arrivals(spark, orders_dir, ORDERS, pace), ORDERS)
-        .where(is_demand())
-        .join(addresses, "customer_id", "left")
-        .select("order_id", week_start(purchase_date()).alias(WEEK))
+    orders = _dated_orders(read_arrivals(spark, orders_dir, ORDERS, pace), market, target)
+    items = _categorised_items(read_arrivals(spark, items_dir, ITEMS, pace), market, target)
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(order_shards - 1)))
+    own_shard = F.pmod(F.hash(*items.columns), F.lit(order_shards)).alias("shard")
+    sold = orders.withColumn("shard", every_shard).join(
+        items.select("order_id", own_shard, category(), "item_gmv_brl"), ["order_id", "shard"]
     )
-    items = fct_order_item_enriched(
-        stage(read_arrivals(spark, items_dir, ITEMS, pace), ITEMS), products
-    ).select("order_id", category(), "item_gmv_brl")
 
-    def add_to_weeks(sold: DataFrame, batch: int) -> None:
-        added = sold.groupBy(*WEEKLY.keys).agg(gmv().alias("added"))
-        so_far = WEEKLY.before(sold.sparkSession, target, batch)
+    def add_to_weeks(new_pairs: DataFrame, batch: int) -> None:
+        amount = F.col("item_gmv_brl") * F.col("copies").cast("int")
+        added = new_pairs.groupBy(*WEEKLY.keys).agg(F.sum(amount).cast(MONEY_TOTAL).alias("added"))
+        so_far = WEEKLY.before(new_pairs.sparkSession, target, batch)
         total = F.coalesce(F.col(VALUE) + F.col("added"), VALUE, "added").cast(MONEY_TOTAL)
         changed = added.join(so_far, WEEKLY.keys, "left").select(*WEEKLY.keys, total.alias(VALUE))
         WEEKLY.upsert(changed, target, batch)
 
-    sold = orders.join(items, "order_id")
     return resumable_writer(sold, target, pace).foreachBatch(add_to_weeks).start()
 
 
 def read_weekly_demand(spark: SparkSession, target: str) -> DataFrame:
     """GMV per week and category, as of the last finished batch."""
     return WEEKLY.read(spark, target).withColumn(VALUE, F.col(VALUE).cast("double"))
+
+
+def _dated_orders(raw_orders: DataFrame, market: Marketplace, target: str) -> DataFrame:
+    """Orders that count as demand, with the number of `copies` that the fact would hold.
+
+    Customers matter only where an id has several rows, so each batch joins just those few ids.
+    """
+    rows_per_id = having_values(market.staged(CUSTOMERS), "customer_id").groupBy("customer_id")
+    ambiguous = write_table(rows_per_id.count().where("count > 1"), target, "ambiguous_customers")
+    copies = F.coalesce("count", F.lit(1)).alias("copies")
+    return (
+        stage(raw_orders, ORDERS)
+        .where(is_demand())
+        .join(ambiguous, "customer_id", "left")
+        .select("order_id", week_start(purchase_date()).alias(WEEK), copies)
+    )
+
+
+def _categorised_items(raw_items: DataFrame, market: Marketplace, target: str) -> DataFrame:
+    categories = market.products().select("product_id", *CATEGORY_NAMES)
+    products = write_table(categories, target, "product_categories")
+    return fct_order_item_enriched(stage(raw_items, ITEMS), products)
