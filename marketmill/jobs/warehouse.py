@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketmill.functions.numbers import DEFAULT_USD_RATE, MONEY
 from marketmill.jobs.outputs import run_together
@@ -68,8 +69,9 @@ def load_warehouse(
 
 
 def read_fact(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The stored order fact; an error if there is none."""
-    return read_table(spark, warehouse, FACT, model.FACT_SCHEMA)
+    """The stored order fact, however it is partitioned; an error if there is none."""
+    schema = StructType.fromDDL(model.FACT_SCHEMA)
+    return read_table(spark, warehouse, FACT, schema).select(*schema.names)
 
 
 def warehouse_totals(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -163,7 +163,8 @@ def _fit(packed: DataFrame, keys: list[str], horizon: int) -> DataFrame:
     """Add the `fit` of each row's `history`.
 
     The rows are tiny but costly, so they get an explicit partition count: judged by size, they
-    would all be coalesced into one task.
+    would all be coalesced into one task. The fit is deterministic, but is declared otherwise to
+    keep the optimiser from repeating it inside filters.
     """
     if horizon < 1:
         raise ValueError(f"Cannot forecast {horizon} weeks")
@@ -173,7 +174,8 @@ def _fit(packed: DataFrame, keys: list[str], horizon: int) -> DataFrame:
         return pd.DataFrame([sarima.fit_and_forecast(history, horizon) for history in histories])
 
     tasks = packed.sparkSession.sparkContext.defaultParallelism
-    return packed.repartition(tasks, *keys).withColumn("fit", fit_each("history"))
+    fit = fit_each.asNondeterministic()("history")
+    return packed.repartition(tasks, *keys).withColumn("fit", fit)
 
 
 def _weeks_ahead(fits: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.operators.cleaning import dedupe_rows
 from marketmill.operators.rows import having_values, union_all
 
 _MATCH = "_matched_key"
@@ -31,7 +30,7 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
     an inner one, which can be split on either side. Finding those keys reads only key columns.
     """
     children = having_values(children, key)
-    parent_keys, child_keys = (dedupe_rows(side.select(key)) for side in (parents, children))
+    parent_keys, child_keys = (side.select(key).distinct() for side in (parents, children))
     childless = parent_keys.join(child_keys, key, "anti")
     return join_with_nulls(parents, union_all([children, childless]), key)
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmill.functions.fact import PERSON, category, gmv, is_canceled, is_dated, purchase_date
+from marketmill.functions.fact import category, gmv, is_canceled, purchase_date
 from marketmill.functions.numbers import (
     MONEY_TOTAL,
     or_zero,
@@ -159,34 +159,3 @@ def category_kpis(totals: DataFrame) -> DataFrame:
         or_zero(sum_to_the_cent(F.col("total_gmv_brl"))).alias("total_gmv_brl"),
         or_zero(F.sum("order_count")).alias("orders"),
     )
-
-
-def gmv_cube(fact: DataFrame) -> DataFrame:
-    """GMV, distinct orders and distinct buyers for every subset of month, state and category.
-
-    The `by_*` flags tell an unused dimension from a null state. Items are first merged per order
-    and category, because the cube multiplies each of its input rows.
-    """
-    dimensions = {"by_month": "month", "by_state": "customer_state", "by_category": "category"}
-    month = month_start(purchase_date()).alias("month")
-    return (
-        fact.where(is_dated())
-        .groupBy("order_id", PERSON, month, "customer_state", category())
-        .agg(gmv().alias("gmv_brl"))
-        .cube(*dimensions.values())
-        .agg(
-            *((F.grouping(column) == 0).alias(flag) for flag, column in dimensions.items()),
-            F.sum("gmv_brl").cast("double").alias("gmv_brl"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct(PERSON).alias("customers"),
-        )
-        .select(
-            *dimensions,
-            month_label(F.col("month")).alias("order_month"),
-            "customer_state",
-            "category",
-            "gmv_brl",
-            "orders",
-            "customers",
-        )
-    )

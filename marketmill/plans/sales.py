@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
 from marketmill.marketplace import Marketplace
-from marketmill.operators import geography, revenue, sketches
+from marketmill.operators import cube, geography, revenue, sketches
 
 
 def category_gmv_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def funnel_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gmv_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV, orders and buyers by month, state and category, with all subtotals."""
-    return revenue.gmv_cube(_sales(spark, data_dir))
+    return cube.gmv_cube(_sales(spark, data_dir))
 
 
 def geographic_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:

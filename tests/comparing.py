@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from marketmill.plans import sql
@@ -25,6 +26,12 @@ def duck(data_dir: str, statement: str):
     return connection.sql(sql.expand(statement))
 
 
+def duck_frame(data_dir: str, statement: str) -> pd.DataFrame:
+    """The same as a pandas table."""
+    relation = duck(data_dir, statement)
+    return pd.DataFrame(relation.fetchall(), columns=relation.columns)
+
+
 def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str, ordered=False) -> None:
     """Column names, column types and rows all agree."""
     expected = duck(data_dir, statement)
