@@ -2,72 +2,88 @@
 
 from __future__ import annotations
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions.fact import PERSON, category, is_dated, purchase_date
+from marketmill.functions.numbers import or_zero
 from marketmill.functions.times import month_label, month_start
 from marketmill.operators.rows import union_all
 
-_DIMENSIONS = {"by_month": "month", "by_state": "customer_state", "by_category": "category"}
+_DIMENSIONS = ("month", "customer_state", "category")
+_FLAGS = ("by_month", "by_state", "by_category")
+# A subset of the dimensions is named by its `grouping_id`: one bit per unused dimension.
+_SUBSETS = range(2 ** len(_DIMENSIONS))
 
 
 def gmv_cube(fact: DataFrame) -> DataFrame:
     """One row per cell, subtotal and grand total; `by_*` tell an unused dimension from a null one.
 
-    `DataFrame.cube` with two distinct counts would shuffle 24 copies of every row. Here each
-    order and each buyer is reduced to the cells it occurs in and moved to one task, where its
-    subtotals are listed and made distinct without a shuffle. No order or buyer can bring more
-    rows to that task than the cube has cells.
+    `DataFrame.cube` with two distinct counts would shuffle 24 copies of every row. Instead, each
+    order and buyer is counted in just one of its cells per subtotal. Those counts add up like
+    GMV does, so the subtotals can be made from the finished cells.
     """
-    dimensions, cell = list(_DIMENSIONS.values()), [*_DIMENSIONS, *_DIMENSIONS.values()]
-    members = F.array(
-        _member(True, "order_id", F.col("item_gmv_brl")), _member(False, PERSON, F.lit(None))
-    )
-    month = month_start(purchase_date()).alias("month")
-    amount = F.sum("amount").alias("amount")
-    memberships = (
-        fact.where(is_dated())
-        .select(month, "customer_state", category(), F.inline(members))
-        .groupBy("is_order", "id", *dimensions)
-        .agg(amount)
-        .repartition("is_order", "id")
-        .select("is_order", "id", "amount", F.inline(_enclosing_cells()))
-        .groupBy("is_order", "id", *cell)
-        .agg(amount)
-    )
-    grand_total = fact.sparkSession.range(1, numPartitions=1).select(
-        *(F.lit(False).alias(flag) for flag in _DIMENSIONS)
+    is_order, is_known = F.col("is_order"), F.col("id").isNotNull()
+    cells = (
+        _first_appearances(_memberships(fact))
+        .groupBy("is_order", *_DIMENSIONS)
+        .agg(
+            F.sum("amount").alias("amount"),
+            F.array(*(F.count_if(is_known & F.col(f"first_{n}")) for n in _SUBSETS)).alias("counts"),
+        )
+        .select("*", F.posexplode("counts").alias("subset", "count"))
     )
+    grand_total = fact.sparkSession.range(1, numPartitions=1).withColumn("subset", F.lit(_SUBSETS[-1]))
+    uses = [F.col("subset").bitwiseAND(_bit(name)) == 0 for name in _DIMENSIONS]
     return (
-        union_all([memberships, grand_total])
-        .groupBy(*cell)
+        union_all([cells, grand_total])
+        .groupBy(
+            *(used.alias(flag) for used, flag in zip(uses, _FLAGS)),
+            *(F.when(used, F.col(name)).alias(name) for used, name in zip(uses, _DIMENSIONS)),
+        )
         .agg(
             F.sum("amount").cast("double").alias("gmv_brl"),
-            F.count(F.when(F.col("is_order"), F.col("id"))).alias("orders"),
-            F.count(F.when(~F.col("is_order"), F.col("id"))).alias("customers"),
+            or_zero(F.sum(F.when(is_order, F.col("count")))).alias("orders"),
+            or_zero(F.sum(F.when(~is_order, F.col("count")))).alias("customers"),
         )
         .withColumn("month", month_label(F.col("month")))
         .withColumnRenamed("month", "order_month")
     )
 
 
-def _member(is_order: bool, column: str, amount: Column) -> Column:
-    return F.struct(
-        F.lit(is_order).alias("is_order"), F.col(column).alias("id"), amount.alias("amount")
+def _bit(dimension: str) -> int:
+    return 1 << _DIMENSIONS[::-1].index(dimension)
+
+
+def _memberships(fact: DataFrame) -> DataFrame:
+    """One row per order or buyer and cell in which it occurs. Orders carry the GMV."""
+
+    def member(is_order: bool, key: str, amount: Column) -> Column:
+        return F.struct(F.lit(is_order).alias("is_order"), F.col(key).alias("id"), amount.alias("amount"))
+
+    members = F.array(member(True, "order_id", F.col("item_gmv_brl")), member(False, PERSON, F.lit(None)))
+    return (
+        fact.where(is_dated())
+        .withColumns({"month": month_start(purchase_date()), "category": category()})
+        .select(*_DIMENSIONS, F.inline(members))
+        .groupBy("id", "is_order", *_DIMENSIONS)
+        .agg(F.sum("amount").alias("amount"))
     )
 
 
-def _enclosing_cells() -> Column:
-    """A row's own cell and the seven totals that contain it."""
-    cells = []
-    for uses in product([True, False], repeat=len(_DIMENSIONS)):
-        flags = (F.lit(used).alias(flag) for flag, used in zip(_DIMENSIONS, uses))
-        values = (
-            F.col(name) if used else F.lit(None).alias(name)
-            for name, used in zip(_DIMENSIONS.values(), uses)
-        )
-        cells.append(F.struct(*flags, *values))
-    return F.array(*cells)
+def _first_appearances(memberships: DataFrame) -> DataFrame:
+    """Add `first_<subset>`, true on one row of each member and value of the subset's dimensions.
+
+    Every proper subset leads one of the three rotations of the dimensions, so three sorts serve
+    them all. A member cannot bring more rows to its window than the cube has cells.
+    """
+    firsts = {"first_0": F.lit(True)}
+    for start in range(len(_DIMENSIONS)):
+        rotation = _DIMENSIONS[start:] + _DIMENSIONS[:start]
+        ordered = Window.partitionBy("id", "is_order").orderBy(*rotation)
+        is_first, subset = F.row_number().over(ordered) == 1, _SUBSETS[-1]
+        for name in rotation:
+            firsts.setdefault(f"first_{subset}", is_first)
+            is_first |= ~F.col(name).eqNullSafe(F.lag(name).over(ordered))
+            subset -= _bit(name)
+    return memberships.withColumns(firsts)
