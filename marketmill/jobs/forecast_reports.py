@@ -50,7 +50,9 @@ def save_forecast_reports(
     run_together(spark, [save_scores, save_future, lambda: WEEKLY.save(weekly, output_dir)])
 
 
-def read_scored_forecasts(spark: SparkSession, output_dir: str, key: str | None = None) -> DataFrame:
+def read_scored_forecasts(
+    spark: SparkSession, output_dir: str, key: str | None = None
+) -> DataFrame:
     """The saved forecasts, or those of one `key`, with their own and the mean holdout error."""
     mean_error = SUMMARY.read(spark, output_dir).agg(F.max("avg_mape_pct")).scalar()
     forecasts, metrics = read_forecasts(spark, output_dir, key), METRICS.read(spark, output_dir)

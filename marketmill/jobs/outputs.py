@@ -9,7 +9,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.operators.rows import union_all
@@ -49,13 +49,14 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
 
 def save_reports(spark: SparkSession, reports: Mapping[Report, DataFrame], folder: str) -> None:
     """Save several reports at once."""
-    run_together(spark, (partial(save_report, rows, folder, r.name) for r, rows in reports.items()))
+    saves = (partial(save_report, rows, folder, report.name) for report, rows in reports.items())
+    run_together(spark, saves)
 
 
 def control_totals(
     spark: SparkSession, reports: Iterable[Report], folder: str, label: str = "report"
 ) -> DataFrame:
-    """Per saved report, read back from its files: `row_count` and the `total` of its control column."""
+    """Per report, read back from its files: `row_count` and its control column's `total`."""
     return union_all(
         report.read(spark, folder).agg(
             F.lit(report.name).alias(label),
@@ -66,5 +67,5 @@ def control_totals(
     )
 
 
-def _control_total(column: str | None):
+def _control_total(column: str | None) -> Column:
     return F.sum(F.col(column).cast("decimal(28,4)")) if column else F.lit(None)

@@ -15,6 +15,7 @@ from marketmill.operators import cleaning, model, quality
 from marketmill.operators.rows import union_all
 from marketmill.sources import feeds
 from marketmill.sources.csv import read_csv_feed
+from marketmill.sources.feeds import Feed
 from marketmill.sources.tables import read_table, write_table
 
 PRODUCTS = "dim_products"
@@ -42,30 +43,15 @@ def load_warehouse(
     is built from the stored one below it, which parses and deduplicates every feed only once.
     """
     names = file_names or {}
-    raw = run_together(
-        spark,
-        (partial(read_csv_feed, spark, feed_dir, feed, names.get(feed.name)) for feed in feeds.FEEDS),
-    )
-
-    def store(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-        writes = (partial(write_table, rows, warehouse, name) for name, rows in tables.items())
-        return run_together(spark, writes)
-
-    cleaned = {feed.staging_table: cleaning.stage(rows, feed) for feed, rows in zip(feeds.FEEDS, raw)}
-    staged = dict(zip(feeds.FEEDS, store(cleaned)))
-    products, payments, reviews = store(
-        {
-            PRODUCTS: model.dim_products(staged[feeds.PRODUCTS], staged[feeds.TRANSLATIONS]),
-            PAYMENTS: model.fct_order_payment_agg(staged[feeds.PAYMENTS], usd_rate),
-            REVIEWS: model.fct_order_review_agg(staged[feeds.REVIEWS]),
-        }
-    )
-    enriched = model.fct_order_item_enriched(staged[feeds.ITEMS], products, usd_rate)
-    items = write_table(enriched, warehouse, ITEMS)
-    orders, totals = staged[feeds.ORDERS], model.order_totals(payments, reviews)
-    fact = model.fact_orders(orders, staged[feeds.CUSTOMERS], items, totals)
-    stored_fact = write_table(fact, warehouse, FACT)
-    write_table(quality.etl_quality_checks(orders, stored_fact), warehouse, AUDIT)
+    readers = (partial(read_csv_feed, spark, feed_dir, f, names.get(f.name)) for f in feeds.FEEDS)
+    raw = dict(zip(feeds.FEEDS, run_together(spark, readers)))
+
+    def stage(feed: Feed) -> DataFrame:
+        return write_table(cleaning.stage(raw[feed], feed), warehouse, feed.staging_table)
+
+    staged = dict(zip(raw, run_together(spark, (partial(stage, feed) for feed in raw))))
+    fact = _store_model(staged, warehouse, usd_rate)
+    write_table(quality.etl_quality_checks(staged[feeds.ORDERS], fact), warehouse, AUDIT)
 
 
 def read_fact(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -86,3 +72,26 @@ def warehouse_totals(spark: SparkSession, warehouse: str) -> DataFrame:
         )
 
     return union_all(run_together(spark, (partial(totals, name) for name in TABLES)))
+
+
+def _store_model(staged: Mapping[Feed, DataFrame], warehouse: str, usd_rate: float) -> DataFrame:
+    """Store the five model tables, and return the fact."""
+
+    def store_items() -> DataFrame:
+        dimension = model.dim_products(staged[feeds.PRODUCTS], staged[feeds.TRANSLATIONS])
+        products = write_table(dimension, warehouse, PRODUCTS)
+        enriched = model.fct_order_item_enriched(staged[feeds.ITEMS], products, usd_rate)
+        return write_table(enriched, warehouse, ITEMS)
+
+    def store_payments() -> DataFrame:
+        totals = model.fct_order_payment_agg(staged[feeds.PAYMENTS], usd_rate)
+        return write_table(totals, warehouse, PAYMENTS)
+
+    def store_reviews() -> DataFrame:
+        return write_table(model.fct_order_review_agg(staged[feeds.REVIEWS]), warehouse, REVIEWS)
+
+    orders, customers = staged[feeds.ORDERS], staged[feeds.CUSTOMERS]
+    steps = [store_items, store_payments, store_reviews]
+    items, payments, reviews = run_together(orders.sparkSession, steps)
+    fact = model.fact_orders(orders, customers, items, model.order_totals(payments, reviews))
+    return write_table(fact, warehouse, FACT)

@@ -14,7 +14,7 @@ from marketmill.functions.fact import PERSON, gmv, is_known_purchase, purchase_d
 from marketmill.functions.numbers import or_zero, percent, ratio, rounded_percent
 from marketmill.functions.times import days_apart, month_start, months_apart
 from marketmill.operators.ranking import median_of_counts
-from marketmill.operators.rows import having_values, union_all
+from marketmill.operators.rows import having_values, with_blank_row
 
 
 def order_level(fact: DataFrame) -> DataFrame:
@@ -70,10 +70,8 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 
 def retention_matrix(retention: DataFrame, max_index: int = 12) -> DataFrame:
     """`cohort_retention` with a column per month, `m0` to `m<max_index>`; empty cells are null."""
-    cells = (
-        F.max(F.when(F.col("cohort_index") == index, F.col("retention_rate_pct"))).alias(f"m{index}")
-        for index in range(max_index + 1)
-    )
+    index, rate = F.col("cohort_index"), F.col("retention_rate_pct")
+    cells = (F.max(F.when(index == n, rate)).alias(f"m{n}") for n in range(max_index + 1))
     return retention.groupBy("cohort_month").agg(*cells).orderBy("cohort_month")
 
 
@@ -126,9 +124,8 @@ def repeat_purchase_rate(fact: DataFrame) -> DataFrame:
     count, gap = F.col("count"), F.col("gap")
     per_cohort = _days_to_second_order(fact).groupBy("cohort_month", "gap").count()
     own_and_overall = F.explode(F.array("cohort_month", F.lit(None)))
-    nobody = fact.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("count"))
     histogram = (
-        union_all([per_cohort.withColumn("cohort_month", own_and_overall), nobody])
+        with_blank_row(per_cohort.withColumn("cohort_month", own_and_overall), count=0)
         .groupBy("cohort_month", "gap")
         .agg(F.sum(count).alias("count"))
     )

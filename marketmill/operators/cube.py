@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions.fact import PERSON, category, is_dated, purchase_date
-from marketmill.functions.numbers import or_zero
+from marketmill.functions.numbers import MONEY, or_zero
 from marketmill.functions.times import month_label, month_start
-from marketmill.operators.rows import union_all
+from marketmill.operators.rows import with_blank_row
 
 _DIMENSIONS = ("month", "customer_state", "category")
 _FLAGS = ("by_month", "by_state", "by_category")
 # A subset of the dimensions is named by its `grouping_id`: one bit per unused dimension.
 _SUBSETS = range(2 ** len(_DIMENSIONS))
+_GRAND_TOTAL = _SUBSETS[-1]
 
 
 def gmv_cube(fact: DataFrame) -> DataFrame:
@@ -24,19 +25,16 @@ def gmv_cube(fact: DataFrame) -> DataFrame:
     GMV does, so the subtotals can be made from the finished cells.
     """
     is_order, is_known = F.col("is_order"), F.col("id").isNotNull()
+    counts = F.array(*(F.count_if(is_known & F.col(f"first_{subset}")) for subset in _SUBSETS))
     cells = (
         _first_appearances(_memberships(fact))
         .groupBy("is_order", *_DIMENSIONS)
-        .agg(
-            F.sum("amount").alias("amount"),
-            F.array(*(F.count_if(is_known & F.col(f"first_{n}")) for n in _SUBSETS)).alias("counts"),
-        )
+        .agg(F.sum("amount").alias("amount"), counts.alias("counts"))
         .select("*", F.posexplode("counts").alias("subset", "count"))
     )
-    grand_total = fact.sparkSession.range(1, numPartitions=1).withColumn("subset", F.lit(_SUBSETS[-1]))
     uses = [F.col("subset").bitwiseAND(_bit(name)) == 0 for name in _DIMENSIONS]
     return (
-        union_all([cells, grand_total])
+        with_blank_row(cells, subset=_GRAND_TOTAL)
         .groupBy(
             *(used.alias(flag) for used, flag in zip(uses, _FLAGS)),
             *(F.when(used, F.col(name)).alias(name) for used, name in zip(uses, _DIMENSIONS)),
@@ -57,11 +55,10 @@ def _bit(dimension: str) -> int:
 
 def _memberships(fact: DataFrame) -> DataFrame:
     """One row per order or buyer and cell in which it occurs. Orders carry the GMV."""
-
-    def member(is_order: bool, key: str, amount: Column) -> Column:
-        return F.struct(F.lit(is_order).alias("is_order"), F.col(key).alias("id"), amount.alias("amount"))
-
-    members = F.array(member(True, "order_id", F.col("item_gmv_brl")), member(False, PERSON, F.lit(None)))
+    order = F.struct(F.lit(True), "order_id", "item_gmv_brl")
+    buyer = F.struct(F.lit(False), PERSON, F.lit(None))
+    member = f"struct<is_order: boolean, id: string, amount: {MONEY}>"
+    members = F.array(order.cast(member), buyer.cast(member))
     return (
         fact.where(is_dated())
         .withColumns({"month": month_start(purchase_date()), "category": category()})
@@ -81,7 +78,7 @@ def _first_appearances(memberships: DataFrame) -> DataFrame:
     for start in range(len(_DIMENSIONS)):
         rotation = _DIMENSIONS[start:] + _DIMENSIONS[:start]
         ordered = Window.partitionBy("id", "is_order").orderBy(*rotation)
-        is_first, subset = F.row_number().over(ordered) == 1, _SUBSETS[-1]
+        is_first, subset = F.row_number().over(ordered) == 1, _GRAND_TOTAL
         for name in rotation:
             firsts.setdefault(f"first_{subset}", is_first)
             is_first |= ~F.col(name).eqNullSafe(F.lag(name).over(ordered))

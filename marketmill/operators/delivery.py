@@ -99,6 +99,8 @@ def shipping_distance_bands(
     )
 
 
-def _locate(parties: DataFrame, key: str, prefix: str, positions: DataFrame, name: str) -> DataFrame:
+def _locate(
+    parties: DataFrame, key: str, prefix: str, positions: DataFrame, name: str
+) -> DataFrame:
     addresses = parties.groupBy(key).agg(F.min(prefix).alias("prefix"))
     return addresses.join(positions, "prefix").select(key, F.col("position").alias(name))

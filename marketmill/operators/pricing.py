@@ -98,9 +98,8 @@ def review_score_drivers(fact: DataFrame, min_rows: int = 50) -> DataFrame:
 
 
 def _moments(fact: DataFrame, variables: dict[str, str]) -> DataFrame:
-    rows = having_values(fact, *variables.values()).select(
-        category(), *(F.col(source).cast("double").alias(name) for name, source in variables.items())
-    )
+    numbers = (F.col(source).cast("double").alias(name) for name, source in variables.items())
+    rows = having_values(fact, *variables.values()).select(category(), *numbers)
     pairs = combinations_with_replacement(sorted(variables), 2)
     return rows.groupBy("category").agg(
         F.count("*").alias("n"),

@@ -18,3 +18,9 @@ def having_values(rows: DataFrame, *columns: str) -> DataFrame:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; columns that one of them lacks are null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
+def with_blank_row(rows: DataFrame, **values: object) -> DataFrame:
+    """Add a row that is null but for `values`, so that its group exists even without data."""
+    literals = (F.lit(value).alias(name) for name, value in values.items())
+    return union_all([rows, rows.sparkSession.range(1, numPartitions=1).select(*literals)])

@@ -1,14 +1,6 @@
 -- A time is readable if printing it gives back the very same text.
-select * replace (
-    case when strftime(try_cast(order_purchase_timestamp as timestamp), '%Y-%m-%d %H:%M:%S') = order_purchase_timestamp
-         then try_cast(order_purchase_timestamp as timestamp) end as order_purchase_timestamp,
-    case when strftime(try_cast(order_approved_at as timestamp), '%Y-%m-%d %H:%M:%S') = order_approved_at
-         then try_cast(order_approved_at as timestamp) end as order_approved_at,
-    case when strftime(try_cast(order_delivered_carrier_date as timestamp), '%Y-%m-%d %H:%M:%S') = order_delivered_carrier_date
-         then try_cast(order_delivered_carrier_date as timestamp) end as order_delivered_carrier_date,
-    case when strftime(try_cast(order_delivered_customer_date as timestamp), '%Y-%m-%d %H:%M:%S') = order_delivered_customer_date
-         then try_cast(order_delivered_customer_date as timestamp) end as order_delivered_customer_date,
-    case when strftime(try_cast(order_estimated_delivery_date as timestamp), '%Y-%m-%d %H:%M:%S') = order_estimated_delivery_date
-         then try_cast(order_estimated_delivery_date as timestamp) end as order_estimated_delivery_date
-)
+select order_id, customer_id, order_status,
+    case when strftime(try_cast(columns('_timestamp|_at|_date') as timestamp), '%c')
+            = columns('_timestamp|_at|_date')
+        then try_cast(columns('_timestamp|_at|_date') as timestamp) end
 from (select distinct * from raw_orders)

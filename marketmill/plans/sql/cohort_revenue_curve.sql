@@ -1,5 +1,6 @@
 with lines as (
-    select *, min(month) over (partition by person) as cohort_month, max(month) over () as last_month
+    select *, min(month) over (partition by person) as cohort_month,
+        max(month) over () as last_month
     from $order_lines
     where person is not null and day is not null
 ),

@@ -1,9 +1,7 @@
-select * replace (
+select review_id, order_id, review_score,
     ifnull(review_comment_title, '') as review_comment_title,
     ifnull(review_comment_message, '') as review_comment_message,
-    case when strftime(try_cast(review_creation_date as timestamp), '%Y-%m-%d %H:%M:%S') = review_creation_date
-         then try_cast(review_creation_date as timestamp) end as review_creation_date,
-    case when strftime(try_cast(review_answer_timestamp as timestamp), '%Y-%m-%d %H:%M:%S') = review_answer_timestamp
-         then try_cast(review_answer_timestamp as timestamp) end as review_answer_timestamp
-)
+    case when strftime(try_cast(columns('_date|_timestamp') as timestamp), '%c')
+            = columns('_date|_timestamp')
+        then try_cast(columns('_date|_timestamp') as timestamp) end
 from (select distinct * from raw_order_reviews)

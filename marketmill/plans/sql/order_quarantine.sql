@@ -7,8 +7,7 @@ with versions as (
 select * exclude (version_count, times),
     case
         when order_id is null or customer_id is null then 'missing_id'
-        when len([t for t in times
-                  if strftime(try_cast(t as timestamp), '%Y-%m-%d %H:%M:%S') is distinct from t]) > 0
+        when [t for t in times if strftime(try_cast(t as timestamp), '%c') is distinct from t] <> []
             then 'unreadable_time'
         when times[1] is null then 'missing_purchase_time'
         when list_min(times[2:4]) < times[1] then 'before_purchase'

@@ -1,6 +1,7 @@
 with lines as (
     select *,
-        order_purchase_timestamp = max(order_purchase_timestamp) over (partition by person) as is_latest,
+        order_purchase_timestamp = max(order_purchase_timestamp) over (partition by person)
+            as is_latest,
         sum(ifnull(item_gmv_brl, 0)) over (partition by person, category) as category_gmv
     from $order_lines
     where day is not null

@@ -11,12 +11,12 @@ points as (
 ),
 origins as (
     select seller_id, point as origin
-    from (select seller_id, min(seller_zip_code_prefix) as prefix from raw_sellers group by all)
+    from (select seller_id, min(seller_zip_code_prefix) as prefix from raw_sellers group by 1)
     join points using (prefix)
 ),
 destinations as (
     select customer_id, point as destination
-    from (select customer_id, min(customer_zip_code_prefix) as prefix from raw_customers group by all)
+    from (select customer_id, min(customer_zip_code_prefix) as prefix from raw_customers group by 1)
     join points using (prefix)
 )
 select

@@ -1,7 +1,8 @@
 with weekly as $weekly_category_gmv,
 calendar as (
     select category,
-        unnest(generate_series(min(week_start), max(week_start), interval 7 days))::date as week_start
+        unnest(generate_series(min(week_start), max(week_start), interval 7 days))::date
+            as week_start
     from weekly
     group by category
 )

@@ -182,8 +182,8 @@ def messy_feeds(seed: int = 1, order_count: int = 900) -> dict[Feed, Rows]:
         rows[feeds.CUSTOMERS].append((customer, key("u", 500), prefix(), city(), state()))
         rows[feeds.PAYMENTS].append((some_order(), 1, "card", dice.randrange(12), money(30_000)))
         message = dice.choice([None, " ", 'a "b",\r\nc\\', "ótimo"])
-        answers = (time(day, 5, 9), time(day, 9, 60))
-        rows[feeds.REVIEWS].append((f"r{number}", some_order(), dice.randrange(6), "t", message, *answers))
+        answer = (dice.randrange(6), "title", message, time(day, 5, 9), time(day, 9, 60))
+        rows[feeds.REVIEWS].append((f"r{number}", some_order(), *answer))
         point = (dice.choice([0.0, 95.0, *[dice.uniform(-30, 5)] * 5]), dice.uniform(-190, -20))
         rows[feeds.GEOLOCATION].append((key("0", 23), *point, city(), state()))
         for position in (1, 2, 3):
@@ -201,7 +201,7 @@ def _spoil(dice: random.Random, rows: Rows) -> Rows:
     holed = [{name: None if dice.random() < 0.03 else v for name, v in row.items()} for row in rows]
     repeats = dice.choices(holed, k=len(rows) // 10 + 1)
     key = next(iter(rows[0]))
-    rivals = [{**dice.choice(rows), key: dice.choice(rows)[key]} for _ in range(len(rows) // 25 + 1)]
+    rivals = [{**dice.choice(rows), key: row[key]} for row in rows[1::25]]
     spoilt = holed + repeats + rivals
     dice.shuffle(spoilt)
     return spoilt

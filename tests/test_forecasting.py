@@ -49,8 +49,8 @@ def by_category(rows, column):
 
 
 def test_short_series_is_skipped_or_refused(series):
-    split = demand.holdout_split(series)
-    assert dict(split.where("is_test").groupBy("category").count().collect()) == dict.fromkeys(LONG_ENOUGH, 12)
+    test_weeks = demand.holdout_split(series).where("is_test").groupBy("category").count()
+    assert dict(test_weeks.collect()) == dict.fromkeys(LONG_ENOUGH, 12)
     with pytest.raises(demand.ShortSeriesError, match="22 weeks"):
         demand.holdout_split(series, on_short="fail")
     assert demand.holdout_split(series, test_weeks=11, on_short="fail").count() == sum(LENGTHS)
@@ -83,7 +83,8 @@ def test_holdout_is_predicted_from_the_training_weeks_alone(series):
         weeks = map(monday, range(len(training), len(values)))
         predictions += zip([name] * 12, weeks, actual, predicted)
         scale = np.maximum(np.abs(actual), 1e-6)
-        errors.append((name, *(100 * np.mean(abs(actual - p) / scale) for p in (predicted, training[-1]))))
+        guesses = (predicted, training[-1])
+        errors.append((name, *(100 * np.mean(abs(actual - guess) / scale) for guess in guesses)))
     assert_same_rows(forecasting.holdout_forecast(series).collect(), predictions)
     assert_same_rows(forecasting.forecast_mape(series).collect(), errors)
 
@@ -95,14 +96,14 @@ def test_rolling_backtest_equals_a_loop_over_origins(series):
             fit, actual = fit_and_forecast(values[:origin], 12), values[origin : origin + 12]
             misses = np.abs(actual - fit["forecast"])
             covered = int(np.sum(misses <= 1.959964 * fit["standard_error"]))
-            naive = np.abs(actual - values[origin - 1]).mean()
-            expected.append((name, fold, monday(origin), actual.sum(), naive, misses.mean(), covered))
+            errors = (np.abs(actual - values[origin - 1]).mean(), misses.mean())
+            expected.append((name, fold, monday(origin), actual.sum(), *errors, covered))
     assert_same_rows(forecasting.forecast_rolling_backtest(series).collect(), expected)
 
 
 def test_summary_lists_by_gmv_and_averages_the_rounded_errors(spark):
     scores = spark.createDataFrame([("a", 1.014), ("b", 1.004)], "category string, mape double")
-    totals = spark.createDataFrame([("a", 9.0), ("b", None)], "category string, total_gmv_brl double")
+    totals = spark.createDataFrame([("a", 9.0), ("b", None)], ["category", "total_gmv_brl"])
     metrics = forecasting.forecast_metrics(scores)
     assert_same_rows(metrics.collect(), [("b", 1.0), ("a", 1.01)], ordered=True)
     assert_same_rows(forecasting.forecast_summary(metrics, totals).collect(), [("a, b", 1.01)])
@@ -110,8 +111,9 @@ def test_summary_lists_by_gmv_and_averages_the_rounded_errors(spark):
 
 def test_model_beats_plain_seasonal_differencing_on_held_out_weeks(real_series):
     histories = by_category(real_series, "weekly_gmv_brl")
+    predictions = by_category(forecasting.holdout_forecast(real_series), "predicted")
     ratios = []
-    for name, predicted in by_category(forecasting.holdout_forecast(real_series), "predicted").items():
+    for name, predicted in predictions.items():
         training, actual = histories[name][:-12], histories[name][-12:]
         if len(training) >= 156:
             baseline = training[-52:-40] + training[-1] - training[-53]

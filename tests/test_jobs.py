@@ -69,7 +69,8 @@ def test_staging_tables(spark, run, messy):
     ids=lambda value: getattr(value, "name", value),
 )
 def test_saved_reports(spark, run, messy_dir, phase, report):
-    assert_matches_sql(report.read(spark, run.reports / phase), messy_dir, sql.statement(report.name))
+    saved = report.read(spark, run.reports / phase)
+    assert_matches_sql(saved, messy_dir, sql.statement(report.name))
 
 
 def test_report_files_are_plain_sorted_csv(spark, run, messy_dir, tmp_path, settings):
@@ -85,7 +86,8 @@ def test_report_files_are_plain_sorted_csv(spark, run, messy_dir, tmp_path, sett
 
 def test_saved_forecasts_are_those_of_the_three_leaders(spark, run, messy_dir):
     folder = run.reports / "forecast"
-    leaders = [row[0] for row in duck(messy_dir, sql.statement("top_categories_by_gmv")).fetchall()][:3]
+    ranking = duck(messy_dir, sql.statement("top_categories_by_gmv")).fetchall()
+    leaders = [category for category, _ in ranking[:3]]
     errors = dict(forecasts.forecast_metrics(spark, messy_dir).collect())
     summary = forecast_reports.SUMMARY.read(spark, folder).first()
     assert summary == forecasts.forecast_summary(spark, messy_dir).first()
@@ -160,7 +162,7 @@ def test_missing_reports_empty_only_their_own_panels(spark, run, tmp_path, caplo
     sizes = dashboard.PanelSizes(top_sellers=3, sampled_items=100, retention_months=2)
     folders = (run.reports / "business", tmp_path / "nowhere", tmp_path)
     panels = dashboard.save_dashboard_extracts(spark, *folders, sizes)
-    counts = {row.report: row.row_count for row in control_totals(spark, panels, tmp_path).collect()}
+    counts = dict(control_totals(spark, panels, tmp_path).drop("total").collect())
     assert (counts["top_sellers"], counts["price_review_sample"]) == (3, 100)
     empty = {name for name, count in counts.items() if not count}
     assert empty == {"retention_matrix", "rfm_segment_sizes", "longest_churned"}

@@ -48,7 +48,8 @@ def test_adjusted_rating_equals_dense_ridge_regression(spark, folder):
     normal = design.T @ design + 10 * np.eye(design.shape[1])
     effects = np.linalg.solve(normal, design.T @ (seen.score - mean))
 
-    rated = reviews.seller_adjusted_rating(spark, folder).toPandas().set_index("seller_id").sort_index()
+    rated = reviews.seller_adjusted_rating(spark, folder).toPandas()
+    rated = rated.set_index("seller_id").sort_index()
     assert list(rated.index) == list(sellers.columns)
     assert list(rated.observations) == list(sellers.sum())
     assert list(rated.raw_score) == pytest.approx(list(seen.groupby("seller_id").score.mean()))

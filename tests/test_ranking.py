@@ -66,7 +66,7 @@ def test_exact_median_of_groups_that_span_ranges(spark):
 def population(spark):
     """30,000 rows: a third are copies of one row, a third come in tens, a third are unique."""
     kind = F.col("id") % 3
-    value = F.when(kind == 0, None).when(kind == 1, F.floor(F.col("id") / 30)).otherwise(F.col("id"))
+    value = F.when(kind == 1, F.floor(F.col("id") / 30)).when(kind == 2, F.col("id"))
     return spark.range(30_000).select(kind.alias("kind"), value.alias("value"))
 
 

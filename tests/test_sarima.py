@@ -73,7 +73,8 @@ def test_intervals_cover_about_95_percent():
 def test_trend_plus_season_is_continued_exactly(weeks, period):
     pattern = np.random.default_rng(0).uniform(0, 900, period).round(2)
     series = 1000.1 + 7.3 * np.arange(weeks + 60) + np.resize(pattern, weeks + 60)
-    assert fit_and_forecast(series[:weeks], 60)["forecast"] == pytest.approx(series[weeks:], abs=1e-6)
+    forecast = fit_and_forecast(series[:weeks], 60)["forecast"]
+    assert forecast == pytest.approx(series[weeks:], abs=1e-6)
 
 
 @pytest.mark.parametrize("weeks", [11, 23, 200])

@@ -13,7 +13,8 @@ from marketmill.sources.csv import MISSING_TOKENS, read_csv_feed
 from tests.comparing import assert_same_rows
 
 # Made up to trip CSV readers.
-ONE_LINE_TEXTS = [" lead", "trail ", " ", "\t", '"', '""', ' "a" ', '",', "a\\", '\\",b', "#", "é😡", "Na"]
+QUOTES_AND_ESCAPES = ['"', '""', ' "a" ', '",', "a\\", '\\",b']
+ONE_LINE_TEXTS = [*QUOTES_AND_ESCAPES, " lead", "trail ", " ", "\t", "#", "é😡", "Na"]
 AWKWARD_TEXTS = [*ONE_LINE_TEXTS, "a\nb", "a\r\nb", "a\rb", "\n", '"\n"', "x" * 40_000]
 FEED = feeds.TRANSLATIONS
 HEADER = list(FEED.declared)
@@ -44,7 +45,10 @@ def test_columns_are_found_by_name_and_extras_pass_through(spark, tmp_path):
     write(tmp_path / "export 1.csv", [header, *rows])
     payments = read_csv_feed(spark, tmp_path, feeds.PAYMENTS, "export 1.csv")
     assert payments.columns == [*feeds.PAYMENTS.declared, "ext.note"]
-    expected = [("01", 1, "card", 3, Decimal("12.50"), "007"), ("02", None, "card", None, None, "x")]
+    expected = [
+        ("01", 1, "card", 3, Decimal("12.50"), "007"),
+        ("02", None, "card", None, None, "x"),
+    ]
     assert_same_rows(payments.collect(), expected)
 
 
@@ -102,6 +106,7 @@ def test_half_written_outputs_are_errors(spark, tmp_path):
         tables.read_table(spark, tmp_path, "output")
 
 
+MONDAY = date(2025, 1, 6)
 FORECAST_KEYS = {
     "maps/globes": "maps_globes",
     "maps globes": "maps_globes",
@@ -117,22 +122,22 @@ FORECAST_KEYS = {
 @pytest.fixture(scope="module")
 def forecast_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("forecasts")
-    rows = [(category, date(2025, 1, 6), 1 / 3, -0.1, 1e300) for category in FORECAST_KEYS]
+    rows = [(category, MONDAY, 1 / 3, -0.1, 1e300) for category in FORECAST_KEYS]
     reports.save_forecasts(spark.createDataFrame(rows, reports.FORECAST_SCHEMA), folder)
     reports.save_report(spark.range(3), folder, "forecast_metrics")
     return folder
 
 
 def test_forecasts_come_back_with_the_key_of_their_path(spark, forecast_dir):
-    expected = [(name, date(2025, 1, 6), key, 1 / 3, -0.1, 1e300) for name, key in FORECAST_KEYS.items()]
-    assert sorted(map(tuple, reports.read_forecasts(spark, forecast_dir).collect())) == sorted(expected)
+    expected = [(name, MONDAY, key, 1 / 3, -0.1, 1e300) for name, key in FORECAST_KEYS.items()]
+    assert sorted(reports.read_forecasts(spark, forecast_dir).collect()) == sorted(expected)
     folders = {path.name.lower() for path in (forecast_dir / reports.FORECASTS).glob("*=*")}
     assert len(folders) == len(set(FORECAST_KEYS.values()))
     assert all(name.isascii() for name in folders)
 
 
 def test_one_key_reads_only_its_own_files(spark, tmp_path):
-    rows = [(category, date(2025, 1, 6), 1.0, 0.0, 2.0) for category in FORECAST_KEYS]
+    rows = [(category, MONDAY, 1.0, 0.0, 2.0) for category in FORECAST_KEYS]
     reports.save_forecasts(spark.createDataFrame(rows, reports.FORECAST_SCHEMA), tmp_path)
     for path in tmp_path.glob("*/*=kites/*.csv"):
         path.write_text("damaged on purpose")

@@ -95,11 +95,12 @@ def test_customer_activity(spark, messy, messy_dir, tmp_path):
 def test_upserts_keep_the_newest_row_in_bounded_storage(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
     table = upserts.UpsertTable("counts", "name string, value bigint", keys=["name"])
+    failing = spark.sql("select 'a' as name, bigint(raise_error('stopped')) as value")
     expected = {}
     for batch, names in enumerate([["a", None], ["b"], [], [None], ["a", "c"], ["c"], ["d"]]):
         changes = spark.createDataFrame([(name, batch) for name in names], table.schema)
         with pytest.raises(Exception, match="stopped"):
-            table.upsert(spark.sql("select 'a' name, bigint(raise_error('stopped')) value"), tmp_path, batch)
+            table.upsert(failing, tmp_path, batch)
         assert dict(table.read(spark, tmp_path).collect()) == expected
 
         table.upsert(changes, tmp_path, batch)

@@ -43,8 +43,9 @@ def test_fact_has_its_declared_columns(fact):
 
 def test_order_values_repeat_on_every_item(fact):
     first_order = fact.where("order_id = 'o1'")
-    columns = ("delivery_days", "payment_value_usd", "payment_installment_count", "avg_review_score")
-    assert rows(first_order, *columns) == [(1.5, Decimal("11.01"), 2, 4.5)] * 3
+    payments = rows(first_order, "payment_value_usd", "payment_installment_count")
+    assert payments == [(Decimal("11.01"), 2)] * 3
+    assert rows(first_order, "delivery_days", "avg_review_score") == [(1.5, 4.5)] * 3
 
 
 def test_order_without_items_keeps_one_blank_row(fact):
