@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmill.jobs.outputs import Report, run_together, save_reports
+from marketmill.concurrency import run_together
+from marketmill.jobs.outputs import Report, save_reports
 from marketmill.jobs.warehouse import read_fact
 from marketmill.operators import churn, cohorts, rfm
 

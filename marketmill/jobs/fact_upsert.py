@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
+from marketmill.concurrency import run_together
 from marketmill.functions.fact import purchase_date
 from marketmill.functions.numbers import DEFAULT_USD_RATE
 from marketmill.functions.times import month_label
-from marketmill.jobs.outputs import run_together
 from marketmill.jobs.warehouse import FACT
 from marketmill.marketplace import Marketplace
 from marketmill.operators.cleaning import fill_missing_text
-from marketmill.operators.joins import join_with_nulls
+from marketmill.operators.joins import join_with_nulls, key_set
 from marketmill.operators.model import FACT_SCHEMA
 from marketmill.operators.rows import union_all
 from marketmill.sources import feeds, files
@@ -38,6 +38,13 @@ MONTH = "order_month"
 UNDATED = "undated"
 _RECEIVED = "received"
 _SCHEMA = f"{FACT_SCHEMA}, last_load bigint, {MONTH} string"
+_ORDER_FEEDS = (feeds.ORDERS, feeds.ITEMS, feeds.PAYMENTS, feeds.REVIEWS)
+# A new row in the first feed changes the rows of the last that have the same key.
+_DEPENDENCIES = (
+    (feeds.TRANSLATIONS, "product_category_name", feeds.PRODUCTS),
+    (feeds.PRODUCTS, "product_id", feeds.ITEMS),
+    (feeds.CUSTOMERS, "customer_id", feeds.ORDERS),
+)
 
 
 def merge_load(
@@ -55,9 +62,10 @@ def merge_load(
     finish_replacement(spark, warehouse, FACT)
     receipt = files.child(warehouse, _RECEIVED, f"_merged-{load}")
     if not (files.exists(spark, receipt) and is_complete(spark, warehouse, FACT)):
-        history = _receive(spark, warehouse, load, delivered, usd_rate)
+        received = _receive(spark, warehouse, load, delivered)
+        history = Marketplace(partial(_read_history, spark, warehouse), usd_rate)
         if is_complete(spark, warehouse, FACT):
-            _rebuild_orders(_touched_orders(delivered, history), history, warehouse, load)
+            _rebuild_orders(_touched_orders(received, history), history, warehouse, load)
         else:
             write_table(_stamped(history.fact(), load), warehouse, FACT, MONTH)
         files.write_marker(spark, receipt)
@@ -65,29 +73,24 @@ def merge_load(
 
 
 def _receive(
-    spark: SparkSession,
-    warehouse: str,
-    load: int,
-    delivered: Mapping[Feed, DataFrame],
-    usd_rate: float,
-) -> Marketplace:
-    """Store the load's raw rows, and return everything received so far."""
+    spark: SparkSession, warehouse: str, load: int, delivered: Mapping[Feed, DataFrame]
+) -> dict[Feed, DataFrame]:
+    """Add the load's raw rows to the history, and return them as stored."""
     writes = (
         partial(write_table, rows, _history_folder(warehouse, feed), f"load-{load}")
         for feed, rows in delivered.items()
     )
-    run_together(spark, writes)
-    return Marketplace(partial(_read_history, spark, warehouse), usd_rate)
+    return dict(zip(delivered, run_together(spark, writes)))
 
 
 def _rebuild_orders(orders: DataFrame, history: Marketplace, warehouse: str, load: int) -> None:
-    orders = materialize(orders)
-    rebuilt = materialize(_stamped(_restricted(history, orders).fact(), load))
+    order_rows = join_with_nulls(history.raw(feeds.ORDERS), orders, "order_id", "semi")
+    rebuilt = materialize(_stamped(history.around(order_rows).fact(), load))
     # Raw rows are only ever added, so an order's new rows cover every month of its old ones.
     months = [month for (month,) in rebuilt.select(MONTH).distinct().collect()]
     stored = read_table(orders.sparkSession, warehouse, FACT, _SCHEMA)
     kept = join_with_nulls(stored.where(F.col(MONTH).isin(months)), orders, "order_id", "anti")
-    replace_partitions(kept.unionByName(rebuilt), warehouse, FACT, MONTH)
+    replace_partitions(kept.unionByName(rebuilt.hint("rebalance", MONTH)), warehouse, FACT, MONTH)
 
 
 def _history_folder(warehouse: str, feed: Feed) -> str:
@@ -106,37 +109,13 @@ def _stamped(fact: DataFrame, load: int) -> DataFrame:
 
 
 def _touched_orders(delivered: Mapping[Feed, DataFrame], history: Marketplace) -> DataFrame:
-    """The order ids that the load names, or reaches through a customer, product or category."""
-
-    def new(feed: Feed) -> DataFrame:
-        return delivered[feed] if feed in delivered else history.raw(feed).limit(0)
-
-    translated = _matching(
-        fill_missing_text(history.raw(feeds.PRODUCTS)),
-        fill_missing_text(new(feeds.TRANSLATIONS)),
-        "product_category_name",
-    )
-    products = union_all([new(feeds.PRODUCTS), translated])
-    touched = [
-        *(new(feed) for feed in feeds.FACT_FEEDS if "order_id" in feed.declared),
-        _matching(history.raw(feeds.ORDERS), new(feeds.CUSTOMERS), "customer_id"),
-        _matching(history.raw(feeds.ITEMS), products, "product_id"),
-    ]
-    return union_all(rows.select("order_id") for rows in touched).distinct()
-
-
-def _restricted(history: Marketplace, touched: DataFrame) -> Marketplace:
-    """The part of the history that the `touched` orders are built from."""
-    part = {
-        feed: _matching(history.raw(feed), touched, "order_id")
-        for feed in (feeds.ITEMS, feeds.PAYMENTS, feeds.REVIEWS)
-    }
-    orders = join_with_nulls(history.raw(feeds.ORDERS), touched, "order_id", "semi")
-    part[feeds.ORDERS] = orders
-    part[feeds.CUSTOMERS] = _matching(history.raw(feeds.CUSTOMERS), orders, "customer_id")
-    part[feeds.PRODUCTS] = _matching(history.raw(feeds.PRODUCTS), part[feeds.ITEMS], "product_id")
-    return history.replacing(part)
-
-
-def _matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    return rows.join(wanted.select(key).distinct(), key, "semi")
+    """The order ids that the load names, or reaches through a category, product or customer."""
+    changed = {feed: [rows] for feed, rows in delivered.items()}
+    for feed, key, dependant in _DEPENDENCIES:
+        if feed in changed:
+            keys = key_set(fill_missing_text(union_all(changed[feed])), key)
+            reached = fill_missing_text(history.raw(dependant)).join(keys, key, "semi")
+            changed.setdefault(dependant, []).append(reached)
+    named = (rows for feed in _ORDER_FEEDS for rows in changed.get(feed, []))
+    order_ids = union_all([history.raw(feeds.ORDERS).limit(0), *named]).select("order_id")
+    return key_set(materialize(order_ids.distinct()), "order_id")

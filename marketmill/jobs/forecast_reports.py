@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
-from marketmill.jobs.outputs import Report, run_together
+from marketmill.concurrency import run_together
+from marketmill.jobs.outputs import Report, save_reports
 from marketmill.jobs.warehouse import read_fact
 from marketmill.operators import demand, forecasting
-from marketmill.operators.joins import join_with_nulls
 from marketmill.sources.reports import read_forecasts, save_forecasts
 
 WEEKLY = Report(
@@ -39,9 +39,10 @@ def save_forecast_reports(
     demand.require_long_enough(series, test_weeks)
 
     def save_scores() -> None:
-        metrics = forecasting.forecast_metrics(forecasting.forecast_mape(series, test_weeks))
-        saved = METRICS.save(metrics, output_dir)
-        SUMMARY.save(forecasting.forecast_summary(saved, leaders), output_dir)
+        scores = materialize(forecasting.forecast_mape(series, test_weeks))
+        metrics = forecasting.forecast_metrics(scores)
+        summary = forecasting.forecast_summary(metrics, leaders)
+        save_reports(spark, {METRICS: metrics, SUMMARY: summary}, output_dir)
 
     def save_future() -> None:
         min_weeks = test_weeks + demand.MIN_TRAINING_WEEKS
@@ -55,5 +56,6 @@ def read_scored_forecasts(
 ) -> DataFrame:
     """The saved forecasts, or those of one `key`, with their own and the mean holdout error."""
     mean_error = SUMMARY.read(spark, output_dir).agg(F.max("avg_mape_pct")).scalar()
-    forecasts, metrics = read_forecasts(spark, output_dir, key), METRICS.read(spark, output_dir)
-    return join_with_nulls(forecasts, metrics, "category").withColumn("avg_mape_pct", mean_error)
+    metrics = METRICS.read(spark, output_dir).fillna({"category": ""})
+    forecasts = read_forecasts(spark, output_dir, key)
+    return forecasts.join(metrics, "category").withColumn("avg_mape_pct", mean_error)

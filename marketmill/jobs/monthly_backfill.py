@@ -52,7 +52,7 @@ def backfill_monthly_gmv(market: Marketplace, late_orders: DataFrame, warehouse:
     months = [month for (month,) in late_orders.select(_month()).distinct().collect() if month]
 
     orders = market.raw(ORDERS).unionByName(late_orders).where(_month().isin(months))
-    fresh = revenue.monthly_sums(market.replacing({ORDERS: orders}).sales())
+    fresh = revenue.monthly_sums(market.around(orders).sales())
     untouched = stored.where(~F.col(MONTH).isin(months)).select(*_KEY, *_SUMS)
     restated = revenue.with_monthly_growth(union_all([untouched, fresh]))
 

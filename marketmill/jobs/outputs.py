@@ -1,22 +1,18 @@
-"""What the jobs share: declared outputs, concurrent writes and control totals."""
+"""Declared CSV outputs of the jobs, and the control totals that vouch for them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmill.concurrency import run_together
 from marketmill.operators.rows import union_all
 from marketmill.sources.reports import read_report, save_report
 
-Result = TypeVar("Result")
-
 
 @dataclass(frozen=True)
 class Report:
@@ -36,17 +32,6 @@ class Report:
         return read_report(spark, folder, self.name, self.schema)
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent steps at once, so that one's last tasks do not leave the cluster idle.
-
-    All steps end before the first failure is raised. They keep the caller's job group and pool.
-    """
-    steps = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
-        futures = [pool.submit(step) for step in steps]
-    return [future.result() for future in futures]
-
-
 def save_reports(spark: SparkSession, reports: Mapping[Report, DataFrame], folder: str) -> None:
     """Save several reports at once."""
     saves = (partial(save_report, rows, folder, report.name) for report, rows in reports.items())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
-from marketmill.jobs.outputs import run_together
+from marketmill.concurrency import run_together
 from marketmill.operators.quality import validate_orders
 from marketmill.sources.tables import write_table
 

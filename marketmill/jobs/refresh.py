@@ -16,9 +16,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmill.concurrency import run_together
 from marketmill.functions.numbers import DEFAULT_USD_RATE
 from marketmill.jobs import business_reports, customer_reports, forecast_reports
-from marketmill.jobs.outputs import run_together
 from marketmill.jobs.warehouse import TABLES, load_warehouse
 from marketmill.operators.rows import union_all
 from marketmill.sources import files

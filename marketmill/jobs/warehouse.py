@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketmill.concurrency import run_together
 from marketmill.functions.numbers import DEFAULT_USD_RATE, MONEY
-from marketmill.jobs.outputs import run_together
 from marketmill.operators import cleaning, model, quality
 from marketmill.operators.rows import union_all
 from marketmill.sources import feeds

@@ -7,14 +7,24 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmill.checkpoints import materialize
 from marketmill.functions.fact import PERSON
 from marketmill.functions.numbers import DEFAULT_USD_RATE
 from marketmill.operators import cleaning, model
-from marketmill.operators.joins import left_join_children
+from marketmill.operators.joins import key_set, left_join_children
 from marketmill.sources import feeds
 from marketmill.sources.csv import read_csv_feed
 from marketmill.sources.feeds import Feed
 
+# The feed and column through which an order reaches each other feed.
+_REACHED_FROM = {
+    feeds.CUSTOMERS: (feeds.ORDERS, "customer_id"),
+    feeds.ITEMS: (feeds.ORDERS, "order_id"),
+    feeds.PAYMENTS: (feeds.ORDERS, "order_id"),
+    feeds.REVIEWS: (feeds.ORDERS, "order_id"),
+    feeds.PRODUCTS: (feeds.ITEMS, "product_id"),
+}
+
 
 class Marketplace:
     """Builds the order fact, and cheaper views of it, without storing anything.
@@ -48,6 +58,26 @@ class Marketplace:
             self.usd_rate,
         )
 
+    def around(self, orders: DataFrame) -> Marketplace:
+        """Only these raw order rows, and the rows of other feeds that they link to.
+
+        Building from this part scans the other feeds once, without deduplicating them whole.
+        """
+
+        def open_feed(feed: Feed) -> DataFrame:
+            rows = orders if feed is feeds.ORDERS else self.raw(feed)
+            if feed in _REACHED_FROM:
+                source, key = _REACHED_FROM[feed]
+                rows = rows.join(keys_of(source, key), key, "semi")
+            return materialize(rows) if feed in (feeds.ORDERS, feeds.ITEMS) else rows
+
+        @cache
+        def keys_of(source: Feed, key: str) -> DataFrame:
+            return key_set(part.raw(source), key)
+
+        part = Marketplace(open_feed, self.usd_rate)
+        return part
+
     def raw(self, feed: Feed) -> DataFrame:
         """A feed as it was delivered."""
         return self._open_feed(feed)
@@ -85,18 +115,29 @@ class Marketplace:
         """The rows of the fact without the payment and review columns."""
         return self._fact(None)
 
+    def orders(self) -> DataFrame:
+        """Orders with parsed times and with their repeats.
+
+        This view and the three below serve reports on which repeated rows have no effect.
+        """
+        return cleaning.coerce_timestamps(self.raw(feeds.ORDERS), feeds.ORDERS.time_columns)
+
     def purchases(self) -> DataFrame:
-        """Who placed which order when, for reports on which repeated rows have no effect."""
-        time = "order_purchase_timestamp"
-        orders = self.raw(feeds.ORDERS).select("order_id", "customer_id", time)
+        """`orders` with their buyers."""
         buyers = cleaning.dedupe_rows(self.raw(feeds.CUSTOMERS).select("customer_id", PERSON))
-        return cleaning.coerce_timestamps(orders, [time]).join(buyers, "customer_id", "left")
+        return self.orders().join(buyers, "customer_id", "left")
 
     def spending(self) -> DataFrame:
-        """`purchases` with each distinct item GMV of the order, again ignoring repeats."""
+        """`purchases` with each distinct item GMV of the order."""
         amounts = cleaning.dedupe_rows(self.raw(feeds.ITEMS).select("order_id", model.item_gmv()))
         return left_join_children(self.purchases(), amounts, "order_id")
 
+    def with_categories(self, orders: DataFrame) -> DataFrame:
+        """`orders` or `purchases` with the category of each distinct product of the order."""
+        sold = cleaning.dedupe_rows(self.raw(feeds.ITEMS).select("order_id", "product_id"))
+        categories = sold.join(self.products(), "product_id", "left")
+        return left_join_children(orders, categories, "order_id")
+
     def _fact(self, totals: DataFrame | None) -> DataFrame:
         orders, customers = self.staged(feeds.ORDERS), self.staged(feeds.CUSTOMERS)
         return model.fact_orders(orders, customers, self.items(), totals)

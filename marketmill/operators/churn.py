@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmill.checkpoints import materialize
 from marketmill.functions.fact import PERSON, is_known_purchase, purchase_date
 from marketmill.functions.times import days_apart, month_start
 from marketmill.operators.ranking import top_k
@@ -13,27 +14,25 @@ from marketmill.operators.rows import having_values
 CHURN_DAYS = 90
 
 
-def latest_purchase_date(fact: DataFrame) -> Column:
-    """The date of the last purchase by a known buyer, as a scalar subquery."""
-    return fact.where(is_known_purchase()).agg(F.max(purchase_date())).scalar()
+def idle_days(buyers: DataFrame) -> Column:
+    """Days from a buyer's `last_purchase_date` to the latest one in `buyers`."""
+    today = buyers.agg(F.max("last_purchase_date")).scalar()
+    return days_apart(F.col("last_purchase_date"), today)
 
 
 def churn_90_plus_days(fact: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     """Buyers whose last purchase lies at least `days` back, longest idle first."""
-    idle_days = days_apart(F.col("last_purchase_date"), latest_purchase_date(fact))
-    return (
+    buyers = materialize(
         fact.where(is_known_purchase())
         .groupBy(PERSON)
         .agg(
             F.max(purchase_date()).alias("last_purchase_date"),
             F.count_distinct("order_id").alias("lifetime_orders"),
         )
-        .select(
-            PERSON,
-            "last_purchase_date",
-            idle_days.alias("days_since_last_order"),
-            "lifetime_orders",
-        )
+    )
+    idle = idle_days(buyers).alias("days_since_last_order")
+    return (
+        buyers.select(PERSON, "last_purchase_date", idle, "lifetime_orders")
         .where(F.col("days_since_last_order") >= days)
         .orderBy(F.desc("days_since_last_order"), PERSON)
     )

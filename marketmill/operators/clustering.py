@@ -14,7 +14,7 @@ from marketmill.operators.learning import as_vector, fixed_layout
 from marketmill.operators.rfm import MEASURES, rfm_measures
 
 # Centres that move less than this, in standard deviations, reassign well under 1% of buyers.
-_SETTLED_DISTANCE = 2e-3
+_SETTLED_DISTANCE = 5e-3
 _MAX_ITERATIONS = 300
 _MAX_STARTS = 5
 

@@ -1,8 +1,7 @@
 """Joins written so that adaptive execution can split a hot key over many tasks.
 
 Spark splits an oversized join partition only if both inputs come straight out of a shuffle, and
-never on the optional side of an outer join. The helpers here meet those two conditions. They give
-no broadcast hints: Spark broadcasts a side only after finding it small enough.
+never on the optional side of an outer join. The helpers here meet those two conditions.
 """
 
 from __future__ import annotations
@@ -10,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.functions.numbers import or_zero
 from marketmill.operators.rows import having_values, union_all
 
+BROADCAST_LIMIT_BYTES = 512 * 2**20
+_BYTES_PER_HASHED_KEY = 64
 _MATCH = "_matched_key"
 
 
@@ -42,3 +44,16 @@ def join_with_nulls(left: DataFrame, right: DataFrame, key: str, how: str = "inn
     """
     renamed = right.withColumnRenamed(key, _MATCH)
     return left.join(renamed, F.col(key).eqNullSafe(F.col(_MATCH)), how).drop(_MATCH)
+
+
+def key_set(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a text column, for filtering much larger tables.
+
+    They are broadcast if they are measured to fit `BROADCAST_LIMIT_BYTES`, and then the tables
+    joined to them are only scanned. A larger set is joined by shuffle. `rows` is read twice, so
+    it should be stored or checkpointed.
+    """
+    size = F.sum(_BYTES_PER_HASHED_KEY + 2 * or_zero(F.octet_length(key)))
+    fits = rows.agg(or_zero(size) <= BROADCAST_LIMIT_BYTES).first()[0]
+    keys = rows.select(key).distinct()
+    return F.broadcast(keys) if fits else keys

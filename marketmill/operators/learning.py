@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from operator import mul
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.checkpoints import materialize
+
 _ROWS_OF_ONE_TASK = 2_000
+_PRIOR = 1.0
 _WEIGHT_PLACES = 6
 
 
@@ -30,27 +34,21 @@ def fixed_layout(rows: DataFrame, row_count: int, key: str) -> DataFrame:
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
-def learn_probability(
-    examples: DataFrame, key: str, features: Sequence[Column], outcome: Column
-) -> Column:
+def learn_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """Fit a logistic regression and return its prediction as a plain column expression.
 
-    Features must not be null. Unless both outcomes occur, the prediction is the smoothed base
-    rate. Weights are rounded, since the order in which tasks finish disturbs their last digits.
+    Features must not be null, and should be of the order of one. The fit takes a handful of
+    Newton steps, each one pass over the examples. Unless both outcomes occur, the prediction is
+    the smoothed base rate. Weights are rounded, since task order disturbs their last digits.
     """
-    count, positives = examples.agg(F.count("*"), F.count_if(outcome)).first()
+    training = materialize(examples.select(as_vector(features), outcome.cast("int").alias("label")))
+    count, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
-    training = fixed_layout(examples, count, key).select(
-        as_vector(features), outcome.cast("double").alias("label")
-    )
-    # The penalty is a fixed prior on the weights, so it fades as the evidence grows.
-    model = LogisticRegression(regParam=10 / count, tol=1e-5).fit(training)
-    log_odds = sum(
-        (
-            feature * round(float(weight), _WEIGHT_PLACES)
-            for feature, weight in zip(features, model.coefficients)
-        ),
-        F.lit(round(model.intercept, _WEIGHT_PLACES)),
-    )
+    # Dividing by the information in the labels makes the penalty a prior that evidence outweighs.
+    information = positives * (count - positives) / count
+    regression = GeneralizedLinearRegression(family="binomial", regParam=_PRIOR / information)
+    model = regression.fit(training)
+    weights = (round(float(weight), _WEIGHT_PLACES) for weight in model.coefficients)
+    log_odds = sum(map(mul, features, weights), round(model.intercept, _WEIGHT_PLACES))
     return 1 / (1 + F.exp(-log_odds))

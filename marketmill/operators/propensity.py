@@ -44,7 +44,7 @@ def churn_propensity(fact: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
         _log_amount(F.col("spend") / F.col("visits")),
     ]
     past = _buyers_at(visits.where(F.col("age") >= days), 2 * days)
-    probability = learn_probability(past, PERSON, features, F.col("churned"))
+    probability = learn_probability(past, features, F.col("churned"))
     return _buyers_at(visits, days).select(
         PERSON, "idle_days", "churned", probability.alias("churn_probability")
     )
@@ -80,7 +80,7 @@ def low_review_risk(fact: DataFrame, test_days: int = 180) -> DataFrame:
         _log_amount(F.col("freight")),
         *map(F.col, records),
     ]
-    risk = learn_probability(orders.where("is_training"), "order_id", features, F.col("is_low"))
+    risk = learn_probability(orders.where("is_training"), features, F.col("is_low"))
     return orders.where(~F.col("is_training")).select(
         "order_id", "delivery_days", "is_low", risk.alias("risk")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
+from marketmill.concurrency import run_together
 from marketmill.functions.fact import PERSON, category, gmv, is_known_purchase, purchase_date
 from marketmill.functions.numbers import or_zero, percent, rounded_percent
 from marketmill.functions.times import days_apart
@@ -140,8 +141,14 @@ def rfm_segment_migration(fact: DataFrame, days: int = 90) -> DataFrame:
     spending = materialize(distinct_spending(fact))
     today = spending.agg(F.max("purchase_date")).scalar()
     earlier = spending.where(days_apart(F.col("purchase_date"), today) >= days)
-    before = _exact_scores(earlier).select(PERSON, F.col("segment").alias("from_segment"))
-    after = _exact_scores(spending).select(PERSON, F.col("segment").alias("to_segment"))
+
+    def segments(rows: DataFrame, name: str) -> DataFrame:
+        return _exact_scores(rows).select(PERSON, F.col("segment").alias(name))
+
+    before, after = run_together(
+        fact.sparkSession,
+        [lambda: segments(earlier, "from_segment"), lambda: segments(spending, "to_segment")],
+    )
     customers = F.col("customers")
     share = percent(customers, F.sum(customers).over(Window.partitionBy("from_segment")))
     return (

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.checkpoints import scratch_folder
+from marketmill.concurrency import run_together
 from marketmill.jobs import business_reports, customer_reports, dashboard, forecast_reports
-from marketmill.jobs.outputs import control_totals, run_together
+from marketmill.jobs.outputs import control_totals
 from marketmill.jobs.quarantine import quarantine_orders
 from marketmill.jobs.warehouse import FACT
 from marketmill.marketplace import Marketplace

@@ -49,7 +49,8 @@ def monthly_trend_top_categories(spark: SparkSession, data_dir: str) -> DataFram
 
 def conversion_funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval and cancellation rates of categories with at least 50 orders."""
-    return revenue.conversion_funnel_by_category(_sales(spark, data_dir))
+    market = Marketplace.from_parquet(spark, data_dir)
+    return revenue.conversion_funnel_by_category(market.with_categories(market.orders()))
 
 
 def funnel_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def approx_geographic_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers of each category per week and over the trailing 13 weeks."""
-    return sketches.approx_active_customers(_sales(spark, data_dir))
+    market = Marketplace.from_parquet(spark, data_dir)
+    return sketches.approx_active_customers(market.with_categories(market.purchases()))
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ WRITE_OPTIONS = {
 
 def write_csv(rows: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
     """Save `rows` as the CSV folder `name`, in their order, replacing an earlier one."""
-    writer = replacing_writer(rows).options(**WRITE_OPTIONS).partitionBy(*partition_by)
-    writer.csv(files.child(folder, name))
+    writer = replacing_writer(rows, folder, name).partitionBy(*partition_by)
+    writer.save(format="csv", **WRITE_OPTIONS)
 
 
 def csv_name(feed: Feed) -> str:

@@ -57,7 +57,7 @@ def read_forecasts(spark: SparkSession, folder: str, key: str | None = None) ->
     if key is not None:
         rows = rows.where(F.col(_KEY) == _to_path(F.lit(key)))
     return rows.select(
-        "category",
+        F.coalesce("category", F.lit("")).alias("category"),
         "week_start",
         _from_path(F.col(_KEY)).alias(_KEY),
         "forecast",
@@ -69,10 +69,12 @@ def read_forecasts(spark: SparkSession, folder: str, key: str | None = None) ->
 def _to_path(key: Column) -> Column:
     """Spell a key in ASCII, so that it is a folder name of its own on every file system.
 
-    `!` marks each capital, for file systems that ignore case, and stands in for the empty key.
+    It is URL-encoded with `~` as the escape. `!` marks each capital, for file systems that ignore
+    case, and stands in for the empty key.
     """
-    return F.regexp_replace(F.url_encode(key), "(?<!%|%.)(?=[A-Z])|^$", "!")
+    encoded = F.translate(F.url_encode(key), "%", "~")
+    return F.regexp_replace(encoded, "(?<!~|~.)(?=[A-Z])|^$", "!")
 
 
 def _from_path(name: Column) -> Column:
-    return F.url_decode(F.translate(name, "!", ""))
+    return F.url_decode(F.translate(name, "~!", "%"))

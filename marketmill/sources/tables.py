@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,15 +11,24 @@ from marketmill.sources import files
 
 _SUCCESS = "_SUCCESS"
 _REPLACING = "_replacing"
+# Part files, partition folders, and hidden markers.
+_WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|[_.]")
+
 
+def replacing_writer(rows: DataFrame, folder: str, name: str) -> DataFrameWriter:
+    """A writer that replaces the whole output `name` and marks it complete.
 
-def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole output and marks it complete, whatever the session says."""
-    return rows.write.mode("overwrite").options(
-        **{
-            "partitionOverwriteMode": "static",
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        }
+    Only an earlier output may be replaced: a path that holds anything else is refused.
+    """
+    path = files.child(folder, name)
+    for entry in files.list_names(rows.sparkSession, path):
+        if not _WRITTEN_BY_SPARK.match(entry):
+            raise FileExistsError(f"{path} holds {entry!r}, so it is not an output to replace")
+    return (
+        rows.write.mode("overwrite")
+        .option("path", path)
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
 
 
@@ -33,11 +44,9 @@ def write_table(
 
     Partitioned output is rebalanced first: small partitions get one file, and hot ones are split.
     """
-    if partition_by:
-        writer = replacing_writer(rows.hint("rebalance", partition_by)).partitionBy(partition_by)
-    else:
-        writer = replacing_writer(rows)
-    writer.parquet(files.child(warehouse, name))
+    columns = [partition_by] if partition_by else []
+    balanced = rows.hint("rebalance", *columns) if columns else rows
+    replacing_writer(balanced, warehouse, name).partitionBy(columns).save(format="parquet")
     return read_table(rows.sparkSession, warehouse, name, rows.schema)
 
 
@@ -90,6 +99,6 @@ def _pending(name: str) -> str:
 
 
 def _swap_in(rows: DataFrame, warehouse: str, name: str, partition_by: str) -> None:
-    writer = rows.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
+    writer = rows.write.mode("overwrite").partitionBy(partition_by)
     writer.option("partitionOverwriteMode", "dynamic").parquet(files.child(warehouse, name))
     files.write_marker(rows.sparkSession, files.child(warehouse, name, _REPLACING))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.functions.fact import PERSON, is_dated, purchase_date
-from marketmill.functions.times import days_apart, month_start
-from marketmill.operators.churn import CHURN_DAYS
+from marketmill.functions.times import month_start
+from marketmill.operators.churn import CHURN_DAYS, idle_days
 from marketmill.operators.cleaning import coerce_timestamps, dedupe_rows
 from marketmill.operators.rows import having_values
 from marketmill.sources.feeds import ORDERS
@@ -66,5 +66,4 @@ def read_customer_activity(spark: SparkSession, target: str, days: int = CHURN_D
     mean rewriting buyers who did nothing.
     """
     activity = ACTIVITY.read(spark, target)
-    today = activity.agg(F.max("last_purchase_date")).scalar()
-    return activity.withColumn("is_churned", days_apart(F.col("last_purchase_date"), today) >= days)
+    return activity.withColumn("is_churned", idle_days(activity) >= days)

@@ -10,9 +10,9 @@ from marketmill.functions.fact import category, is_demand, purchase_date
 from marketmill.functions.numbers import MONEY_TOTAL
 from marketmill.functions.times import week_start
 from marketmill.marketplace import Marketplace
-from marketmill.operators.cleaning import stage
+from marketmill.operators.cleaning import dedupe_rows, stage
 from marketmill.operators.demand import VALUE, WEEK
-from marketmill.operators.model import CATEGORY_NAMES, fct_order_item_enriched
+from marketmill.operators.model import item_gmv
 from marketmill.operators.rows import having_values
 from marketmill.sources.feeds import CUSTOMERS, ITEMS, ORDERS
 from marketmill.sources.tables import write_table
@@ -42,16 +42,17 @@ def start_weekly_demand(
     partitions, each with its own copy of the order; keep that number for the life of `target`.
     """
     orders = _dated_orders(read_arrivals(spark, orders_dir, ORDERS, pace), market, target)
-    items = _categorised_items(read_arrivals(spark, items_dir, ITEMS, pace), market, target)
+    items = dedupe_rows(read_arrivals(spark, items_dir, ITEMS, pace))
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(order_shards - 1)))
-    own_shard = F.pmod(F.hash(*items.columns), F.lit(order_shards)).alias("shard")
+    own_shard = F.pmod(F.xxhash64(*items.columns), F.lit(order_shards)).cast("int").alias("shard")
     sold = orders.withColumn("shard", every_shard).join(
-        items.select("order_id", own_shard, category(), "item_gmv_brl"), ["order_id", "shard"]
+        items.select("order_id", own_shard, "product_id", item_gmv()), ["order_id", "shard"]
     )
+    categories = market.products().select("product_id", "product_category_name_english")
+    products = write_table(categories, target, "product_categories")
 
     def add_to_weeks(new_pairs: DataFrame, batch: int) -> None:
-        amount = F.col("item_gmv_brl") * F.col("copies").cast("int")
-        added = new_pairs.groupBy(*WEEKLY.keys).agg(F.sum(amount).cast(MONEY_TOTAL).alias("added"))
+        added = _weekly_sums(new_pairs, products)
         so_far = WEEKLY.before(new_pairs.sparkSession, target, batch)
         total = F.coalesce(F.col(VALUE) + F.col("added"), VALUE, "added").cast(MONEY_TOTAL)
         changed = added.join(so_far, WEEKLY.keys, "left").select(*WEEKLY.keys, total.alias(VALUE))
@@ -81,7 +82,12 @@ def _dated_orders(raw_orders: DataFrame, market: Marketplace, target: str) -> Da
     )
 
 
-def _categorised_items(raw_items: DataFrame, market: Marketplace, target: str) -> DataFrame:
-    categories = market.products().select("product_id", *CATEGORY_NAMES)
-    products = write_table(categories, target, "product_categories")
-    return fct_order_item_enriched(stage(raw_items, ITEMS), products)
+def _weekly_sums(sold: DataFrame, products: DataFrame) -> DataFrame:
+    """GMV `added` per week and category. Summing per product first leaves no hot join key."""
+    return (
+        sold.groupBy(WEEK, "product_id")
+        .agg(F.sum(F.col("item_gmv_brl") * F.col("copies")).alias("added"))
+        .join(products, "product_id", "left")
+        .groupBy(WEEK, category())
+        .agg(F.sum("added").cast(MONEY_TOTAL).alias("added"))
+    )

@@ -58,6 +58,17 @@ def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark, settings, hot):
         assert largest_task_share(joins.lookup(rows, summary, "key")) < 0.1
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10**3, False)])
+def test_a_key_set_is_broadcast_only_within_its_limit(
+    spark, settings, monkeypatch, limit, is_broadcast
+):
+    rows = spark.range(500).select(F.col("id").cast("string"))
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    with settings(AS_IF_LARGE):
+        matched = rows.join(joins.key_set(rows.where("id < 100"), "id"), "id", "semi")
+        assert ("Broadcast" in plan_of(matched), matched.count()) == (is_broadcast, 100)
+
+
 def test_splittable_joins_equal_a_plain_left_join(spark):
     left = [("a", 1), ("a", 2), ("b", 3), ("b", 3), ("", 4), (None, 5), (None, 6)]
     parents = spark.createDataFrame(left, "key string, parent int")

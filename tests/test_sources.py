@@ -115,6 +115,8 @@ FORECAST_KEYS = {
     "CAFÉ, 100%A+!": "CAFÉ,_100%A+!",
     "007": "007",
     "..": "..",
+    "~7E": "~7E",
+    "": "",
     "metrics": "metrics",
 }
 
@@ -158,6 +160,13 @@ def test_table_is_replaced_whole_and_can_be_queried_with_sql(spark, tmp_path, se
     assert_same_rows(spark.sql("select * from numbers").collect(), [(2, "b")])
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    write(tmp_path / "summary" / "notes.csv", [["keep me"]])
+    with pytest.raises(FileExistsError, match="notes.csv"):
+        reports.save_report(spark.range(1), tmp_path, "summary")
+    assert (tmp_path / "summary" / "notes.csv").exists()
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/b", "../a"])
 def test_an_output_cannot_replace_its_folder_or_leave_it(name):
     with pytest.raises(ValueError, match="plain"):
