@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketmill.checkpoints import materialize
 from marketmill.concurrency import run_together
@@ -25,10 +26,11 @@ from marketmill.operators.joins import join_with_nulls, key_set
 from marketmill.operators.model import FACT_SCHEMA
 from marketmill.operators.rows import union_all
 from marketmill.sources import feeds, files
-from marketmill.sources.feeds import Feed
+from marketmill.sources.feeds import Feed, column_named
 from marketmill.sources.tables import (
     finish_replacement,
     is_complete,
+    is_unpartitioned,
     read_table,
     replace_partitions,
     write_table,
@@ -37,6 +39,7 @@ from marketmill.sources.tables import (
 MONTH = "order_month"
 UNDATED = "undated"
 _RECEIVED = "received"
+_EXTRAS = "undeclared_columns"
 _SCHEMA = f"{FACT_SCHEMA}, last_load bigint, {MONTH} string"
 _ORDER_FEEDS = (feeds.ORDERS, feeds.ITEMS, feeds.PAYMENTS, feeds.REVIEWS)
 # A new row in the first feed changes the rows of the last that have the same key.
@@ -59,9 +62,11 @@ def merge_load(
     The first load creates the fact. `last_load` is the load that last touched a row's order.
     A number stands for one delivery: a merge that was stopped is redone, a finished one is not.
     """
+    if is_unpartitioned(spark, warehouse, FACT):
+        raise ValueError(f"{warehouse} was loaded in full and has no raw history to merge into")
     finish_replacement(spark, warehouse, FACT)
-    receipt = files.child(warehouse, _RECEIVED, f"_merged-{load}")
-    if not (files.exists(spark, receipt) and is_complete(spark, warehouse, FACT)):
+    receipt = files.child(warehouse, FACT, f"_merged-{load}")
+    if not files.exists(spark, receipt):
         received = _receive(spark, warehouse, load, delivered)
         history = Marketplace(partial(_read_history, spark, warehouse), usd_rate)
         if is_complete(spark, warehouse, FACT):
@@ -76,11 +81,17 @@ def _receive(
     spark: SparkSession, warehouse: str, load: int, delivered: Mapping[Feed, DataFrame]
 ) -> dict[Feed, DataFrame]:
     """Add the load's raw rows to the history, and return them as stored."""
-    writes = (
-        partial(write_table, rows, _history_folder(warehouse, feed), f"load-{load}")
-        for feed, rows in delivered.items()
-    )
-    return dict(zip(delivered, run_together(spark, writes)))
+
+    def store(feed: Feed) -> DataFrame:
+        rows = delivered[feed]
+        extras = sorted(set(rows.columns) - set(feed.declared))
+        if extras:
+            packed = F.to_json(F.struct(*map(column_named, extras)))
+            rows = rows.withColumn(_EXTRAS, F.nullif(packed, F.lit("{}"))).drop(*extras)
+        typed = rows.to(StructType.fromDDL(_history_schema(feed)))
+        return write_table(typed, _history_folder(warehouse, feed), f"load-{load}")
+
+    return dict(zip(delivered, run_together(spark, (partial(store, feed) for feed in delivered))))
 
 
 def _rebuild_orders(orders: DataFrame, history: Marketplace, warehouse: str, load: int) -> None:
@@ -97,10 +108,16 @@ def _history_folder(warehouse: str, feed: Feed) -> str:
     return files.child(warehouse, _RECEIVED, feed.name)
 
 
+def _history_schema(feed: Feed) -> str:
+    """Undeclared columns are kept together as JSON, since they can tell two records apart."""
+    return f"{feed.schema}, {_EXTRAS} string"
+
+
 def _read_history(spark: SparkSession, warehouse: str, feed: Feed) -> DataFrame:
     folder = _history_folder(warehouse, feed)
     loads = [name for name in files.list_names(spark, folder) if is_complete(spark, folder, name)]
-    return spark.read.schema(feed.schema).parquet(*(files.child(folder, name) for name in loads))
+    paths = (files.child(folder, name) for name in loads)
+    return spark.read.schema(_history_schema(feed)).parquet(*paths)
 
 
 def _stamped(fact: DataFrame, load: int) -> DataFrame:

@@ -17,12 +17,12 @@ _BYTES_PER_HASHED_KEY = 64
 _MATCH = "_matched_key"
 
 
-def lookup(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     """Join `rows` to a table that was aggregated by `key`. A null key matches nothing.
 
     A plain join would run inside the aggregate's partitions, which cannot be split.
     """
-    return join_with_nulls(rows, having_values(summary, key), key, how)
+    return join_with_nulls(rows, having_values(summary, key), key, "left")
 
 
 def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

@@ -2,33 +2,41 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketmill.sources import files
-from marketmill.sources.feeds import TEXT, Feed
+from marketmill.sources.feeds import TEXT, Feed, column_named
 from marketmill.sources.tables import replacing_writer
 
 # Spellings of a missing value in the feeds, besides the empty field.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 SPLIT_ABOVE_BYTES = 128 * 2**20
-
-# Without `enforceSchema`, a file whose header differs is an error rather than misread.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
-WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_HEADER_READERS = 16
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
     """Save `rows` as the CSV folder `name`, in their order, replacing an earlier one."""
     writer = replacing_writer(rows, folder, name).partitionBy(*partition_by)
-    writer.save(format="csv", **WRITE_OPTIONS)
+    untrimmed = writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    untrimmed.save(format="csv", **_DIALECT)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read what `write_csv` saved. Another header or a malformed value is an error."""
+    strictly = {"enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.csv(path, schema, **_DIALECT, **strictly, multiLine=True)
 
 
 def csv_name(feed: Feed) -> str:
@@ -39,7 +47,7 @@ def csv_name(feed: Feed) -> str:
 def read_csv_feed(
     spark: SparkSession, folder: str, feed: Feed, file_name: str | None = None
 ) -> DataFrame:
-    """Read a raw feed by its header, in any column order.
+    """Read a raw feed by its header. Each of its files may have its own column order.
 
     Declared columns get their types, with null for a value that does not fit. Other columns
     follow as text, since they can tell two records apart.
@@ -48,47 +56,62 @@ def read_csv_feed(
     if not files.exists(spark, path):
         missing = f"Feed {feed.name!r} at {path}" if files.exists(spark, folder) else folder
         raise FileNotFoundError(f"{missing} does not exist")
-    fields = _read_fields(spark, path)
-    absent = [name for name in feed.declared if name not in fields.columns]
-    if absent:
-        raise ValueError(f"Feed {feed.name!r} at {path} lacks the columns {absent}")
-    extras = {name: TEXT for name in fields.columns if name not in feed.declared}
-    return fields.select(
-        *(_typed(name, kind) for name, kind in {**feed.column_types, **extras}.items())
+    groups = _group_by_header(spark, path)
+    for header in groups or [""]:
+        absent = [name for name in feed.required if name not in _column_names(header)]
+        if absent:
+            raise ValueError(f"Feed {feed.name!r} at {path} lacks the columns {absent}")
+    fields = reduce(
+        lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True),
+        (_read_fields(spark, header, sizes) for header, sizes in groups.items()),
     )
+    known = {name: kind for name, kind in feed.column_types.items() if name in fields.columns}
+    extras = {name: TEXT for name in fields.columns if name not in known}
+    return fields.select(*(_typed(name, kind) for name, kind in {**known, **extras}.items()))
+
 
+def _group_by_header(spark: SparkSession, path: str) -> dict[str, dict[str, int]]:
+    """The sizes of the feed's files, by header line. Spark applies one header to a whole read."""
+    sizes = files.data_files(spark, path)
+    groups = defaultdict(dict)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for file, header in zip(sizes, pool.map(partial(files.first_line, spark), sizes)):
+            groups[header][file] = sizes[file]
+    return groups
 
-def _read_fields(spark: SparkSession, path: str) -> DataFrame:
-    """All fields as text.
+
+def _column_names(header: str) -> list[str]:
+    """The names in a header line; a blank or repeated one is replaced by its position."""
+    names = next(csv.reader([header]), [])
+    return [name if name and name not in names[:n] else f"_c{n}" for n, name in enumerate(names)]
+
+
+def _read_fields(spark: SparkSession, header: str, sizes: Mapping[str, int]) -> DataFrame:
+    """All fields of the files with this header, as text.
 
     Records are always split at LF, because once the parser knows of CRLF it rewrites those inside
     quotes too. In a CRLF file that leaves a CR behind the last field, which is cut off here.
     """
-    options = {**READ_OPTIONS, "lineSep": "\n", "multiLine": not _should_split(spark, path)}
-    fields = spark.read.options(**options).csv(path)
-    if not fields.columns or not fields.columns[-1].endswith("\r"):
-        return fields
-    last = fields.columns[-1]
-    trimmed = F.regexp_replace(_field(last), r"\r\z", "")
-    return fields.withColumn(last, trimmed).withColumnRenamed(last, last[:-1])
+    names = _column_names(header)
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in sizes]
+    is_split = max(sizes.values()) > SPLIT_ABOVE_BYTES and _has_one_record_per_line(spark, paths)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    fields = spark.read.csv(paths, schema, **_DIALECT, multiLine=not is_split)
+    if header.endswith("\r"):
+        last = names[-1]
+        return fields.withColumn(last, F.regexp_replace(column_named(last), r"\r\z", ""))
+    return fields
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether the files are worth reading in several tasks each, and it is safe to.
+def _has_one_record_per_line(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether it is safe to read one file in several tasks.
 
-    It is safe unless a quoted field spans lines, which leaves a line with an odd number of quotes.
+    It is not if a quoted field spans lines, which leaves a line with an odd number of quotes.
     """
-    if files.mean_file_bytes(spark, path) <= SPLIT_ABOVE_BYTES:
-        return False
-    lines = spark.read.text(path, lineSep="\n")
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()
+    return spark.read.text(paths, lineSep="\n").where(quotes % 2 == 1).isEmpty()
 
 
 def _typed(name: str, kind: str) -> Column:
-    text = _field(name)
+    text = column_named(name)
     return F.when(~text.isin("", *MISSING_TOKENS), text).try_cast(kind).alias(name)
-
-
-def _field(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketmill.functions.numbers import MONEY
 from marketmill.sources.files import child
@@ -20,11 +21,20 @@ TIME = "time as text"
 
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """One export of the marketplace: its name, its staging table and its column types."""
+    """One export of the marketplace: its name, its staging table and its column types.
+
+    The order fact can be built without the `optional` columns.
+    """
 
     name: str
     staging_table: str
     declared: Mapping[str, str]
+    optional: tuple[str, ...] = ()
+
+    @property
+    def required(self) -> list[str]:
+        """The columns without which a delivery is refused."""
+        return [name for name in self.declared if name not in self.optional]
 
     @property
     def column_types(self) -> dict[str, str]:
@@ -72,6 +82,7 @@ CUSTOMERS = Feed(
         "customer_city": TEXT,
         "customer_state": TEXT,
     },
+    optional=("customer_zip_code_prefix",),
 )
 ITEMS = Feed(
     "order_items",
@@ -96,6 +107,7 @@ PAYMENTS = Feed(
         "payment_installments": "int",
         "payment_value": MONEY,
     },
+    optional=("payment_sequence", "payment_type"),
 )
 REVIEWS = Feed(
     "order_reviews",
@@ -109,6 +121,13 @@ REVIEWS = Feed(
         "review_creation_date": TIME,
         "review_answer_timestamp": TIME,
     },
+    optional=(
+        "review_id",
+        "review_comment_title",
+        "review_comment_message",
+        "review_creation_date",
+        "review_answer_timestamp",
+    ),
 )
 # The numeric attributes of a product, spelt as the feed spells them.
 PRODUCT_MEASURES = (
@@ -155,6 +174,11 @@ FACT_FEEDS = (ORDERS, CUSTOMERS, ITEMS, PAYMENTS, REVIEWS, PRODUCTS, TRANSLATION
 FEEDS = (*FACT_FEEDS, SELLERS, GEOLOCATION)
 
 
+def column_named(name: str) -> Column:
+    """A column by its exact name; those that a feed brings along may hold dots or quotes."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def parquet_name(feed: Feed) -> str:
     """Name of the file or folder that holds a feed as Parquet."""
     return f"raw_{feed.name}.parquet"

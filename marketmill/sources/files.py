@@ -1,9 +1,13 @@
-"""Paths and small marker files on any file system that Spark can reach."""
+"""Paths, listings and small marker files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+_LINE_LIMIT_BYTES = 16_384
+
 
 def child(folder: str, *names: str) -> str:
     """Path of an entry below `folder`.
@@ -32,21 +36,39 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def mean_file_bytes(spark: SparkSession, path: str) -> float:
-    """The size of the file at `path`, or the mean size of the files below it."""
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Path and size of the file at `path`, or of those below it that are not hidden or empty."""
+    file_system, location = _locate(spark, path)
+    sizes = {}
+    for status in file_system.listStatus(location):
+        entry = status.getPath().toString()
+        if entry.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            sizes.update(data_files(spark, entry))
+        elif size := status.getLen():
+            sizes[entry] = size
+    return sizes
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The text before the first LF of a plain or compressed file."""
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getLength() / max(1, summary.getFileCount())
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec = codecs.getCodec(location)
+    stream = file_system.open(location)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        line, _, _ = bytes(content.readNBytes(_LINE_LIMIT_BYTES)).partition(b"\n")
+    if len(line) == _LINE_LIMIT_BYTES:
+        raise ValueError(f"{path} has no line end in its first {_LINE_LIMIT_BYTES} bytes")
+    return line.decode("utf-8-sig")
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a one-line file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(f"{text}\n".encode())
-    finally:
-        stream.close()
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
@@ -54,11 +76,8 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         content = bytes(stream.readAllBytes())
-    finally:
-        stream.close()
     return content[:-1].decode() if content.endswith(b"\n") else None
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.sources import files
-from marketmill.sources.csv import READ_OPTIONS, write_csv
+from marketmill.sources.csv import read_csv, write_csv
 from marketmill.sources.tables import is_complete
 
 logger = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def read_report(spark: SparkSession, folder: str, name: str, schema: str) -> Dat
         return spark.createDataFrame([], schema).limit(0)
     if not is_complete(spark, folder, name):
         raise RuntimeError(f"Report {name!r} at {path} was not saved completely")
-    return spark.read.schema(schema).options(**READ_OPTIONS, mode="FAILFAST").csv(path)
+    return read_csv(spark, path, schema)
 
 
 def category_key(category: Column) -> Column:

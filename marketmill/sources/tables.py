@@ -37,6 +37,12 @@ def is_complete(spark: SparkSession, folder: str, name: str) -> bool:
     return files.exists(spark, files.child(folder, name, _SUCCESS))
 
 
+def is_unpartitioned(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the output `name` has data files outside any partition."""
+    entries = files.list_names(spark, files.child(folder, name))
+    return any(entry.startswith("part-") for entry in entries)
+
+
 def write_table(
     rows: DataFrame, warehouse: str, name: str, partition_by: str | None = None
 ) -> DataFrame:

@@ -1,12 +1,14 @@
 """Round trips through CSV feeds, reports, saved forecasts and Parquet tables."""
 
 import csv
+import gzip
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketmill import Marketplace
 from marketmill.sources import feeds, files, reports, tables
 from marketmill.sources import csv as csv_source
 from marketmill.sources.csv import MISSING_TOKENS, read_csv_feed
@@ -52,6 +54,25 @@ def test_columns_are_found_by_name_and_extras_pass_through(spark, tmp_path):
     assert_same_rows(payments.collect(), expected)
 
 
+def test_an_undeclared_column_keeps_two_payments_apart(spark, tmp_path):
+    header = ["order_id", "attempt", "payment_installments", "payment_value"]
+    write(tmp_path / "order_payments.csv", [header, *(("o1", n, 1, "5.00") for n in (1, 2, 2))])
+    totals = Marketplace.from_csv(spark, tmp_path).payment_totals()
+    assert_same_rows(totals.collect(), [("o1", 10, 2, 2, 1)])
+
+
+def test_each_file_of_a_feed_has_its_own_header(spark, tmp_path):
+    folder = tmp_path / "category_translation.csv"
+    write(folder / "a [1] 100%.csv", [HEADER, ("a", "A")])
+    write(folder / "b.csv", [HEADER[::-1], ("B", "b")], line_end="\r\n")
+    write(folder / "later" / "c.csv", [[*HEADER, "note"], ("c", "C", "new")])
+    write(folder / "_ignored.csv", [HEADER, ("x", "X")])
+    write(folder / "empty.csv", [])
+    (folder / "d.csv.gz").write_bytes(gzip.compress(f"{HEADER[1]},{HEADER[0]}\nD,d\n".encode()))
+    expected = [("a", "A", None), ("b", "B", None), ("c", "C", "new"), ("d", "D", None)]
+    assert_same_rows(read_csv_feed(spark, tmp_path, FEED).collect(), expected)
+
+
 @pytest.mark.parametrize(("texts", "is_split"), [(ONE_LINE_TEXTS, True), (AWKWARD_TEXTS, False)])
 def test_a_large_file_is_split_only_where_that_is_safe(
     spark, tmp_path, settings, monkeypatch, texts, is_split
