@@ -18,6 +18,7 @@ SHORT_PERIOD = 12
 MIN_WEEKS_FOR_YEARLY = 3 * YEARLY_PERIOD
 
 _SEASONAL_COEFFICIENTS = 4
+_STABLE_LIMIT = 0.999
 _MAX_STEPS = 200
 _NEGLIGIBLE_GAIN = 1e-9
 
@@ -62,12 +63,12 @@ def _estimate(changes: np.ndarray, lags: Sequence[int]) -> np.ndarray:
     """The AR (first row) and MA (second row) coefficient of each lag.
 
     They are unrestricted, unless the search runs off without reaching an optimum or ends in a
-    model that explodes from week to week. Then the best fit within [-1, 1] is taken.
+    model that explodes from week to week. Then the best stable fit is taken.
     """
     with np.errstate(over="ignore", invalid="ignore"):
         coefficients, settled = _least_squares(changes, lags, np.inf)
         if not settled or abs(coefficients[0, 0]) > 1:
-            coefficients, _ = _least_squares(changes, lags, 1.0)
+            coefficients, _ = _least_squares(changes, lags, _STABLE_LIMIT)
     return coefficients
 
 

@@ -92,15 +92,18 @@ def _read_fields(spark: SparkSession, header: str, sizes: Mapping[str, int]) ->
     Records are always split at LF, because once the parser knows of CRLF it rewrites those inside
     quotes too. In a CRLF file that leaves a CR behind the last field, which is cut off here.
     """
-    names = _column_names(header)
     paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in sizes]
     is_split = max(sizes.values()) > SPLIT_ABOVE_BYTES and _has_one_record_per_line(spark, paths)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    fields = spark.read.csv(paths, schema, **_DIALECT, multiLine=not is_split)
-    if header.endswith("\r"):
-        last = names[-1]
-        return fields.withColumn(last, F.regexp_replace(column_named(last), r"\r\z", ""))
-    return fields
+
+    def read(names: list[str]) -> DataFrame:
+        schema = StructType([StructField(name, StringType()) for name in names])
+        return spark.read.csv(paths, schema, **_DIALECT, multiLine=not is_split)
+
+    *others, last = names = _column_names(header)
+    if not header.endswith("\r"):
+        return read(names)
+    fields = read([*others, f"{last}\r"]).toDF(*names)
+    return fields.withColumn(last, F.regexp_replace(column_named(last), r"\r\z", ""))
 
 
 def _has_one_record_per_line(spark: SparkSession, paths: list[str]) -> bool:

@@ -22,7 +22,8 @@ _KEY = "category_key"
 
 def save_report(rows: DataFrame, folder: str, name: str) -> None:
     """Save a report as CSV with a header. Its part files, taken by name, keep the row order."""
-    write_csv(rows, folder, name)
+    doubles = (column for column, kind in rows.dtypes if kind == "double")
+    write_csv(rows.withColumns({column: _spelt_out(column) for column in doubles}), folder, name)
 
 
 def read_report(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
@@ -66,6 +67,13 @@ def read_forecasts(spark: SparkSession, folder: str, key: str | None = None) ->
     )
 
 
+def _spelt_out(column: str) -> Column:
+    """The same digits without an exponent, which Spark would use from ten million up."""
+    value = F.col(column)
+    digits = F.regexp_replace(value.try_cast("decimal(38,10)").cast("string"), "0{1,9}$", "")
+    return F.coalesce(F.when(F.abs(value) >= 1e7, digits), value.cast("string"))
+
+
 def _to_path(key: Column) -> Column:
     """Spell a key in ASCII, so that it is a folder name of its own on every file system.
 

@@ -106,6 +106,16 @@ def test_report_comes_back_with_its_types_and_text(spark, tmp_path):
     assert_same_rows(read.collect(), [*rows, (None,) * 4])
 
 
+def test_large_amounts_are_saved_exactly_and_without_an_exponent(spark, tmp_path):
+    amounts = [0.1, 1e7, -15843553.24, 1e8 / 3, 1e300]
+    rows = spark.createDataFrame(zip(amounts), "amount double").coalesce(1)
+    reports.save_report(rows, tmp_path, "report")
+    (part,) = (tmp_path / "report").glob("*.csv")
+    assert part.read_text().split()[1:5] == [str(amount) for amount in amounts[:4]]
+    read = reports.read_report(spark, tmp_path, "report", "amount double")
+    assert [row.amount for row in read.collect()] == amounts
+
+
 def test_missing_report_is_empty_with_a_warning(spark, tmp_path, caplog):
     report = reports.read_report(spark, tmp_path / "nowhere", "sales", "a string, b bigint")
     assert (report.dtypes, report.count()) == ([("a", "string"), ("b", "bigint")], 0)
