@@ -8,10 +8,10 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.checkpoints import materialize
-from marketmill.functions.fact import PERSON
+from marketmill.functions.fact import PERSON, gmv
 from marketmill.functions.numbers import DEFAULT_USD_RATE
 from marketmill.operators import cleaning, model
-from marketmill.operators.joins import key_set, left_join_children
+from marketmill.operators.joins import childless_keys, key_set, left_join_children, lookup
 from marketmill.sources import feeds
 from marketmill.sources.csv import read_csv_feed
 from marketmill.sources.feeds import Feed
@@ -128,16 +128,20 @@ class Marketplace:
         return self.orders().join(buyers, "customer_id", "left")
 
     def spending(self) -> DataFrame:
-        """`purchases` with each distinct item GMV of the order."""
+        """`purchases` with what RFM takes an order to be worth: its distinct item GMVs, summed."""
         amounts = cleaning.dedupe_rows(self.raw(feeds.ITEMS).select("order_id", model.item_gmv()))
-        return left_join_children(self.purchases(), amounts, "order_id")
+        per_order = amounts.groupBy("order_id").agg(gmv().alias("item_gmv_brl"))
+        return lookup(self.purchases(), per_order, "order_id")
 
     def with_categories(self, orders: DataFrame) -> DataFrame:
         """`orders` or `purchases` with the category of each distinct product of the order."""
         sold = cleaning.dedupe_rows(self.raw(feeds.ITEMS).select("order_id", "product_id"))
         categories = sold.join(self.products(), "product_id", "left")
-        return left_join_children(orders, categories, "order_id")
+        return left_join_children(orders, categories, "order_id", self._itemless())
 
     def _fact(self, totals: DataFrame | None) -> DataFrame:
         orders, customers = self.staged(feeds.ORDERS), self.staged(feeds.CUSTOMERS)
-        return model.fact_orders(orders, customers, self.items(), totals)
+        return model.fact_orders(orders, customers, self.items(), totals, self._itemless())
+
+    def _itemless(self) -> DataFrame:
+        return childless_keys(self.raw(feeds.ORDERS), self.raw(feeds.ITEMS), "order_id")

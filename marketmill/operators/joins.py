@@ -25,16 +25,31 @@ def lookup(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     return join_with_nulls(rows, having_values(summary, key), key, "left")
 
 
-def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def childless_keys(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of `parents` that no child has, a null key among them."""
+    sightings = union_all(
+        [
+            parents.select(key, F.lit(False).alias("is_child")),
+            having_values(children, key).select(key, F.lit(True).alias("is_child")),
+        ]
+    )
+    return (
+        sightings.groupBy(F.struct(key).alias("row"))
+        .agg(F.max("is_child").alias("has_child"))
+        .where(~F.col("has_child"))
+        .select("row.*")
+    )
+
+
+def left_join_children(
+    parents: DataFrame, children: DataFrame, key: str, childless: DataFrame
+) -> DataFrame:
     """Left-join a one-to-many table in which one parent may own a large share of all rows.
 
-    Every childless key, the null key among them, is given one blank child. That makes the join
-    an inner one, which can be split on either side. Finding those keys reads only key columns.
+    Each of the `childless_keys` is given one blank child. That makes the join an inner one, which
+    can be split on either side. Take those keys from the cheapest tables that have the same ones.
     """
-    children = having_values(children, key)
-    parent_keys, child_keys = (side.select(key).distinct() for side in (parents, children))
-    childless = parent_keys.join(child_keys, key, "anti")
-    return join_with_nulls(parents, union_all([children, childless]), key)
+    return join_with_nulls(parents, union_all([having_values(children, key), childless]), key)
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:

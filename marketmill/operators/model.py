@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.fact import PERSON, UNKNOWN_CATEGORY
 from marketmill.functions.numbers import DEFAULT_USD_RATE, MONEY, to_usd
 from marketmill.functions.times import elapsed_days
-from marketmill.operators.joins import left_join_children, lookup
+from marketmill.operators.joins import childless_keys, left_join_children, lookup
 from marketmill.sources.feeds import ORDERS, PRODUCT_MEASURES
 
 CATEGORY_NAMES = ("product_category_name_english", "product_category_name_portuguese")
@@ -109,24 +109,32 @@ def order_totals(payment_totals: DataFrame, review_totals: DataFrame) -> DataFra
 
 
 def fact_orders(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, totals: DataFrame | None = None
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    totals: DataFrame | None = None,
+    itemless: DataFrame | None = None,
 ) -> DataFrame:
     """One row per enriched item of an order, and one for an order without items.
 
     `totals` holds at most one row per order, such as `order_totals`. Its values repeat on every
     item, so summing them over the fact overcounts. They and the buyer are attached before the
-    items multiply the rows.
+    items multiply the rows. `itemless` can supply the ids of orders without items, where
+    `orders` and `items` are costly to compute twice.
     """
+    if itemless is None:
+        itemless = childless_keys(orders, items, "order_id")
     total_columns = []
     headers = orders.select(*ORDERS.declared)
     if totals is not None:
         total_columns = [name for name in totals.columns if name != "order_id"]
         headers = lookup(headers, totals, "order_id")
     headers = headers.join(customers.select("customer_id", *BUYER_COLUMNS), "customer_id", "left")
+    lines = items.select("order_id", *ITEM_COLUMNS)
     delivery_days = elapsed_days(
         F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     )
-    return left_join_children(headers, items.select("order_id", *ITEM_COLUMNS), "order_id").select(
+    return left_join_children(headers, lines, "order_id", itemless).select(
         "order_id",
         "customer_id",
         *BUYER_COLUMNS,

@@ -14,7 +14,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting, once every partition is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Most grouping keys are long ids, which only miss the extra first-level hash map.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # The reports have most of their stages in common; let them share the compiled code.

@@ -36,6 +36,11 @@ def largest_task_share(rows):
     return max(size for _, size, _ in sizes) / sum(size for _, size, _ in sizes)
 
 
+def split_join(parents, children):
+    childless = joins.childless_keys(parents, children, "key")
+    return joins.left_join_children(parents, children, "key", childless)
+
+
 def with_hot_key(spark, hot):
     key = F.when(F.col("id") % 3 == 0, hot).otherwise(F.col("id") % 5000)
     return spark.range(ROWS, numPartitions=16).select(key.alias("key"), F.xxhash64("id").alias("v"))
@@ -46,7 +51,7 @@ def test_a_parent_with_a_third_of_all_children_is_split(spark, settings):
     children = with_hot_key(spark, 7)
     with settings(AS_IF_LARGE):
         assert largest_task_share(parents.join(children, "key", "left")) > 0.3
-        assert largest_task_share(joins.left_join_children(parents, children, "key")) < 0.1
+        assert largest_task_share(split_join(parents, children)) < 0.1
 
 
 @pytest.mark.parametrize("hot", [7, None])
@@ -75,7 +80,7 @@ def test_splittable_joins_equal_a_plain_left_join(spark):
     right = [("a", 1), ("a", 1), ("", None), ("z", 2), (None, 3)]
     children = spark.createDataFrame(right, "key string, child int")
     expected = parents.join(children, "key", "left").collect()
-    assert_same_rows(joins.left_join_children(parents, children, "key").collect(), expected)
+    assert_same_rows(split_join(parents, children).collect(), expected)
     assert_same_rows(joins.lookup(parents, children, "key").collect(), expected)
 
 
