@@ -15,12 +15,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marketmill.sources import files
 from marketmill.sources.feeds import TEXT, Feed, column_named
+from marketmill.sources.records import has_one_record_per_line, read_records
 from marketmill.sources.tables import replacing_writer
 
 # Spellings of a missing value in the feeds, besides the empty field.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 SPLIT_ABOVE_BYTES = 128 * 2**20
+_UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
 _HEADER_READERS = 16
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -87,17 +89,29 @@ def _column_names(header: str) -> list[str]:
 
 
 def _read_fields(spark: SparkSession, header: str, sizes: Mapping[str, int]) -> DataFrame:
-    """All fields of the files with this header, as text.
+    """All fields of the files with this header, as text. Large files are read by many tasks."""
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in sizes]
+    splittable = (size for file, size in sizes.items() if not file.endswith(_UNSPLITTABLE))
+    if max(splittable, default=0) <= SPLIT_ABOVE_BYTES:
+        return _parse_files(spark, header, paths, multi_line=True)
+    if has_one_record_per_line(spark, paths):
+        return _parse_files(spark, header, paths, multi_line=False)
+    names = _column_names(header)
+    schema = ", ".join(f"_c{position} string" for position in range(len(names)))
+    fields = F.from_csv("record", F.lit(schema), {"escape": _DIALECT["escape"]}).alias("fields")
+    return read_records(spark, paths).select(fields).select("fields.*").toDF(*names)
+
+
+def _parse_files(spark: SparkSession, header: str, paths: list[str], multi_line: bool) -> DataFrame:
+    """Spark's own CSV scan.
 
     Records are always split at LF, because once the parser knows of CRLF it rewrites those inside
     quotes too. In a CRLF file that leaves a CR behind the last field, which is cut off here.
     """
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in sizes]
-    is_split = max(sizes.values()) > SPLIT_ABOVE_BYTES and _has_one_record_per_line(spark, paths)
 
     def read(names: list[str]) -> DataFrame:
         schema = StructType([StructField(name, StringType()) for name in names])
-        return spark.read.csv(paths, schema, **_DIALECT, multiLine=not is_split)
+        return spark.read.csv(paths, schema, **_DIALECT, multiLine=multi_line)
 
     *others, last = names = _column_names(header)
     if not header.endswith("\r"):
@@ -106,15 +120,6 @@ def _read_fields(spark: SparkSession, header: str, sizes: Mapping[str, int]) ->
     return fields.withColumn(last, F.regexp_replace(column_named(last), r"\r\z", ""))
 
 
-def _has_one_record_per_line(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether it is safe to read one file in several tasks.
-
-    It is not if a quoted field spans lines, which leaves a line with an odd number of quotes.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(paths, lineSep="\n").where(quotes % 2 == 1).isEmpty()
-
-
 def _typed(name: str, kind: str) -> Column:
     text = column_named(name)
     return F.when(~text.isin("", *MISSING_TOKENS), text).try_cast(kind).alias(name)

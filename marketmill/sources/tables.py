@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from marketmill.sources import files
 
+# Most bytes are hexadecimal ids, which zstd halves and snappy leaves as they are.
+_FORMAT = {"format": "parquet", "compression": "zstd"}
 _SUCCESS = "_SUCCESS"
 _REPLACING = "_replacing"
 # Part files, partition folders, and hidden markers.
@@ -52,7 +54,7 @@ def write_table(
     """
     columns = [partition_by] if partition_by else []
     balanced = rows.hint("rebalance", *columns) if columns else rows
-    replacing_writer(balanced, warehouse, name).partitionBy(columns).save(format="parquet")
+    replacing_writer(balanced, warehouse, name).partitionBy(columns).save(**_FORMAT)
     return read_table(rows.sparkSession, warehouse, name, rows.schema)
 
 
@@ -106,5 +108,5 @@ def _pending(name: str) -> str:
 
 def _swap_in(rows: DataFrame, warehouse: str, name: str, partition_by: str) -> None:
     writer = rows.write.mode("overwrite").partitionBy(partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(files.child(warehouse, name))
+    writer.option("partitionOverwriteMode", "dynamic").save(files.child(warehouse, name), **_FORMAT)
     files.write_marker(rows.sparkSession, files.child(warehouse, name, _REPLACING))

@@ -19,7 +19,7 @@ class Pace:
     stream keeps running; without one it works off the files that are there and ends.
     """
 
-    files_per_batch: int = 1000
+    files_per_batch: int = 100
     interval: str | None = None
 
 

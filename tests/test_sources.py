@@ -4,6 +4,7 @@ import csv
 import gzip
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from tests.comparing import assert_same_rows
 # Made up to trip CSV readers.
 QUOTES_AND_ESCAPES = ['"', '""', ' "a" ', '",', "a\\", '\\",b']
 ONE_LINE_TEXTS = [*QUOTES_AND_ESCAPES, " lead", "trail ", " ", "\t", "#", "é😡", "Na"]
-AWKWARD_TEXTS = [*ONE_LINE_TEXTS, "a\nb", "a\r\nb", "a\rb", "\n", '"\n"', "x" * 40_000]
+LINE_BREAKS = ["a\nb", "a\r\nb", "a\rb", "\n", "\n\n", '"\n"', 'a "line"\n' * 400]
+AWKWARD_TEXTS = [*ONE_LINE_TEXTS, *LINE_BREAKS, "x" * 40_000]
 FEED = feeds.TRANSLATIONS
 HEADER = list(FEED.declared)
 
@@ -73,17 +75,37 @@ def test_each_file_of_a_feed_has_its_own_header(spark, tmp_path):
     assert_same_rows(read_csv_feed(spark, tmp_path, FEED).collect(), expected)
 
 
-@pytest.mark.parametrize(("texts", "is_split"), [(ONE_LINE_TEXTS, True), (AWKWARD_TEXTS, False)])
-def test_a_large_file_is_split_only_where_that_is_safe(
-    spark, tmp_path, settings, monkeypatch, texts, is_split
-):
-    rows = [(str(number), text) for number in range(40) for text in texts]
-    write(tmp_path / "category_translation.csv", [HEADER, *rows])
-    monkeypatch.setattr(csv_source, "SPLIT_ABOVE_BYTES", 100)
-    with settings({"spark.sql.files.openCostInBytes": "100"}):
-        feed = read_csv_feed(spark, tmp_path, FEED)
-        assert (feed.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-        assert_same_rows(feed.collect(), rows)
+@pytest.fixture
+def small_blocks(settings, monkeypatch):
+    """Treat any file as large, and cut it into blocks that start in the middle of records."""
+    monkeypatch.setattr(csv_source, "SPLIT_ABOVE_BYTES", 10)
+    with settings(
+        {
+            "spark.sql.files.maxPartitionBytes": "997",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    ):
+        yield
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("texts", [ONE_LINE_TEXTS, AWKWARD_TEXTS], ids=["plain", "line breaks"])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, texts, line_end):
+    short = [text for text in texts if len(text) < 10]
+    rows = [*product(short, repeat=2), *zip(texts, texts), tuple(HEADER)]
+    write(tmp_path / "category_translation.csv", [HEADER, *rows, []], line_end)
+    feed = read_csv_feed(spark, tmp_path, FEED).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in feed}) > 1
+    assert_same_rows((row[:2] for row in feed), rows)
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_stray_quotes_in_a_large_file_are_an_error(spark, tmp_path):
+    lines = [",".join(HEADER), 'a,12" ruler', "b,c", 'd,7" disc']
+    (tmp_path / "category_translation.csv").write_text("\n".join(lines))
+    with pytest.raises(Exception, match="Badly quoted"):
+        read_csv_feed(spark, tmp_path, FEED).collect()
 
 
 def test_missing_folder_feed_or_column_is_named(spark, tmp_path):
