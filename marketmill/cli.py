@@ -1,4 +1,4 @@
-"""Command line for the batch jobs: `python -m marketmill <job> --help`."""
+"""Command line for the jobs, streams and queries: `python -m marketmill <command> --help`."""
 
 from __future__ import annotations
 
@@ -6,23 +6,36 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from marketmill.functions.numbers import DEFAULT_USD_RATE
 from marketmill.jobs.business_reports import save_business_reports
 from marketmill.jobs.customer_reports import save_customer_reports
 from marketmill.jobs.dashboard import PanelSizes, save_dashboard_extracts
+from marketmill.jobs.fact_upsert import merge_load
 from marketmill.jobs.forecast_reports import save_forecast_reports
+from marketmill.jobs.monthly_backfill import backfill_monthly_gmv, store_monthly_gmv
 from marketmill.jobs.quarantine import quarantine_orders
 from marketmill.jobs.refresh import PHASES, full_refresh
 from marketmill.jobs.warehouse import load_warehouse
+from marketmill.marketplace import Marketplace
+from marketmill.plans import catalog
 from marketmill.session import build_session
-from marketmill.sources.csv import read_csv_feed
-from marketmill.sources.feeds import FEEDS, ORDERS
+from marketmill.sources import feeds, files
+from marketmill.sources.csv import csv_name, read_csv_feed
+from marketmill.sources.reports import save_report
+from marketmill.streaming.arrivals import Pace
+from marketmill.streaming.following import STREAMS, follow_feeds
+
+AddCommand = Callable[..., argparse.ArgumentParser]
 
 _FOLDERS = {
     "--feed-dir": "folder with the CSV feeds",
+    "--data-dir": "folder with the feeds as raw_<feed>.parquet",
     "--warehouse": "folder of the Parquet tables",
+    "--target": "folder for the stream's tables and checkpoint",
     "--output-dir": "folder for this job's reports",
     "--reports-dir": "folder for all reports, with a subfolder per phase",
     "--business-dir": "folder with the saved business reports",
@@ -31,57 +44,111 @@ _FOLDERS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line. Options that are left out take the job's defaults."""
+    """Run the command named in `argv`. Options that are left out take the job's own defaults."""
     options = vars(_parser().parse_args(argv))
-    job = options.pop("job")
+    job, settings = options.pop("job"), dict(options.pop("conf", []))
     if "file_names" in options:
         options["file_names"] = dict(options["file_names"])
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketmill").setLevel(logging.INFO)
-    job(build_session(), **options)
+    job(build_session(settings=settings), **options)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="marketmill", description="Marketplace analytics jobs.")
-    jobs = parser.add_subparsers(required=True, metavar="job")
-
-    def add(name: str, job: Callable, purpose: str, *folders: str) -> argparse.ArgumentParser:
-        command = jobs.add_parser(name, help=purpose, argument_default=argparse.SUPPRESS)
-        command.set_defaults(job=job)
-        for folder in folders:
-            command.add_argument(folder, required=True, help=_FOLDERS[folder])
-        return command
-
-    loading, reporting = ("--feed-dir", "--warehouse"), ("--warehouse", "--output-dir")
-    load = add("load", load_warehouse, "load the feeds into the warehouse", *loading)
-    refresh = add("refresh", full_refresh, "run or resume all phases", *loading, "--reports-dir")
+    parser = argparse.ArgumentParser(prog="marketmill", description="Marketplace analytics.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for add_group in (_add_loading_commands, _add_reporting_commands, _add_parquet_commands):
+        add_group(partial(_add_command, commands))
+    return parser
+
+
+def _add_command(commands, name: str, job: Callable, purpose: str, *folders: str):
+    command = commands.add_parser(
+        name,
+        help=purpose,
+        description=purpose,
+        argument_default=argparse.SUPPRESS,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    command.set_defaults(job=job)
+    for folder in folders:
+        command.add_argument(folder, required=True, metavar="FOLDER", help=_FOLDERS[folder])
+    command.add_argument(
+        "--conf", action="append", type=_pair, metavar="KEY=VALUE", help="a Spark setting"
+    )
+    return command
+
+
+def _add_loading_commands(add: AddCommand) -> None:
+    folders = ("--feed-dir", "--warehouse")
+    refresh = add("refresh", full_refresh, "run or resume all phases", *folders, "--reports-dir")
     refresh.add_argument("--run-id", required=True, help="repeat it to resume a stopped run")
     refresh.add_argument("--phases", nargs="+", choices=PHASES, help="run only these phases")
-    for command in (load, refresh):
-        command.add_argument("--usd-rate", type=float, help="USD per BRL")
+    load = add("load", load_warehouse, "load the feeds into the warehouse", *folders)
+    merge = add("merge", _merge, "merge whichever feeds are there into the order fact", *folders)
+    merge.add_argument("--load", required=True, type=_positive, help="number of this delivery")
+    backfill = add("backfill", _backfill, "store or restate the monthly category report", *folders)
+    backfill.add_argument("--late-dir", metavar="FOLDER", help="restate for its orders.csv")
+    add("quarantine", _quarantine, "set bad order rows aside", *folders)
+
+    for command in (refresh, load, merge, backfill):
+        command.add_argument("--usd-rate", type=float, default=DEFAULT_USD_RATE, help="USD per BRL")
+    for command in (refresh, load):
         command.add_argument(
-            "--file-names",
-            nargs="+",
-            type=_feed_file,
-            metavar="FEED=FILE",
-            help="feeds whose file is not named <feed>.csv",
+            "--file-names", nargs="+", type=_pair, metavar="FEED=FILE", help="if not <feed>.csv"
         )
 
-    business = add("business", save_business_reports, "save the sales reports", *reporting)
+
+def _add_reporting_commands(add: AddCommand) -> None:
+    folders = ("--warehouse", "--output-dir")
+    business = add("business", save_business_reports, "save the sales reports", *folders)
     business.add_argument("--top-categories", type=_positive, help="categories to chart")
-    add("customers", save_customer_reports, "save the cohort and segment reports", *reporting)
-    forecast = add("forecast", save_forecast_reports, "forecast the top categories", *reporting)
+    add("customers", save_customer_reports, "save the cohort and segment reports", *folders)
+    forecast = add("forecast", save_forecast_reports, "forecast the top categories", *folders)
     forecast.add_argument("--categories", type=_positive, help="categories to model")
     forecast.add_argument("--test-weeks", type=_positive, help="weeks held out for scoring")
     forecast.add_argument("--future-weeks", type=_positive, help="weeks to forecast")
 
-    extracting = ("--business-dir", "--customer-dir", "--output-dir")
-    dashboard = add("dashboard", _dashboard, "cut the reports down to panels", *extracting)
+    saved = ("--business-dir", "--customer-dir")
+    dashboard = add("dashboard", _dashboard, "cut the reports to panels", *saved, "--output-dir")
     for size in fields(PanelSizes):
         flag = "--" + size.name.replace("_", "-")
         dashboard.add_argument(flag, type=_positive, metavar="N", help=f"default {size.default}")
-    add("quarantine", _quarantine, "set bad order rows aside", *loading)
-    return parser
+
+
+def _add_parquet_commands(add: AddCommand) -> None:
+    query = add("query", _query, "answer one question from the raw feeds", "--data-dir")
+    query.add_argument("name", choices=catalog.QUERIES, metavar="name", help="listed below")
+    query.add_argument("--output-dir", metavar="FOLDER", help="save all rows, not show the first")
+    query.epilog = catalog.describe()
+
+    stream = add("stream", _stream, "update a table as files arrive", "--data-dir", "--target")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--files-per-batch", type=_positive, help="bounds the work of a batch")
+    stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
+
+
+def _merge(spark: SparkSession, feed_dir: str, warehouse: str, load: int, usd_rate: float) -> None:
+    names = files.list_names(spark, feed_dir)
+    present = [feed for feed in feeds.FACT_FEEDS if csv_name(feed) in names]
+    if not present:
+        raise FileNotFoundError(f"There is no feed to merge in {feed_dir}")
+    delivered = {feed: read_csv_feed(spark, feed_dir, feed) for feed in present}
+    merge_load(spark, warehouse, load, delivered, usd_rate)
+
+
+def _backfill(
+    spark: SparkSession, feed_dir: str, warehouse: str, usd_rate: float, late_dir: str | None = None
+) -> None:
+    market = Marketplace.from_csv(spark, feed_dir, usd_rate)
+    if late_dir:
+        backfill_monthly_gmv(market, read_csv_feed(spark, late_dir, feeds.ORDERS), warehouse)
+    else:
+        store_monthly_gmv(market, warehouse)
+
+
+def _quarantine(spark: SparkSession, feed_dir: str, warehouse: str) -> None:
+    quarantine_orders(read_csv_feed(spark, feed_dir, feeds.ORDERS), warehouse)
 
 
 def _dashboard(
@@ -90,16 +157,23 @@ def _dashboard(
     save_dashboard_extracts(spark, business_dir, customer_dir, output_dir, PanelSizes(**sizes))
 
 
-def _quarantine(spark: SparkSession, feed_dir: str, warehouse: str) -> None:
-    quarantine_orders(read_csv_feed(spark, feed_dir, ORDERS), warehouse)
+def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> None:
+    result = catalog.QUERIES[name](spark, data_dir)
+    if output_dir:
+        save_report(result, output_dir, name)
+    else:
+        result.show(truncate=False)
+
+
+def _stream(spark: SparkSession, name: str, data_dir: str, target: str, **pace) -> None:
+    follow_feeds(spark, name, data_dir, target, Pace(**pace)).awaitTermination()
 
 
-def _feed_file(text: str) -> tuple[str, str]:
-    feed, _, file_name = text.partition("=")
-    known = [feed.name for feed in FEEDS]
-    if feed not in known or not file_name:
-        raise argparse.ArgumentTypeError(f"expected FEED=FILE, with a feed out of {known}")
-    return feed, file_name
+def _pair(text: str) -> tuple[str, str]:
+    key, _, value = text.partition("=")
+    if not (key and value):
+        raise argparse.ArgumentTypeError("expected a name, '=' and a value")
+    return key, value
 
 
 def _positive(text: str) -> int:

@@ -43,6 +43,9 @@ def load_warehouse(
     is built from the stored one below it, which parses and deduplicates every feed only once.
     """
     names = file_names or {}
+    unknown = sorted(set(names) - {feed.name for feed in feeds.FEEDS})
+    if unknown:
+        raise ValueError(f"File names were given for unknown feeds: {unknown}")
     readers = (partial(read_csv_feed, spark, feed_dir, f, names.get(f.name)) for f in feeds.FEEDS)
     raw = dict(zip(feeds.FEEDS, run_together(spark, readers)))
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from marketmill import Marketplace, build_session
+from marketmill import Marketplace, build_session, cli
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -49,6 +49,13 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def command(spark, monkeypatch):
+    """Run a command line in the tests' session."""
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+    return lambda line: cli.main(line.split())
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -1,25 +1,32 @@
 """Streams end at the batch result, across batches, restarts and replays."""
 
-from pathlib import Path
+from functools import partial
 
 import pytest
 
+from marketmill.plans import sql
 from marketmill.sources import feeds
-from marketmill.streaming import (
-    customer_activity,
-    payment_totals,
-    seller_ratings,
-    staging,
-    upserts,
-    weekly_demand,
-)
+from marketmill.streaming import upserts
 from marketmill.streaming.arrivals import Pace
+from marketmill.streaming.customer_activity import read_customer_activity
+from marketmill.streaming.following import STREAMS, follow_feeds
+from marketmill.streaming.payment_totals import read_payment_totals
+from marketmill.streaming.seller_ratings import read_seller_ratings
+from marketmill.streaming.staging import read_staged
+from marketmill.streaming.weekly_demand import read_weekly_demand
 from tests import made_up
 from tests.comparing import assert_matches_sql
 
 ROWS = made_up.messy_feeds()
 FILES = 4
-PACE = Pace(files_per_batch=1)
+# Per stream: the feeds that it follows, its reader, and the SQL statement that it must equal.
+CASES = {
+    "orders": ([feeds.ORDERS], partial(read_staged, feed=feeds.ORDERS), "coerce_timestamps"),
+    "payment_totals": ([feeds.PAYMENTS], read_payment_totals, "fct_order_payment_agg"),
+    "weekly_demand": ([feeds.ORDERS, feeds.ITEMS], read_weekly_demand, "weekly_item_gmv"),
+    "seller_ratings": ([feeds.REVIEWS], read_seller_ratings, "seller_ratings"),
+    "customer_activity": ([feeds.ORDERS], read_customer_activity, "customer_activity"),
+}
 
 
 @pytest.fixture(autouse=True)
@@ -28,68 +35,48 @@ def few_state_partitions(settings):
         yield
 
 
-def run_with_a_crash(root: Path, start, *streamed):
-    """Deliver the feeds in two waves, and make the second start redo a batch that was written."""
-    target = root / "target"
+def deliver(folder, streamed, numbers):
+    for feed in streamed:
+        for number in numbers:
+            path = folder / feeds.parquet_name(feed) / f"{number}.parquet"
+            made_up.write_parquet(path, feed, ROWS[feed][number::FILES])
 
-    def deliver_and_run(numbers):
-        for feed in streamed:
-            for n in numbers:
-                made_up.write_parquet(root / feed.name / f"{n}.parquet", feed, ROWS[feed][n::FILES])
-        start(*(str(root / feed.name) for feed in streamed), str(target)).awaitTermination()
-
-    deliver_and_run([0, 1])
-    for commit in (target / "checkpoint" / "commits").glob("*1*"):
-        commit.unlink()
-    deliver_and_run([2, 3])
-    return str(target)
-
-
-def test_staging(spark, messy_dir, tmp_path):
-    def start(orders, target):
-        return staging.start_staging(spark, feeds.ORDERS, orders, target, PACE)
-
-    target = run_with_a_crash(tmp_path, start, feeds.ORDERS)
-    stored = staging.read_staged(spark, feeds.ORDERS, target)
-    assert_matches_sql(stored, messy_dir, "from $coerce_timestamps")
-
-
-def test_payment_totals(spark, messy_dir, tmp_path):
-    def start(payments, target):
-        return payment_totals.start_payment_totals(spark, payments, target, PACE)
-
-    target = run_with_a_crash(tmp_path, start, feeds.PAYMENTS)
-    stored = payment_totals.read_payment_totals(spark, target)
-    assert_matches_sql(stored, messy_dir, "from $fct_order_payment_agg")
-
-
-def test_weekly_demand(spark, messy, messy_dir, tmp_path):
-    def start(orders, items, target):
-        return weekly_demand.start_weekly_demand(spark, orders, items, messy, target, PACE)
-
-    target = run_with_a_crash(tmp_path, start, feeds.ORDERS, feeds.ITEMS)
-    stored = weekly_demand.read_weekly_demand(spark, target)
-    assert_matches_sql(stored, messy_dir, "from $weekly_item_gmv")
-
-
-def test_seller_ratings(spark, messy, messy_dir, tmp_path, monkeypatch):
-    def start(reviews, target):
-        return seller_ratings.start_seller_ratings(spark, reviews, messy.sales(), target, PACE)
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_survives_a_crash(spark, messy_dir, tmp_path, monkeypatch, name):
+    streamed, read, expected = CASES[name]
+    target, pace = tmp_path / "target", Pace(files_per_batch=1)
     monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
-    target = run_with_a_crash(tmp_path, start, feeds.REVIEWS)
-    stored = seller_ratings.read_seller_ratings(spark, target)
-    assert_matches_sql(stored, messy_dir, "from $seller_ratings")
+    for feed in set(feeds.FEEDS) - set(streamed):
+        made_up.write_parquet(tmp_path / feeds.parquet_name(feed), feed, ROWS[feed])
 
-
-def test_customer_activity(spark, messy, messy_dir, tmp_path):
-    def start(orders, target):
-        customers = messy.raw(feeds.CUSTOMERS)
-        return customer_activity.start_customer_activity(spark, orders, customers, target, PACE)
-
-    target = run_with_a_crash(tmp_path, start, feeds.ORDERS)
-    stored = customer_activity.read_customer_activity(spark, target)
-    assert_matches_sql(stored, messy_dir, "from $customer_activity")
+    deliver(tmp_path, streamed, [0, 1])
+    follow_feeds(spark, name, tmp_path, target, pace).awaitTermination()
+    # As after a crash: batch 1 has been written, but the stream does not know it.
+    for commit in (target / "checkpoint" / "commits").glob("*1*"):
+        commit.unlink()
+    deliver(tmp_path, streamed, [2, 3])
+    resumed = follow_feeds(spark, name, tmp_path, target, pace)
+    resumed.awaitTermination()
+
+    assert [progress.batchId for progress in resumed.recentProgress] == [1, 2, 3]
+    assert_matches_sql(read(spark, target=target), messy_dir, sql.statement(expected))
+
+
+def test_a_running_stream_picks_up_new_files(spark, messy_dir, tmp_path):
+    deliver(tmp_path, [feeds.PAYMENTS], [0])
+    target, pace = tmp_path / "target", Pace(interval="100 milliseconds")
+    stream = follow_feeds(spark, "payment_totals", tmp_path, target, pace)
+    try:
+        stream.processAllAvailable()
+        deliver(tmp_path / "next", [feeds.PAYMENTS], [1, 2, 3])
+        for path in (tmp_path / "next").glob("*/*"):
+            path.rename(tmp_path / path.parent.name / path.name)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    totals = read_payment_totals(spark, target)
+    assert_matches_sql(totals, messy_dir, "from $fct_order_payment_agg")
 
 
 def test_upserts_keep_the_newest_row_in_bounded_storage(spark, tmp_path, monkeypatch):
