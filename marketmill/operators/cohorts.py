@@ -76,7 +76,11 @@ def retention_matrix(retention: DataFrame, max_index: int = 12) -> DataFrame:
 
 
 def cohort_revenue_curve(fact: DataFrame) -> DataFrame:
-    """Each cohort's GMV by age in months, without gaps up to the latest month of the data."""
+    """Each cohort's GMV by age in months, without gaps up to the latest month of the data.
+
+    That month is found by a window over the finished cells, one per cohort and month. Each cell
+    then spells out the quiet months that follow it.
+    """
     spending = (
         fact.where(is_known_purchase())
         .groupBy(PERSON, month_start(purchase_date()).alias("month"))
