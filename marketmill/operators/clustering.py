@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.fact import PERSON
 from marketmill.functions.regression import varies
-from marketmill.operators.learning import as_vector, fixed_layout
+from marketmill.operators.learning import as_vector
 from marketmill.operators.rfm import MEASURES, rfm_measures
 
 # Centres that move less than this, in standard deviations, reassign well under 1% of buyers.
 _SETTLED_DISTANCE = 5e-3
 _MAX_ITERATIONS = 300
 _MAX_STARTS = 5
+_BUYERS_FOR_ONE_TASK = 2_000
 
 
 def rfm_clusters(fact: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
@@ -26,12 +28,12 @@ def rfm_clusters(fact: DataFrame, clusters: int = 5, seed: int = 42) -> DataFram
     without buyers is retried with the next seed.
     """
     buyers, buyer_count = rfm_measures(fact)
-    if not buyer_count:
-        return buyers.withColumn("cluster_id", F.lit(None).cast("bigint"))
     spend = F.greatest("monetary", F.lit(0))
     coordinates = _standardised(buyers, [F.col("recency"), F.log1p("frequency"), F.log1p(spend)])
+    if not coordinates:
+        return buyers.withColumn("cluster_id", F.lit(1).cast("bigint"))
     points = buyers.withColumn("features", as_vector(coordinates))
-    training = fixed_layout(points, buyer_count, PERSON)
+    training = _fixed_layout(points, buyer_count)
 
     for start in range(seed, seed + _MAX_STARTS):
         k_means = KMeans(k=clusters, seed=start, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DISTANCE)
@@ -46,12 +48,23 @@ def rfm_clusters(fact: DataFrame, clusters: int = 5, seed: int = 42) -> DataFram
     return assigned.select(PERSON, *MEASURES, cluster_id.alias("cluster_id"))
 
 
+def _fixed_layout(buyers: DataFrame, buyer_count: int) -> DataFrame:
+    """Partition and order buyers by their ids alone, so that the seeded start repeats.
+
+    Training runs many short jobs, so the number of tasks and their size grow together, each with
+    the square root of the buyers.
+    """
+    tasks = math.ceil(math.sqrt(buyer_count / _BUYERS_FOR_ONE_TASK))
+    return buyers.repartition(tasks, PERSON).sortWithinPartitions(PERSON)
+
+
 def _standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
-    """Each value shifted and scaled to mean 0 and variance 1; a constant one becomes 0."""
+    """Each value shifted and scaled to mean 0 and variance 1; constant ones are left out."""
     moments = rows.agg(
         *(F.struct(F.avg(value), F.when(varies(value), F.stddev_pop(value))) for value in values)
     ).first()
     return [
-        (value - mean) / deviation if deviation else F.lit(0)
+        (value - mean) / deviation
         for value, (mean, deviation) in zip(values, moments)
+        if deviation
     ]

@@ -26,7 +26,10 @@ def lookup(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
 
 
 def childless_keys(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """The distinct keys of `parents` that no child has, a null key among them."""
+    """The distinct keys of `parents` that no child has, a null key among them.
+
+    The key is grouped as a struct for speed, as in `cleaning.dedupe_rows`.
+    """
     sightings = union_all(
         [
             parents.select(key, F.lit(False).alias("is_child")),

@@ -1,8 +1,7 @@
-"""Repeatable training with MLlib, for the models of churn, bad reviews and buyer groups."""
+"""The bridge between column expressions and MLlib."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from operator import mul
 
@@ -13,8 +12,7 @@ from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
 
-_ROWS_OF_ONE_TASK = 2_000
-_PRIOR = 1.0
+_PRIOR_PRECISION = 1.0
 _WEIGHT_PLACES = 6
 
 
@@ -24,16 +22,6 @@ def as_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(values).alias("features")
 
 
-def fixed_layout(rows: DataFrame, row_count: int, key: str) -> DataFrame:
-    """Partition and order rows by their content alone, so that seeded training repeats.
-
-    Training runs many short jobs, so the number of tasks and their size grow together, each with
-    the square root of the rows.
-    """
-    tasks = math.ceil(math.sqrt(row_count / _ROWS_OF_ONE_TASK))
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
-
-
 def learn_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """Fit a logistic regression and return its prediction as a plain column expression.
 
@@ -47,8 +35,8 @@ def learn_probability(examples: DataFrame, features: Sequence[Column], outcome:
         return F.lit((positives + 1) / (count + 2))
     # Dividing by the information in the labels makes the penalty a prior that evidence outweighs.
     information = positives * (count - positives) / count
-    regression = GeneralizedLinearRegression(family="binomial", regParam=_PRIOR / information)
-    model = regression.fit(training)
+    penalty = _PRIOR_PRECISION / information
+    model = GeneralizedLinearRegression(family="binomial", regParam=penalty).fit(training)
     weights = (round(float(weight), _WEIGHT_PLACES) for weight in model.coefficients)
     log_odds = sum(map(mul, features, weights), round(model.intercept, _WEIGHT_PLACES))
     return 1 / (1 + F.exp(-log_odds))

@@ -24,6 +24,7 @@ def save_report(rows: DataFrame, folder: str, name: str) -> None:
     """Save a report as CSV with a header. Its part files, taken by name, keep the row order."""
     doubles = (column for column, kind in rows.dtypes if kind == "double")
     write_csv(rows.withColumns({column: _spelt_out(column) for column in doubles}), folder, name)
+    logger.info("Saved report %s in %s", name, folder)
 
 
 def read_report(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from marketmill.sources import files
 
+logger = logging.getLogger(__name__)
+
 # Most bytes are hexadecimal ids, which zstd halves and snappy leaves as they are.
 _FORMAT = {"format": "parquet", "compression": "zstd"}
 _SUCCESS = "_SUCCESS"
@@ -55,6 +58,7 @@ def write_table(
     columns = [partition_by] if partition_by else []
     balanced = rows.hint("rebalance", *columns) if columns else rows
     replacing_writer(balanced, warehouse, name).partitionBy(columns).save(**_FORMAT)
+    logger.info("Stored table %s in %s", name, warehouse)
     return read_table(rows.sparkSession, warehouse, name, rows.schema)
 
 

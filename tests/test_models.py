@@ -1,5 +1,7 @@
 """Fitted models against dense linear algebra, and learned risks on held-out outcomes."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from marketmill import Marketplace
 from marketmill.checkpoints import materialize
 from marketmill.functions.fact import is_known_purchase, purchase_date
-from marketmill.operators import pricing, propensity
+from marketmill.operators import clustering, pricing, propensity
 from marketmill.plans import customers, reviews
 from tests.comparing import assert_matches_sql, duck_frame
 
@@ -108,6 +110,18 @@ def test_clusters_are_a_repeatable_k_means_solution(spark, folder, settings):
     assert scatter(buyers.cluster_id) < scatter(segments)
 
 
+@pytest.mark.parametrize("days", [[1], [1, 1, 1], [1, 2], [1, 1, 2, 2, 9], [1, 2, 3, 4, 5]])
+def test_up_to_five_distinct_buyers_get_a_cluster_each(spark, days):
+    rows = [(f"u{n}", f"o{n}", datetime(2024, 1, day), None) for n, day in enumerate(days)]
+    fact = spark.createDataFrame(
+        rows,
+        "customer_unique_id string, order_id string, order_purchase_timestamp timestamp_ntz, "
+        "item_gmv_brl decimal(18,2)",
+    )
+    clusters = clustering.rfm_clusters(fact).select("recency", "cluster_id").distinct()
+    assert [cluster for _, cluster in sorted(clusters.collect())] == [1, 2, 3, 4, 5][: len({*days})]
+
+
 def test_churn_probability_is_accurate_and_calibrated(fact, large_dir):
     scored = propensity.churn_propensity(fact)
     assert_matches_sql(
