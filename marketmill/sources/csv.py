@@ -25,7 +25,9 @@ SPLIT_ABOVE_BYTES = 128 * 2**20
 _UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
 _HEADER_READERS = 16
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Left unset, the second option would make NUL an escape character inside quotes.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"header": True, "lineSep": "\n", **_QUOTING}
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -98,7 +100,7 @@ def _read_fields(spark: SparkSession, header: str, sizes: Mapping[str, int]) ->
         return _parse_files(spark, header, paths, multi_line=False)
     names = _column_names(header)
     schema = ", ".join(f"_c{position} string" for position in range(len(names)))
-    fields = F.from_csv("record", F.lit(schema), {"escape": _DIALECT["escape"]}).alias("fields")
+    fields = F.from_csv("record", F.lit(schema), _QUOTING).alias("fields")
     return read_records(spark, paths).select(fields).select("fields.*").toDF(*names)
 
 

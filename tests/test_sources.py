@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -37,6 +38,20 @@ def test_feed_text_is_unchanged(spark, tmp_path, line_end):
     assert_same_rows(read_csv_feed(spark, tmp_path, FEED).collect(), rows)
 
 
+@pytest.mark.parametrize("split_above", [10, 10**9])
+def test_random_text_survives_as_a_feed_and_as_a_report(spark, tmp_path, monkeypatch, split_above):
+    dice = random.Random(4)
+
+    def text():
+        return "".join(dice.choices('"",\\\n\r \t#aé😡\0', k=dice.randint(1, 8)))
+
+    rows = [(text(), text()) for _ in range(20_000)]
+    write(tmp_path / "category_translation.csv", [HEADER, *rows])
+    monkeypatch.setattr(csv_source, "SPLIT_ABOVE_BYTES", split_above)
+    reports.save_report(read_csv_feed(spark, tmp_path, FEED), tmp_path, "report")
+    assert_same_rows(reports.read_report(spark, tmp_path, "report", FEED.schema).collect(), rows)
+
+
 def test_missing_tokens_and_quoted_empty_fields_are_null(spark, tmp_path):
     lines = [",".join(HEADER), *(f'{token},"{token}"' for token in ("", *MISSING_TOKENS))]
     (tmp_path / "category_translation.csv").write_text("\n".join(lines), encoding="utf-8-sig")
