@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketmill.checkpoints import materialize
 from marketmill.functions.fact import PERSON, gmv
@@ -115,27 +115,28 @@ class Marketplace:
         """The rows of the fact without the payment and review columns."""
         return self._fact(None)
 
-    def orders(self) -> DataFrame:
-        """Orders with parsed times and with their repeats.
+    def narrowed(self, feed: Feed, *columns: Column | str) -> DataFrame:
+        """A feed staged on only some columns, so rows that differ elsewhere count once.
 
-        This view and the three below serve reports on which repeated rows have no effect.
+        The three views below are made of these, for reports on which repeats have no effect.
         """
-        return cleaning.coerce_timestamps(self.raw(feeds.ORDERS), feeds.ORDERS.time_columns)
+        return cleaning.stage(self.raw(feed).select(*columns), feed)
 
-    def purchases(self) -> DataFrame:
-        """`orders` with their buyers."""
-        buyers = cleaning.dedupe_rows(self.raw(feeds.CUSTOMERS).select("customer_id", PERSON))
-        return self.orders().join(buyers, "customer_id", "left")
+    def purchases(self, *order_columns: str) -> DataFrame:
+        """Who bought when, with any further columns of the order."""
+        columns = ("customer_id", "order_purchase_timestamp", *order_columns)
+        buyers = self.narrowed(feeds.CUSTOMERS, "customer_id", PERSON)
+        return self.narrowed(feeds.ORDERS, *columns).join(buyers, "customer_id", "left")
 
     def spending(self) -> DataFrame:
         """`purchases` with what RFM takes an order to be worth: its distinct item GMVs, summed."""
-        amounts = cleaning.dedupe_rows(self.raw(feeds.ITEMS).select("order_id", model.item_gmv()))
+        amounts = self.narrowed(feeds.ITEMS, "order_id", model.item_gmv())
         per_order = amounts.groupBy("order_id").agg(gmv().alias("item_gmv_brl"))
-        return lookup(self.purchases(), per_order, "order_id")
+        return lookup(self.purchases("order_id"), per_order, "order_id")
 
     def with_categories(self, orders: DataFrame) -> DataFrame:
-        """`orders` or `purchases` with the category of each distinct product of the order."""
-        sold = cleaning.dedupe_rows(self.raw(feeds.ITEMS).select("order_id", "product_id"))
+        """Narrowed orders or `purchases`, with the category of each distinct product in them."""
+        sold = self.narrowed(feeds.ITEMS, "order_id", "product_id")
         categories = sold.join(self.products(), "product_id", "left")
         return left_join_children(orders, categories, "order_id", self._itemless())
 

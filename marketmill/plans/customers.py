@@ -36,12 +36,14 @@ def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers never reorder and how long the others take, overall and per cohort."""
-    return cohorts.repeat_purchase_rate(Marketplace.from_parquet(spark, data_dir).purchases())
+    market = Marketplace.from_parquet(spark, data_dir)
+    return cohorts.repeat_purchase_rate(market.purchases("order_id"))
 
 
 def churn_90_plus_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers who have bought nothing for 90 days or more."""
-    return churn.churn_90_plus_days(Marketplace.from_parquet(spark, data_dir).purchases())
+    market = Marketplace.from_parquet(spark, data_dir)
+    return churn.churn_90_plus_days(market.purchases("order_id"))
 
 
 def longest_churned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketmill.checkpoints import materialize
 from marketmill.marketplace import Marketplace
 from marketmill.operators import cube, geography, revenue, sketches
+from marketmill.sources.feeds import ORDERS
 
 
 def category_gmv_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def monthly_trend_top_categories(spark: SparkSession, data_dir: str) -> DataFram
 def conversion_funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval and cancellation rates of categories with at least 50 orders."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return revenue.conversion_funnel_by_category(market.with_categories(market.orders()))
+    orders = market.narrowed(ORDERS, "order_id", "order_status", "order_approved_at")
+    return revenue.conversion_funnel_by_category(market.with_categories(orders))
 
 
 def funnel_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def approx_geographic_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers of each category per week and over the trailing 13 weeks."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return sketches.approx_active_customers(market.with_categories(market.purchases()))
+    return sketches.approx_active_customers(market.with_categories(market.purchases("order_id")))
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from marketmill.functions.numbers import ratio
 from marketmill.operators.cleaning import dedupe_rows
 from marketmill.operators.rows import having_values, union_all
 from marketmill.sources.feeds import REVIEWS
-from marketmill.sources.tables import write_table
+from marketmill.sources.tables import is_complete, read_table, write_table
 from marketmill.streaming.arrivals import Pace, read_arrivals, resumable_writer
 from marketmill.streaming.upserts import UpsertTable
 
@@ -29,13 +29,12 @@ RATINGS = UpsertTable(
 def start_seller_ratings(
     spark: SparkSession, reviews_dir: str, fact: DataFrame, target: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Follow the reviews in `reviews_dir`; `fact` tells which sellers each order had at the start.
+    """Follow the reviews in `reviews_dir`; `fact` tells which sellers each order has.
 
     Each batch moves a seller's sums by the change in its orders' scores, so no seller's history
     is ever added up again.
     """
-    rows_per_seller = having_values(fact, "seller_id").groupBy("order_id", "seller_id").count()
-    order_sellers = write_table(rows_per_seller, target, "order_sellers")
+    order_sellers = _order_sellers(fact, target)
 
     def revise(rescored: DataFrame, batch: int) -> None:
         ORDER_SCORES.upsert(rescored, target, batch)
@@ -54,6 +53,18 @@ def read_seller_ratings(spark: SparkSession, target: str) -> DataFrame:
     return RATINGS.read(spark, target).select("seller_id", "scored_orders", mean)
 
 
+def _order_sellers(fact: DataFrame, target: str) -> DataFrame:
+    """Fact rows per order and seller, as of the first start.
+
+    A restart keeps them, because a score must be withdrawn with the weight it was entered with.
+    """
+    name = "order_sellers"
+    counts = having_values(fact, "seller_id").groupBy("order_id", "seller_id").count()
+    if is_complete(fact.sparkSession, target, name):
+        return read_table(fact.sparkSession, target, name, counts.schema)
+    return write_table(counts, target, name)
+
+
 def _order_scores(raw_reviews: DataFrame) -> DataFrame:
     """Each order's mean score. Messages enter the state as digests, since some are very long."""
     message = "review_comment_message"
