@@ -6,19 +6,54 @@ Without a `target`, the outputs go to a new folder in the session's shared check
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketmill.checkpoints import scratch_folder
 from marketmill.concurrency import run_together
+from marketmill.functions.fact import purchase_date
 from marketmill.jobs import business_reports, customer_reports, dashboard, forecast_reports
 from marketmill.jobs.outputs import control_totals
 from marketmill.jobs.quarantine import quarantine_orders
 from marketmill.jobs.warehouse import FACT
 from marketmill.marketplace import Marketplace
+from marketmill.plans import forecasts, sales
 from marketmill.sources.feeds import ORDERS, read_parquet_feed
 from marketmill.sources.files import child
+from marketmill.sources.reports import read_forecasts, save_forecasts
 from marketmill.sources.tables import write_table
 
 
+def table_sink(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The order fact, stored as a Parquet table with a partition per purchase year."""
+    fact = Marketplace.from_parquet(spark, data_dir).fact()
+    by_year = fact.withColumn("order_year", F.year(purchase_date()))
+    target = target or scratch_folder(spark, "warehouse")
+    return write_table(by_year, target, FACT, "order_year").drop("order_year")
+
+
+def report_csv_sink(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The monthly category report, saved as sorted CSV."""
+    report = sales.category_gmv_by_month(spark, data_dir)
+    return business_reports.MONTHLY_GMV.save(report, target or scratch_folder(spark, "reports"))
+
+
+def forecast_partitioned_sink(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Save every category's forecast, and list the categories, rows and first week per output."""
+    target = target or scratch_folder(spark, "forecast")
+    save_forecasts(forecasts.future_forecast(spark, data_dir), target)
+    return (
+        read_forecasts(spark, target)
+        .groupBy("category_key")
+        .agg(
+            F.count_distinct("category").alias("categories"),
+            F.count("*").alias("row_count"),
+            F.min("week_start").alias("first_week"),
+        )
+    )
+
+
 def order_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The order rows that were set aside, with their raw text and the reason."""
     target = target or scratch_folder(spark, "quarantine")
