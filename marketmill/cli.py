@@ -33,7 +33,7 @@ AddCommand = Callable[..., argparse.ArgumentParser]
 
 _FOLDERS = {
     "--feed-dir": "folder with the CSV feeds",
-    "--data-dir": "folder with the feeds as raw_<feed>.parquet",
+    "--data-dir": "folder with the feeds; those that a stream follows must be Parquet",
     "--warehouse": "folder of the Parquet tables",
     "--target": "folder for the stream's tables and checkpoint",
     "--output-dir": "folder for this job's reports",
@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketmill", description="Marketplace analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for add_group in (_add_loading_commands, _add_reporting_commands, _add_parquet_commands):
+    for add_group in (_add_loading_commands, _add_reporting_commands, _add_analysis_commands):
         add_group(partial(_add_command, commands))
     return parser
 
@@ -116,7 +116,7 @@ def _add_reporting_commands(add: AddCommand) -> None:
         dashboard.add_argument(flag, type=_positive, metavar="N", help=f"default {size.default}")
 
 
-def _add_parquet_commands(add: AddCommand) -> None:
+def _add_analysis_commands(add: AddCommand) -> None:
     query = add("query", _query, "answer one question from the raw feeds", "--data-dir")
     query.add_argument("name", choices=catalog.QUERIES, metavar="name", help="listed below")
     query.add_argument("--output-dir", metavar="FOLDER", help="save all rows, not show the first")
@@ -140,7 +140,7 @@ def _merge(spark: SparkSession, feed_dir: str, warehouse: str, load: int, usd_ra
 def _backfill(
     spark: SparkSession, feed_dir: str, warehouse: str, usd_rate: float, late_dir: str | None = None
 ) -> None:
-    market = Marketplace.from_csv(spark, feed_dir, usd_rate)
+    market = Marketplace.from_folder(spark, feed_dir, usd_rate)
     if late_dir:
         backfill_monthly_gmv(market, read_csv_feed(spark, late_dir, feeds.ORDERS), warehouse)
     else:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from marketmill.functions.fact import PERSON, gmv
 from marketmill.functions.numbers import DEFAULT_USD_RATE
 from marketmill.operators import cleaning, model
 from marketmill.operators.joins import childless_keys, key_set, left_join_children, lookup
-from marketmill.sources import feeds
+from marketmill.sources import feeds, files
 from marketmill.sources.csv import read_csv_feed
 from marketmill.sources.feeds import Feed
 
@@ -38,18 +38,16 @@ class Marketplace:
         self.usd_rate = usd_rate
 
     @classmethod
-    def from_parquet(
+    def from_folder(
         cls, spark: SparkSession, folder: str, usd_rate: float = DEFAULT_USD_RATE
     ) -> Marketplace:
-        """Feeds stored as `raw_<feed>.parquet` in `folder`."""
-        return cls(partial(feeds.read_parquet_feed, spark, folder), usd_rate)
+        """The feeds in `folder`, each stored as `raw_<feed>.parquet` or else as `<feed>.csv`."""
 
-    @classmethod
-    def from_csv(
-        cls, spark: SparkSession, folder: str, usd_rate: float = DEFAULT_USD_RATE
-    ) -> Marketplace:
-        """Feeds stored as `<feed>.csv` in `folder`."""
-        return cls(partial(read_csv_feed, spark, folder), usd_rate)
+        def open_feed(feed: Feed) -> DataFrame:
+            is_parquet = files.exists(spark, files.child(folder, feeds.parquet_name(feed)))
+            return (feeds.read_parquet_feed if is_parquet else read_csv_feed)(spark, folder, feed)
+
+        return cls(open_feed, usd_rate)
 
     def replacing(self, replacements: Mapping[Feed, DataFrame]) -> Marketplace:
         """The same marketplace with other raw rows for some feeds."""

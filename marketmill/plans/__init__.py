@@ -1,4 +1,4 @@
-"""Ready-made queries: `(spark, data_dir) -> DataFrame` over a folder of raw Parquet feeds.
+"""Ready-made queries: `(spark, data_dir) -> DataFrame` over a folder of raw feeds.
 
 Each one picks the cheapest view of `Marketplace` that gives the right answer and applies an
 operator with its defaults. `sql/` states the same results in portable, unoptimised SQL.

@@ -11,17 +11,17 @@ from marketmill.operators import churn, clustering, cohorts, propensity, rfm
 
 def order_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with their buyer, date, month and GMV."""
-    return cohorts.order_level(Marketplace.from_parquet(spark, data_dir).sales())
+    return cohorts.order_level(Marketplace.from_folder(spark, data_dir).sales())
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer with the month of their first purchase."""
-    return cohorts.customer_cohorts(Marketplace.from_parquet(spark, data_dir).purchases())
+    return cohorts.customer_cohorts(Marketplace.from_folder(spark, data_dir).purchases())
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each monthly cohort that bought again in each later month."""
-    return cohorts.cohort_retention(Marketplace.from_parquet(spark, data_dir).purchases())
+    return cohorts.cohort_retention(Marketplace.from_folder(spark, data_dir).purchases())
 
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,18 +31,18 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GMV that each cohort has brought in per buyer as it ages."""
-    return cohorts.cohort_revenue_curve(Marketplace.from_parquet(spark, data_dir).sales())
+    return cohorts.cohort_revenue_curve(Marketplace.from_folder(spark, data_dir).sales())
 
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers never reorder and how long the others take, overall and per cohort."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return cohorts.repeat_purchase_rate(market.purchases("order_id"))
 
 
 def churn_90_plus_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers who have bought nothing for 90 days or more."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return churn.churn_90_plus_days(market.purchases("order_id"))
 
 
@@ -53,22 +53,22 @@ def longest_churned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known, new, churned and reactivated buyers at each month's end."""
-    return churn.monthly_churn_history(Marketplace.from_parquet(spark, data_dir).purchases())
+    return churn.monthly_churn_history(Marketplace.from_folder(spark, data_dir).purchases())
 
 
 def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's learned probability of churning, tested on the last 90 days."""
-    return propensity.churn_propensity(Marketplace.from_parquet(spark, data_dir).sales())
+    return propensity.churn_propensity(Marketplace.from_folder(spark, data_dir).sales())
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's recency, frequency and spend quintiles and segment."""
-    return rfm.rfm_metrics(Marketplace.from_parquet(spark, data_dir).spending())
+    return rfm.rfm_metrics(Marketplace.from_folder(spark, data_dir).spending())
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments from approximate cut-offs, which give equal behaviour equal scores."""
-    return rfm.approx_rfm_scores(Marketplace.from_parquet(spark, data_dir).spending())
+    return rfm.approx_rfm_scores(Marketplace.from_folder(spark, data_dir).spending())
 
 
 def rfm_segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,21 +85,21 @@ def customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How buyers moved between segments over the last 90 days."""
-    return rfm.rfm_segment_migration(Marketplace.from_parquet(spark, data_dir).spending())
+    return rfm.rfm_segment_migration(Marketplace.from_folder(spark, data_dir).spending())
 
 
 def reactivation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """High spenders at risk, in order of worth, for a win-back campaign."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return rfm.reactivation_targets(rfm.rfm_metrics(market.spending()), market.sales())
 
 
 def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that each segment buys."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return rfm.segment_category_mix(rfm.rfm_metrics(market.spending()), market.sales())
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five natural buyer groups by recency, frequency and spend."""
-    return clustering.rfm_clusters(Marketplace.from_parquet(spark, data_dir).spending())
+    return clustering.rfm_clusters(Marketplace.from_folder(spark, data_dir).spending())

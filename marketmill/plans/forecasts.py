@@ -11,7 +11,7 @@ from marketmill.operators import demand, forecasting
 
 def weekly_category_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly GMV per category of the orders that were not cancelled."""
-    return demand.weekly_category_gmv(Marketplace.from_parquet(spark, data_dir).sales())
+    return demand.weekly_category_gmv(Marketplace.from_folder(spark, data_dir).sales())
 
 
 def top_categories_by_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,6 @@ def future_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 12 weeks of every pair of state and category, each from its own model."""
-    sales = Marketplace.from_parquet(spark, data_dir).sales()
+    sales = Marketplace.from_folder(spark, data_dir).sales()
     weekly = demand.weekly_gmv(sales, ["customer_state", "category"])
     return forecasting.forecast_with_history(demand.weekly_series_filled(weekly))

@@ -1,4 +1,4 @@
-"""Run a job straight from raw Parquet feeds, and return what it saved.
+"""Run a job straight from the raw feeds, and return what it saved.
 
 Without a `target`, the outputs go to a new folder in the session's shared checkpoint folder.
 """
@@ -17,7 +17,7 @@ from marketmill.jobs.quarantine import quarantine_orders
 from marketmill.jobs.warehouse import FACT
 from marketmill.marketplace import Marketplace
 from marketmill.plans import forecasts, sales
-from marketmill.sources.feeds import ORDERS, read_parquet_feed
+from marketmill.sources.feeds import ORDERS
 from marketmill.sources.files import child
 from marketmill.sources.reports import read_forecasts, save_forecasts
 from marketmill.sources.tables import write_table
@@ -25,7 +25,7 @@ from marketmill.sources.tables import write_table
 
 def table_sink(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The order fact, stored as a Parquet table with a partition per purchase year."""
-    fact = Marketplace.from_parquet(spark, data_dir).fact()
+    fact = Marketplace.from_folder(spark, data_dir).fact()
     by_year = fact.withColumn("order_year", F.year(purchase_date()))
     target = target or scratch_folder(spark, "warehouse")
     return write_table(by_year, target, FACT, "order_year").drop("order_year")
@@ -57,7 +57,7 @@ def forecast_partitioned_sink(
 def order_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The order rows that were set aside, with their raw text and the reason."""
     target = target or scratch_folder(spark, "quarantine")
-    _, quarantined = quarantine_orders(read_parquet_feed(spark, data_dir, ORDERS), target)
+    _, quarantined = quarantine_orders(Marketplace.from_folder(spark, data_dir).raw(ORDERS), target)
     return quarantined
 
 
@@ -108,5 +108,5 @@ def dashboard_extracts(spark: SparkSession, data_dir: str, target: str | None =
 def _store_fact(spark: SparkSession, data_dir: str, target: str | None) -> tuple[str, str]:
     target = target or scratch_folder(spark, "reports")
     warehouse = child(target, "warehouse")
-    write_table(Marketplace.from_parquet(spark, data_dir).fact(), warehouse, FACT)
+    write_table(Marketplace.from_folder(spark, data_dir).fact(), warehouse, FACT)
     return target, warehouse

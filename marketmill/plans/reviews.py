@@ -86,7 +86,7 @@ def late_delivery_review_impact(spark: SparkSession, data_dir: str) -> DataFrame
 
 def shipping_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight, delivery time and score in bands of 250 km between seller and buyer."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return delivery.shipping_distance_bands(
         market.reviewed_sales(),
         market.raw(feeds.CUSTOMERS),
@@ -101,4 +101,4 @@ def low_review_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reviewed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Marketplace.from_parquet(spark, data_dir).reviewed_sales()
+    return Marketplace.from_folder(spark, data_dir).reviewed_sales()

@@ -50,7 +50,7 @@ def monthly_trend_top_categories(spark: SparkSession, data_dir: str) -> DataFram
 
 def conversion_funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval and cancellation rates of categories with at least 50 orders."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     orders = market.narrowed(ORDERS, "order_id", "order_status", "order_approved_at")
     return revenue.conversion_funnel_by_category(market.with_categories(orders))
 
@@ -87,9 +87,9 @@ def approx_geographic_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers of each category per week and over the trailing 13 weeks."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return sketches.approx_active_customers(market.with_categories(market.purchases("order_id")))
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Marketplace.from_parquet(spark, data_dir).sales()
+    return Marketplace.from_folder(spark, data_dir).sales()

@@ -11,22 +11,22 @@ from marketmill.sources import feeds
 
 def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address points, a heavily repeated feed, with each distinct row once."""
-    return cleaning.dedupe_rows(feeds.read_parquet_feed(spark, data_dir, feeds.GEOLOCATION))
+    return cleaning.dedupe_rows(Marketplace.from_folder(spark, data_dir).raw(feeds.GEOLOCATION))
 
 
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged orders: distinct rows whose five times are timestamps, or null if unreadable."""
-    return Marketplace.from_parquet(spark, data_dir).staged(feeds.ORDERS)
+    return Marketplace.from_folder(spark, data_dir).staged(feeds.ORDERS)
 
 
 def fill_missing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged reviews: distinct rows with parsed times and no null title or message."""
-    return Marketplace.from_parquet(spark, data_dir).staged(feeds.REVIEWS)
+    return Marketplace.from_folder(spark, data_dir).staged(feeds.REVIEWS)
 
 
 def staging_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the nine staging tables."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return cleaning.staging_row_counts(
         {feed.staging_table: market.staged(feed) for feed in feeds.FEEDS}
     )
@@ -34,44 +34,44 @@ def staging_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with their source-language and English category."""
-    return Marketplace.from_parquet(spark, data_dir).products()
+    return Marketplace.from_folder(spark, data_dir).products()
 
 
 def fct_order_item_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sold item with its GMV in BRL and USD and its category."""
-    return Marketplace.from_parquet(spark, data_dir).items()
+    return Marketplace.from_folder(spark, data_dir).items()
 
 
 def fct_order_payment_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's payment total, number of payments and longest instalment plan."""
-    return Marketplace.from_parquet(spark, data_dir).payment_totals()
+    return Marketplace.from_folder(spark, data_dir).payment_totals()
 
 
 def fct_order_review_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's mean review score and number of reviews."""
-    return Marketplace.from_parquet(spark, data_dir).review_totals()
+    return Marketplace.from_folder(spark, data_dir).review_totals()
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide item-level fact that all reports read."""
-    return Marketplace.from_parquet(spark, data_dir).fact()
+    return Marketplace.from_folder(spark, data_dir).fact()
 
 
 def etl_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six counts that show whether a load lost or multiplied orders."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return quality.etl_quality_checks(market.staged(feeds.ORDERS), market.sales())
 
 
 def feed_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, dangling and ambiguous links between the feeds."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return quality.feed_integrity_audit({feed: market.raw(feed) for feed in quality.LINKED_FEEDS})
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each order's items cost against what was paid for it."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     return quality.payment_reconciliation(
         market.raw(feeds.ORDERS), market.staged(feeds.ITEMS), market.staged(feeds.PAYMENTS)
     )

@@ -22,7 +22,7 @@ def follow_feeds(
     spark: SparkSession, name: str, data_dir: str, target: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Start the stream `name`. Each feed that it follows is a folder into which files arrive."""
-    market = Marketplace.from_parquet(spark, data_dir)
+    market = Marketplace.from_folder(spark, data_dir)
     orders, items, payments, reviews = (
         child(data_dir, feeds.parquet_name(feed))
         for feed in (feeds.ORDERS, feeds.ITEMS, feeds.PAYMENTS, feeds.REVIEWS)

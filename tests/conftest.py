@@ -83,4 +83,4 @@ def example_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def messy(spark, messy_dir):
-    return Marketplace.from_parquet(spark, messy_dir)
+    return Marketplace.from_folder(spark, messy_dir)

@@ -47,8 +47,9 @@ def test_stream(spark, command, example_dir, tmp_path):
     assert_matches_sql(totals, example_dir, "from $fct_order_payment_agg")
 
 
-def test_query_is_shown_or_saved(spark, command, example_dir, tmp_path, capsys):
-    command(f"query top_categories_total_gmv --data-dir {example_dir}")
+def test_query_on_either_format_is_shown_or_saved(spark, command, example_dir, tmp_path, capsys):
+    csv_dir = made_up.write_csv_feeds(tmp_path / "feeds", made_up.worked_example())
+    command(f"query top_categories_total_gmv --data-dir {csv_dir}")
     assert "bedding" in capsys.readouterr().out
     command(f"query top_categories_total_gmv --data-dir {example_dir} --output-dir {tmp_path}")
     assert CATEGORY_TOTALS.read(spark, tmp_path).count() == 3

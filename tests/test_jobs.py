@@ -45,7 +45,7 @@ def test_model_tables(spark, run, messy_dir, table):
 
 
 def test_staging_tables(spark, run, messy):
-    from_csv = Marketplace.from_csv(spark, run.feeds)
+    from_csv = Marketplace.from_folder(spark, run.feeds)
     for feed in feeds.FEEDS:
         expected = messy.staged(feed).collect()
         assert_same_rows(read_table(spark, run.warehouse, feed.staging_table).collect(), expected)

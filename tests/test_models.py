@@ -30,7 +30,7 @@ def folder(request):
 
 @pytest.fixture(scope="module")
 def fact(spark, large_dir):
-    return materialize(Marketplace.from_parquet(spark, large_dir).reviewed_sales())
+    return materialize(Marketplace.from_folder(spark, large_dir).reviewed_sales())
 
 
 def area_under_roc(score, outcome):

@@ -74,7 +74,7 @@ def test_columns_are_found_by_name_and_extras_pass_through(spark, tmp_path):
 def test_an_undeclared_column_keeps_two_payments_apart(spark, tmp_path):
     header = ["order_id", "attempt", "payment_installments", "payment_value"]
     write(tmp_path / "order_payments.csv", [header, *(("o1", n, 1, "5.00") for n in (1, 2, 2))])
-    totals = Marketplace.from_csv(spark, tmp_path).payment_totals()
+    totals = Marketplace.from_folder(spark, tmp_path).payment_totals()
     assert_same_rows(totals.collect(), [("o1", 10, 2, 2, 1)])
 
 

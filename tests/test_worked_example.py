@@ -25,7 +25,7 @@ from tests.comparing import assert_same_rows
 
 @pytest.fixture(scope="module")
 def market(spark, example_dir):
-    return Marketplace.from_parquet(spark, example_dir)
+    return Marketplace.from_folder(spark, example_dir)
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,7 @@ def test_order_without_items_keeps_one_blank_row(fact):
 
 
 def test_usd_rate_is_a_parameter(spark, example_dir):
-    fact = Marketplace.from_parquet(spark, example_dir, usd_rate=0.25).fact()
+    fact = Marketplace.from_folder(spark, example_dir, usd_rate=0.25).fact()
     second_order = rows(fact.where("order_id = 'o2'"), "item_gmv_usd", "payment_value_usd")
     assert second_order == [(Decimal("7.52"), Decimal("7.52"))]
 
