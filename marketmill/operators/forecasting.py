@@ -36,7 +36,7 @@ cloudpickle.register_pickle_by_value(sarima)
 def sarima_fit(series: DataFrame, min_weeks: int = MIN_SERIES_WEEKS) -> DataFrame:
     """The coefficients of every series with at least `min_weeks`."""
     keys = series_keys(series)
-    fits = _fit(_pack(series).where(F.col("n_obs") >= min_weeks), keys, horizon=1)
+    fits = _fit(_pack(series).where(F.col("n_obs") >= min_weeks), horizon=1)
     return fits.select(*keys, "n_obs", *(f"fit.{name}" for name in _COEFFICIENTS))
 
 
@@ -48,7 +48,7 @@ def forecast_with_history(
     Nothing is rounded or clipped, so forecasts and bounds can be negative.
     """
     keys = series_keys(series)
-    fits = _fit(_pack(series).where(F.col("n_obs") >= min_weeks), keys, future_weeks)
+    fits = _fit(_pack(series).where(F.col("n_obs") >= min_weeks), future_weeks)
     return _weeks_ahead(fits).select(
         *keys, WEEK, "n_obs", "history_gmv_brl", "forecast", "lower_ci", "upper_ci"
     )
@@ -84,7 +84,7 @@ def backtest(series: DataFrame, test_weeks: int = TEST_WEEKS, folds: int = 1) ->
         )
     )
     actual = F.get("held_out", F.col("step")).alias("actual")
-    return _weeks_ahead(_fit(windows, [*keys, "fold"], test_weeks)).select(
+    return _weeks_ahead(_fit(windows, test_weeks)).select(
         *keys, "fold", WEEK, actual, "forecast", "lower_ci", "upper_ci", "naive"
     )
 
@@ -159,12 +159,12 @@ def _pack(series: DataFrame) -> DataFrame:
     )
 
 
-def _fit(packed: DataFrame, keys: list[str], horizon: int) -> DataFrame:
+def _fit(packed: DataFrame, horizon: int) -> DataFrame:
     """Add the `fit` of each row's `history`.
 
-    The rows are tiny but costly, so they get an explicit partition count: judged by size, they
-    would all be coalesced into one task. The fit is deterministic, but is declared otherwise to
-    keep the optimiser from repeating it inside filters.
+    The rows are tiny but costly, so they are dealt out to all cores: judged by size, they would
+    be coalesced into one task. The fit is deterministic, but is declared otherwise to keep the
+    optimiser from repeating it inside filters.
     """
     if horizon < 1:
         raise ValueError(f"Cannot forecast {horizon} weeks")
@@ -175,7 +175,7 @@ def _fit(packed: DataFrame, keys: list[str], horizon: int) -> DataFrame:
 
     tasks = packed.sparkSession.sparkContext.defaultParallelism
     fit = fit_each.asNondeterministic()("history")
-    return packed.repartition(tasks, *keys).withColumn("fit", fit)
+    return packed.repartition(tasks).withColumn("fit", fit)
 
 
 def _weeks_ahead(fits: DataFrame) -> DataFrame:

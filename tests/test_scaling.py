@@ -109,6 +109,14 @@ def test_each_series_is_fitted_once(spark, messy_dir):
     assert plan_of(forecasts.forecast_rolling_backtest(spark, messy_dir)).count("EvalPython") == 1
 
 
+def test_fits_are_spread_over_the_cores(spark, messy_dir, settings):
+    cores = spark.sparkContext.defaultParallelism
+    with settings({"spark.sql.shuffle.partitions": str(cores)}):
+        fits = forecasts.sarima_fit(spark, messy_dir)
+        tasks = fits.select(F.spark_partition_id(), "ar").collect()
+    assert len({task for task, _ in tasks}) == min(cores, len(tasks))
+
+
 def test_cohorts_read_two_columns_of_two_feeds(spark, messy_dir):
     plan = plan_of(customers.cohort_retention(spark, messy_dir), "formatted")
     assert re.findall(r"ReadSchema: struct<(.*)>", plan) == [
