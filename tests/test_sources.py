@@ -43,6 +43,7 @@ def test_random_text_survives_as_a_feed_and_as_a_report(spark, tmp_path, monkeyp
     dice = random.Random(4)
 
     def text():
+        """Made-up gibberish of the characters that matter to CSV."""
         return "".join(dice.choices('"",\\\n\r \t#aé😡\0', k=dice.randint(1, 8)))
 
     rows = [(text(), text()) for _ in range(20_000)]
@@ -117,6 +118,7 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, texts, line_end):
 
 @pytest.mark.usefixtures("small_blocks")
 def test_stray_quotes_in_a_large_file_are_an_error(spark, tmp_path):
+    # Made up, and malformed on purpose.
     lines = [",".join(HEADER), 'a,12" ruler', "b,c", 'd,7" disc']
     (tmp_path / "category_translation.csv").write_text("\n".join(lines))
     with pytest.raises(Exception, match="Badly quoted"):
