@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is judged by compressed size, which understates rows that all share their key.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Above 2,000 partitions Spark reports mean block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Join by hashing instead of sorting, once every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Most grouping keys are long ids, which only miss the extra first-level hash map.

@@ -54,6 +54,13 @@ def test_a_parent_with_a_third_of_all_children_is_split(spark, settings):
         assert largest_task_share(split_join(parents, children)) < 0.1
 
 
+def test_a_hot_key_is_still_seen_among_thousands_of_partitions(spark, settings):
+    rows = with_hot_key(spark, 7)
+    names = spark.range(6000).select(F.col("id").alias("key"), F.hash("id").alias("name"))
+    with settings({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "2100"}):
+        assert largest_task_share(joins.lookup(rows, names, "key")) < 0.1
+
+
 @pytest.mark.parametrize("hot", [7, None])
 def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark, settings, hot):
     rows = with_hot_key(spark, hot)
