@@ -32,8 +32,7 @@ from marketmill.streaming.following import STREAMS, follow_feeds
 AddCommand = Callable[..., argparse.ArgumentParser]
 
 _FOLDERS = {
-    "--feed-dir": "folder with the CSV feeds",
-    "--data-dir": "folder with the feeds; those that a stream follows must be Parquet",
+    "--feed-dir": "folder with the feeds",
     "--warehouse": "folder of the Parquet tables",
     "--target": "folder for the stream's tables and checkpoint",
     "--output-dir": "folder for this job's reports",
@@ -117,12 +116,12 @@ def _add_reporting_commands(add: AddCommand) -> None:
 
 
 def _add_analysis_commands(add: AddCommand) -> None:
-    query = add("query", _query, "answer one question from the raw feeds", "--data-dir")
+    query = add("query", _query, "answer one question from the raw feeds", "--feed-dir")
     query.add_argument("name", choices=catalog.QUERIES, metavar="name", help="listed below")
     query.add_argument("--output-dir", metavar="FOLDER", help="save all rows, not show the first")
     query.epilog = catalog.describe()
 
-    stream = add("stream", _stream, "update a table as files arrive", "--data-dir", "--target")
+    stream = add("stream", _stream, "update a table as files arrive", "--feed-dir", "--target")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=_positive, help="bounds the work of a batch")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
@@ -132,7 +131,7 @@ def _merge(spark: SparkSession, feed_dir: str, warehouse: str, load: int, usd_ra
     names = files.list_names(spark, feed_dir)
     present = [feed for feed in feeds.FACT_FEEDS if csv_name(feed) in names]
     if not present:
-        raise FileNotFoundError(f"There is no feed to merge in {feed_dir}")
+        raise FileNotFoundError(f"There is no CSV feed to merge in {feed_dir}")
     delivered = {feed: read_csv_feed(spark, feed_dir, feed) for feed in present}
     merge_load(spark, warehouse, load, delivered, usd_rate)
 
@@ -157,16 +156,16 @@ def _dashboard(
     save_dashboard_extracts(spark, business_dir, customer_dir, output_dir, PanelSizes(**sizes))
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> None:
-    result = catalog.QUERIES[name](spark, data_dir)
+def _query(spark: SparkSession, name: str, feed_dir: str, output_dir: str | None = None) -> None:
+    result = catalog.QUERIES[name](spark, feed_dir)
     if output_dir:
         save_report(result, output_dir, name)
     else:
         result.show(truncate=False)
 
 
-def _stream(spark: SparkSession, name: str, data_dir: str, target: str, **pace) -> None:
-    follow_feeds(spark, name, data_dir, target, Pace(**pace)).awaitTermination()
+def _stream(spark: SparkSession, name: str, feed_dir: str, target: str, **pace) -> None:
+    follow_feeds(spark, name, feed_dir, target, Pace(**pace)).awaitTermination()
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -12,7 +12,7 @@ from marketmill.functions.fact import PERSON, gmv
 from marketmill.functions.numbers import DEFAULT_USD_RATE
 from marketmill.operators import cleaning, model
 from marketmill.operators.joins import childless_keys, key_set, left_join_children, lookup
-from marketmill.sources import feeds, files
+from marketmill.sources import feeds
 from marketmill.sources.csv import read_csv_feed
 from marketmill.sources.feeds import Feed
 
@@ -44,7 +44,7 @@ class Marketplace:
         """The feeds in `folder`, each stored as `raw_<feed>.parquet` or else as `<feed>.csv`."""
 
         def open_feed(feed: Feed) -> DataFrame:
-            is_parquet = files.exists(spark, files.child(folder, feeds.parquet_name(feed)))
+            is_parquet = feeds.is_parquet(spark, folder, feed)
             return (feeds.read_parquet_feed if is_parquet else read_csv_feed)(spark, folder, feed)
 
         return cls(open_feed, usd_rate)

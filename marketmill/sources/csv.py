@@ -5,12 +5,13 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketmill.sources import files
@@ -62,16 +63,33 @@ def read_csv_feed(
         raise FileNotFoundError(f"{missing} does not exist")
     groups = _group_by_header(spark, path)
     for header in groups or [""]:
-        absent = [name for name in feed.required if name not in _column_names(header)]
-        if absent:
-            raise ValueError(f"Feed {feed.name!r} at {path} lacks the columns {absent}")
+        _require_columns(feed.required, header, feed, path)
     fields = reduce(
         lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True),
         (_read_fields(spark, header, sizes) for header, sizes in groups.items()),
     )
     known = {name: kind for name, kind in feed.column_types.items() if name in fields.columns}
     extras = {name: TEXT for name in fields.columns if name not in known}
-    return fields.select(*(_typed(name, kind) for name, kind in {**known, **extras}.items()))
+    return _typed(fields, {**known, **extras})
+
+
+def stream_csv_feed(spark: SparkSession, path: str, feed: Feed, **options: object) -> DataFrame:
+    """The declared columns of the CSV files that arrive in `path`.
+
+    A stream has one layout: that of the files already there, or else the declared column order.
+    A file with another header stops the stream rather than being misread.
+    """
+    first_file = min(files.data_files(spark, path), default=None)
+    header = files.first_line(spark, first_file) if first_file else ",".join(feed.declared)
+    _require_columns(feed.declared, header, feed, path)
+    reader = spark.readStream.options(multiLine=True, enforceSchema=False, **options)
+    return _typed(_parse_files(reader, header, path), feed.column_types)
+
+
+def _require_columns(names: Iterable[str], header: str, feed: Feed, path: str) -> None:
+    absent = [name for name in names if name not in _column_names(header)]
+    if absent:
+        raise ValueError(f"Feed {feed.name!r} at {path} lacks the columns {absent}")
 
 
 def _group_by_header(spark: SparkSession, path: str) -> dict[str, dict[str, int]]:
@@ -95,33 +113,38 @@ def _read_fields(spark: SparkSession, header: str, sizes: Mapping[str, int]) ->
     paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in sizes]
     splittable = (size for file, size in sizes.items() if not file.endswith(_UNSPLITTABLE))
     if max(splittable, default=0) <= SPLIT_ABOVE_BYTES:
-        return _parse_files(spark, header, paths, multi_line=True)
+        return _parse_files(spark.read.option("multiLine", True), header, paths)
     if has_one_record_per_line(spark, paths):
-        return _parse_files(spark, header, paths, multi_line=False)
+        return _parse_files(spark.read, header, paths)
     names = _column_names(header)
     schema = ", ".join(f"_c{position} string" for position in range(len(names)))
     fields = F.from_csv("record", F.lit(schema), _QUOTING).alias("fields")
     return read_records(spark, paths).select(fields).select("fields.*").toDF(*names)
 
 
-def _parse_files(spark: SparkSession, header: str, paths: list[str], multi_line: bool) -> DataFrame:
+def _parse_files(
+    reader: DataFrameReader | DataStreamReader, header: str, paths: str | list[str]
+) -> DataFrame:
     """Spark's own CSV scan.
 
     Records are always split at LF, because once the parser knows of CRLF it rewrites those inside
-    quotes too. In a CRLF file that leaves a CR behind the last field, which is cut off here.
+    quotes too. In a CRLF file that leaves a CR behind an unquoted last field, which is cut off.
     """
 
     def read(names: list[str]) -> DataFrame:
         schema = StructType([StructField(name, StringType()) for name in names])
-        return spark.read.csv(paths, schema, **_DIALECT, multiLine=multi_line)
+        return reader.options(**_DIALECT).csv(paths, schema)
 
     *others, last = names = _column_names(header)
     if not header.endswith("\r"):
         return read(names)
-    fields = read([*others, f"{last}\r"]).toDF(*names)
+    fields = read(names if header.endswith('"\r') else [*others, f"{last}\r"]).toDF(*names)
     return fields.withColumn(last, F.regexp_replace(column_named(last), r"\r\z", ""))
 
 
-def _typed(name: str, kind: str) -> Column:
-    text = column_named(name)
-    return F.when(~text.isin("", *MISSING_TOKENS), text).try_cast(kind).alias(name)
+def _typed(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    def value(name: str) -> Column:
+        text = column_named(name)
+        return F.when(~text.isin("", *MISSING_TOKENS), text).try_cast(types[name]).alias(name)
+
+    return fields.select(*map(value, types))

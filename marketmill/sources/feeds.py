@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.functions.numbers import MONEY
-from marketmill.sources.files import child
+from marketmill.sources.files import child, exists
 
 TEXT = "string"
 TIME = "time as text"
@@ -184,6 +184,11 @@ def parquet_name(feed: Feed) -> str:
     return f"raw_{feed.name}.parquet"
 
 
+def is_parquet(spark: SparkSession, folder: str, feed: Feed) -> bool:
+    """Whether `folder` holds the feed as Parquet."""
+    return exists(spark, child(folder, parquet_name(feed)))
+
+
 def read_parquet_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Read the declared columns of a feed that was delivered as Parquet."""
     return spark.read.schema(feed.schema).parquet(child(folder, parquet_name(feed)))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketmill.sources.csv import stream_csv_feed
 from marketmill.sources.feeds import Feed
 from marketmill.sources.files import child
 
@@ -24,9 +25,14 @@ class Pace:
 
 
 def read_arrivals(spark: SparkSession, folder: str, feed: Feed, pace: Pace) -> DataFrame:
-    """The Parquet files that arrive in `folder`, as a stream of the feed's declared columns."""
-    reader = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(str(folder))
+    """The files that arrive in `folder`, as a stream of the feed's declared columns.
+
+    They are CSV if the folder's name ends in `.csv`, and Parquet otherwise.
+    """
+    options = {"maxFilesPerTrigger": pace.files_per_batch}
+    if str(folder).rstrip("/").endswith(".csv"):
+        return stream_csv_feed(spark, str(folder), feed, **options)
+    return spark.readStream.schema(feed.schema).options(**options).parquet(str(folder))
 
 
 def resumable_writer(rows: DataFrame, target: str, pace: Pace) -> DataStreamWriter:

@@ -1,4 +1,4 @@
-"""Start any of the streams by name on a folder of Parquet feeds."""
+"""Start any of the streams by name on a folder of feeds."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.marketplace import Marketplace
 from marketmill.sources import feeds
+from marketmill.sources.csv import csv_name
 from marketmill.sources.files import child
 from marketmill.streaming.arrivals import Pace
 from marketmill.streaming.customer_activity import start_customer_activity
@@ -24,7 +25,7 @@ def follow_feeds(
     """Start the stream `name`. Each feed that it follows is a folder into which files arrive."""
     market = Marketplace.from_folder(spark, data_dir)
     orders, items, payments, reviews = (
-        child(data_dir, feeds.parquet_name(feed))
+        _arrival_folder(spark, data_dir, feed)
         for feed in (feeds.ORDERS, feeds.ITEMS, feeds.PAYMENTS, feeds.REVIEWS)
     )
     match name:
@@ -39,3 +40,8 @@ def follow_feeds(
         case "customer_activity":
             return start_customer_activity(spark, orders, market.raw(feeds.CUSTOMERS), target, pace)
     raise ValueError(f"Unknown stream {name!r}; choose from {list(STREAMS)}")
+
+
+def _arrival_folder(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> str:
+    is_parquet = feeds.is_parquet(spark, data_dir, feed)
+    return child(data_dir, feeds.parquet_name(feed) if is_parquet else csv_name(feed))

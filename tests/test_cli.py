@@ -27,7 +27,7 @@ def test_merge(spark, command, deliveries, example_dir, tmp_path):
     for load, folder in enumerate(deliveries, start=1):
         command(f"merge --feed-dir {folder} --warehouse {tmp_path} --load {load}")
     assert_matches_sql(read_fact(spark, tmp_path), example_dir, "from $fact_orders")
-    with pytest.raises(FileNotFoundError, match="no feed"):
+    with pytest.raises(FileNotFoundError, match="no CSV feed"):
         command(f"merge --feed-dir {tmp_path / 'nowhere'} --warehouse {tmp_path} --load 3")
 
 
@@ -42,16 +42,16 @@ def test_backfill(spark, command, deliveries, example_dir, tmp_path):
 def test_stream(spark, command, example_dir, tmp_path):
     arrival = tmp_path / feeds.parquet_name(feeds.PAYMENTS) / "1.parquet"
     made_up.write_parquet(arrival, feeds.PAYMENTS, made_up.worked_example()[feeds.PAYMENTS])
-    command(f"stream payment_totals --data-dir {tmp_path} --target {tmp_path / 'target'}")
+    command(f"stream payment_totals --feed-dir {tmp_path} --target {tmp_path / 'target'}")
     totals = read_payment_totals(spark, tmp_path / "target")
     assert_matches_sql(totals, example_dir, "from $fct_order_payment_agg")
 
 
 def test_query_on_either_format_is_shown_or_saved(spark, command, example_dir, tmp_path, capsys):
     csv_dir = made_up.write_csv_feeds(tmp_path / "feeds", made_up.worked_example())
-    command(f"query top_categories_total_gmv --data-dir {csv_dir}")
+    command(f"query top_categories_total_gmv --feed-dir {csv_dir}")
     assert "bedding" in capsys.readouterr().out
-    command(f"query top_categories_total_gmv --data-dir {example_dir} --output-dir {tmp_path}")
+    command(f"query top_categories_total_gmv --feed-dir {example_dir} --output-dir {tmp_path}")
     assert CATEGORY_TOTALS.read(spark, tmp_path).count() == 3
 
 

@@ -1,8 +1,10 @@
 """Streams end at the batch result, across batches, restarts and replays."""
 
+import csv
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from marketmill.plans import sql
 from marketmill.sources import feeds
@@ -12,7 +14,7 @@ from marketmill.streaming.customer_activity import read_customer_activity
 from marketmill.streaming.following import STREAMS, follow_feeds
 from marketmill.streaming.payment_totals import read_payment_totals
 from marketmill.streaming.seller_ratings import read_seller_ratings
-from marketmill.streaming.staging import read_staged
+from marketmill.streaming.staging import read_staged, start_staging
 from marketmill.streaming.weekly_demand import read_weekly_demand
 from tests import made_up
 from tests.comparing import assert_matches_sql
@@ -79,6 +81,26 @@ def test_a_running_stream_picks_up_new_files(spark, messy_dir, tmp_path):
     assert_matches_sql(totals, messy_dir, "from $fct_order_payment_agg")
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_csv_arrivals_are_read_by_their_header(spark, messy_dir, tmp_path, quoting):
+    folder, target, rows = tmp_path / "order_reviews.csv", tmp_path / "target", ROWS[feeds.REVIEWS]
+    folder.mkdir()
+
+    def deliver_and_run(name, columns, rows):
+        with open(folder / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, columns, quoting=quoting)
+            writer.writeheader()
+            writer.writerows(rows)
+        start_staging(spark, feeds.REVIEWS, folder, target).awaitTermination()
+
+    for half in (0, 1):
+        deliver_and_run(f"{half}.csv", sorted(feeds.REVIEWS.declared), rows[half::2])
+    staged = read_staged(spark, feeds.REVIEWS, target)
+    assert_matches_sql(staged, messy_dir, "from $fill_missing_text")
+    with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
+        deliver_and_run("other-order.csv", list(feeds.REVIEWS.declared), rows)
+
+
 def test_upserts_keep_the_newest_row_in_bounded_storage(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
     table = upserts.UpsertTable("counts", "name string, value bigint", keys=["name"])
