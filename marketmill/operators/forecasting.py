@@ -151,9 +151,13 @@ def forecast_summary(metrics: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _pack(series: DataFrame) -> DataFrame:
+    """One row per series. Positions stand for weeks from here on, so a gap is an error."""
+    weeks = F.count(VALUE)
+    is_gap_free = (weeks == F.count("*")) & (add_weeks(F.min(WEEK), weeks - 1) == F.max(WEEK))
+    complaint = F.raise_error("A series has missing weeks; pass it through weekly_series_filled")
     return series.groupBy(*series_keys(series)).agg(
         F.min(WEEK).alias("first_week"),
-        F.count("*").alias("n_obs"),
+        F.when(is_gap_free, weeks).otherwise(complaint).alias("n_obs"),
         sum_to_the_cent(F.col(VALUE)).alias("history_gmv_brl"),
         F.sort_array(F.collect_list(F.struct(WEEK, VALUE)))[VALUE].alias("history"),
     )

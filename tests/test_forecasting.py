@@ -56,6 +56,11 @@ def test_short_series_is_skipped_or_refused(series):
     assert demand.holdout_split(series, test_weeks=11, on_short="fail").count() == sum(LENGTHS)
 
 
+def test_series_with_a_gap_is_refused(series):
+    with pytest.raises(Exception, match="missing weeks"):
+        forecasting.future_forecast(series.where(series.week_start != monday(5))).collect()
+
+
 def test_fits_equal_those_of_each_series_alone(series):
     fits = forecasting.sarima_fit(series)
     expected = [
