@@ -8,6 +8,7 @@ hashes. What returns to a document is a compressed bitmap of the lines that it k
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -28,50 +29,62 @@ _VERDICTS = (
 )
 
 
-def dedup_lines(
-    docs: DataFrame, min_chars: int = 40, min_docs: int = 5, keep_in: str = "largest"
-) -> DataFrame:
-    """Every row of `docs` with its shared lines taken out of `text`, `n_lines` and `n_dropped`.
+@dataclass(frozen=True)
+class Rule:
+    """Which lines are shared, and where they stay.
 
     Lines are compared without the white space at their ends, and with A to Z in lower case. One
     that then has `min_chars` characters and occurs under `min_docs` ids stays only in the document
-    with the "largest" or "smallest" of those ids, however often it is there.
+    with the largest of those ids, or else the smallest, however often it is there.
+    """
+
+    min_chars: int = 40
+    min_docs: int = 5
+    keep_in_largest: bool = True
+
+
+def dedup_lines(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """Every row of `docs` with its shared lines taken out of `text`, `n_lines` and `n_dropped`.
 
     A null text is one empty line and stays null. Rows that share an id, null included, count as
     one document, and a null id is the last choice to keep a line. No rows give no rows.
     """
-    bitmaps = keep_bitmaps(docs, min_chars, min_docs, keep_in)
-    joined = lookup(docs.select(_document(keep_in), wrapped(docs)), bitmaps, "document")
-    original, bitmap = F.col("row.text"), F.col("keep_bitmap")
+    original = text.or_empty("row.text")
     n_breaks = F.octet_length(original) - F.octet_length(F.replace(original, F.lit("\n")))
     return unwrap(
-        joined,
+        _apply_bitmaps(docs, rule),
         {
-            "text": F.when(bitmap.isNull(), original).otherwise(kept_text(original, bitmap)),
-            "n_lines": F.coalesce(n_breaks, F.lit(0)).cast("long") + 1,
+            "text": F.col("kept"),
+            "n_lines": n_breaks.cast("long") + 1,
             "n_dropped": F.coalesce("n_dropped", F.lit(0)),
         },
     )
 
 
-def keep_bitmaps(docs: DataFrame, min_chars: int, min_docs: int, keep_in: str) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """As `dedup_lines`, but with just the columns of `docs`; an `n_chars` is counted anew."""
+    changes = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    present = {name: value for name, value in changes.items() if name in docs.columns}
+    return unwrap(_apply_bitmaps(docs, rule), present)
+
+
+def keep_bitmaps(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """`document`, `keep_bitmap` and `n_dropped` for the documents that lose a line.
 
     Line `i` stays if bit `i % 64` of word `i // 64` is set. The bitmap is a map from word numbers
     to words, which leaves out those that have all bits set.
     """
     ordered = (
-        stored(_line_hashes(docs, min_chars, keep_in), "line-hashes")
+        stored(_line_hashes(docs, rule), "line-hashes")
         .repartitionByRange(*_HASH, *_PLACE)
         .sortWithinPartitions(*_HASH, *_PLACE)
     )
-    verdicts = stored(
-        ordered.mapInArrow(partial(_stream_runs, min_docs=min_docs), _VERDICTS), "line-verdicts"
-    )
+    streamed = ordered.mapInArrow(partial(_stream_runs, min_docs=rule.min_docs), _VERDICTS)
+    verdicts = stored(streamed, "line-verdicts")
     dropped = (
         verdicts.where("is_settled")
         .select(*_PLACE)
-        .unionByName(_settle_split_runs(verdicts.where("not is_settled"), min_docs))
+        .unionByName(_settle_split_runs(verdicts.where("not is_settled"), rule.min_docs))
     )
     return (
         dropped.groupBy(
@@ -105,26 +118,31 @@ def kept_text(original: Column, bitmap: Column) -> Column:
     return F.array_join(text.let(text.lines(original), select), "\n")
 
 
-def _document(keep_in: str) -> Column:
+def _apply_bitmaps(docs: DataFrame, rule: Rule) -> DataFrame:
+    original, bitmap = F.col("row.text"), F.col("keep_bitmap")
+    kept = F.when(bitmap.isNull(), original).otherwise(kept_text(original, bitmap))
+    rows = docs.select(_document(rule), wrapped(docs))
+    return lookup(rows, keep_bitmaps(docs, rule), "document").withColumn("kept", kept)
+
+
+def _document(rule: Rule) -> Column:
     """Identifies a text under an id. The document that keeps a line has the lowest `precedence`."""
-    if keep_in not in ("largest", "smallest"):
-        raise ValueError(f"keep_in must be 'largest' or 'smallest', not {keep_in!r}")
     doc_id = F.col("doc_id").cast("long")
-    precedence = F.bitwise_not(doc_id) if keep_in == "largest" else doc_id
+    precedence = F.bitwise_not(doc_id) if rule.keep_in_largest else doc_id
     return F.struct(
         F.coalesce(precedence, F.lit(LAST_ID)).alias("precedence"),
         F.xxhash64("text").alias("text_hash"),
     ).alias("document")
 
 
-def _line_hashes(docs: DataFrame, min_chars: int, keep_in: str) -> DataFrame:
+def _line_hashes(docs: DataFrame, rule: Rule) -> DataFrame:
     """A 128-bit hash for each long line, as 64 bits would collide in a large corpus."""
     keys = F.transform(
         text.lines(text.ascii_lower("text")), lambda line: F.btrim(line, F.lit(text.WHITE_SPACE))
     )
     return (
-        docs.select(_document(keep_in), F.posexplode(keys).alias("position", "key"))
-        .where(F.length("key") >= min_chars)
+        docs.select(_document(rule), F.posexplode(keys).alias("position", "key"))
+        .where(F.length("key") >= rule.min_chars)
         .select(
             F.xxhash64("key").alias("high"),
             F.xxhash64(F.lit(1), "key").alias("low"),

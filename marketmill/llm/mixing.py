@@ -49,8 +49,8 @@ class Recipe:
             raise ValueError("Passes, block size and shard size must be at least 1")
 
 
-def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mixed corpus: the rows that `plan_mix` draws, with `epoch` and `shard`.
+def mix(docs: DataFrame, recipe: Recipe, shard_column: str | None = None) -> DataFrame:
+    """The mixed corpus: a row of `docs` per draw of `plan_mix`, and its shard if that is named.
 
     Each shard lies in one partition, in its shuffled order.
     """
@@ -60,7 +60,7 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         .repartition("shard")
         .sortWithinPartitions("shard", F.xxhash64(F.lit(recipe.seed), "epoch", ROW_KEY))
     )
-    return unwrap(shuffled, {"epoch": F.col("epoch"), "shard": F.col("shard")})
+    return unwrap(shuffled, {shard_column: F.col("shard")} if shard_column else {})
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:

@@ -35,10 +35,10 @@ def wrapped(rows: DataFrame) -> Column:
     return F.struct(*map(column, rows.columns)).alias("row")
 
 
-def unwrap(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
+def unwrap(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The fields of `row` as columns again, with `results` replacing them or following them."""
     columns = {name.lower(): F.col("row")[name].alias(name) for name in _wrapped_names(rows)}
-    columns.update({name: value.alias(name) for name, value in (results or {}).items()})
+    columns.update({name.lower(): value.alias(name) for name, value in results.items()})
     return rows.select(*columns.values())
 
 
