@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.llm import (
+    embedding_dedup,
     line_dedup,
     mixing,
     packing,
+    pii,
+    quality_classifier,
     quality_rules,
     sharding,
+    simhash,
+    substring_dedup,
     text,
     tokens,
 )
@@ -25,6 +30,11 @@ SHARDS = 8
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
+KEY_SETTING = "spark.marketmill.pii.secret"
+# Public, so surrogates made with it can be traced by guessing. Name your own in the setting above.
+EXAMPLE_KEY = "example"
 RECIPE = mixing.Recipe(weights=(3, 1, 2), budget=1.5, max_passes=2)
 
 
@@ -91,3 +101,46 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.dedup_lines(read(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(text.or_empty("text"), 256).alias("kept_sha256")
     )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, and the group that they form."""
+    return embedding_dedup.near_duplicates(read(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 13 words that an earlier one has."""
+    kept_words = F.array_join(text.words("text"), " ")
+    return substring_dedup.remove_repeats(read(spark, data_dir, "documents"), window=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and its group of fingerprints up to four bits apart."""
+    docs = read(spark, data_dir, "documents")
+    return simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE).select(
+        "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
+    )
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the trusted ones, and its verdict."""
+    docs = read(spark, data_dir, "documents")
+    return quality_classifier.classify(docs, trusted_documents(spark, data_dir)).select(
+        "doc_id", "lang", "perplexity", "threshold", "kept"
+    )
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents that are labelled as good."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    return quality_classifier.trusted_documents(docs, labels)
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with surrogates for its personal data, keyed by the session's `KEY_SETTING`."""
+    key = spark.conf.get(KEY_SETTING, EXAMPLE_KEY).encode()
+    return pii.pseudonymize(read(spark, data_dir, "documents"), key).select(
+        "doc_id", "text", F.size("entities").cast("long").alias("n_replaced")
+    )
