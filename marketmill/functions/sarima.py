@@ -3,13 +3,14 @@
     (1 - ar B)(1 - seasonal_ar B^s)(1 - B)(1 - B^s) y = (1 + ma B)(1 + seasonal_ma B^s) e
 
 `B` steps back one week. The coefficients maximise the conditional Gaussian likelihood, that is,
-they minimise the squared shocks `e` (Box and Jenkins, 1970). This is the only Python that runs
-on executors, and it needs nothing but NumPy there.
+they minimise the squared shocks `e` (Box and Jenkins, 1970). It needs nothing but NumPy on the
+executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 
@@ -18,7 +19,9 @@ SHORT_PERIOD = 12
 MIN_WEEKS_FOR_YEARLY = 3 * YEARLY_PERIOD
 
 _SEASONAL_COEFFICIENTS = 4
-_STABLE_LIMIT = 0.999
+# Pairs of an AR and an MA coefficient from which a search may start, the most promising first.
+_STARTS = ((0.0, 0.0), (0.0, -0.8), (-0.6, 0.0), (0.7, -0.9), (-0.8, 0.7), (0.5, 0.5))
+_NUDGE = 0.01
 _MAX_STEPS = 200
 _NEGLIGIBLE_GAIN = 1e-9
 
@@ -26,18 +29,21 @@ _NEGLIGIBLE_GAIN = 1e-9
 def fit_and_forecast(history: np.ndarray, horizon: int) -> dict:
     """The fitted model, with the `forecast` and its `standard_error` for `horizon` weeks.
 
-    If seasonal differencing leaves too few weeks to fit, the seasonal factors are dropped.
+    The seasonal factors are dropped if they leave too few weeks to fit, or if no search finds an
+    optimum with them. If there is none without them either, the model is a random walk.
     """
     period = YEARLY_PERIOD if len(history) >= MIN_WEEKS_FOR_YEARLY else SHORT_PERIOD
-    is_seasonal = len(history) - 1 - period > _SEASONAL_COEFFICIENTS
-    lags = (1, period) if is_seasonal else (1,)
-
-    changes, tails = np.asarray(history, dtype=float), []
-    for lag in lags:
-        tails.append(changes[-lag:])
-        changes = changes[lag:] - changes[:-lag]
-
-    ar, ma = _estimate(changes, lags)
+    is_long_enough = len(history) - 1 - period > _SEASONAL_COEFFICIENTS
+    for lags in [(1, period), (1,)] if is_long_enough else [(1,)]:
+        changes, tails = np.asarray(history, dtype=float), []
+        for lag in lags:
+            tails.append(changes[-lag:])
+            changes = changes[lag:] - changes[:-lag]
+        if (coefficients := _estimate(changes, lags)) is not None:
+            break
+
+    is_seasonal = len(lags) == 2
+    ar, ma = np.zeros((2, 1)) if coefficients is None else coefficients
     shocks = _filter(changes, lags, -ar, ma)
     sigma2 = shocks @ shocks / len(shocks)
 
@@ -59,43 +65,49 @@ def fit_and_forecast(history: np.ndarray, horizon: int) -> dict:
     }
 
 
-def _estimate(changes: np.ndarray, lags: Sequence[int]) -> np.ndarray:
-    """The AR (first row) and MA (second row) coefficient of each lag.
+def _estimate(changes: np.ndarray, lags: Sequence[int]) -> np.ndarray | None:
+    """An optimum for the AR (first row) and MA (second row) coefficient of each lag, or `None`.
 
-    They are unrestricted, unless the search runs off without reaching an optimum or ends in a
-    model that explodes from week to week. Then the best stable fit is taken.
+    Coefficients are unrestricted, but the search goes on while its model explodes week by week.
     """
+    explosive = None
     with np.errstate(over="ignore", invalid="ignore"):
-        coefficients, settled = _least_squares(changes, lags, np.inf)
-        if not settled or abs(coefficients[0, 0]) > 1:
-            coefficients, _ = _least_squares(changes, lags, _STABLE_LIMIT)
-    return coefficients
+        for start in product(_STARTS, repeat=len(lags)):
+            found = _least_squares(changes, lags, np.transpose(start))
+            if found is not None and abs(found[0, 0]) <= 1:
+                return found
+            explosive = found if explosive is None else explosive
+    return explosive
 
 
 def _least_squares(
-    changes: np.ndarray, lags: Sequence[int], limit: float
-) -> tuple[np.ndarray, bool]:
-    """Damped Gauss-Newton steps from zero (Marquardt, 1963), and whether they came to rest."""
-    coefficients, shocks, damping = np.zeros((2, len(lags))), changes, 0.1
+    changes: np.ndarray, lags: Sequence[int], coefficients: np.ndarray
+) -> np.ndarray | None:
+    """Where damped Gauss-Newton steps (Marquardt, 1963) come to rest; `None` if they run off."""
+
+    def shocks_at(trial: np.ndarray) -> np.ndarray:
+        return _filter(changes, lags, -trial[0], trial[1])
+
+    shocks, damping = shocks_at(coefficients), 0.1
     for _ in range(_MAX_STEPS):
         error = shocks @ shocks
         if error <= _NEGLIGIBLE_GAIN * (changes @ changes):
-            return coefficients, True
+            return coefficients
         slopes = _slopes(shocks, lags, coefficients)
-        values = coefficients.ravel()
-        slopes[(np.abs(values) >= limit) & (values * (slopes @ shocks) > 0)] = 0
         pull, curvature = slopes @ shocks / error, slopes @ slopes.T / error
         step = np.linalg.solve(curvature + damping * np.diag(1 + np.diag(curvature)), pull)
         if step @ pull < _NEGLIGIBLE_GAIN:
-            return coefficients, True
+            nudges = _NUDGE * np.eye(coefficients.size).reshape(-1, *coefficients.shape)
+            around = (shocks_at(coefficients + nudge) for nudge in (*nudges, *-nudges))
+            return None if any(other @ other < error for other in around) else coefficients
 
-        ar, ma = trial = np.clip(coefficients + step.reshape(2, -1), -limit, limit)
-        trial_shocks = _filter(changes, lags, -ar, ma)
+        trial = coefficients + step.reshape(2, -1)
+        trial_shocks = shocks_at(trial)
         gain = 1 - trial_shocks @ trial_shocks / error
         if gain > 0:
             coefficients, shocks = trial, trial_shocks
         damping = max(damping / 3, 1e-9) if gain > step @ pull / 2 else damping * 4
-    return coefficients, False
+    return None
 
 
 def _slopes(shocks: np.ndarray, lags: Sequence[int], coefficients: np.ndarray) -> np.ndarray:

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 
+from marketmill.functions import sarima
 from marketmill.functions.sarima import fit_and_forecast
+from tests.comparing import duck
 
 NAMES = ("ar", "ma", "seasonal_ar", "seasonal_ma")
 
@@ -60,6 +62,35 @@ def test_fit_is_a_local_optimum_and_the_forecast_implies_no_shocks(weeks, period
     assert extended[-12:] == pytest.approx(0, abs=1e-8)
 
 
+@pytest.mark.parametrize("data", ["small_dir", "large_dir"])
+def test_every_category_is_fitted_to_a_local_optimum(request, data):
+    histories = duck(
+        request.getfixturevalue(data),
+        "select list(weekly_gmv_brl order by week_start) from $weekly_series_filled "
+        "group by category having count(*) > 22",
+    ).fetchall()
+    for series in (np.array(weeks[:end]) for (weeks,) in histories for end in (None, -12)):
+        fit = fit_and_forecast(series, 12)
+        found = np.array([fit[name] for name in NAMES if fit[name] is not None])
+        for trial in found + 0.01 * np.r_[np.eye(len(found)), -np.eye(len(found))]:
+            if fit["model"] == "sarima":
+                shocks = shocks_of(series, fit["seasonal_period"], trial)
+            else:
+                shocks = solve_recursion(factor(1, trial[1]), factor(1, -trial[0]), np.diff(series))
+            assert np.mean(shocks**2) >= fit["sigma2"] * (1 - 1e-9)
+
+
+def test_a_long_series_without_a_seasonal_optimum_gets_a_plain_model(monkeypatch):
+    search = sarima._least_squares
+
+    def fail_if_seasonal(changes, lags, start):
+        return search(changes, lags, start) if len(lags) == 1 else None
+
+    monkeypatch.setattr(sarima, "_least_squares", fail_if_seasonal)
+    fit = fit_and_forecast(simulate(3, 207, 52, (0.2, -0.6, 0.1, -0.5)), 12)
+    assert (fit["model"], fit["seasonal_ar"], fit["seasonal_ma"]) == ("arima", None, None)
+
+
 def test_intervals_cover_about_95_percent():
     hits = []
     for seed in range(150):
