@@ -50,9 +50,10 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three leading categories and their mean holdout error, as one row."""
+    """The three leading categories and their mean holdout error; an error if one is too young."""
     weekly = materialize(weekly_category_gmv(spark, data_dir))
     leaders, series = demand.leading_series(weekly)
+    demand.require_long_enough(series)
     metrics = forecasting.forecast_metrics(forecasting.forecast_mape(series))
     return forecasting.forecast_summary(metrics, leaders)
 
