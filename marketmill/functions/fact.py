@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PERSON = "customer_unique_id"
 UNKNOWN_CATEGORY = "unknown"
 CANCELED_STATUS = "canceled"
+FACT_ROWS = "fact_rows"
 
 
 def category() -> Column:
@@ -25,6 +26,11 @@ def gmv() -> Column:
     return F.sum("item_gmv_brl")
 
 
+def row_weight(fact: DataFrame) -> Column:
+    """How many fact rows a row stands for: 1, unless equal ones were merged into `FACT_ROWS`."""
+    return F.col(FACT_ROWS) if FACT_ROWS in fact.columns else F.lit(1)
+
+
 def is_dated() -> Column:
     """Whether the row has a readable purchase time."""
     return F.col("order_purchase_timestamp").isNotNull()

@@ -46,6 +46,13 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def pro_rata(amount: Column, part: Column, whole: Column) -> Column:
+    """`amount * part / whole` to the cent, for two positive counts."""
+    half = F.when(amount < 0, -whole).otherwise(whole)
+    cents = whole_quotient(200 * amount * part + half, 2 * whole)
+    return (cents * F.lit(Decimal("0.01"))).cast(MONEY_TOTAL)
+
+
 def rounded_percent(part: Column, whole: Column) -> Column:
     """Percentage of two integers or decimals to two places, null if `whole` is zero.
 

@@ -6,9 +6,10 @@ from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
-from marketmill.functions.fact import PERSON, gmv
+from marketmill.functions.fact import FACT_ROWS, PERSON, gmv
 from marketmill.functions.numbers import DEFAULT_USD_RATE
 from marketmill.operators import cleaning, model
 from marketmill.operators.joins import childless_keys, key_set, left_join_children, lookup
@@ -113,6 +114,21 @@ class Marketplace:
         """The rows of the fact without the payment and review columns."""
         return self._fact(None)
 
+    def category_counts(self) -> DataFrame:
+        """Order rows with each English category in them, and its number of `FACT_ROWS`.
+
+        Items are counted before they meet their order, so even a huge order is no hot key. Buyers
+        matter only through the few customer ids that have several rows.
+        """
+        lines = self.items().groupBy("order_id", "product_category_name_english").count()
+        buyers = self.staged(feeds.CUSTOMERS).groupBy("customer_id").agg(F.count("*").alias("buyers"))
+        orders = self.staged(feeds.ORDERS).select(*feeds.ORDERS.declared)
+        return (
+            lookup(lookup(orders, buyers.where("buyers > 1"), "customer_id"), lines, "order_id")
+            .withColumn(FACT_ROWS, F.coalesce("count", F.lit(1)) * F.coalesce("buyers", F.lit(1)))
+            .drop("count", "buyers")
+        )
+
     def narrowed(self, feed: Feed, *columns: Column | str) -> DataFrame:
         """A feed staged on only some columns, so rows that differ elsewhere count once.
 

@@ -42,12 +42,17 @@ def fill_missing_text(rows: DataFrame, defaults: Mapping[str, str] = TEXT_DEFAUL
 
 
 def stage(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Clean a feed, or a stream of it.
+    """Clean a feed.
 
     Repeats are judged on the raw values: two rows that differ only in unreadable or missing
     text are different records, even though they look alike afterwards.
     """
-    return fill_missing_text(coerce_timestamps(dedupe_rows(raw), feed.time_columns))
+    return clean_values(dedupe_rows(raw), feed)
+
+
+def clean_values(distinct: DataFrame, feed: Feed) -> DataFrame:
+    """Parse the times and fill the texts of rows whose repeats are gone."""
+    return fill_missing_text(coerce_timestamps(distinct, feed.time_columns))
 
 
 def staging_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,14 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
-from marketmill.functions.fact import category
-from marketmill.functions.numbers import percent
-from marketmill.functions.times import days_apart
+from marketmill.functions.fact import category, is_dated, purchase_date, row_weight
+from marketmill.functions.numbers import percent, ratio
+from marketmill.functions.times import days_apart, elapsed_days, month_label
 from marketmill.operators.joins import lookup
-from marketmill.operators.ranking import exact_median
+from marketmill.operators.ranking import cumulative_counts, exact_median
 from marketmill.operators.rows import having_values
 
 EARTH_RADIUS_KM = 6371
+# The stages of fulfilment, with the times at which each starts and ends.
+STAGES = {
+    "approval": ("order_purchase_timestamp", "order_approved_at"),
+    "handling": ("order_approved_at", "order_delivered_carrier_date"),
+    "transit": ("order_delivered_carrier_date", "order_delivered_customer_date"),
+}
 
 
 def days_late() -> Column:
@@ -26,16 +32,64 @@ def days_late() -> Column:
 
 def late_delivery_review_impact(fact: DataFrame) -> DataFrame:
     """Per category: how many delivered items were late, and the mean score of each kind."""
-    is_late, score = F.col("days_late") > 0, F.col("avg_review_score")
+    is_late, score, rows = F.col("days_late") > 0, F.col("avg_review_score"), row_weight(fact)
+    late_rows = F.sum(F.when(is_late, rows).otherwise(0))
+
+    def mean_score(is_counted: Column) -> Column:
+        weight = F.when(is_counted & score.isNotNull(), rows)
+        return ratio(F.sum(weight * score), F.sum(weight))
+
     return (
         having_values(fact.withColumn("days_late", days_late()), "days_late")
         .groupBy(category())
         .agg(
-            F.count("*").alias("delivered_rows"),
-            F.count_if(is_late).alias("late_rows"),
-            percent(F.count_if(is_late), F.count("*")).alias("late_pct"),
-            F.avg(F.when(~is_late, score)).alias("on_time_score"),
-            F.avg(F.when(is_late, score)).alias("late_score"),
+            F.sum(rows).alias("delivered_rows"),
+            late_rows.alias("late_rows"),
+            percent(late_rows, F.sum(rows)).alias("late_pct"),
+            mean_score(~is_late).alias("on_time_score"),
+            mean_score(is_late).alias("late_score"),
+        )
+    )
+
+
+def order_fulfilment_stages(fact: DataFrame) -> DataFrame:
+    """Per purchase month, state and stage: orders started and finished, and how long they took.
+
+    The median and the 90th percentile are exact, and are durations that occurred.
+    """
+    times = dict.fromkeys(time for span in STAGES.values() for time in span)
+    stages = (
+        F.struct(F.lit(stage).alias("stage"), F.col(start).alias("start"), F.col(end).alias("end"))
+        for stage, (start, end) in STAGES.items()
+    )
+    month = month_label(purchase_date()).alias("order_month")
+    durations = (
+        having_values(fact.where(is_dated()), "order_id")
+        .select("order_id", "customer_state", *times)
+        .distinct()
+        .select(month, "customer_state", F.inline(F.array(*stages)))
+        .where(F.col("start").isNotNull())
+        .groupBy(
+            F.struct("order_month", "customer_state", "stage").alias("cell"),
+            F.col("end").isNotNull().alias("is_finished"),
+            elapsed_days(F.col("start"), F.col("end")).alias("days"),
+        )
+        .count()
+    )
+    count = F.col("count")
+
+    def percentile(share: int) -> Column:
+        is_reached = 100 * (F.col("rows_below") + count) >= share * F.col("group_rows")
+        return F.min(F.when(is_reached, F.col("days")))
+
+    return (
+        cumulative_counts(durations, ["cell", "is_finished"], "days")
+        .groupBy("cell.order_month", "cell.customer_state", "cell.stage")
+        .agg(
+            F.sum(count).alias("started"),
+            F.sum(F.when(F.col("is_finished"), count).otherwise(0)).alias("finished"),
+            percentile(50).alias("median_days"),
+            percentile(90).alias("p90_days"),
         )
     )
 

@@ -6,6 +6,8 @@ never on the optional side of an outer join. The helpers here meet those two con
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from marketmill.functions.numbers import or_zero
 from marketmill.operators.rows import having_values, union_all
 
 BROADCAST_LIMIT_BYTES = 512 * 2**20
+LISTED_KEYS = 200
 _BYTES_PER_HASHED_KEY = 64
 _MATCH = "_matched_key"
 
@@ -75,3 +78,18 @@ def key_set(rows: DataFrame, key: str) -> DataFrame:
     fits = rows.agg(or_zero(size) <= BROADCAST_LIMIT_BYTES).first()[0]
     keys = rows.select(key).distinct()
     return F.broadcast(keys) if fits else keys
+
+
+def key_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a large table down to the keys of `rows`, null included.
+
+    Up to `LISTED_KEYS` keys reach the scan as a list, which then skips all but a few pages of a
+    table that is sorted by them. More are applied as a `key_set`.
+    """
+    listed = [value for (value,) in rows.select(key).distinct().limit(LISTED_KEYS + 1).collect()]
+    if len(listed) > LISTED_KEYS:
+        keys = key_set(rows, key)
+        return lambda table: join_with_nulls(table, keys, key, "semi")
+    is_listed = F.col(key).isin([value for value in listed if value is not None])
+    is_wanted = is_listed | F.col(key).isNull() if None in listed else is_listed
+    return lambda table: table.where(is_wanted)

@@ -61,9 +61,9 @@ def dim_products(products: DataFrame, translations: DataFrame) -> DataFrame:
 
 
 def fct_order_item_enriched(
-    items: DataFrame, products: DataFrame, usd_rate: float = DEFAULT_USD_RATE
+    items: DataFrame, products: DataFrame, usd_rate: float = DEFAULT_USD_RATE, *carried: str
 ) -> DataFrame:
-    """Sold items with their GMV and the category names of `dim_products`.
+    """Sold items with their GMV, the category names of `dim_products` and `carried` columns.
 
     USD is rounded per item. An item of an unknown product has null category names.
     """
@@ -78,16 +78,19 @@ def fct_order_item_enriched(
         item_gmv(),
         to_usd(item_gmv(), usd_rate).alias("item_gmv_usd"),
         *CATEGORY_NAMES,
+        *carried,
     )
 
 
-def fct_order_payment_agg(payments: DataFrame, usd_rate: float = DEFAULT_USD_RATE) -> DataFrame:
+def fct_order_payment_agg(
+    payments: DataFrame, usd_rate: float = DEFAULT_USD_RATE, *carried: str
+) -> DataFrame:
     """Per order: the amount paid, the number of payments and the longest instalment plan.
 
-    USD is rounded once, after summing.
+    USD is rounded once, after summing. `carried` columns must depend on the order alone.
     """
     paid = F.sum("payment_value").cast(MONEY)
-    return payments.groupBy("order_id").agg(
+    return payments.groupBy("order_id", *carried).agg(
         paid.alias("payment_value_brl"),
         to_usd(paid, usd_rate).alias("payment_value_usd"),
         F.count("*").alias("payment_installment_count"),
@@ -95,9 +98,9 @@ def fct_order_payment_agg(payments: DataFrame, usd_rate: float = DEFAULT_USD_RAT
     )
 
 
-def fct_order_review_agg(reviews: DataFrame) -> DataFrame:
+def fct_order_review_agg(reviews: DataFrame, *carried: str) -> DataFrame:
     """Per order: the mean score and the number of reviews, unscored ones included."""
-    return reviews.groupBy("order_id").agg(
+    return reviews.groupBy("order_id", *carried).agg(
         F.avg("review_score").alias("avg_review_score"),
         F.count("*").alias("review_count"),
     )

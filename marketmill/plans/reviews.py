@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.marketplace import Marketplace
 from marketmill.operators import delivery, pricing, propensity, ratings, sellers, sketches
+from marketmill.operators.joins import lookup
 from marketmill.sources import feeds
 
 
@@ -81,7 +82,17 @@ def review_score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_review_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each category's deliveries are late, and what that does to the score."""
-    return delivery.late_delivery_review_impact(_reviewed_sales(spark, data_dir))
+    market = Marketplace.from_folder(spark, data_dir)
+    scored = lookup(market.category_counts(), market.review_totals(), "order_id")
+    return delivery.late_delivery_review_impact(scored)
+
+
+def order_fulfilment_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where orders wait: approval, seller handling and transit times by month and state."""
+    market = Marketplace.from_folder(spark, data_dir)
+    states = market.narrowed(feeds.CUSTOMERS, "customer_id", "customer_state")
+    orders = market.narrowed(feeds.ORDERS, "order_id", "customer_id", *feeds.ORDERS.time_columns)
+    return delivery.order_fulfilment_stages(orders.join(states, "customer_id", "left"))
 
 
 def shipping_distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:

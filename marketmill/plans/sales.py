@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
 from marketmill.marketplace import Marketplace
-from marketmill.operators import cube, geography, revenue, sketches
-from marketmill.sources.feeds import ORDERS
+from marketmill.operators import categories, cube, geography, revenue, sketches
+from marketmill.sources.feeds import ORDERS, PAYMENTS
 
 
 def category_gmv_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,23 @@ def fastest_growing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.fastest_growing_categories(category_gmv_by_month(spark, data_dir))
 
 
+def category_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly GMV change, split into price, freight, volume and product range."""
+    return categories.category_growth_drivers(_sales(spark, data_dir))
+
+
+def category_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each category is paid for, by method and in instalments, with no payment twice."""
+    market = Marketplace.from_folder(spark, data_dir)
+    return categories.category_payment_mix(market.items(), market.staged(PAYMENTS))
+
+
+def category_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which other categories the buyers of each take in the same order, or come back for."""
+    market = Marketplace.from_folder(spark, data_dir)
+    return categories.category_cross_sell(market.with_categories(market.purchases("order_id")))
+
+
 def monthly_trend_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly GMV of the 10 leading categories; one set of sums gives trend and ranking."""
     sums = materialize(revenue.monthly_sums(_sales(spark, data_dir)))

@@ -60,7 +60,7 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six counts that show whether a load lost or multiplied orders."""
     market = Marketplace.from_folder(spark, data_dir)
-    return quality.etl_quality_checks(market.staged(feeds.ORDERS), market.sales())
+    return quality.etl_quality_checks(market.staged(feeds.ORDERS), market.category_counts())
 
 
 def feed_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

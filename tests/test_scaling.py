@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketmill import checkpoints
 from marketmill.operators import joins
 from marketmill.plans import customers, forecasts, reviews, sales, staging
+from marketmill.sources import feeds
 from tests.comparing import assert_same_rows
 
 ROWS = 60_000
@@ -54,6 +55,17 @@ def test_a_parent_with_a_third_of_all_children_is_split(spark, settings):
         assert largest_task_share(split_join(parents, children)) < 0.1
 
 
+def test_an_order_with_a_third_of_all_items_needs_no_split_in_category_counts(spark, messy, settings):
+    order_id = F.concat(F.lit("o"), F.col("key") % 900).alias("order_id")
+    items = with_hot_key(spark, 7).select(
+        order_id, F.col("v").alias("order_item_id"), F.expr("'p' || pmod(v, 60) as product_id")
+    )
+    market = messy.replacing({feeds.ITEMS: feeds.conformed(items, feeds.ITEMS)})
+    with settings({**AS_IF_LARGE, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert largest_task_share(market.sales()) > 0.25
+        assert largest_task_share(market.category_counts()) < 0.1
+
+
 def test_a_hot_key_is_still_seen_among_thousands_of_partitions(spark, settings):
     rows = with_hot_key(spark, 7)
     names = spark.range(6000).select(F.col("id").alias("key"), F.hash("id").alias("name"))
