@@ -13,10 +13,12 @@ from pyspark.sql import SparkSession
 from marketmill.functions.numbers import DEFAULT_USD_RATE
 from marketmill.jobs.business_reports import save_business_reports
 from marketmill.jobs.customer_reports import save_customer_reports
+from marketmill.jobs.charts import save_forecast_page, save_trend_lines
 from marketmill.jobs.dashboard import PanelSizes, save_dashboard_extracts
-from marketmill.jobs.fact_upsert import merge_load
 from marketmill.jobs.forecast_reports import save_forecast_reports
+from marketmill.jobs.merge import merge_delivery
 from marketmill.jobs.monthly_backfill import backfill_monthly_gmv, store_monthly_gmv
+from marketmill.jobs.named_reports import NAMED_REPORTS, answer
 from marketmill.jobs.quarantine import quarantine_orders
 from marketmill.jobs.refresh import PHASES, full_refresh
 from marketmill.jobs.warehouse import load_warehouse
@@ -24,10 +26,11 @@ from marketmill.marketplace import Marketplace
 from marketmill.plans import catalog
 from marketmill.session import build_session
 from marketmill.sources import feeds, files
-from marketmill.sources.csv import csv_name, read_csv_feed
+from marketmill.sources.csv import read_csv_feed
 from marketmill.sources.reports import save_report
 from marketmill.streaming.arrivals import Pace
 from marketmill.streaming.following import STREAMS, follow_feeds
+from marketmill.streaming.weekly_demand import ORDER_SHARDS
 
 AddCommand = Callable[..., argparse.ArgumentParser]
 
@@ -39,6 +42,7 @@ _FOLDERS = {
     "--reports-dir": "folder for all reports, with a subfolder per phase",
     "--business-dir": "folder with the saved business reports",
     "--customer-dir": "folder with the saved customer reports",
+    "--forecast-dir": "folder with the saved forecasts",
 }
 
 
@@ -84,13 +88,12 @@ def _add_loading_commands(add: AddCommand) -> None:
     refresh.add_argument("--run-id", required=True, help="repeat it to resume a stopped run")
     refresh.add_argument("--phases", nargs="+", choices=PHASES, help="run only these phases")
     load = add("load", load_warehouse, "load the feeds into the warehouse", *folders)
-    merge = add("merge", _merge, "merge whichever feeds are there into the order fact", *folders)
-    merge.add_argument("--load", required=True, type=_positive, help="number of this delivery")
+    add("merge", merge_delivery, "merge whichever feeds are there into a warehouse", *folders)
     backfill = add("backfill", _backfill, "store or restate the monthly category report", *folders)
     backfill.add_argument("--late-dir", metavar="FOLDER", help="restate for its orders.csv")
     add("quarantine", _quarantine, "set bad order rows aside", *folders)
 
-    for command in (refresh, load, merge, backfill):
+    for command in (refresh, load, backfill):
         command.add_argument("--usd-rate", type=float, default=DEFAULT_USD_RATE, help="USD per BRL")
     for command in (refresh, load):
         command.add_argument(
@@ -113,27 +116,32 @@ def _add_reporting_commands(add: AddCommand) -> None:
     for size in fields(PanelSizes):
         flag = "--" + size.name.replace("_", "-")
         dashboard.add_argument(flag, type=_positive, metavar="N", help=f"default {size.default}")
+    saved = ("--business-dir", "--output-dir")
+    add("trend-lines", save_trend_lines, "save the lines of the price and delivery charts", *saved)
+    saved = ("--forecast-dir", "--output-dir")
+    page = add("forecast-page", save_forecast_page, "cut the forecasts to panels", *saved)
+    page.add_argument("--category-key", help="the forecast to show, if not the first")
 
 
 def _add_analysis_commands(add: AddCommand) -> None:
-    query = add("query", _query, "answer one question from the raw feeds", "--feed-dir")
+    query = add("query", _query, "answer one question from the feeds or the stored fact")
+    source = query.add_mutually_exclusive_group(required=True)
+    for folder in ("--feed-dir", "--warehouse"):
+        source.add_argument(folder, metavar="FOLDER", help=_FOLDERS[folder])
     query.add_argument("name", choices=catalog.QUERIES, metavar="name", help="listed below")
     query.add_argument("--output-dir", metavar="FOLDER", help="save all rows, not show the first")
-    query.epilog = catalog.describe()
+    query.epilog = f"{catalog.describe()}\n\nWith --warehouse:\n    " + "\n    ".join(NAMED_REPORTS)
 
     stream = add("stream", _stream, "update a table as files arrive", "--feed-dir", "--target")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=_positive, help="bounds the work of a batch")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
-
-
-def _merge(spark: SparkSession, feed_dir: str, warehouse: str, load: int, usd_rate: float) -> None:
-    names = files.list_names(spark, feed_dir)
-    present = [feed for feed in feeds.FACT_FEEDS if csv_name(feed) in names]
-    if not present:
-        raise FileNotFoundError(f"There is no CSV feed to merge in {feed_dir}")
-    delivered = {feed: read_csv_feed(spark, feed_dir, feed) for feed in present}
-    merge_load(spark, warehouse, load, delivered, usd_rate)
+    stream.add_argument(
+        "--order-shards",
+        type=_positive,
+        default=ORDER_SHARDS,
+        help="tasks that share one order's items in weekly_demand; fixed for a target",
+    )
 
 
 def _backfill(
@@ -156,16 +164,24 @@ def _dashboard(
     save_dashboard_extracts(spark, business_dir, customer_dir, output_dir, PanelSizes(**sizes))
 
 
-def _query(spark: SparkSession, name: str, feed_dir: str, output_dir: str | None = None) -> None:
-    result = catalog.QUERIES[name](spark, feed_dir)
+def _query(
+    spark: SparkSession,
+    name: str,
+    feed_dir: str | None = None,
+    warehouse: str | None = None,
+    output_dir: str | None = None,
+) -> None:
+    result = answer(spark, warehouse, name) if warehouse else catalog.QUERIES[name](spark, feed_dir)
     if output_dir:
         save_report(result, output_dir, name)
     else:
         result.show(truncate=False)
 
 
-def _stream(spark: SparkSession, name: str, feed_dir: str, target: str, **pace) -> None:
-    follow_feeds(spark, name, feed_dir, target, Pace(**pace)).awaitTermination()
+def _stream(
+    spark: SparkSession, name: str, feed_dir: str, target: str, order_shards: int, **pace
+) -> None:
+    follow_feeds(spark, name, feed_dir, target, Pace(**pace), order_shards).wait()
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -9,9 +9,11 @@ from marketmill.functions.times import month_label, parse_time
 from marketmill.jobs.business_reports import MONTHLY_GMV
 from marketmill.marketplace import Marketplace
 from marketmill.operators import revenue
-from marketmill.operators.rows import union_all
-from marketmill.sources.feeds import ORDERS
+from marketmill.operators.rows import having_values, union_all
+from marketmill.sources import files
+from marketmill.sources.feeds import ORDERS, conformed
 from marketmill.sources.tables import (
+    append_rows,
     finish_replacement,
     read_table,
     replace_partitions,
@@ -20,14 +22,16 @@ from marketmill.sources.tables import (
 
 MONTH = "order_month"
 BEFORE = "gmv_before_brl"
+LATE_ORDERS = "late_orders"
 _KEY = [MONTH, "category"]
 _SUMS = ["gmv_brl", "gmv_usd"]
 _FIGURES = [*_SUMS, "mom_growth_pct"]
 
 
 def store_monthly_gmv(market: Marketplace, warehouse: str) -> None:
-    """Store the whole report, one partition per month."""
-    report = revenue.category_gmv_by_month(market.sales()).withColumn(BEFORE, F.col("gmv_brl"))
+    """Store the whole report, one partition per month. Late orders applied before still count."""
+    sales = market.replacing({ORDERS: _all_orders(market, warehouse).drop(MONTH)}).sales()
+    report = revenue.category_gmv_by_month(sales).withColumn(BEFORE, F.col("gmv_brl"))
     write_table(report, warehouse, MONTHLY_GMV.name, MONTH)
 
 
@@ -41,17 +45,20 @@ def read_monthly_gmv(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def backfill_monthly_gmv(market: Marketplace, late_orders: DataFrame, warehouse: str) -> None:
-    """Apply raw `late_orders`; `market` holds all earlier rows, with or without the late ones.
+    """Apply raw `late_orders`; `market` holds the feeds, with or without any late rows.
 
-    Only the purchase months of the late orders are summed again. Growth is then redone from the
-    stored sums, and only months in which a figure moved are replaced, so a repeat writes nothing.
+    Late orders are kept in the warehouse, so later backfills count them too. Only their purchase
+    months are summed again. Growth is then redone from the stored sums, and only months in which
+    a figure moved are replaced, so a repeat leaves the report alone.
     """
     spark = late_orders.sparkSession
     finish_replacement(spark, warehouse, MONTHLY_GMV.name)
     stored = read_monthly_gmv(spark, warehouse)
     months = [month for (month,) in late_orders.select(_month()).distinct().collect() if month]
+    dated = having_values(conformed(late_orders, ORDERS).withColumn(MONTH, _month()), MONTH)
+    append_rows(dated, warehouse, LATE_ORDERS, MONTH)
 
-    orders = market.raw(ORDERS).unionByName(late_orders).where(_month().isin(months))
+    orders = _all_orders(market, warehouse).where(F.col(MONTH).isin(months)).drop(MONTH)
     fresh = revenue.monthly_sums(market.around(orders).sales())
     untouched = stored.where(~F.col(MONTH).isin(months)).select(*_KEY, *_SUMS)
     restated = revenue.with_monthly_growth(union_all([untouched, fresh]))
@@ -69,5 +76,14 @@ def backfill_monthly_gmv(market: Marketplace, late_orders: DataFrame, warehouse:
     replace_partitions(moved_months, warehouse, MONTHLY_GMV.name, MONTH)
 
 
+def _all_orders(market: Marketplace, warehouse: str) -> DataFrame:
+    """The feed's raw orders and all late ones so far, with their month."""
+    orders = conformed(market.raw(ORDERS), ORDERS).withColumn(MONTH, _month())
+    spark, late = orders.sparkSession, files.child(warehouse, LATE_ORDERS)
+    if not files.exists(spark, late):
+        return orders
+    return orders.unionByName(spark.read.schema(orders.schema).parquet(late))
+
+
 def _month() -> Column:
     return month_label(parse_time(F.col("order_purchase_timestamp")).cast("date"))

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.concurrency import run_together
@@ -31,6 +31,16 @@ class Report:
         """The report in `folder`; empty if it was never saved."""
         return read_report(spark, folder, self.name, self.schema)
 
+    def totals(self, rows: DataFrame, label: str = "report") -> DataFrame:
+        """The report's name as `label`, with the `row_count` and control `total` of these rows."""
+        column = self.control_column
+        total = F.sum(F.col(column).cast("decimal(28,4)")) if column else F.lit(None)
+        return rows.agg(
+            F.lit(self.name).alias(label),
+            F.count("*").alias("row_count"),
+            total.cast("double").alias("total"),
+        )
+
 
 def save_reports(spark: SparkSession, reports: Mapping[Report, DataFrame], folder: str) -> None:
     """Save several reports at once."""
@@ -42,15 +52,4 @@ def control_totals(
     spark: SparkSession, reports: Iterable[Report], folder: str, label: str = "report"
 ) -> DataFrame:
     """Per report, read back from its files: `row_count` and its control column's `total`."""
-    return union_all(
-        report.read(spark, folder).agg(
-            F.lit(report.name).alias(label),
-            F.count("*").alias("row_count"),
-            _control_total(report.control_column).cast("double").alias("total"),
-        )
-        for report in reports
-    )
-
-
-def _control_total(column: str | None) -> Column:
-    return F.sum(F.col(column).cast("decimal(28,4)")) if column else F.lit(None)
+    return union_all(report.totals(report.read(spark, folder), label) for report in reports)

@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from marketmill.checkpoints import materialize
 from marketmill.concurrency import run_together
 from marketmill.functions.numbers import DEFAULT_USD_RATE, MONEY
+from marketmill.jobs import layout
+from marketmill.jobs.layout import AUDIT, FACT, HOME, ITEMS, LOAD, MONTH, PAYMENTS, PRODUCTS, REVIEWS
 from marketmill.operators import cleaning, model, quality
+from marketmill.operators.joins import join_with_nulls
 from marketmill.operators.rows import union_all
 from marketmill.sources import feeds
 from marketmill.sources.csv import read_csv_feed
 from marketmill.sources.feeds import Feed
 from marketmill.sources.tables import read_table, write_table
 
-PRODUCTS = "dim_products"
-ITEMS = "fct_order_item_enriched"
-PAYMENTS = "fct_order_payment_agg"
-REVIEWS = "fct_order_review_agg"
-FACT = "fact_orders"
-AUDIT = "etl_quality_checks"
 TABLES = (*(f.staging_table for f in feeds.FEEDS), PRODUCTS, ITEMS, PAYMENTS, REVIEWS, FACT, AUDIT)
 
 _MONEY_COLUMNS = {ITEMS: "item_gmv_brl", PAYMENTS: "payment_value_brl", FACT: "item_gmv_brl"}
@@ -39,28 +37,75 @@ def load_warehouse(
     """Replace all of `TABLES` from the feeds in `feed_dir`.
 
     `file_names` maps a feed's name to its file, where that is not `<feed>.csv`. All feeds are
-    opened before the first write, so a missing one leaves the warehouse as it was. Each layer
-    is built from the stored one below it, which parses and deduplicates every feed only once.
+    opened before the first write, so a missing one leaves the warehouse as it was.
     """
     names = file_names or {}
     unknown = sorted(set(names) - {feed.name for feed in feeds.FEEDS})
     if unknown:
         raise ValueError(f"File names were given for unknown feeds: {unknown}")
     readers = (partial(read_csv_feed, spark, feed_dir, f, names.get(f.name)) for f in feeds.FEEDS)
-    raw = dict(zip(feeds.FEEDS, run_together(spark, readers)))
+    load_rows(spark, dict(zip(feeds.FEEDS, run_together(spark, readers))), warehouse, usd_rate)
 
-    def stage(feed: Feed) -> DataFrame:
-        return write_table(cleaning.stage(raw[feed], feed), warehouse, feed.staging_table)
 
-    staged = dict(zip(raw, run_together(spark, (partial(stage, feed) for feed in raw))))
+def load_rows(
+    spark: SparkSession,
+    raw: Mapping[Feed, DataFrame],
+    warehouse: str,
+    usd_rate: float = DEFAULT_USD_RATE,
+) -> None:
+    """Replace all of `TABLES` from raw rows; a feed that is left out counts as empty.
+
+    Each layer is built from the stored one below it, so every feed is cleaned only once.
+    """
+    layout.Receipt.withdraw(spark, warehouse)
+    staged = _store_staging(spark, raw, warehouse)
     fact = _store_model(staged, warehouse, usd_rate)
-    write_table(quality.etl_quality_checks(staged[feeds.ORDERS], fact), warehouse, AUDIT)
+    audit = write_table(quality.etl_quality_checks(staged[feeds.ORDERS], fact), warehouse, AUDIT)
+    _store_first_load(audit, warehouse, layout.AUDIT_CHANGES)
+    layout.Receipt(layout.FIRST_LOAD, usd_rate, is_modelled=True).write(spark, warehouse)
+
+
+def stage_with_digest(spark: SparkSession, raw: Mapping[Feed, DataFrame], feed: Feed) -> DataFrame:
+    """The cleaned rows of one feed of a delivery, if it has any, with their raw rows' digests."""
+    rows = raw[feed] if feed in raw else spark.range(0).select()
+    return cleaning.clean_values(feeds.with_digest(cleaning.dedupe_rows(rows), feed), feed)
+
+
+def store_fact(fact: DataFrame, warehouse: str) -> DataFrame:
+    """Replace the stored fact, one partition per purchase month, and return it."""
+    write_table(layout.stamped_fact(fact, layout.FIRST_LOAD), warehouse, FACT, MONTH)
+    return read_fact(fact.sparkSession, warehouse)
+
+
+def read_stored(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """One of `TABLES` without its bookkeeping columns; an error if it is not there."""
+    return read_table(spark, warehouse, name).drop(*layout.BOOKKEEPING)
 
 
 def read_fact(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The stored order fact, however it is partitioned; an error if there is none."""
-    schema = StructType.fromDDL(model.FACT_SCHEMA)
-    return read_table(spark, warehouse, FACT, schema).select(*schema.names)
+    """The stored order fact; an error if there is none."""
+    return read_stored(spark, warehouse, FACT)
+
+
+def read_period(spark: SparkSession, warehouse: str, start: datetime, end: datetime) -> DataFrame:
+    """The fact rows bought from `start` until before `end`, reading only the months between.
+
+    Both are times without a zone, like those of the fact.
+    """
+    first, last = (time.isoformat() for time in (start, end - datetime.resolution))
+    bounds = (F.lit(time).cast("timestamp_ntz") for time in (first, last))
+    return (
+        read_table(spark, warehouse, FACT)
+        .where(F.col(MONTH).between(first[:7], last[:7]))
+        .where(F.col("order_purchase_timestamp").between(*bounds))
+        .drop(*layout.BOOKKEEPING)
+    )
+
+
+def read_undated(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The fact rows without a purchase time, which belong to no period."""
+    fact = read_table(spark, warehouse, FACT)
+    return fact.where(F.col(MONTH) == layout.UNDATED).drop(*layout.BOOKKEEPING)
 
 
 def warehouse_totals(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -77,24 +122,48 @@ def warehouse_totals(spark: SparkSession, warehouse: str) -> DataFrame:
     return union_all(run_together(spark, (partial(totals, name) for name in TABLES)))
 
 
+def _store_first_load(rows: DataFrame, warehouse: str, name: str, *partition_by: str) -> DataFrame:
+    marked = layout.with_load(rows, layout.FIRST_LOAD)
+    return write_table(marked, warehouse, name, LOAD, *partition_by)
+
+
+def _store_staging(
+    spark: SparkSession, raw: Mapping[Feed, DataFrame], warehouse: str
+) -> dict[Feed, DataFrame]:
+    cleaned = {feed: stage_with_digest(spark, raw, feed) for feed in feeds.FEEDS}
+    read_twice = (partial(materialize, cleaned[feed]) for feed in layout.ORDER_FEEDS)
+    cleaned.update(zip(layout.ORDER_FEEDS, run_together(spark, read_twice)))
+    first_homes = layout.first_homes(cleaned, layout.FIRST_LOAD)
+    homes = _store_first_load(first_homes, warehouse, layout.HOMES).drop(LOAD)
+
+    def store(feed: Feed) -> DataFrame:
+        if feed not in layout.ORDER_FEEDS:
+            return _store_first_load(cleaned[feed], warehouse, feed.staging_table)
+        housed = join_with_nulls(cleaned[feed], homes, "order_id")
+        return _store_first_load(housed, warehouse, feed.staging_table, HOME)
+
+    return dict(zip(cleaned, run_together(spark, (partial(store, feed) for feed in cleaned))))
+
+
 def _store_model(staged: Mapping[Feed, DataFrame], warehouse: str, usd_rate: float) -> DataFrame:
     """Store the five model tables, and return the fact."""
 
     def store_items() -> DataFrame:
         dimension = model.dim_products(staged[feeds.PRODUCTS], staged[feeds.TRANSLATIONS])
-        products = write_table(dimension, warehouse, PRODUCTS)
-        enriched = model.fct_order_item_enriched(staged[feeds.ITEMS], products, usd_rate)
-        return write_table(enriched, warehouse, ITEMS)
+        products = _store_first_load(dimension, warehouse, PRODUCTS)
+        enriched = model.fct_order_item_enriched(staged[feeds.ITEMS], products, usd_rate, HOME)
+        return write_table(enriched, warehouse, ITEMS, HOME)
 
     def store_payments() -> DataFrame:
-        totals = model.fct_order_payment_agg(staged[feeds.PAYMENTS], usd_rate)
-        return write_table(totals, warehouse, PAYMENTS)
+        totals = model.fct_order_payment_agg(staged[feeds.PAYMENTS], usd_rate, HOME)
+        return write_table(totals, warehouse, PAYMENTS, HOME).drop(HOME)
 
     def store_reviews() -> DataFrame:
-        return write_table(model.fct_order_review_agg(staged[feeds.REVIEWS]), warehouse, REVIEWS)
+        totals = model.fct_order_review_agg(staged[feeds.REVIEWS], HOME)
+        return write_table(totals, warehouse, REVIEWS, HOME).drop(HOME)
 
     orders, customers = staged[feeds.ORDERS], staged[feeds.CUSTOMERS]
     steps = [store_items, store_payments, store_reviews]
     items, payments, reviews = run_together(orders.sparkSession, steps)
     fact = model.fact_orders(orders, customers, items, model.order_totals(payments, reviews))
-    return write_table(fact, warehouse, FACT)
+    return store_fact(fact, warehouse)

@@ -5,17 +5,24 @@ Without a `target`, the outputs go to a new folder in the session's shared check
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.checkpoints import scratch_folder
+from marketmill.checkpoints import materialize, scratch_folder
 from marketmill.concurrency import run_together
-from marketmill.functions.fact import purchase_date
-from marketmill.jobs import business_reports, customer_reports, dashboard, forecast_reports
-from marketmill.jobs.outputs import control_totals
+from marketmill.functions.fact import gmv, purchase_date
+from marketmill.functions.numbers import MONEY
+from marketmill.jobs import business_reports, charts, customer_reports, dashboard, forecast_reports
+from marketmill.jobs.layout import FACT
+from marketmill.jobs.named_reports import NAMED_REPORTS, answer
+from marketmill.jobs.outputs import Report, control_totals
 from marketmill.jobs.quarantine import quarantine_orders
-from marketmill.jobs.warehouse import FACT
+from marketmill.jobs.warehouse import read_fact, read_period, read_undated, store_fact
 from marketmill.marketplace import Marketplace
+from marketmill.operators.rows import union_all
 from marketmill.plans import forecasts, sales
 from marketmill.sources.feeds import ORDERS
 from marketmill.sources.files import child
@@ -105,8 +112,64 @@ def dashboard_extracts(spark: SparkSession, data_dir: str, target: str | None =
     return control_totals(spark, panels, folder, label="panel")
 
 
+def forecast_page_extract(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """The forecast page's error table, choices and first forecast, cut from saved forecasts."""
+    target, warehouse = _store_fact(spark, data_dir, target)
+    saved, page = child(target, "forecast"), child(target, "forecast_page")
+    forecast_reports.save_forecast_reports(spark, warehouse, saved)
+    charts.save_forecast_page(spark, saved, page)
+    return charts.read_forecast_page(spark, page)
+
+
+def chart_trend_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The trend lines of the price and the delivery chart, fitted to the saved reports."""
+    target, warehouse = _store_fact(spark, data_dir, target)
+    business = child(target, "business")
+    business_reports.save_business_reports(spark, warehouse, business)
+    return charts.save_trend_lines(spark, business, child(target, "charts"))
+
+
+def warehouse_named_query(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Size, columns and control total of every report that the stored fact answers by name."""
+    _, warehouse = _store_fact(spark, data_dir, target)
+
+    def ask(report: Report) -> DataFrame:
+        rows = answer(spark, warehouse, report.name)
+        columns = F.lit(",".join(rows.columns)).alias("column_names")
+        return materialize(report.totals(rows).select("report", "row_count", columns, "total"))
+
+    return union_all(run_together(spark, (partial(ask, one) for one in NAMED_REPORTS.values())))
+
+
+def fact_period_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Daily totals of last month, the last 90 days, undated rows and all, each read on its own."""
+    _, warehouse = _store_fact(spark, data_dir, target)
+    fact = read_fact(spark, warehouse)
+    periods = {"all": fact, "undated": read_undated(spark, warehouse)}
+    if latest := fact.agg(F.max("order_purchase_timestamp")).first()[0]:
+        this_month = datetime(latest.year, latest.month, 1)
+        spans = {
+            "previous_month": ((this_month - timedelta(days=1)).replace(day=1), this_month),
+            "trailing_90_days": (latest - timedelta(days=90), latest),
+        }
+        periods |= {name: read_period(spark, warehouse, *span) for name, span in spans.items()}
+    return (
+        union_all(rows.withColumn("period", F.lit(name)) for name, rows in periods.items())
+        .groupBy("period", purchase_date())
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_distinct("order_id").alias("orders"),
+            gmv().cast(MONEY).alias("gmv_brl"),
+        )
+    )
+
+
 def _store_fact(spark: SparkSession, data_dir: str, target: str | None) -> tuple[str, str]:
     target = target or scratch_folder(spark, "reports")
     warehouse = child(target, "warehouse")
-    write_table(Marketplace.from_folder(spark, data_dir).fact(), warehouse, FACT)
+    store_fact(Marketplace.from_folder(spark, data_dir).fact(), warehouse)
     return target, warehouse

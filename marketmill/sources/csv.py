@@ -3,32 +3,21 @@
 from __future__ import annotations
 
 import csv
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
-from marketmill.sources import files
-from marketmill.sources.feeds import TEXT, Feed, column_named
-from marketmill.sources.records import has_one_record_per_line, read_records
+from marketmill.checkpoints import materialize
+from marketmill.sources import files, records
+from marketmill.sources.feeds import TEXT, Feed
 from marketmill.sources.tables import replacing_writer
 
 # Spellings of a missing value in the feeds, besides the empty field.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
-SPLIT_ABOVE_BYTES = 128 * 2**20
-_UNSPLITTABLE = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
-_HEADER_READERS = 16
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
-# Left unset, the second option would make NUL an escape character inside quotes.
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_DIALECT = {"header": True, "lineSep": "\n", **_QUOTING}
+# Left unset, the last option would make NUL an escape character inside quotes.
+_DIALECT = {"header": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -52,99 +41,91 @@ def csv_name(feed: Feed) -> str:
 def read_csv_feed(
     spark: SparkSession, folder: str, feed: Feed, file_name: str | None = None
 ) -> DataFrame:
-    """Read a raw feed by its header. Each of its files may have its own column order.
-
-    Declared columns get their types, with null for a value that does not fit. Other columns
-    follow as text, since they can tell two records apart.
-    """
+    """Read a raw feed from a file or a folder of files; see `read_csv_files`."""
     path = files.child(folder, file_name or csv_name(feed))
     if not files.exists(spark, path):
         missing = f"Feed {feed.name!r} at {path}" if files.exists(spark, folder) else folder
         raise FileNotFoundError(f"{missing} does not exist")
-    groups = _group_by_header(spark, path)
-    for header in groups or [""]:
-        _require_columns(feed.required, header, feed, path)
-    fields = reduce(
-        lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True),
-        (_read_fields(spark, header, sizes) for header, sizes in groups.items()),
-    )
-    known = {name: kind for name, kind in feed.column_types.items() if name in fields.columns}
-    extras = {name: TEXT for name in fields.columns if name not in known}
-    return _typed(fields, {**known, **extras})
+    rows = read_csv_files(spark, [path], feed)
+    feed.require_columns(rows.columns, path)
+    return rows
 
 
-def stream_csv_feed(spark: SparkSession, path: str, feed: Feed, **options: object) -> DataFrame:
-    """The declared columns of the CSV files that arrive in `path`.
+def read_csv_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
+    """Read files by the rules of `records`, each by its own header. Empty files are skipped.
 
-    A stream has one layout: that of the files already there, or else the declared column order.
-    A file with another header stops the stream rather than being misread.
+    Declared columns get their types, with null for a value that does not fit or is left out.
+    Other columns follow as text, since they can tell two records apart.
     """
-    first_file = min(files.data_files(spark, path), default=None)
-    header = files.first_line(spark, first_file) if first_file else ",".join(feed.declared)
-    _require_columns(feed.declared, header, feed, path)
-    reader = spark.readStream.options(multiLine=True, enforceSchema=False, **options)
-    return _typed(_parse_files(reader, header, path), feed.column_types)
-
-
-def _require_columns(names: Iterable[str], header: str, feed: Feed, path: str) -> None:
-    absent = [name for name in names if name not in _column_names(header)]
-    if absent:
-        raise ValueError(f"Feed {feed.name!r} at {path} lacks the columns {absent}")
-
-
-def _group_by_header(spark: SparkSession, path: str) -> dict[str, dict[str, int]]:
-    """The sizes of the feed's files, by header line. Spark applies one header to a whole read."""
-    sizes = files.data_files(spark, path)
-    groups = defaultdict(dict)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, header in zip(sizes, pool.map(partial(files.first_line, spark), sizes)):
-            groups[header][file] = sizes[file]
-    return groups
+    lines = records.read_lines(spark, list(map(files.exact_pattern, paths)))
+    survey = materialize(_survey(lines, feed))
+    layouts = survey.groupBy("header").agg(F.min("file"), F.bool_or("has_breaks")).collect()
+    headers = sorted(header for header, _, _ in layouts)
+    for header, file, _ in layouts:
+        feed.require_columns(_column_names(header), file)
+    if not layouts:
+        return lines.select()
+
+    def with_layout(rows: DataFrame) -> DataFrame:
+        if len(headers) == 1:
+            return rows.withColumn("layout", F.lit(0))
+        number = (F.array_position(F.lit(headers), F.col("header")) - 1).cast("int")
+        return rows.join(F.broadcast(survey.select("file", number.alias("layout"))), "file")
+
+    layout = F.col("layout")
+    if any(has_breaks for _, _, has_breaks in layouts):
+        body = with_layout(records.join_broken_lines(lines))
+    else:
+        # A scan does not say which line is first, so all that equal it go and the others return.
+        echoes = survey.select("file", F.explode(F.array_repeat("header", "echoes")).alias("value"))
+        others = with_layout(lines.select("file", "value"))
+        body = others.where(F.col("value") != F.lit(headers)[layout]).union(with_layout(echoes))
+    names = list(map(_column_names, headers))
+    split = records.with_fields(body, F.lit(list(map(len, names)))[layout])
+    return split.select(_typed_columns(names, layout, feed))
+
+
+def _survey(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Per file: its `header`, how many later lines are `echoes` of it, and if it `has_breaks`.
+
+    Only lines that name a required column are told apart, so a task reports a few rows per file.
+    """
+    value = F.col("value")
+    names_a_column = value.contains(feed.required[0]) | value.contains(feed.required[-1])
+    possible_header = F.when(names_a_column, value).otherwise("")
+    return (
+        lines.groupBy("file", possible_header.alias("header"))
+        .agg(
+            F.min(F.when(F.col("block") == 0, F.col("line"))).alias("first"),
+            F.count("*").alias("count"),
+            F.bool_or(records.ends_in_quotes(value)).alias("has_breaks"),
+        )
+        .groupBy("file")
+        .agg(
+            F.min_by("header", "first").alias("header"),
+            (F.min_by("count", "first") - 1).try_cast("int").alias("echoes"),
+            F.bool_or("has_breaks").alias("has_breaks"),
+        )
+    )
 
 
 def _column_names(header: str) -> list[str]:
     """The names in a header line; a blank or repeated one is replaced by its position."""
     names = next(csv.reader([header]), [])
-    return [name if name and name not in names[:n] else f"_c{n}" for n, name in enumerate(names)]
-
-
-def _read_fields(spark: SparkSession, header: str, sizes: Mapping[str, int]) -> DataFrame:
-    """All fields of the files with this header, as text. Large files are read by many tasks."""
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in sizes]
-    splittable = (size for file, size in sizes.items() if not file.endswith(_UNSPLITTABLE))
-    if max(splittable, default=0) <= SPLIT_ABOVE_BYTES:
-        return _parse_files(spark.read.option("multiLine", True), header, paths)
-    if has_one_record_per_line(spark, paths):
-        return _parse_files(spark.read, header, paths)
-    names = _column_names(header)
-    schema = ", ".join(f"_c{position} string" for position in range(len(names)))
-    fields = F.from_csv("record", F.lit(schema), _QUOTING).alias("fields")
-    return read_records(spark, paths).select(fields).select("fields.*").toDF(*names)
-
-
-def _parse_files(
-    reader: DataFrameReader | DataStreamReader, header: str, paths: str | list[str]
-) -> DataFrame:
-    """Spark's own CSV scan.
-
-    Records are always split at LF, because once the parser knows of CRLF it rewrites those inside
-    quotes too. In a CRLF file that leaves a CR behind an unquoted last field, which is cut off.
-    """
-
-    def read(names: list[str]) -> DataFrame:
-        schema = StructType([StructField(name, StringType()) for name in names])
-        return reader.options(**_DIALECT).csv(paths, schema)
+    folded = [name.lower() for name in names]
+    return [name if name and folded[n] not in folded[:n] else f"_c{n}" for n, name in enumerate(names)]
 
-    *others, last = names = _column_names(header)
-    if not header.endswith("\r"):
-        return read(names)
-    fields = read(names if header.endswith('"\r') else [*others, f"{last}\r"]).toDF(*names)
-    return fields.withColumn(last, F.regexp_replace(column_named(last), r"\r\z", ""))
 
+def _typed_columns(layouts: list[list[str]], layout: Column, feed: Feed) -> list[Column]:
+    """The columns of all headers, each taken from where the row's own header has it."""
+    positions = [{name.lower(): n for n, name in enumerate(names)} for names in layouts]
+    found = {name.lower(): name for names in layouts for name in names}
+    declared = [name for name in feed.declared if name in found]
 
-def _typed(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
     def value(name: str) -> Column:
-        text = column_named(name)
-        return F.when(~text.isin("", *MISSING_TOKENS), text).try_cast(types[name]).alias(name)
+        position = F.lit([places.get(name.lower(), -1) for places in positions])[layout]
+        text = records.unquoted(F.get("fields", position))
+        kind = feed.column_types.get(name, TEXT)
+        return F.when(~text.isin("", *MISSING_TOKENS), text).try_cast(kind).alias(name)
 
-    return fields.select(*map(value, types))
+    return list(map(value, declared + [found[key] for key in found if key not in declared]))

@@ -6,17 +6,19 @@ Times arrive as text and stay text until staging.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.functions.numbers import MONEY
-from marketmill.sources.files import child, exists
+from marketmill.sources.files import child, exact_pattern, exists, parquet_columns
 
 TEXT = "string"
 TIME = "time as text"
+UNDECLARED = "undeclared_columns"
+DIGEST = "row_digest"
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,6 +59,12 @@ class Feed:
         kinds = {**self.column_types, **dict.fromkeys(self.time_columns, "timestamp_ntz")}
         return ", ".join(f"{name} {kind}" for name, kind in kinds.items())
 
+    def require_columns(self, names: Collection[str], path: str) -> None:
+        """Refuse a delivery whose column `names` lack a required one."""
+        absent = [name for name in self.required if name not in names]
+        if absent:
+            raise ValueError(f"Feed {self.name!r} at {path} lacks the columns {absent}")
+
 
 ORDERS = Feed(
     "orders",
@@ -190,5 +198,42 @@ def is_parquet(spark: SparkSession, folder: str, feed: Feed) -> bool:
 
 
 def read_parquet_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Read the declared columns of a feed that was delivered as Parquet."""
-    return spark.read.schema(feed.schema).parquet(child(folder, parquet_name(feed)))
+    """Read a feed that was delivered as Parquet; see `read_parquet_files`."""
+    path = child(folder, parquet_name(feed))
+    if parquet_columns(spark, path) == list(feed.declared):
+        return spark.read.schema(feed.schema).parquet(exact_pattern(path))
+    return read_parquet_files(spark, [path], feed)
+
+
+def read_parquet_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
+    """The declared columns with their types, and then as text all others that any file has."""
+    rows = spark.read.parquet(*map(exact_pattern, paths), mergeSchema=True)
+    feed.require_columns(rows.columns, ", ".join(paths))
+    return rows.select(*_declared(rows, feed), *_undeclared(rows, feed))
+
+
+def conformed(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Rows in the one schema that all deliveries of a feed can share, without losing a value.
+
+    Absent declared columns are null, and all other columns are folded into `UNDECLARED` as JSON.
+    """
+    extras = F.nullif(F.to_json(F.struct(*_undeclared(raw, feed))), F.lit("{}"))
+    return raw.select(*_declared(raw, feed), extras.alias(UNDECLARED))
+
+
+def with_digest(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Add a `DIGEST` that is equal for equal raw rows, whichever deliveries they come from."""
+    columns = [*_declared(raw, feed), *_undeclared(raw, feed)]
+    return raw.select(*columns, F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias(DIGEST))
+
+
+def _declared(rows: DataFrame, feed: Feed) -> list[Column]:
+    return [
+        (F.col(name) if name in rows.columns else F.lit(None)).try_cast(kind).alias(name)
+        for name, kind in feed.column_types.items()
+    ]
+
+
+def _undeclared(rows: DataFrame, feed: Feed) -> list[Column]:
+    names = sorted(set(rows.columns) - set(feed.declared))
+    return [column_named(name).cast(TEXT).alias(name) for name in names]

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-_LINE_LIMIT_BYTES = 16_384
-
 
 def child(folder: str, *names: str) -> str:
     """Path of an entry below `folder`.
@@ -36,32 +35,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def data_files(spark: SparkSession, path: str) -> dict[str, int]:
-    """Path and size of the file at `path`, or of those below it that are not hidden or empty."""
-    file_system, location = _locate(spark, path)
-    sizes = {}
-    for status in file_system.listStatus(location):
-        entry = status.getPath().toString()
-        if entry.rpartition("/")[2].startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            sizes.update(data_files(spark, entry))
-        elif size := status.getLen():
-            sizes[entry] = size
-    return sizes
-
-
-def first_line(spark: SparkSession, path: str) -> str:
-    """The text before the first LF of a plain or compressed file."""
+def exact_pattern(path: str) -> str:
+    """The path as Spark's readers want it, which take brackets, braces and stars for wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The column names of a single Parquet file, without a Spark job; `None` for a folder."""
     file_system, location = _locate(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
-    codec = codecs.getCodec(location)
-    stream = file_system.open(location)
-    with closing(codec.createInputStream(stream) if codec else stream) as content:
-        line, _, _ = bytes(content.readNBytes(_LINE_LIMIT_BYTES)).partition(b"\n")
-    if len(line) == _LINE_LIMIT_BYTES:
-        raise ValueError(f"{path} has no line end in its first {_LINE_LIMIT_BYTES} bytes")
-    return line.decode("utf-8-sig")
+    if not file_system.isFile(location):
+        return None
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    footer = parquet.ParquetFileReader.readFooter(file_system.getConf(), location)
+    return [field.getName() for field in footer.getFileMetaData().getSchema().getFields().toArray()]
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:

@@ -1,62 +1,143 @@
-"""Whole CSV records out of a large file whose quoted fields hold line breaks.
+"""CSV records and fields out of plain lines, by one set of rules for every size and codec.
 
-Spark reads such a file in a single task, because a block cannot tell whether it starts inside a
-quote. Counting tells: a record that spans lines opens on a line with an odd number of quotes, and
-closes on the next such line.
+A field that starts with a quote runs to the next quote that is not doubled, and may hold commas
+and line breaks. In any other field a quote is text. A record ends at an LF outside quotes, together
+with a CR just before it.
+
+Spark's own reader cannot split a file with quoted line breaks, because a block cannot tell whether
+it starts inside quotes. But each line can tell where it would end for either answer, and those
+pairs compose: first along a block, and then along the blocks of a file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_FIELD = '(?:(?:"[^"]*+")++|[^",\\n]*+)'
-_WELL_QUOTED = f"\\A{_FIELD}(?:,{_FIELD})*+\\z"
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+_WELL_QUOTED = rf"\A(?:{_FIELD},)*+{_FIELD}\z"
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+
+
+def read_lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    """Every line's `value`, with its `file` and its place there as `block` and `line`."""
+    return spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a record that starts with this line goes on in the next."""
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
 
-def has_one_record_per_line(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether no quoted field spans lines, so that the files can be split at any line."""
-    return _lines(spark, paths).where(F.col("odd") == 1).isEmpty()
 
+def join_broken_lines(lines: DataFrame) -> DataFrame:
+    """The `file` and `value` of every record after the first line of its file."""
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    enters = F.col("enters_quoted")
+    is_open = F.when(enters, F.col("stays")).otherwise(F.col("opens"))
+    placed = (
+        _compose(_with_moves(lines).join(_block_entries(lines), ["file", "block"], "left"), in_block)
+        .withColumn("is_open", is_open)
+        .withColumn("begins", ~F.coalesce(F.lag("is_open").over(in_block), enters, F.lit(False)))
+        .withColumn("number", F.count_if("begins").over(in_block))
+        .where("block > 0 or number > 1")
+    )
+    stands_alone = F.col("begins") & ~F.col("is_open")
+    parts = (
+        placed.where(~stands_alone)
+        .groupBy("file", "block", "number")
+        .agg(_joined("line"), F.bool_and("is_open").alias("is_open"))
+    )
+    # Of these, at most two per block are not whole records, and only they meet by file.
+    begins = F.col("number") > 0
+    whole = F.when(begins & ~F.col("is_open"), F.struct("block", "number"))
+    in_file = Window.partitionBy("file", "whole").orderBy("block", "number")
+    joined = (
+        parts.withColumn("whole", whole)
+        .withColumn("record", F.count_if(begins).over(in_file))
+        .groupBy("file", "whole", "record")
+        .agg(_joined("block"))
+    )
+    return placed.where(stands_alone).select("file", "value").union(joined.select("file", "value"))
 
-def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The text of every `record` after each file's header, without its line end.
 
-    A stray quote would glue records together, so text that is not properly quoted is an error.
+def with_fields(records: DataFrame, width: Column) -> DataFrame:
+    """Add the `fields` of every record that is not blank, still in their quotes.
+
+    Bad quoting and more than `width` fields are errors, whichever columns are read later.
     """
-    lines, odd = _lines(spark, paths), F.col("odd")
-    earlier_blocks = Window.partitionBy("file").orderBy("block")
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum(odd).alias("odd"))
-        .select("file", "block", (F.sum(odd).over(earlier_blocks) - odd).alias("odd_before"))
+    value, record, fields = F.col("value"), F.col("record"), F.col("fields")
+    unended = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    split = (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(_WELL_QUOTED), quoted)
+        .otherwise(_complaint("Badly quoted CSV record"))
     )
-    in_block, odd_before = Window.partitionBy("file", "block").orderBy("line"), F.col("odd_before")
-    numbered = lines.join(blocks, ["file", "block"]).withColumns(
+    checked = F.when(F.size(fields) <= width, fields).otherwise(_complaint("Surplus CSV field"))
+    return (
+        records.where(~value.isin("", "\r"))
+        .withColumn("record", unended)
+        .withColumn("fields", split)
+        .withColumn("fields", F.explode(F.array(checked)))
+    )
+
+
+def unquoted(field: Column) -> Column:
+    """The text of one of those fields."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _with_moves(lines: DataFrame) -> DataFrame:
+    """Whether a line ends inside quotes if it starts outside (`opens`) or inside (`stays`)."""
+    value = F.col("value")
+    stays = ~value.contains('"') | F.concat(F.lit('"'), value).rlike(_ENDS_IN_QUOTES)
+    return lines.withColumns({"opens": ends_in_quotes(value), "stays": stays})
+
+
+def _compose(moves: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Turn each row's own `opens` and `stays` into those of all rows up to it.
+
+    A row either settles the state, flips it or leaves it, so only the flips after the last
+    settling row count.
+    """
+    opens, stays, flipped = F.col("opens"), F.col("stays"), F.col("flipped")
+    settled = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(so_far)
+    return moves.withColumn("flipped", F.count_if(opens & ~stays).over(so_far) % 2 == 1).withColumns(
         {
-            "odd_before": odd_before + F.sum(odd).over(in_block) - odd,
-            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
+            "opens": F.coalesce(settled, F.lit(False)) != flipped,
+            "stays": F.coalesce(settled, F.lit(True)) != flipped,
         }
     )
-    stands_alone = (odd_before % 2 == 0) & (odd == 0)
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
-    record = F.col("record")
-    complaint = F.raise_error(F.concat(F.lit("Badly quoted CSV record in "), "file"))
-    return (
-        numbered.where(~F.col("is_header"))
-        .groupBy("file", F.floor(odd_before / 2), F.when(stands_alone, F.col("line")))
-        .agg(F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "").alias("record"))
-        .where(record != "")
-        .select(F.when(record.rlike(_WELL_QUOTED), record).otherwise(complaint).alias("record"))
-    )
 
 
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        (quotes % 2).alias("odd"),
-        "value",
+def _block_entries(lines: DataFrame) -> DataFrame:
+    """Whether each block `enters_quoted`, from a row per line with a quote and one for the rest."""
+    line = F.when(F.col("value").contains('"'), F.col("line")).otherwise(-1).alias("line")
+    moves = _with_moves(lines).select("file", "block", line, "opens", "stays").distinct()
+    blocks = (
+        _compose(moves, Window.partitionBy("file", "block").orderBy("line"))
+        .groupBy("file", "block")
+        .agg(F.max_by("opens", "line").alias("opens"), F.max_by("stays", "line").alias("stays"))
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    never_closes = F.col("opens") & F.lead("block").over(in_file).isNull()
+    enters = F.when(never_closes, _complaint("Badly quoted CSV record")).otherwise(
+        F.lag("opens").over(in_file)
     )
+    return _compose(blocks, in_file).select("file", "block", enters.alias("enters_quoted"))
+
+
+def _joined(order: str) -> Column:
+    values = F.sort_array(F.collect_list(F.struct(order, "value")))["value"]
+    return F.array_join(values, "\n").alias("value")
+
+
+def _complaint(problem: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{problem} in "), "file"))

@@ -53,6 +53,14 @@ def save_forecasts(forecast: DataFrame, folder: str) -> None:
     write_csv(keyed.hint("rebalance", _KEY), folder, FORECASTS, partition_by=(_KEY,))
 
 
+def forecast_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every `category_key` that has a saved forecast, from the names of the folders alone."""
+    entries = files.list_names(spark, files.child(folder, FORECASTS))
+    names = [entry.removeprefix(f"{_KEY}=") for entry in entries if entry.startswith(f"{_KEY}=")]
+    listed = spark.range(1).select(F.explode(F.lit(names).cast("array<string>")).alias(_KEY))
+    return listed.withColumn(_KEY, _from_path(F.col(_KEY)))
+
+
 def read_forecasts(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """All saved forecasts with the key from their path, or, reading only its files, one `key`."""
     rows = read_report(spark, folder, FORECASTS, f"{FORECAST_SCHEMA}, {_KEY} string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 
@@ -16,6 +17,7 @@ logger = logging.getLogger(__name__)
 _FORMAT = {"format": "parquet", "compression": "zstd"}
 _SUCCESS = "_SUCCESS"
 _REPLACING = "_replacing"
+_SCHEMA = "_schema"
 # Part files, partition folders, and hidden markers.
 _WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|[_.]")
 
@@ -42,26 +44,36 @@ def is_complete(spark: SparkSession, folder: str, name: str) -> bool:
     return files.exists(spark, files.child(folder, name, _SUCCESS))
 
 
-def is_unpartitioned(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether the output `name` has data files outside any partition."""
-    entries = files.list_names(spark, files.child(folder, name))
-    return any(entry.startswith("part-") for entry in entries)
-
-
-def write_table(
-    rows: DataFrame, warehouse: str, name: str, partition_by: str | None = None
-) -> DataFrame:
+def write_table(rows: DataFrame, warehouse: str, name: str, *partition_by: str) -> DataFrame:
     """Store `rows` as the table `name`, replacing an earlier one, and return the stored table.
 
     Partitioned output is rebalanced first: small partitions get one file, and hot ones are split.
+    Its schema is noted beside it, since without rows it has no file to take one from.
     """
-    columns = [partition_by] if partition_by else []
-    balanced = rows.hint("rebalance", *columns) if columns else rows
-    replacing_writer(balanced, warehouse, name).partitionBy(columns).save(**_FORMAT)
+    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    replacing_writer(balanced, warehouse, name).partitionBy(*partition_by).save(**_FORMAT)
+    if partition_by:
+        _note_schema(rows, warehouse, name)
     logger.info("Stored table %s in %s", name, warehouse)
     return read_table(rows.sparkSession, warehouse, name, rows.schema)
 
 
+def write_partition(
+    rows: DataFrame, warehouse: str, name: str, partition: str, *partition_by: str
+) -> None:
+    """Store `rows` as one top-level `column=value` partition; new columns widen the table."""
+    table = read_table(rows.sparkSession, warehouse, name)
+    if not set(rows.columns) <= set(table.columns):
+        _note_schema(table.unionByName(rows, allowMissingColumns=True), warehouse, name)
+    write_table(rows, files.child(warehouse, name), partition, *partition_by)
+
+
+def append_rows(rows: DataFrame, warehouse: str, name: str, *partition_by: str) -> None:
+    """Add rows to a table whose readers drop repeats, so that a stopped write can be redone."""
+    writer = rows.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by)
+    writer.save(files.child(warehouse, name), **_FORMAT)
+
+
 def read_table(
     spark: SparkSession, warehouse: str, name: str, schema: StructType | str | None = None
 ) -> DataFrame:
@@ -71,6 +83,8 @@ def read_table(
         raise FileNotFoundError(f"Table {name!r} is missing or incomplete at {path}")
     if files.read_marker(spark, files.child(path, _REPLACING)):
         raise RuntimeError(f"An update of {path} was interrupted; run it again")
+    if not schema and (noted := files.read_marker(spark, files.child(path, _SCHEMA))):
+        schema = StructType.fromJson(json.loads(noted))
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
@@ -106,6 +120,10 @@ def finish_replacement(spark: SparkSession, warehouse: str, name: str) -> None:
         _swap_in(read_table(spark, warehouse, _pending(name)), warehouse, name, partition_by)
 
 
+def _note_schema(rows: DataFrame, warehouse: str, name: str) -> None:
+    files.write_marker(rows.sparkSession, files.child(warehouse, name, _SCHEMA), rows.schema.json())
+
+
 def _pending(name: str) -> str:
     return f"{name}.pending"
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as feed files arrive.
 
 A repeat or a late row can come months after its first copy, and none may be lost or doubled. So
-the streams use no watermark, and their state grows with the distinct rows; run them with the
-RocksDB state store, as `build_session` does. Each job keeps its tables and its checkpoint in one
+the streams use no watermark, and their state grows by a digest per distinct row; run them with the
+RocksDB state store, as `build_session` does. Each job keeps its tables and its checkpoints in one
 target folder, and resumes from there when it is started again.
 """

@@ -1,15 +1,26 @@
-"""Feed files as streams, and the settings that all streaming jobs share."""
+"""Feed files as streams, in two steps that all streaming jobs share.
+
+A stateful stream has one fixed schema, no adaptive execution, and sends every copy of a row to
+one task. So arriving files first pass a stateless *intake*, whose batches are ordinary batch jobs:
+they use the batch readers, merge copies before the shuffle and make the static lookups. The job's
+stateful query follows what the intake appends, and drops what a redone batch appended twice.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketmill.sources.csv import stream_csv_feed
+from marketmill.operators.cleaning import clean_values, dedupe_rows
+from marketmill.sources import feeds, files
+from marketmill.sources.csv import read_csv_files
 from marketmill.sources.feeds import Feed
-from marketmill.sources.files import child
+from marketmill.sources.tables import append_rows
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -24,20 +35,81 @@ class Pace:
     interval: str | None = None
 
 
-def read_arrivals(spark: SparkSession, folder: str, feed: Feed, pace: Pace) -> DataFrame:
-    """The files that arrive in `folder`, as a stream of the feed's declared columns.
+class StreamingJob:
+    """The intakes and the stateful query of one job; `queries` lists them in that order."""
 
-    They are CSV if the folder's name ends in `.csv`, and Parquet otherwise.
-    """
-    options = {"maxFilesPerTrigger": pace.files_per_batch}
-    if str(folder).rstrip("/").endswith(".csv"):
-        return stream_csv_feed(spark, str(folder), feed, **options)
-    return spark.readStream.schema(feed.schema).options(**options).parquet(str(folder))
-
-
-def resumable_writer(rows: DataFrame, target: str, pace: Pace) -> DataStreamWriter:
-    """A writer that records its progress and state in `target`."""
-    writer = rows.writeStream.option("checkpointLocation", child(target, "checkpoint"))
-    if pace.interval:
-        return writer.trigger(processingTime=pace.interval)
-    return writer.trigger(availableNow=True)
+    def __init__(self, spark: SparkSession, target: str, pace: Pace):
+        self._spark, self._target, self._pace = spark, target, pace
+        self._intakes: list[DataStreamWriter] = []
+        self.queries: list[StreamingQuery] = []
+
+    def arrivals(
+        self, feed: Feed, folder: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """A stream of what `prepare` makes of each batch of files that arrives in `folder`.
+
+        The files are CSV if the folder's name ends in `.csv`, and Parquet otherwise. `prepare` gets
+        their cleaned distinct rows, `conformed` and with the digest of the raw row.
+        """
+        spark, name = self._spark, f"arrived_{feed.name}"
+        is_csv = str(folder).rstrip("/").endswith(".csv")
+        read_files = read_csv_files if is_csv else feeds.read_parquet_files
+
+        def prepared(raw: DataFrame) -> DataFrame:
+            distinct = dedupe_rows(feeds.conformed(raw, feed))
+            return prepare(clean_values(feeds.with_digest(distinct, feed), feed))
+
+        def take_in(new_files: DataFrame, _batch: int) -> None:
+            if paths := [path for (path,) in new_files.collect()]:
+                append_rows(prepared(read_files(spark, paths, feed)), self._target, name)
+
+        listing = self._follow(files.exact_pattern(folder), "binaryFile", _FILE_SCHEMA)
+        intake = self._writer(listing.select("path"), f"checkpoint_{feed.name}")
+        self._intakes.append(intake.foreachBatch(take_in))
+        files.write_marker(spark, files.child(self._target, name, "_created"))
+        schema = prepared(spark.range(0).select()).schema
+        return self._follow(files.child(self._target, name), "parquet", schema.toDDL())
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer for the stateful query, which records its progress and state in the target."""
+        return self._writer(rows, "checkpoint")
+
+    def start(self, writer: DataStreamWriter) -> StreamingJob:
+        """Start the intakes and then `writer`. Without an interval, the intakes finish first."""
+        try:
+            self.queries.extend(intake.start() for intake in self._intakes)
+            if not self._pace.interval:
+                self.wait()
+            self.queries.append(writer.start())
+        except BaseException:
+            self.stop()
+            raise
+        return self
+
+    def wait(self) -> None:
+        """Block until all queries have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                continue
+        finally:
+            self.stop()
+
+    def catch_up(self) -> None:
+        """Block until the files that have arrived so far are in the result."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop all queries."""
+        for query in self.queries:
+            query.stop()
+
+    def _follow(self, folder: str, source: str, schema: str) -> DataFrame:
+        reader = self._spark.readStream.option("maxFilesPerTrigger", self._pace.files_per_batch)
+        return reader.load(folder, source, schema, recursiveFileLookup=True)
+
+    def _writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+        writer = rows.writeStream.option("checkpointLocation", files.child(self._target, checkpoint))
+        if self._pace.interval:
+            return writer.trigger(processingTime=self._pace.interval)
+        return writer.trigger(availableNow=True)

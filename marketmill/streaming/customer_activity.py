@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from marketmill.checkpoints import materialize
 from marketmill.functions.fact import PERSON, is_dated, purchase_date
 from marketmill.functions.times import month_start
 from marketmill.operators.churn import CHURN_DAYS, idle_days
-from marketmill.operators.cleaning import coerce_timestamps, dedupe_rows
+from marketmill.operators.cleaning import dedupe_rows
+from marketmill.operators.joins import key_filter
 from marketmill.operators.rows import having_values
 from marketmill.sources.feeds import ORDERS
 from marketmill.sources.tables import write_table
-from marketmill.streaming.arrivals import Pace, read_arrivals, resumable_writer
+from marketmill.streaming.arrivals import Pace, StreamingJob
 from marketmill.streaming.upserts import UpsertTable
 
 ACTIVITY = UpsertTable(
@@ -25,7 +26,7 @@ ACTIVITY = UpsertTable(
 
 def start_customer_activity(
     spark: SparkSession, orders_dir: str, customers: DataFrame, target: str, pace: Pace = Pace()
-) -> StreamingQuery:
+) -> StreamingJob:
     """Follow the orders in `orders_dir`; `customers` is the raw feed, fixed at the start.
 
     Streams cannot count distinct values. So each order row is split into a sighting of its id
@@ -33,16 +34,10 @@ def start_customer_activity(
     holds one small entry per sighting, never a buyer's whole history in one value.
     """
     known = having_values(customers, "customer_id", PERSON).select("customer_id", PERSON)
-    buyers = write_table(dedupe_rows(known), target, "buyers")
-    orders = coerce_timestamps(read_arrivals(spark, orders_dir, ORDERS, pace), ORDERS.time_columns)
-    sightings = F.array(
-        F.struct(F.col("order_id"), F.lit(None).alias("purchase_date")),
-        F.struct(F.lit(None).alias("order_id"), purchase_date()),
-    )
+    buyers = write_table(dedupe_rows(known).sortWithinPartitions("customer_id"), target, "buyers")
+    job = StreamingJob(spark, target, pace)
     activity = (
-        orders.where(is_dated())
-        .join(buyers, "customer_id")
-        .select(PERSON, F.inline(sightings))
+        job.arrivals(ORDERS, orders_dir, lambda orders: sightings(orders, buyers))
         .distinct()
         .groupBy(PERSON)
         .agg(
@@ -51,14 +46,24 @@ def start_customer_activity(
             F.count("order_id").alias("lifetime_orders"),
         )
     )
-    return (
-        resumable_writer(activity, target, pace)
+    return job.start(
+        job.writer(activity)
         .outputMode("update")
         .foreachBatch(lambda changed, batch: ACTIVITY.upsert(changed, target, batch))
-        .start()
     )
 
 
+def sightings(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The distinct order ids and days of each person in a batch, which looks up only its buyers."""
+    dated = materialize(orders.where(is_dated()).select("customer_id", "order_id", purchase_date()))
+    both = F.array(
+        F.struct(F.col("order_id"), F.lit(None).alias("purchase_date")),
+        F.struct(F.lit(None).alias("order_id"), F.col("purchase_date")),
+    )
+    own_buyers = key_filter(dated, "customer_id")(buyers)
+    return dated.join(own_buyers, "customer_id").select(PERSON, F.inline(both)).distinct()
+
+
 def read_customer_activity(spark: SparkSession, target: str, days: int = CHURN_DAYS) -> DataFrame:
     """One row per buyer, as of the last finished batch.
 

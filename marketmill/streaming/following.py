@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.marketplace import Marketplace
 from marketmill.sources import feeds
 from marketmill.sources.csv import csv_name
 from marketmill.sources.files import child
-from marketmill.streaming.arrivals import Pace
+from marketmill.streaming.arrivals import Pace, StreamingJob
 from marketmill.streaming.customer_activity import start_customer_activity
 from marketmill.streaming.payment_totals import start_payment_totals
 from marketmill.streaming.seller_ratings import start_seller_ratings
 from marketmill.streaming.staging import start_staging
-from marketmill.streaming.weekly_demand import start_weekly_demand
+from marketmill.streaming.weekly_demand import ORDER_SHARDS, start_weekly_demand
 
 STREAMS = ("orders", "payment_totals", "weekly_demand", "seller_ratings", "customer_activity")
 
 
 def follow_feeds(
-    spark: SparkSession, name: str, data_dir: str, target: str, pace: Pace = Pace()
-) -> StreamingQuery:
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    target: str,
+    pace: Pace = Pace(),
+    order_shards: int = ORDER_SHARDS,
+) -> StreamingJob:
     """Start the stream `name`. Each feed that it follows is a folder into which files arrive."""
     market = Marketplace.from_folder(spark, data_dir)
     orders, items, payments, reviews = (
@@ -34,7 +38,7 @@ def follow_feeds(
         case "payment_totals":
             return start_payment_totals(spark, payments, target, pace)
         case "weekly_demand":
-            return start_weekly_demand(spark, orders, items, market, target, pace)
+            return start_weekly_demand(spark, orders, items, market, target, pace, order_shards)
         case "seller_ratings":
             return start_seller_ratings(spark, reviews, market.sales(), target, pace)
         case "customer_activity":

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from marketmill.functions.numbers import DEFAULT_USD_RATE, MONEY
-from marketmill.operators.cleaning import stage
 from marketmill.operators.model import fct_order_payment_agg
-from marketmill.sources.feeds import PAYMENTS
-from marketmill.streaming.arrivals import Pace, read_arrivals, resumable_writer
+from marketmill.sources.feeds import DIGEST, PAYMENTS
+from marketmill.streaming.arrivals import Pace, StreamingJob
 from marketmill.streaming.upserts import UpsertTable
 
 TOTALS = UpsertTable(
@@ -26,14 +24,14 @@ def start_payment_totals(
     target: str,
     pace: Pace = Pace(),
     usd_rate: float = DEFAULT_USD_RATE,
-) -> StreamingQuery:
+) -> StreamingJob:
     """Run the batch aggregation over the stream, and upsert the orders that each batch changes."""
-    payments = stage(read_arrivals(spark, payments_dir, PAYMENTS, pace), PAYMENTS)
-    return (
-        resumable_writer(fct_order_payment_agg(payments, usd_rate), target, pace)
+    job = StreamingJob(spark, target, pace)
+    payments = job.arrivals(PAYMENTS, payments_dir, lambda rows: rows[[DIGEST, *PAYMENTS.required]])
+    return job.start(
+        job.writer(fct_order_payment_agg(payments.dropDuplicates([DIGEST]), usd_rate))
         .outputMode("update")
         .foreachBatch(lambda changed, batch: TOTALS.upsert(changed, target, batch))
-        .start()
     )
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from marketmill.checkpoints import materialize
 from marketmill.functions.numbers import ratio
-from marketmill.operators.cleaning import dedupe_rows
+from marketmill.operators.joins import key_filter
 from marketmill.operators.rows import having_values, union_all
-from marketmill.sources.feeds import REVIEWS
+from marketmill.sources.feeds import DIGEST, REVIEWS
 from marketmill.sources.tables import is_complete, read_table, write_table
-from marketmill.streaming.arrivals import Pace, read_arrivals, resumable_writer
+from marketmill.streaming.arrivals import Pace, StreamingJob
 from marketmill.streaming.upserts import UpsertTable
 
 # Scores are fixed-point, so that taking an old score back out of a sum leaves no residue.
@@ -28,23 +28,31 @@ RATINGS = UpsertTable(
 
 def start_seller_ratings(
     spark: SparkSession, reviews_dir: str, fact: DataFrame, target: str, pace: Pace = Pace()
-) -> StreamingQuery:
+) -> StreamingJob:
     """Follow the reviews in `reviews_dir`; `fact` tells which sellers each order has.
 
     Each batch moves a seller's sums by the change in its orders' scores, so no seller's history
-    is ever added up again.
+    is ever added up again. Stored tables are cut down to the batch's keys before any shuffle.
     """
     order_sellers = _order_sellers(fact, target)
 
     def revise(rescored: DataFrame, batch: int) -> None:
         ORDER_SCORES.upsert(rescored, target, batch)
         new = ORDER_SCORES.changed_in(spark, target, batch)
-        old = ORDER_SCORES.before(spark, target, batch, among=new)
-        moves = _seller_moves(new, old, order_sellers.join(new, "order_id", "semi"))
-        RATINGS.upsert(_moved_sums(RATINGS.before(spark, target, batch), moves), target, batch)
-
-    scores = _order_scores(read_arrivals(spark, reviews_dir, REVIEWS, pace))
-    return resumable_writer(scores, target, pace).outputMode("update").foreachBatch(revise).start()
+        its_orders = key_filter(new, "order_id")
+        old = ORDER_SCORES.before(spark, target, batch, its_orders)
+        moves = materialize(_seller_sums(_seller_moves(new, old, its_orders(order_sellers))))
+        so_far = RATINGS.before(spark, target, batch, key_filter(moves, "seller_id"))
+        RATINGS.upsert(_seller_sums(union_all([so_far, moves])), target, batch)
+
+    job = StreamingJob(spark, target, pace)
+    scores = (
+        job.arrivals(REVIEWS, reviews_dir, _scored_reviews)
+        .dropDuplicates([DIGEST])
+        .groupBy("order_id")
+        .agg(F.avg("review_score").cast(_SCORE).alias("score"))
+    )
+    return job.start(job.writer(scores).outputMode("update").foreachBatch(revise))
 
 
 def read_seller_ratings(spark: SparkSession, target: str) -> DataFrame:
@@ -62,18 +70,11 @@ def _order_sellers(fact: DataFrame, target: str) -> DataFrame:
     counts = having_values(fact, "seller_id").groupBy("order_id", "seller_id").count()
     if is_complete(fact.sparkSession, target, name):
         return read_table(fact.sparkSession, target, name, counts.schema)
-    return write_table(counts, target, name)
+    return write_table(counts.sortWithinPartitions("order_id"), target, name)
 
 
-def _order_scores(raw_reviews: DataFrame) -> DataFrame:
-    """Each order's mean score. Messages enter the state as digests, since some are very long."""
-    message = "review_comment_message"
-    scored = having_values(raw_reviews, "order_id", "review_score")
-    return (
-        dedupe_rows(scored.withColumn(message, F.sha2(message, 256)))
-        .groupBy("order_id")
-        .agg(F.avg("review_score").cast(_SCORE).alias("score"))
-    )
+def _scored_reviews(reviews: DataFrame) -> DataFrame:
+    return having_values(reviews[[DIGEST, "order_id", "review_score"]], "order_id", "review_score")
 
 
 def _seller_moves(new: DataFrame, old: DataFrame, order_sellers: DataFrame) -> DataFrame:
@@ -88,12 +89,6 @@ def _seller_moves(new: DataFrame, old: DataFrame, order_sellers: DataFrame) -> D
     )
 
 
-def _moved_sums(stored: DataFrame, moves: DataFrame) -> DataFrame:
-    sums = [name for name in stored.columns if name != "seller_id"]
-    return (
-        union_all([stored, moves.withColumn("has_moved", F.lit(True))])
-        .groupBy("seller_id")
-        .agg(*(F.sum(name).alias(name) for name in sums), F.bool_or("has_moved").alias("has_moved"))
-        .where("has_moved")
-        .drop("has_moved")
-    )
+def _seller_sums(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in parts.columns if name != "seller_id")
+    return parts.groupBy("seller_id").agg(*sums)

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from marketmill.operators.cleaning import stage
-from marketmill.sources.feeds import Feed
+from marketmill.sources.feeds import DIGEST, Feed
 from marketmill.sources.files import child
-from marketmill.streaming.arrivals import Pace, read_arrivals, resumable_writer
+from marketmill.streaming.arrivals import Pace, StreamingJob
 
 
 def start_staging(
     spark: SparkSession, feed: Feed, feed_dir: str, target: str, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Clean the files in `feed_dir` by the rules of the batch load."""
-    staged = stage(read_arrivals(spark, feed_dir, feed, pace), feed)
-    writer = resumable_writer(staged, target, pace).format("parquet")
-    return writer.start(child(target, feed.staging_table))
+) -> StreamingJob:
+    """Clean the files in `feed_dir` as the batch load does; undeclared columns stay as JSON."""
+    job = StreamingJob(spark, target, pace)
+    staged = job.arrivals(feed, feed_dir).dropDuplicates([DIGEST]).drop(DIGEST)
+    table = child(target, feed.staging_table)
+    return job.start(job.writer(staged).format("parquet").option("path", table))
 
 
 def read_staged(spark: SparkSession, feed: Feed, target: str) -> DataFrame:
-    """The rows of all finished batches."""
+    """The declared columns of the rows of all finished batches."""
     return spark.read.schema(feed.staged_schema).parquet(child(target, feed.staging_table))

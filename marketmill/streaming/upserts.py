@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +12,6 @@ from marketmill.operators.rows import union_all
 from marketmill.sources import files
 from marketmill.sources.tables import write_table
 
-BATCHES_PER_SNAPSHOT = 16
 _BATCH = "_batch"
 
 
@@ -20,10 +19,11 @@ _BATCH = "_batch"
 class UpsertTable:
     """A table with one row per key, which a stream updates once per batch.
 
-    A batch writes only its changed rows, and readers take each key's newest. Every
-    `BATCHES_PER_SNAPSHOT`-th batch writes all rows, which bounds what a read has to merge.
-    Batches take turns in a fixed ring of folders, which bounds the storage. A folder counts only
-    once its marker names the batch, so a batch that was stopped is invisible until it is redone.
+    Readers take each key's newest row from a few runs, each sorted by key. Runs are merged like
+    the carries of a binary counter: every second batch takes in the one before, every fourth the
+    three before, and so on. So of n batches a row is rewritten in at most log2(n), and as many
+    runs are ever read or kept. A run counts only once its marker names the batch, so a batch that
+    was stopped is invisible until it is redone.
     """
 
     name: str
@@ -41,35 +41,32 @@ class UpsertTable:
         return self.before(spark, target, latest + 1)
 
     def before(
-        self, spark: SparkSession, target: str, batch: int, among: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        target: str,
+        batch: int,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The rows as they stood before `batch`, even if that batch has been written already.
 
-        With `among`, only the keys that occur there are looked up.
+        `only` is a `key_filter`, which is applied before the runs are merged.
         """
-        versions = self._versions(spark, target, batch)
-        if among is not None:
-            versions = versions.join(among, list(self.keys), "semi")
-        return self._newest(versions).drop(_BATCH)
+        return self._newest(only(self._scan(spark, target, _runs_before(batch)))).drop(_BATCH)
 
     def upsert(self, changes: DataFrame, target: str, batch: int) -> None:
         """Insert or replace the rows of `changes`. Call it for every batch, also an empty one."""
         spark = changes.sparkSession
         rows = changes.withColumn(_BATCH, F.lit(batch).cast("bigint"))
-        if batch and batch % BATCHES_PER_SNAPSHOT == 0:
-            rows = self._newest(union_all([self._versions(spark, target, batch), rows]))
+        if absorbed := set(_runs_before(batch)) - set(_runs_before(batch + 1)):
+            rows = self._newest(union_all([self._scan(spark, target, absorbed), rows]))
         folder = files.child(target, self.name)
-        write_table(rows, folder, _slot(batch))
+        write_table(rows.sortWithinPartitions(*self.keys), folder, _slot(batch))
         files.write_marker(spark, files.child(folder, _slot(batch), _BATCH), str(batch))
 
     def changed_in(self, spark: SparkSession, target: str, batch: int) -> DataFrame:
         """The rows that `batch` inserted or replaced."""
         return self._scan(spark, target, [batch]).where(F.col(_BATCH) == batch).drop(_BATCH)
 
-    def _versions(self, spark: SparkSession, target: str, batch: int) -> DataFrame:
-        last_snapshot = max(0, batch - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
-        return self._scan(spark, target, range(last_snapshot, batch))
-
     def _scan(self, spark: SparkSession, target: str, batches: Iterable[int]) -> DataFrame:
         paths = (files.child(target, self.name, _slot(batch)) for batch in batches)
         return spark.read.schema(f"{self.schema}, {_BATCH} bigint").parquet(*paths)
@@ -79,5 +76,12 @@ class UpsertTable:
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
+def _runs_before(batch: int) -> list[int]:
+    """The batches that wrote the runs in force before `batch`: one per set bit of its number."""
+    return [(batch >> bit << bit) - 1 for bit in range(batch.bit_length()) if batch >> bit & 1]
+
+
 def _slot(batch: int) -> str:
-    return f"slot-{batch % (2 * BATCHES_PER_SNAPSHOT):02}"
+    """Runs of one length take turns in four folders, so a reader's run is not replaced at once."""
+    length = (batch + 1) & -(batch + 1)
+    return f"run-{length}-{batch // (2 * length) % 4}"

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from marketmill.checkpoints import materialize
 from marketmill.functions.fact import category, is_demand, purchase_date
 from marketmill.functions.numbers import MONEY_TOTAL
 from marketmill.functions.times import week_start
 from marketmill.marketplace import Marketplace
-from marketmill.operators.cleaning import dedupe_rows, stage
 from marketmill.operators.demand import VALUE, WEEK
+from marketmill.operators.joins import key_filter
 from marketmill.operators.model import item_gmv
 from marketmill.operators.rows import having_values
-from marketmill.sources.feeds import CUSTOMERS, ITEMS, ORDERS
+from marketmill.sources.feeds import CUSTOMERS, DIGEST, ITEMS, ORDERS
 from marketmill.sources.tables import write_table
-from marketmill.streaming.arrivals import Pace, read_arrivals, resumable_writer
+from marketmill.streaming.arrivals import Pace, StreamingJob
 from marketmill.streaming.upserts import UpsertTable
 
+ORDER_SHARDS = 8
 WEEKLY = UpsertTable(
     "weekly_category_gmv",
     f"{WEEK} date, category string, {VALUE} {MONEY_TOTAL}",
@@ -33,32 +34,39 @@ def start_weekly_demand(
     market: Marketplace,
     target: str,
     pace: Pace = Pace(),
-    order_shards: int = 4,
-) -> StreamingQuery:
+    order_shards: int = ORDER_SHARDS,
+) -> StreamingJob:
     """Follow both folders; `market` supplies customers, products and translations at the start.
 
     The join emits each pair of order and item once, whichever came first, and each batch adds
     its new pairs to the stored weeks. An order's items are salted over `order_shards` state
     partitions, each with its own copy of the order; keep that number for the life of `target`.
     """
-    orders = _dated_orders(read_arrivals(spark, orders_dir, ORDERS, pace), market, target)
-    items = dedupe_rows(read_arrivals(spark, items_dir, ITEMS, pace))
+    rows_per_id = having_values(market.staged(CUSTOMERS), "customer_id").groupBy("customer_id")
+    repeated_ids = rows_per_id.count().where("count > 1").sortWithinPartitions("customer_id")
+    ambiguous = write_table(repeated_ids, target, "ambiguous_customers")
+    categories = market.products().select("product_id", "product_category_name_english")
+    products = write_table(categories.sortWithinPartitions("product_id"), target, "categories")
+
+    job = StreamingJob(spark, target, pace)
+    orders = job.arrivals(ORDERS, orders_dir, lambda rows: _dated_orders(rows, ambiguous))
+    items = job.arrivals(
+        ITEMS, items_dir, lambda rows: rows.select(DIGEST, "order_id", "product_id", item_gmv())
+    )
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(order_shards - 1)))
-    own_shard = F.pmod(F.xxhash64(*items.columns), F.lit(order_shards)).cast("int").alias("shard")
-    sold = orders.withColumn("shard", every_shard).join(
-        items.select("order_id", own_shard, "product_id", item_gmv()), ["order_id", "shard"]
+    own_shard = F.pmod(F.hash(DIGEST), F.lit(order_shards))
+    sold = _first_copies(orders, every_shard).join(
+        _first_copies(items, own_shard), ["order_id", "shard"]
     )
-    categories = market.products().select("product_id", "product_category_name_english")
-    products = write_table(categories, target, "product_categories")
 
     def add_to_weeks(new_pairs: DataFrame, batch: int) -> None:
         added = _weekly_sums(new_pairs, products)
-        so_far = WEEKLY.before(new_pairs.sparkSession, target, batch)
+        so_far = WEEKLY.before(spark, target, batch)
         total = F.coalesce(F.col(VALUE) + F.col("added"), VALUE, "added").cast(MONEY_TOTAL)
         changed = added.join(so_far, WEEKLY.keys, "left").select(*WEEKLY.keys, total.alias(VALUE))
         WEEKLY.upsert(changed, target, batch)
 
-    return resumable_writer(sold, target, pace).foreachBatch(add_to_weeks).start()
+    return job.start(job.writer(sold).foreachBatch(add_to_weeks))
 
 
 def read_weekly_demand(spark: SparkSession, target: str) -> DataFrame:
@@ -66,28 +74,27 @@ def read_weekly_demand(spark: SparkSession, target: str) -> DataFrame:
     return WEEKLY.read(spark, target).withColumn(VALUE, F.col(VALUE).cast("double"))
 
 
-def _dated_orders(raw_orders: DataFrame, market: Marketplace, target: str) -> DataFrame:
+def _first_copies(arrivals: DataFrame, shard: Column) -> DataFrame:
+    return arrivals.dropDuplicates([DIGEST]).withColumn("shard", shard).drop(DIGEST)
+
+
+def _dated_orders(orders: DataFrame, ambiguous: DataFrame) -> DataFrame:
     """Orders that count as demand, with the number of `copies` that the fact would hold.
 
-    Customers matter only where an id has several rows, so each batch joins just those few ids.
+    Customers matter only where an id has several rows, so a batch looks up just those ids.
     """
-    rows_per_id = having_values(market.staged(CUSTOMERS), "customer_id").groupBy("customer_id")
-    ambiguous = write_table(rows_per_id.count().where("count > 1"), target, "ambiguous_customers")
-    copies = F.coalesce("count", F.lit(1)).alias("copies")
-    return (
-        stage(raw_orders, ORDERS)
-        .where(is_demand())
-        .join(ambiguous, "customer_id", "left")
-        .select("order_id", week_start(purchase_date()).alias(WEEK), copies)
-    )
+    week = week_start(purchase_date()).alias(WEEK)
+    dated = materialize(orders.where(is_demand()).select(DIGEST, "order_id", "customer_id", week))
+    counted = dated.join(key_filter(dated, "customer_id")(ambiguous), "customer_id", "left")
+    return counted.select(DIGEST, "order_id", WEEK, F.coalesce("count", F.lit(1)).alias("copies"))
 
 
 def _weekly_sums(sold: DataFrame, products: DataFrame) -> DataFrame:
     """GMV `added` per week and category. Summing per product first leaves no hot join key."""
+    added = F.sum(F.col("item_gmv_brl") * F.col("copies")).alias("added")
+    by_product = materialize(sold.groupBy(WEEK, "product_id").agg(added))
     return (
-        sold.groupBy(WEEK, "product_id")
-        .agg(F.sum(F.col("item_gmv_brl") * F.col("copies")).alias("added"))
-        .join(products, "product_id", "left")
+        by_product.join(key_filter(by_product, "product_id")(products), "product_id", "left")
         .groupBy(WEEK, category())
         .agg(F.sum("added").cast(MONEY_TOTAL).alias("added"))
     )

@@ -24,11 +24,11 @@ def deliveries(tmp_path):
 
 
 def test_merge(spark, command, deliveries, example_dir, tmp_path):
-    for load, folder in enumerate(deliveries, start=1):
-        command(f"merge --feed-dir {folder} --warehouse {tmp_path} --load {load}")
+    for job, folder in zip(["load", "merge"], deliveries):
+        command(f"{job} --feed-dir {folder} --warehouse {tmp_path}")
     assert_matches_sql(read_fact(spark, tmp_path), example_dir, "from $fact_orders")
     with pytest.raises(FileNotFoundError, match="no CSV feed"):
-        command(f"merge --feed-dir {tmp_path / 'nowhere'} --warehouse {tmp_path} --load 3")
+        command(f"merge --feed-dir {tmp_path / 'nowhere'} --warehouse {tmp_path}")
 
 
 def test_backfill(spark, command, deliveries, example_dir, tmp_path):

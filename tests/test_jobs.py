@@ -1,6 +1,8 @@
 """The load, the report jobs, the dashboard and the resumable refresh, from CSV files onwards."""
 
 import csv
+import shutil
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,20 +11,24 @@ import pytest
 from marketmill import Marketplace
 from marketmill.jobs import (
     business_reports,
+    charts,
     customer_reports,
     dashboard,
     forecast_reports,
+    named_reports,
     quarantine,
     refresh,
     warehouse,
 )
 from marketmill.jobs.outputs import control_totals
 from marketmill.operators import demand
-from marketmill.plans import forecasts, sql
+from marketmill.plans import forecasts, publishing, sql
 from marketmill.sources import feeds
+from marketmill.sources.reports import read_forecasts
 from marketmill.sources.tables import read_table
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, duck
+from tests.test_queries_against_sql import SORTED
 
 
 @pytest.fixture(scope="module")
@@ -41,14 +47,16 @@ def stop(*_):
 
 @pytest.mark.parametrize("table", warehouse.TABLES[len(feeds.FEEDS) :])
 def test_model_tables(spark, run, messy_dir, table):
-    assert_matches_sql(read_table(spark, run.warehouse, table), messy_dir, sql.statement(table))
+    stored = warehouse.read_stored(spark, run.warehouse, table)
+    assert_matches_sql(stored, messy_dir, sql.statement(table))
 
 
 def test_staging_tables(spark, run, messy):
     from_csv = Marketplace.from_folder(spark, run.feeds)
     for feed in feeds.FEEDS:
         expected = messy.staged(feed).collect()
-        assert_same_rows(read_table(spark, run.warehouse, feed.staging_table).collect(), expected)
+        stored = warehouse.read_stored(spark, run.warehouse, feed.staging_table)
+        assert_same_rows(stored.collect(), expected)
         assert_same_rows(from_csv.staged(feed).collect(), expected)
 
 
@@ -172,3 +180,68 @@ def test_accepted_and_quarantined_rows_make_up_the_feed(spark, run, messy, tmp_p
     assert set_aside.select("reason").distinct().count() == 5
     together = accepted.unionByName(set_aside.drop("reason"))
     assert_same_rows(together.collect(), messy.raw(feeds.ORDERS).distinct().collect())
+
+
+def test_a_short_leader_stops_the_forecast_summary(spark, example_dir):
+    with pytest.raises(demand.ShortSeriesError):
+        forecasts.forecast_summary(spark, example_dir)
+
+
+@pytest.mark.parametrize("name", named_reports.NAMED_REPORTS)
+def test_the_stored_fact_answers_a_named_report(spark, run, messy_dir, name):
+    answer = named_reports.answer(spark, run.warehouse, name)
+    assert_matches_sql(answer, messy_dir, sql.statement(name), name in SORTED)
+
+
+def test_totals_of_the_named_reports(spark, messy_dir):
+    expected = []
+    for name, report in named_reports.NAMED_REPORTS.items():
+        rows = duck(messy_dir, sql.statement(name))
+        count, total = rows.aggregate(f"count(*), sum({report.control_column or 'null'})::double").fetchone()
+        expected.append((name, count, ",".join(rows.columns), total))
+    assert_same_rows(publishing.warehouse_named_query(spark, messy_dir).collect(), expected)
+
+
+def test_a_question_names_what_is_missing(spark, run, tmp_path, command, capsys):
+    command(f"query top_categories_by_gmv --warehouse {run.warehouse}")
+    assert "kites" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="gmv_cube"):
+        command(f"query gmv_cube --warehouse {run.warehouse}")
+    with pytest.raises(FileNotFoundError, match="fact_orders"):
+        named_reports.answer(spark, tmp_path, "order_level")
+
+
+def test_a_period_reads_only_its_months(spark, run, messy_dir, tmp_path):
+    for path in Path(shutil.copytree(run.warehouse / "fact_orders", tmp_path / "fact_orders")).glob("*/*.parquet"):
+        if path.parent.name[-7:] not in ("2023-07", "2023-08"):
+            path.write_text("unreadable on purpose")
+    period = warehouse.read_period(spark, tmp_path, datetime(2023, 7, 9, 12), datetime(2023, 9, 1))
+    within = "order_purchase_timestamp between '2023-07-09 12:00:00' and '2023-08-31 23:59:59'"
+    assert_matches_sql(period, messy_dir, f"from $fact_orders where {within}")
+    assert not period.isEmpty()
+    assert warehouse.read_period(spark, tmp_path, datetime(1990, 1, 1), datetime(1991, 1, 1)).isEmpty()
+
+
+def test_forecast_page(spark, run, tmp_path, command):
+    saved = run.reports / "forecast"
+    rows = read_forecasts(spark, saved).orderBy("category", "week_start").collect()
+    keys = sorted({row.category_key for row in rows})
+    errors = sorted(row[::-1] for row in forecast_reports.METRICS.read(spark, saved).collect())
+    for option, key in [("", keys[0]), *((f"--category-key {k}", k) for k in (keys[-1], "none"))]:
+        command(f"forecast-page --forecast-dir {saved} --output-dir {tmp_path} {option}")
+        page = charts.read_forecast_page(spark, tmp_path).orderBy("position").collect()
+        accuracy, choices, chosen = (
+            [row for row in page if row.panel == name] for name in ("accuracy", "choices", "forecast")
+        )
+        assert [(row.mape_pct, row.category) for row in accuracy] == errors
+        assert [(row.position, row.category_key) for row in choices] == list(enumerate(keys, 1))
+        assert [row[-3:] for row in chosen] == [row[-3:] for row in rows if row.category_key == key]
+
+
+def test_charts_of_missing_reports_are_empty(spark, tmp_path, command, caplog):
+    charts.save_forecast_page(spark, tmp_path / "nowhere", tmp_path)
+    assert charts.read_forecast_page(spark, tmp_path).isEmpty()
+    command(f"trend-lines --business-dir {tmp_path / 'nowhere'} --output-dir {tmp_path}")
+    lines = charts.TREND_LINES.read(spark, tmp_path).collect()
+    assert [row[1:] for row in lines] == [(0, *[None] * 7)] * 2
+    assert "forecasts" in caplog.text and "delivery_time_vs_rating" in caplog.text

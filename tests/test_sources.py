@@ -7,13 +7,17 @@ from datetime import date
 from decimal import Decimal
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from py4j.clientserver import JavaClient
 from pyspark.sql import functions as F
 
 from marketmill import Marketplace
 from marketmill.sources import feeds, files, reports, tables
-from marketmill.sources import csv as csv_source
 from marketmill.sources.csv import MISSING_TOKENS, read_csv_feed
+from marketmill.streaming.payment_totals import read_payment_totals, start_payment_totals
+from marketmill.streaming.staging import read_staged, start_staging
 from tests.comparing import assert_same_rows
 
 # Made up to trip CSV readers.
@@ -38,8 +42,8 @@ def test_feed_text_is_unchanged(spark, tmp_path, line_end):
     assert_same_rows(read_csv_feed(spark, tmp_path, FEED).collect(), rows)
 
 
-@pytest.mark.parametrize("split_above", [10, 10**9])
-def test_random_text_survives_as_a_feed_and_as_a_report(spark, tmp_path, monkeypatch, split_above):
+@pytest.mark.parametrize("block_bytes", ["20011", "1g"])
+def test_random_text_survives_as_a_feed_and_as_a_report(spark, tmp_path, settings, block_bytes):
     dice = random.Random(4)
 
     def text():
@@ -48,8 +52,8 @@ def test_random_text_survives_as_a_feed_and_as_a_report(spark, tmp_path, monkeyp
 
     rows = [(text(), text()) for _ in range(20_000)]
     write(tmp_path / "category_translation.csv", [HEADER, *rows])
-    monkeypatch.setattr(csv_source, "SPLIT_ABOVE_BYTES", split_above)
-    reports.save_report(read_csv_feed(spark, tmp_path, FEED), tmp_path, "report")
+    with settings({"spark.sql.files.maxPartitionBytes": block_bytes}):
+        reports.save_report(read_csv_feed(spark, tmp_path, FEED), tmp_path, "report")
     assert_same_rows(reports.read_report(spark, tmp_path, "report", FEED.schema).collect(), rows)
 
 
@@ -72,11 +76,47 @@ def test_columns_are_found_by_name_and_extras_pass_through(spark, tmp_path):
     assert_same_rows(payments.collect(), expected)
 
 
-def test_an_undeclared_column_keeps_two_payments_apart(spark, tmp_path):
-    header = ["order_id", "attempt", "payment_installments", "payment_value"]
-    write(tmp_path / "order_payments.csv", [header, *(("o1", n, 1, "5.00") for n in (1, 2, 2))])
-    totals = Marketplace.from_folder(spark, tmp_path).payment_totals()
-    assert_same_rows(totals.collect(), [("o1", 10, 2, 2, 1)])
+def payment_totals(spark, folder, way, deliveries):
+    """The totals of some files of payments, each a dict of columns, read in one of four ways."""
+    arrivals = folder / ("order_payments.csv" if "csv" in way else "raw_order_payments.parquet")
+    arrivals.mkdir()
+    for number, columns in enumerate(deliveries):
+        if "csv" in way:
+            write(arrivals / f"{number}.csv", [columns, *zip(*columns.values())])
+        else:
+            pq.write_table(pa.table(columns), arrivals / f"{number}.parquet")
+    if "stream" not in way:
+        return Marketplace.from_folder(spark, folder).payment_totals().collect()
+    start_payment_totals(spark, arrivals, folder / "target").wait()
+    return read_payment_totals(spark, folder / "target").collect()
+
+
+@pytest.mark.parametrize("way", ["csv", "parquet", "csv stream", "parquet stream"])
+def test_an_undeclared_column_keeps_two_payments_apart(spark, tmp_path, way):
+    payment = {"order_id": ["o1"], "payment_installments": [1], "payment_value": [Decimal("5.00")]}
+    deliveries = [payment, *({**payment, "attempt": [attempt]} for attempt in (2, 2))]
+    assert_same_rows(payment_totals(spark, tmp_path, way, deliveries), [("o1", 10, 2, 2, 1)])
+
+
+@pytest.mark.parametrize("way", ["csv", "parquet", "csv stream", "parquet stream"])
+def test_a_missing_required_column_is_named_by_every_reader(spark, tmp_path, way):
+    with pytest.raises(Exception, match=r"lacks the columns \['payment_value'\]"):
+        payment_totals(spark, tmp_path, way, [{"order_id": ["o1"], "payment_installments": [1]}])
+
+
+def test_thousands_of_files_are_read_without_a_call_for_each(spark, tmp_path, monkeypatch):
+    for number in range(2000):
+        rows = [HEADER, (number, "x")] if number % 2 else [HEADER[::-1], ("x", number)]
+        write(tmp_path / "category_translation.csv" / f"{number}.csv", rows)
+    send, calls = JavaClient.send_command, []
+
+    def count_and_send(client, command, *arguments, **options):
+        calls.append(command.startswith("c\n"))
+        return send(client, command, *arguments, **options)
+
+    monkeypatch.setattr(JavaClient, "send_command", count_and_send)
+    assert_same_rows(read_csv_feed(spark, tmp_path, FEED).collect(), [(str(n), "x") for n in range(2000)])
+    assert 0 < sum(calls) < 2000
 
 
 def test_each_file_of_a_feed_has_its_own_header(spark, tmp_path):
@@ -92,9 +132,8 @@ def test_each_file_of_a_feed_has_its_own_header(spark, tmp_path):
 
 
 @pytest.fixture
-def small_blocks(settings, monkeypatch):
-    """Treat any file as large, and cut it into blocks that start in the middle of records."""
-    monkeypatch.setattr(csv_source, "SPLIT_ABOVE_BYTES", 10)
+def small_blocks(settings):
+    """Cut files into blocks that start in the middle of records."""
     with settings(
         {
             "spark.sql.files.maxPartitionBytes": "997",
@@ -116,13 +155,53 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, texts, line_end):
     assert_same_rows((row[:2] for row in feed), rows)
 
 
-@pytest.mark.usefixtures("small_blocks")
-def test_stray_quotes_in_a_large_file_are_an_error(spark, tmp_path):
+@pytest.fixture(params=["one block", "many blocks", "gzip", "stream"])
+def read_body(request, spark, tmp_path, settings):
+    """A function that puts a header before some text, and reads that in one of four ways."""
+    folder, target = tmp_path / "category_translation.csv", tmp_path / "target"
+    folder.mkdir()
+
+    def read(body):
+        content = f"{','.join(HEADER)}\n{body}".encode()
+        if request.param == "gzip":
+            (folder / "delivered.csv.gz").write_bytes(gzip.compress(content))
+        else:
+            (folder / "delivered.csv").write_bytes(content)
+        if request.param == "stream":
+            start_staging(spark, FEED, folder, target).wait()
+            return read_staged(spark, FEED, target).collect()
+        return read_csv_feed(spark, tmp_path, FEED).collect()
+
+    with settings({"spark.sql.files.maxPartitionBytes": 10**9 if request.param == "one block" else 7}):
+        yield read
+
+
+@pytest.mark.parametrize("breaks", [{}, {'e,"1\r\n\n""\n,2"\r\n': ("e", '1\r\n\n"\n,2')}])
+def test_the_same_bytes_give_the_same_rows(read_body, breaks):
+    # Made up to trip CSV readers.
+    records = {
+        'a,12" ruler\n': ("a", '12" ruler'),
+        **breaks,
+        'b,"x\r"\r\n': ("b", "x\r"),
+        "c,d\r\n\r\n": ("c", "d"),
+        "short\n": ("short", None),
+        '7" disc,"last"': ('7" disc', "last"),
+    }
+    assert_same_rows(read_body("".join(records)), records.values())
+
+
+@pytest.mark.parametrize(
+    ("body", "problem"),
     # Made up, and malformed on purpose.
-    lines = [",".join(HEADER), 'a,12" ruler', "b,c", 'd,7" disc']
-    (tmp_path / "category_translation.csv").write_text("\n".join(lines))
-    with pytest.raises(Exception, match="Badly quoted"):
-        read_csv_feed(spark, tmp_path, FEED).collect()
+    [
+        ('a,"open\nb,c\nd,e\nf,g\n', "Badly quoted"),
+        ('a,"closed" early\n', "Badly quoted"),
+        ("a,b\na,b,c\n", "Surplus"),
+    ],
+)
+def test_the_same_bytes_give_the_same_error(read_body, body, problem):
+    with pytest.raises(Exception, match=f"{problem}.*delivered.csv"):
+        read_body(body)
 
 
 def test_missing_folder_feed_or_column_is_named(spark, tmp_path):

@@ -1,16 +1,17 @@
 """Streams end at the batch result, across batches, restarts and replays."""
 
 import csv
+import re
 from functools import partial
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from marketmill.plans import sql
 from marketmill.sources import feeds
 from marketmill.streaming import upserts
 from marketmill.streaming.arrivals import Pace
-from marketmill.streaming.customer_activity import read_customer_activity
+from marketmill.streaming.customer_activity import read_customer_activity, sightings
 from marketmill.streaming.following import STREAMS, follow_feeds
 from marketmill.streaming.payment_totals import read_payment_totals
 from marketmill.streaming.seller_ratings import read_seller_ratings
@@ -18,6 +19,7 @@ from marketmill.streaming.staging import read_staged, start_staging
 from marketmill.streaming.weekly_demand import read_weekly_demand
 from tests import made_up
 from tests.comparing import assert_matches_sql
+from tests.test_scaling import AS_IF_LARGE, largest_task_share, plan_of
 
 ROWS = made_up.messy_feeds()
 FILES = 4
@@ -45,23 +47,23 @@ def deliver(folder, streamed, numbers):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_survives_a_crash(spark, messy_dir, tmp_path, monkeypatch, name):
+def test_stream_survives_a_crash(spark, messy_dir, tmp_path, name):
     streamed, read, expected = CASES[name]
     target, pace = tmp_path / "target", Pace(files_per_batch=1)
-    monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
     for feed in set(feeds.FEEDS) - set(streamed):
         made_up.write_parquet(tmp_path / feeds.parquet_name(feed), feed, ROWS[feed])
 
     deliver(tmp_path, streamed, [0, 1])
-    follow_feeds(spark, name, tmp_path, target, pace).awaitTermination()
-    # As after a crash: batch 1 has been written, but the stream does not know it.
-    for commit in (target / "checkpoint" / "commits").glob("*1*"):
+    follow_feeds(spark, name, tmp_path, target, pace).wait()
+    # As after a crash: batch 1 has been written, but neither step knows it.
+    for commit in target.glob("checkpoint*/commits/*1*"):
         commit.unlink()
     deliver(tmp_path, streamed, [2, 3])
     resumed = follow_feeds(spark, name, tmp_path, target, pace)
-    resumed.awaitTermination()
+    resumed.wait()
 
-    assert [progress.batchId for progress in resumed.recentProgress] == [1, 2, 3]
+    for query in resumed.queries:
+        assert [progress.batchId for progress in query.recentProgress][:3] == [1, 2, 3]
     assert_matches_sql(read(spark, target=target), messy_dir, sql.statement(expected))
 
 
@@ -70,11 +72,11 @@ def test_a_running_stream_picks_up_new_files(spark, messy_dir, tmp_path):
     target, pace = tmp_path / "target", Pace(interval="100 milliseconds")
     stream = follow_feeds(spark, "payment_totals", tmp_path, target, pace)
     try:
-        stream.processAllAvailable()
+        stream.catch_up()
         deliver(tmp_path / "next", [feeds.PAYMENTS], [1, 2, 3])
         for path in (tmp_path / "next").glob("*/*"):
             path.rename(tmp_path / path.parent.name / path.name)
-        stream.processAllAvailable()
+        stream.catch_up()
     finally:
         stream.stop()
     totals = read_payment_totals(spark, target)
@@ -91,18 +93,48 @@ def test_csv_arrivals_are_read_by_their_header(spark, messy_dir, tmp_path, quoti
             writer = csv.DictWriter(file, columns, quoting=quoting)
             writer.writeheader()
             writer.writerows(rows)
-        start_staging(spark, feeds.REVIEWS, folder, target).awaitTermination()
+        start_staging(spark, feeds.REVIEWS, folder, target).wait()
 
-    for half in (0, 1):
-        deliver_and_run(f"{half}.csv", sorted(feeds.REVIEWS.declared), rows[half::2])
+    for half, columns in enumerate([sorted(feeds.REVIEWS.declared), feeds.REVIEWS.declared]):
+        deliver_and_run(f"part [{half}] 100%.csv", columns, rows[half::2])
     staged = read_staged(spark, feeds.REVIEWS, target)
     assert_matches_sql(staged, messy_dir, "from $fill_missing_text")
-    with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
-        deliver_and_run("other-order.csv", list(feeds.REVIEWS.declared), rows)
 
 
-def test_upserts_keep_the_newest_row_in_bounded_storage(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
+def test_copies_of_a_hot_row_are_merged_before_they_reach_the_state(spark, tmp_path):
+    payments = [{"order_id": f"o{max(number, 1000)}"} for number in range(3000)]
+    path = tmp_path / feeds.parquet_name(feeds.PAYMENTS) / "0.parquet"
+    made_up.write_parquet(path, feeds.PAYMENTS, payments)
+    job = follow_feeds(spark, "payment_totals", tmp_path, tmp_path / "target")
+    job.wait()
+    assert [progress.numInputRows for progress in job.queries[-1].recentProgress] == [2000]
+
+
+@pytest.mark.parametrize(("orders", "cut"), [(5, "PushedFilters: .*In"), (500, "Broadcast.*LeftSemi")])
+def test_a_batch_shuffles_only_its_own_buyers(spark, messy, settings, orders, cut):
+    batch = messy.staged(feeds.ORDERS).limit(orders)
+    buyers = messy.raw(feeds.CUSTOMERS).select("customer_id", "customer_unique_id")
+    with settings({**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(sightings(batch, buyers))
+    (stage_that_scans,) = (part for part in plan.split("Exchange hash") if "FileScan" in part)
+    assert re.search(cut, stage_that_scans)
+
+
+def test_a_buyer_with_a_third_of_a_batch_is_spread_over_tasks(spark, settings):
+    customer = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).cast("string")
+    orders = spark.range(60_000, numPartitions=16).select(
+        F.md5(F.col("id").cast("string")).alias("order_id"),
+        customer.alias("customer_id"),
+        F.lit("2024-01-01").cast("timestamp_ntz").alias("order_purchase_timestamp"),
+    )
+    buyers = spark.range(60_000).selectExpr("string(id) customer_id", "id customer_unique_id")
+    with settings(AS_IF_LARGE):
+        seen = sightings(orders, buyers)
+        assert len(seen.collect()) == 100_000
+        assert "skew=true" in plan_of(seen) and largest_task_share(seen) < 0.1
+
+
+def test_upserts_keep_the_newest_row_in_bounded_storage(spark, tmp_path):
     table = upserts.UpsertTable("counts", "name string, value bigint", keys=["name"])
     failing = spark.sql("select 'a' as name, bigint(raise_error('stopped')) as value")
     expected = {}
@@ -116,4 +148,14 @@ def test_upserts_keep_the_newest_row_in_bounded_storage(spark, tmp_path, monkeyp
         assert dict(table.before(spark, tmp_path, batch).collect()) == expected
         expected.update(dict.fromkeys(names, batch))
     assert dict(table.read(spark, tmp_path).collect()) == expected
-    assert len(list((tmp_path / "counts").iterdir())) == 4
+    assert len(list((tmp_path / "counts").iterdir())) <= 4 * (batch + 1).bit_length()
+
+
+def test_upserts_rewrite_a_row_only_a_logarithmic_number_of_times():
+    rewritten = 0
+    for batch in range(1024):
+        newest, older, *_ = [*upserts._runs_before(batch + 1), -1]
+        rewritten += newest - older
+        assert upserts._slot(batch) not in map(upserts._slot, upserts._runs_before(batch))
+    assert rewritten == 1024 * 6
+    assert len(set(map(upserts._slot, range(1024)))) <= 4 * 10
