@@ -72,7 +72,7 @@ def first_homes(staged: Mapping[Feed, DataFrame], load: int) -> DataFrame:
     """The home that each order id of a load gets, if it has none yet."""
     month = month_label(purchase_date()).alias(HOME)
     sightings = union_all(
-        staged[feed].select("order_id", month) if feed is feeds.ORDERS else staged[feed][["order_id"]]
+        staged[feed].select("order_id", *([month] if feed is feeds.ORDERS else []))
         for feed in ORDER_FEEDS
     )
     home = F.coalesce(F.min(HOME), F.lit(f"{UNDATED}-{load}"))

@@ -13,7 +13,17 @@ from marketmill.checkpoints import materialize
 from marketmill.concurrency import run_together
 from marketmill.functions.numbers import DEFAULT_USD_RATE, MONEY
 from marketmill.jobs import layout
-from marketmill.jobs.layout import AUDIT, FACT, HOME, ITEMS, LOAD, MONTH, PAYMENTS, PRODUCTS, REVIEWS
+from marketmill.jobs.layout import (
+    AUDIT,
+    FACT,
+    HOME,
+    ITEMS,
+    LOAD,
+    MONTH,
+    PAYMENTS,
+    PRODUCTS,
+    REVIEWS,
+)
 from marketmill.operators import cleaning, model, quality
 from marketmill.operators.joins import join_with_nulls
 from marketmill.operators.rows import union_all

@@ -121,7 +121,8 @@ class Marketplace:
         matter only through the few customer ids that have several rows.
         """
         lines = self.items().groupBy("order_id", "product_category_name_english").count()
-        buyers = self.staged(feeds.CUSTOMERS).groupBy("customer_id").agg(F.count("*").alias("buyers"))
+        by_id = self.staged(feeds.CUSTOMERS).groupBy("customer_id")
+        buyers = by_id.agg(F.count("*").alias("buyers"))
         orders = self.staged(feeds.ORDERS).select(*feeds.ORDERS.declared)
         return (
             lookup(lookup(orders, buyers.where("buyers > 1"), "customer_id"), lines, "order_id")

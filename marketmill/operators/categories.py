@@ -120,7 +120,8 @@ def category_cross_sell(fact: DataFrame) -> DataFrame:
         .select(PERSON, "order_id", category(), purchase_date())
         .distinct()
     )
-    spans = lines.groupBy(PERSON, "category").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    first, last = F.min(day).alias("first"), F.max(day).alias("last")
+    spans = lines.groupBy(PERSON, "category").agg(first, last)
     both = (
         _pairs(spans, [PERSON], F.struct("category", "first", "last"))
         .groupBy(*_PAIR)

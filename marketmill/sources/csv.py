@@ -113,7 +113,7 @@ def _column_names(header: str) -> list[str]:
     """The names in a header line; a blank or repeated one is replaced by its position."""
     names = next(csv.reader([header]), [])
     folded = [name.lower() for name in names]
-    return [name if name and folded[n] not in folded[:n] else f"_c{n}" for n, name in enumerate(names)]
+    return [f"_c{n}" if folded[n] in ["", *folded[:n]] else name for n, name in enumerate(names)]
 
 
 def _typed_columns(layouts: list[list[str]], layout: Column, feed: Feed) -> list[Column]:

@@ -41,7 +41,9 @@ def join_broken_lines(lines: DataFrame) -> DataFrame:
     enters = F.col("enters_quoted")
     is_open = F.when(enters, F.col("stays")).otherwise(F.col("opens"))
     placed = (
-        _compose(_with_moves(lines).join(_block_entries(lines), ["file", "block"], "left"), in_block)
+        _with_moves(lines)
+        .join(_block_entries(lines), ["file", "block"], "left")
+        .transform(_compose, in_block)
         .withColumn("is_open", is_open)
         .withColumn("begins", ~F.coalesce(F.lag("is_open").over(in_block), enters, F.lit(False)))
         .withColumn("number", F.count_if("begins").over(in_block))
@@ -109,7 +111,8 @@ def _compose(moves: DataFrame, so_far: WindowSpec) -> DataFrame:
     """
     opens, stays, flipped = F.col("opens"), F.col("stays"), F.col("flipped")
     settled = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(so_far)
-    return moves.withColumn("flipped", F.count_if(opens & ~stays).over(so_far) % 2 == 1).withColumns(
+    flips = F.count_if(opens & ~stays).over(so_far)
+    return moves.withColumn("flipped", flips % 2 == 1).withColumns(
         {
             "opens": F.coalesce(settled, F.lit(False)) != flipped,
             "stays": F.coalesce(settled, F.lit(True)) != flipped,

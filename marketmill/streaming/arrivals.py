@@ -109,7 +109,8 @@ class StreamingJob:
         return reader.load(folder, source, schema, recursiveFileLookup=True)
 
     def _writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", files.child(self._target, checkpoint))
+        location = files.child(self._target, checkpoint)
+        writer = rows.writeStream.option("checkpointLocation", location)
         if self._pace.interval:
             return writer.trigger(processingTime=self._pace.interval)
         return writer.trigger(availableNow=True)

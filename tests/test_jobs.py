@@ -197,7 +197,8 @@ def test_totals_of_the_named_reports(spark, messy_dir):
     expected = []
     for name, report in named_reports.NAMED_REPORTS.items():
         rows = duck(messy_dir, sql.statement(name))
-        count, total = rows.aggregate(f"count(*), sum({report.control_column or 'null'})::double").fetchone()
+        sums = f"count(*), sum({report.control_column or 'null'})::double"
+        count, total = rows.aggregate(sums).fetchone()
         expected.append((name, count, ",".join(rows.columns), total))
     assert_same_rows(publishing.warehouse_named_query(spark, messy_dir).collect(), expected)
 
@@ -212,14 +213,16 @@ def test_a_question_names_what_is_missing(spark, run, tmp_path, command, capsys)
 
 
 def test_a_period_reads_only_its_months(spark, run, messy_dir, tmp_path):
-    for path in Path(shutil.copytree(run.warehouse / "fact_orders", tmp_path / "fact_orders")).glob("*/*.parquet"):
+    shutil.copytree(run.warehouse / "fact_orders", tmp_path / "fact_orders")
+    for path in tmp_path.rglob("*.parquet"):
         if path.parent.name[-7:] not in ("2023-07", "2023-08"):
             path.write_text("unreadable on purpose")
     period = warehouse.read_period(spark, tmp_path, datetime(2023, 7, 9, 12), datetime(2023, 9, 1))
     within = "order_purchase_timestamp between '2023-07-09 12:00:00' and '2023-08-31 23:59:59'"
     assert_matches_sql(period, messy_dir, f"from $fact_orders where {within}")
     assert not period.isEmpty()
-    assert warehouse.read_period(spark, tmp_path, datetime(1990, 1, 1), datetime(1991, 1, 1)).isEmpty()
+    long_ago = datetime(1990, 1, 1), datetime(1991, 1, 1)
+    assert warehouse.read_period(spark, tmp_path, *long_ago).isEmpty()
 
 
 def test_forecast_page(spark, run, tmp_path, command):
@@ -231,7 +234,8 @@ def test_forecast_page(spark, run, tmp_path, command):
         command(f"forecast-page --forecast-dir {saved} --output-dir {tmp_path} {option}")
         page = charts.read_forecast_page(spark, tmp_path).orderBy("position").collect()
         accuracy, choices, chosen = (
-            [row for row in page if row.panel == name] for name in ("accuracy", "choices", "forecast")
+            [row for row in page if row.panel == name]
+            for name in ("accuracy", "choices", "forecast")
         )
         assert [(row.mape_pct, row.category) for row in accuracy] == errors
         assert [(row.position, row.category_key) for row in choices] == list(enumerate(keys, 1))

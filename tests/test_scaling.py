@@ -55,7 +55,7 @@ def test_a_parent_with_a_third_of_all_children_is_split(spark, settings):
         assert largest_task_share(split_join(parents, children)) < 0.1
 
 
-def test_an_order_with_a_third_of_all_items_needs_no_split_in_category_counts(spark, messy, settings):
+def test_an_order_with_a_third_of_all_items_is_small_in_category_counts(spark, messy, settings):
     order_id = F.concat(F.lit("o"), F.col("key") % 900).alias("order_id")
     items = with_hot_key(spark, 7).select(
         order_id, F.col("v").alias("order_item_id"), F.expr("'p' || pmod(v, 60) as product_id")

@@ -115,7 +115,8 @@ def test_thousands_of_files_are_read_without_a_call_for_each(spark, tmp_path, mo
         return send(client, command, *arguments, **options)
 
     monkeypatch.setattr(JavaClient, "send_command", count_and_send)
-    assert_same_rows(read_csv_feed(spark, tmp_path, FEED).collect(), [(str(n), "x") for n in range(2000)])
+    rows = read_csv_feed(spark, tmp_path, FEED).collect()
+    assert_same_rows(rows, [(str(number), "x") for number in range(2000)])
     assert 0 < sum(calls) < 2000
 
 
@@ -172,7 +173,8 @@ def read_body(request, spark, tmp_path, settings):
             return read_staged(spark, FEED, target).collect()
         return read_csv_feed(spark, tmp_path, FEED).collect()
 
-    with settings({"spark.sql.files.maxPartitionBytes": 10**9 if request.param == "one block" else 7}):
+    block_bytes = 10**9 if request.param == "one block" else 7
+    with settings({"spark.sql.files.maxPartitionBytes": block_bytes}):
         yield read
 
 

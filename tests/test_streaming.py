@@ -110,7 +110,9 @@ def test_copies_of_a_hot_row_are_merged_before_they_reach_the_state(spark, tmp_p
     assert [progress.numInputRows for progress in job.queries[-1].recentProgress] == [2000]
 
 
-@pytest.mark.parametrize(("orders", "cut"), [(5, "PushedFilters: .*In"), (500, "Broadcast.*LeftSemi")])
+@pytest.mark.parametrize(
+    ("orders", "cut"), [(5, "PushedFilters: .*In"), (500, "Broadcast.*LeftSemi")]
+)
 def test_a_batch_shuffles_only_its_own_buyers(spark, messy, settings, orders, cut):
     batch = messy.staged(feeds.ORDERS).limit(orders)
     buyers = messy.raw(feeds.CUSTOMERS).select("customer_id", "customer_unique_id")
