@@ -61,7 +61,9 @@ def near_duplicates(
     )
     near = found.groupBy(F.col("a").alias("node")).agg(F.sum("near").alias("near"))
     summary = (
-        nodes.select("node", "digest").join(near, "node").join(smallest_labels(nodes, found), "node")
+        nodes.select("node", "digest")
+        .join(near, "node")
+        .join(smallest_labels(nodes, found), "node")
     )
     component = F.coalesce("component", "vec_id")
     return lookup(rows, summary, "digest").select(

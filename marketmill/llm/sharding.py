@@ -81,7 +81,8 @@ def assign_shards(rows: DataFrame, shards: int, size: str, group: str, order: st
     )
     firsts = placed.groupBy("shard").agg(F.min("position").alias("first"))
     slot = F.col("position") - F.col("first")
-    return unwrap(placed.join(F.broadcast(firsts), "shard"), {"shard": F.col("shard"), "slot": slot})
+    slotted = placed.join(F.broadcast(firsts), "shard")
+    return unwrap(slotted, {"shard": F.col("shard"), "slot": slot})
 
 
 class _Axis:

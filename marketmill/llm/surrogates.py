@@ -29,7 +29,7 @@ def assign(entities: DataFrame, key: bytes) -> DataFrame:
     """
     given = F.create_map(*(F.lit(name) for pair in _permute_names(key).items() for name in pair))
     kind, identity, surrogate = F.col("kind"), F.col("identity"), F.col("surrogate")
-    state = entities.select(kind, identity, F.when(kind == "name", given[identity]).alias("surrogate"))
+    state = entities.withColumn("surrogate", F.when(kind == "name", given[identity]))
     real = entities.select(kind, F.lower(identity).alias("surrogate"))
     settled = []
     for attempt in count():

@@ -51,7 +51,8 @@ def test_drops_what_a_table_of_all_lines_would(spark, settings, rows, rule, batc
         }
     ):
         deduped = line_dedup.dedup_lines(corpus(spark, rows), rule).checkpoint()
-    assert bag(deduped, "doc_id", "text", "n_lines", "n_dropped") == Counter(plain_dedup(rows, rule))
+    expected = Counter(plain_dedup(rows, rule))
+    assert bag(deduped, "doc_id", "text", "n_lines", "n_dropped") == expected
     corpora.assert_carries_other_columns(deduped)
 
 

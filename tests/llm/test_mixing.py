@@ -81,7 +81,9 @@ def test_every_block_goes_to_one_shard_and_shards_are_even(spark, shards):
     assert {counts[shard] for shard in range(shards)} <= {1301 // shards, 1301 // shards + 1}
 
 
-@pytest.mark.parametrize("population, marked, draws", [(20, 7, 9), (50, 48, 25), (4000, 1300, 2000)])
+@pytest.mark.parametrize(
+    "population, marked, draws", [(20, 7, 9), (50, 48, 25), (4000, 1300, 2000)]
+)
 def test_draws_follow_the_hypergeometric_law(spark, population, marked, draws):
     numbers = (F.lit(number).cast("long") for number in (population, marked, draws))
     seen = bag(spark.range(20_000), hypergeometric.hypergeometric(*numbers, F.col("id")))

@@ -74,10 +74,12 @@ def test_sequences_give_back_the_ids_of_every_document(spark, monkeypatch, name)
     tokenizer, expected = Tokenizer.from_file(path), Counter()
     for doc_id, text in rows:
         ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, 1)
-        expected.update((doc_id, at // 256, at, ids[at : at + 256]) for at in range(0, len(ids), 256))
+        for piece, start in enumerate(range(0, len(ids), 256)):
+            expected[doc_id, piece, start, ids[start : start + 256]] += 1
 
     packed = packing.pack(tokens.token_pieces(corpus(spark, rows), path, 256, 1), 256).cache()
-    built = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in packing.sequences(packed).collect()}
+    sequences = packing.sequences(packed).collect()
+    built = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences}
     found = Counter(
         (r.doc_id, r.piece, r.start, tuple(built[r.sequence_id][r.offset : r.offset + r.length]))
         for r in packed.collect()
@@ -88,7 +90,7 @@ def test_sequences_give_back_the_ids_of_every_document(spark, monkeypatch, name)
 
 
 def test_the_packing_does_not_depend_on_partitions(spark):
-    pieces = spark.range(3000).selectExpr("id as position", "if(id < 1000, 7, id % 64 + 1) as length")
+    pieces = spark.range(3000).selectExpr("id position", "if(id < 1000, 7, id % 64 + 1) length")
     one, other = (packing.pack(pieces.repartition(n), 64) for n in (1, 9))
     assert bag(one, "*") == bag(other, "*")
 

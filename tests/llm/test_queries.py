@@ -40,7 +40,12 @@ def test_query_matches_its_sql_despite_losses(spark, small_dir, executor_losses,
 
 @pytest.mark.parametrize(
     "query",
-    [queries.balanced_shards, queries.line_quality, queries.source_mix, queries.pseudonymized_texts],
+    [
+        queries.balanced_shards,
+        queries.line_quality,
+        queries.source_mix,
+        queries.pseudonymized_texts,
+    ],
 )
 def test_query_has_a_row_per_document_without_python_tasks(spark, small_dir, monkeypatch, query):
     monkeypatch.delattr(DataFrame, "rdd")

@@ -12,7 +12,10 @@ def best_capacity(sizes, shards):
     """By dynamic programming over all places of the last cut."""
     ends = best = list(accumulate(sizes, initial=0))
     for _ in range(shards - 1):
-        best = [min(max(best[c], ends[n] - ends[c]) for c in range(n + 1)) for n in range(len(ends))]
+        best = [
+            min(max(best[cut], end - ends[cut]) for cut in range(n + 1))
+            for n, end in enumerate(ends)
+        ]
     return best[-1]
 
 
@@ -27,7 +30,9 @@ def by_shard(placed):
 @pytest.mark.parametrize(
     "shards, groups, hot_rows", [(8, 150, 0), (40, 150, 0), (5, 100, 90), (1, 9, 0), (8, 3, 0)]
 )
-def test_the_largest_shard_is_as_small_as_any_cuts_allow(spark, monkeypatch, shards, groups, hot_rows):
+def test_the_largest_shard_is_as_small_as_any_cuts_allow(
+    spark, monkeypatch, shards, groups, hot_rows
+):
     monkeypatch.setattr(sharding, "PAGE_BYTES", 256)
     monkeypatch.setattr(sharding, "_REMEMBERED_EDGES", 100)
     draw = random.Random(shards)

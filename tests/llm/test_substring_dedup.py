@@ -69,7 +69,8 @@ def test_keeps_the_layout_and_reports_spans(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short"), (2, "too short")]])
 def test_no_windows(spark, rows):
-    assert bag(substring_dedup.remove_repeats(corpus(spark, rows)), "doc_id", "text") == Counter(rows)
+    cleaned = substring_dedup.remove_repeats(corpus(spark, rows))
+    assert bag(cleaned, "doc_id", "text") == Counter(rows)
 
 
 @given(OWNED_SEQUENCES, OWNED_SEQUENCES)
