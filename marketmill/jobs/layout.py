@@ -6,14 +6,14 @@
   of that load if the month is unknown. All its rows lie in that partition of the order-keyed
   tables, and the narrow table `order_homes` says which it is.
 - The fact is partitioned by purchase month.
-- A receipt names the last load and how far it has come.
+- A receipt names the last load and how far it has come. Merges only add marker files to it, so
+  that no stop can leave it half written.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,7 @@ MONTH = "order_month"
 UNDATED = "undated"
 BOOKKEEPING = (feeds.DIGEST, LOAD, HOME, MONTH)
 FIRST_LOAD = 1
+_STAGED, _MODELLED = "_staged-", "_modelled-"
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,10 @@ class Receipt:
         text = files.read_marker(spark, _receipt_path(warehouse))
         if not text:
             raise RuntimeError(f"No load has finished in {warehouse}")
-        return cls(**json.loads(text))
+        markers = files.list_names(spark, files.child(warehouse, HOMES))
+        loads = (int(name.removeprefix(_STAGED)) for name in markers if name.startswith(_STAGED))
+        load = max(loads, default=FIRST_LOAD)
+        return cls(load, float(text), load == FIRST_LOAD or f"{_MODELLED}{load}" in markers)
 
     @staticmethod
     def withdraw(spark: SparkSession, warehouse: str) -> None:
@@ -64,8 +68,12 @@ class Receipt:
         files.write_marker(spark, _receipt_path(warehouse))
 
     def write(self, spark: SparkSession, warehouse: str) -> None:
-        """Replace the warehouse's receipt."""
-        files.write_marker(spark, _receipt_path(warehouse), json.dumps(asdict(self)))
+        """Record this state in the warehouse."""
+        if self.load == FIRST_LOAD:
+            files.write_marker(spark, _receipt_path(warehouse), str(self.usd_rate))
+        else:
+            state = _MODELLED if self.is_modelled else _STAGED
+            files.write_marker(spark, files.child(warehouse, HOMES, f"{state}{self.load}"))
 
 
 def first_homes(staged: Mapping[Feed, DataFrame], load: int) -> DataFrame:
