@@ -17,6 +17,7 @@ from marketmill.llm.rows import ROW_KEY, row_key, stored, unwrap, wrapped
 from marketmill.llm.text import or_empty
 from marketmill.operators.joins import lookup
 
+_SEPARATORS_MATTER = ("secret", "email", "ip_address")
 _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 _NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
@@ -40,8 +41,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     The same `key` and corpus give the same result. Anyone who can read the query plans or the
     checkpoint folder can learn the key or the real values, so both need the corpus's protection.
 
-    Null, empty and clean texts stay as they are. Ids may be null or repeat, repeated rows get equal
-    results, and no rows give no rows.
+    Null, empty and clean texts stay as they are, and long ones are searched to their end. Ids may
+    be null or repeat, repeated rows get equal results, and no rows give no rows. Other columns are
+    carried along, but for an `entities`, which is replaced.
     """
     if not key:
         raise ValueError("Surrogates need a secret key")
@@ -90,7 +92,7 @@ def mentions(docs: DataFrame) -> DataFrame:
     body_length = F.length(mention) - F.length("head") - F.length("tail")
     identity = (
         F.when(kind == "secret", body)
-        .when(kind.isin("email", "ip_address"), F.lower(body))
+        .when(kind.isin(*_SEPARATORS_MATTER), F.lower(body))
         .otherwise(F.lower(F.regexp_replace(body, f"[^{_LETTER_OR_DIGIT}]", "")))
     )
     return (
@@ -112,26 +114,22 @@ def _mention_pattern(names: Column) -> Column:
 
 
 def _formatted() -> Column:
-    """The `surrogate` with the case and the separators of the mention's `body`."""
-    body, surrogate = F.col("body"), F.col("surrogate")
-
-    def state(written: Column, unused: Column) -> Column:
-        return F.struct(written.alias("written"), unused.alias("unused"))
-
-    def copy_format(so_far: Column, character: Column) -> Column:
-        written, unused = so_far["written"], so_far["unused"]
-        new = F.left(unused, F.lit(1))
-        cased = F.when(character == F.lower(character), new).otherwise(F.upper(new))
-        return F.when(
-            character.rlike(_LETTER_OR_DIGIT),
-            state(F.concat(written, cased), F.substr(unused, F.lit(2))),
-        ).otherwise(state(F.concat(written, character), unused))
-
-    in_format = F.aggregate(
-        F.split(body, ""),
-        state(F.lit(""), F.regexp_replace(surrogate, f"[^{_LETTER_OR_DIGIT}]", "")),
-        copy_format,
-        lambda end: F.concat(end["written"], end["unused"]),
+    """The `surrogate` with the separators and the case of the mention's `body`."""
+    kind, body, surrogate = F.col("kind"), F.col("body"), F.col("surrogate")
+
+    def in_place_of(character: Column, at: Column) -> Column:
+        used = F.regexp_count(F.left(body, at), F.lit(_LETTER_OR_DIGIT))
+        wanted = F.when(at + 1 < F.length(body), 1).otherwise(F.length(surrogate))
+        own = F.substr(surrogate, used + 1, wanted)
+        return F.when(character.rlike(_LETTER_OR_DIGIT), own).otherwise(character)
+
+    def in_case_of(old: Column, new: Column) -> Column:
+        return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
+    characters = F.when(kind.isin(*_SEPARATORS_MATTER), F.split(surrogate, "")).otherwise(
+        F.transform(F.split(body, ""), in_place_of)
     )
     as_name = F.when(body == F.upper(body), F.upper(surrogate)).otherwise(F.initcap(surrogate))
-    return F.when(F.col("kind") == "name", as_name).otherwise(in_format)
+    return F.when(kind == "name", as_name).otherwise(
+        F.array_join(F.zip_with(F.split(body, ""), characters, in_case_of), "")
+    )
