@@ -47,7 +47,8 @@ def dedup_lines(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """Every row of `docs` with its shared lines taken out of `text`, `n_lines` and `n_dropped`.
 
     A null text is one empty line and stays null. Rows that share an id, null included, count as
-    one document, and a null id is the last choice to keep a line. No rows give no rows.
+    one document, and a null id is the last choice to keep a line. Texts and lines may have any
+    length. Other columns are carried along unless a result has their name; no rows give no rows.
     """
     original = text.or_empty("row.text")
     n_breaks = F.octet_length(original) - F.octet_length(F.replace(original, F.lit("\n")))

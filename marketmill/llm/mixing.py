@@ -71,7 +71,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     half a document. The plan depends only on the rows and the recipe.
 
     A null source is a source of its own. Texts without words, null among them, are never drawn.
-    Ids may be null or repeat, every row counts, and no rows give no rows.
+    Ids may be null or repeat, every row counts, and no rows give no rows. A long text is drawn
+    whole or not at all. Other columns only tell rows apart, and the row key breaks ties.
     """
     size = text.occurrences("text", text.WORD).alias("size")
     sizes = stored(docs.select(row_key(docs), "source", size), "mix-sizes")

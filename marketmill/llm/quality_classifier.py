@@ -40,7 +40,7 @@ def classify(docs: DataFrame, trusted: DataFrame, cutoff: Cutoff = Cutoff()) ->
 
     A document at its threshold is kept, and so is one whose language has none. One without words,
     null among them, never is. Ids play no part, repeated rows get equal results, and no rows give
-    no rows.
+    no rows. A long text is scored whole, and other columns only tell rows apart.
     """
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(_HELD_OUT_ONE_IN)) == 0
     model = language_model.train(trusted.where(~is_held_out))

@@ -88,7 +88,8 @@ def clean_lines(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
       no more than `limits.lost_percent` of `word_chars` are lost.
 
     A null text counts as empty and is not kept. Rows are judged alone and whole, whatever their
-    id or length, so repeated rows get equal results and an empty table gives an empty table.
+    id or length, so repeated rows get equal results and an empty table gives an empty table. A
+    document exactly at a limit is kept. An input column with the name of a result is replaced.
     """
     measured = docs.select(
         wrapped(docs),

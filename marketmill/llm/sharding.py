@@ -29,7 +29,8 @@ def shard_documents(docs: DataFrame, shards: int, *carried: Column) -> DataFrame
 
     Returns `doc_id`, `size` (UTF-8 bytes plus 1), the `carried` expressions, `shard` and `slot`.
     Null texts have size 1 and form one group. Null ids come last, and repeated rows each get a
-    slot. A group is never split, so a very large one sets the capacity.
+    slot. A group is never split, so a very large one, or one very long text, sets the capacity.
+    Other columns play no part, whatever their names, and no rows give no rows.
     """
     measured = docs.select(
         "doc_id",

@@ -38,7 +38,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     `component_id` is the smallest id that links of at most `max_distance` bits lead to, and
     `is_first` marks the row that has it. Texts without words, null among them, have fingerprint 0
     and link like any other. Null ids come last; rows that share an id are not linked by that.
-    Repeated rows get equal results, and no rows give no rows.
+    Every shingle of a long text votes, and a tied bit is 0. Repeated rows get equal results, other
+    columns only tell rows apart, and no rows give no rows.
     """
     if shingle_words < 1 or not 0 <= max_distance < 32:
         raise ValueError("Shingles need a word, and the distance must be from 0 to 31 bits")

@@ -32,7 +32,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
 
     A document is its text's ids followed by `end_id`, and only one that exceeds `max_length` is
     cut. `ids` holds little-endian unsigned 32-bit numbers. A null or empty text is the end id
-    alone. Ids may be null or repeat, and every row is a document of its own.
+    alone. Ids may be null or repeat, and every row is a document of its own. Other columns are
+    ignored, and no rows give no rows.
 
     `tokenizer_path` names a `tokenizers` JSON file, which only the submitting machine must have.
     """
