@@ -43,8 +43,9 @@ class LanguageModel:
         """
         pages = materialize(_pages(texts, self.literal_letters))
         asked = ngram_pages.page_grams(pages, self.order)
+        priced = self.probabilities(stored(asked.select("lang", "gram").distinct(), "ngrams"))
         answers = (
-            asked.join(self.probabilities(asked.select("lang", "gram").distinct()), ["lang", "gram"])
+            asked.join(stored(priced, "ngram-probabilities"), ["lang", "gram"])
             .groupBy("page")
             .agg(F.sort_array(F.collect_list(F.struct("slot", F.log("p").alias("p")))).alias("all"))
             .select("page", F.col("all.p").alias("log_probabilities"))
@@ -56,25 +57,32 @@ class LanguageModel:
 
     def probabilities(self, grams: DataFrame) -> DataFrame:
         """Add `p`, the probability of its last symbol, to each distinct `lang` and `gram`."""
-        terms = (
-            grams.select("lang", F.col("gram").alias("whole"))
-            .withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(self.order))))
-            .withColumn("gram", F.expr("substring_index(whole, ' ', -`order`)"))
-            .withColumn("context", _context())
-            .join(self.grams, ["lang", "order", "gram"], "left")
-            .join(self.contexts, ["lang", "order", "context"], "left")
-            .fillna({"share": 0.0, "backoff": 1.0})
-        )
-        p = F.aggregate(
-            F.sort_array(F.collect_list(F.struct("order", "share", "backoff"))),
-            F.lit(0.0),
-            lambda lower, term: term["share"] + term["backoff"] * lower,
+        return self._interpolate(grams, self.order)
+
+    def _interpolate(self, grams: DataFrame, order: int) -> DataFrame:
+        """Each distinct shorter n-gram is looked up once, for all longer ones that end in it."""
+        shares, backoffs = (
+            table.where(F.col("order") == order).drop("order")
+            for table in (self.grams, self.contexts)
         )
-        return terms.groupBy("lang", F.col("whole").alias("gram")).agg(p.alias("p"))
+        p = F.coalesce("share", F.lit(0.0))
+        terms = grams.join(shares, ["lang", "gram"], "left")
+        if order:
+            suffix = F.substring_index("gram", " ", 1 - order)
+            suffixes = grams.select("lang", suffix.alias("gram")).distinct()
+            lower = self._interpolate(suffixes, order - 1)
+            p += F.coalesce("backoff", F.lit(1.0)) * F.col("p")
+            terms = (
+                terms.withColumn("context", F.substring_index("gram", " ", order - 1))
+                .join(backoffs, ["lang", "context"], "left")
+                .withColumn("suffix", suffix)
+                .join(lower.withColumnRenamed("gram", "suffix"), ["lang", "suffix"], "left")
+            )
+        return terms.select("lang", "gram", p.alias("p"))
 
 
 def train(docs: DataFrame, order: int = 3, literal_letters: int = 3) -> LanguageModel:
-    """Estimate a model from every `text` of `docs`, by `lang`; see `ngram_pages` for its symbols."""
+    """Estimate a model per `lang` from every `text`; see `ngram_pages` for its symbols."""
     if order < 1:
         raise ValueError(f"Cannot train a model of order {order}")
     pages = _pages(docs.select(F.lit(0).alias("key"), "lang", "text"), literal_letters)
@@ -84,15 +92,13 @@ def train(docs: DataFrame, order: int = 3, literal_letters: int = 3) -> Language
     discounted = counts.join(levels, level).withColumns(
         {"discount": F.col("discounts")[F.least(count, F.lit(3)) - 1], "context": _context()}
     )
-    contexts = discounted.groupBy(*context).agg(
-        F.sum(count).alias("total"), (F.sum("discount") / F.sum(count)).alias("backoff")
-    )
+    sums = (F.sum(count).alias("total"), (F.sum("discount") / F.sum(count)).alias("backoff"))
+    contexts = stored(discounted.groupBy(*context).agg(*sums), "ngram-contexts")
     share = (count - F.col("discount")) / F.col("total")
     seen = discounted.join(contexts, context).select(*level, "gram", share.alias("share"))
-    uniform = levels.where(F.col("order") == 1).select(
-        "lang", F.lit(0).alias("order"), F.lit("").alias("gram"), (1 / (F.col("n") + 1)).alias("share")
-    )
-    return LanguageModel(union_all([seen, uniform]), contexts.drop("total"), order, literal_letters)
+    uniform = levels.where("`order` = 1").select("lang", F.lit(0), F.lit(""), 1 / (F.col("n") + 1))
+    grams = stored(seen.union(uniform), "ngram-shares")
+    return LanguageModel(grams, contexts.drop("total"), order, literal_letters)
 
 
 def _pages(texts: DataFrame, literal_letters: int) -> DataFrame:

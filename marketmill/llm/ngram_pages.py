@@ -17,15 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
-from marketmill.llm.batches import bounds_of, ranges, split_words, text_portions
+from marketmill.llm.batches import split_words, text_portions
 
 # Marks that no word can be mistaken for, as they are white space.
-START, END, REPEAT = "\t", "\n", "\r"
+START, END, REPEAT = _MARKS = "\t", "\n", "\r"
 # Runs of small or caseless letters, of capitals and of digits, and what stands for them in a shape.
 _SHAPES = ((r"[\p{Ll}\p{Lo}\p{Lm}\pM]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\pN+", "0"))
-_PAGE = "langs array<string>, lengths array<long>, alphabet array<string>, symbols binary"
+_PAGE = "langs array<string>, alphabet array<string>, n_symbols long, symbols binary"
 _GRAMS = "page long, slot int, lang string, gram string, count long"
-PAGE_BYTES = 2**23
+PAGE_BYTES = 2**25
+_PORTION_BYTES = 2**23
 
 
 def pages(texts: DataFrame, literal_letters: int) -> DataFrame:
@@ -48,25 +49,33 @@ def page_scores(priced_pages: DataFrame, order: int) -> DataFrame:
 
 def _pack(batches: Iterator[pa.RecordBatch], literal_letters: int) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, PAGE_BYTES):
-        vocabulary, codes, bounds = split_words(batch["text"])
-        spellings = _spell(vocabulary.cast(pa.string()), literal_letters)
-        alphabet = pa.concat_arrays([pa.array([START, END, REPEAT]), spellings]).dictionary_encode()
-        numbers = alphabet.indices.to_numpy().astype(np.min_scalar_type(len(alphabet.dictionary)))
-        is_repeat = np.append(np.diff(codes, prepend=-1) == 0, False)
-        is_repeat[bounds] = False
-        symbols = np.where(is_repeat[:-1], numbers[2], numbers[3:][codes])
-        ended = np.insert(symbols, bounds[1:], numbers[1])
+        alphabet, parts = pa.array(_MARKS), []
+        for portion in text_portions([batch], _PORTION_BYTES):
+            alphabet, symbols = _symbols(portion["text"], alphabet, literal_letters)
+            parts.append(symbols)
         yield pa.record_batch(
             {
                 "langs": _one_list(batch["lang"]),
-                "lengths": _one_list(pa.array(np.diff(bounds) + 1)),
-                "alphabet": _one_list(alphabet.dictionary),
-                "symbols": [pa.compress(ended.tobytes(), "zstd", asbytes=True)],
+                "alphabet": _one_list(alphabet),
+                "n_symbols": [sum(map(len, parts))],
+                "symbols": [pa.compress(np.concatenate(parts).tobytes(), "zstd", asbytes=True)],
                 "keys": _one_list(batch["key"]),
             }
         )
 
 
+def _symbols(texts: pa.Array, known: pa.Array, literal_letters: int) -> tuple[pa.Array, np.ndarray]:
+    """The `known` alphabet extended for these texts, and their symbols, with an end after each."""
+    vocabulary, codes, bounds = split_words(texts)
+    spellings = _spell(vocabulary.cast(pa.string()), literal_letters)
+    encoded = pa.concat_arrays([known, spellings]).dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
+    is_repeat = np.append(np.diff(codes, prepend=-1) == 0, False)
+    is_repeat[bounds] = False
+    symbols = np.where(is_repeat[:-1], _MARKS.index(REPEAT), numbers[len(known) :][codes])
+    return encoded.dictionary, np.insert(symbols, bounds[1:], _MARKS.index(END))
+
+
 def _spell(words: pa.Array, literal_letters: int) -> pa.Array:
     is_plain = pc.and_(pc.utf8_is_alpha(words), pc.equal(pc.utf8_lower(words), words))
     shapes = words.filter(pc.invert(is_plain))
@@ -84,16 +93,22 @@ class _Page:
     """A page unpacked. Each symbol ends one n-gram, and equal n-grams share their slot."""
 
     def __init__(self, row: pa.StructScalar, order: int):
-        self.row, self.lengths = row, row["lengths"].values.to_numpy()
-        self.alphabet, self.langs = row["alphabet"].values, row["langs"].values
-        self.bounds = bounds_of(self.lengths)
+        self.row, self.alphabet, self.langs = row, row["alphabet"].values, row["langs"].values
         width = np.min_scalar_type(len(self.alphabet))
-        packed = pa.decompress(row["symbols"].as_buffer(), self.bounds[-1] * width.itemsize, "zstd")
-        self.padded = np.insert(np.frombuffer(packed, width), self.bounds[:-1].repeat(order - 1), 0)
-        self.gram_starts = ranges(bounds_of(self.lengths + order - 1)[:-1], self.lengths)
+        size = row["n_symbols"].as_py() * width.itemsize
+        symbols = np.frombuffer(pa.decompress(row["symbols"].as_buffer(), size, "zstd"), width)
+        self.bounds = np.append(0, np.flatnonzero(symbols == _MARKS.index(END)) + 1)
+        self.lengths = np.diff(self.bounds)
+
+        # Column k holds the symbol that stands k places before each symbol of a text.
+        self.columns = [symbols]
+        while len(self.columns) < order:
+            self.columns.append(np.roll(self.columns[-1], 1))
+            self.columns[-1][self.bounds[:-1]] = _MARKS.index(START)
         self.slots = self.langs.dictionary_encode().indices.to_numpy().repeat(self.lengths)
-        for step in range(order):
-            keys = self.slots * np.int64(len(self.alphabet)) + self.padded[step:][self.gram_starts]
+        for column in self.columns:
+            keys = self.slots * np.int64(len(self.alphabet))
+            keys += column
             self.slots = pa.array(keys).dictionary_encode().indices.to_numpy()
 
 
@@ -104,10 +119,9 @@ def _unpack(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[_Page]:
 def _list_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for page in _unpack(batches, order):
         counts = np.bincount(page.slots)
-        example = np.empty(len(counts), np.int64)
-        example[page.slots] = np.arange(len(page.slots))
-        starts = page.gram_starts[example]
-        symbols = [page.alphabet.take(page.padded[starts + step]) for step in range(order)]
+        example = np.empty(len(counts), np.int32)
+        example[page.slots] = np.arange(len(page.slots), dtype=np.int32)
+        symbols = [page.alphabet.take(column[example]) for column in page.columns[::-1]]
         yield pa.record_batch(
             {
                 "page": pa.repeat(page.row["page"], len(counts)),
