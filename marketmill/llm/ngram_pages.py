@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
 
-from marketmill.llm.batches import split_words, text_portions
+from marketmill.llm.batches import bounds_of, portions, split_words, text_portions
 
 # Marks that no word can be mistaken for, as they are white space.
 START, END, REPEAT = _MARKS = "\t", "\n", "\r"
@@ -26,7 +26,8 @@ _SHAPES = ((r"[\p{Ll}\p{Lo}\p{Lm}\pM]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\pN
 _PAGE = "langs array<string>, alphabet array<string>, n_symbols long, symbols binary"
 _GRAMS = "page long, slot int, lang string, gram string, count long"
 PAGE_BYTES = 2**25
-_PORTION_BYTES = 2**23
+_PORTION_BYTES = 2**22
+_SYMBOLS_PER_STEP = 2**19
 
 
 def pages(texts: DataFrame, literal_letters: int) -> DataFrame:
@@ -93,23 +94,38 @@ class _Page:
     """A page unpacked. Each symbol ends one n-gram, and equal n-grams share their slot."""
 
     def __init__(self, row: pa.StructScalar, order: int):
-        self.row, self.alphabet, self.langs = row, row["alphabet"].values, row["langs"].values
+        self.row, self.alphabet = row, row["alphabet"].values
+        self.langs = row["langs"].values.dictionary_encode()
         width = np.min_scalar_type(len(self.alphabet))
         size = row["n_symbols"].as_py() * width.itemsize
-        symbols = np.frombuffer(pa.decompress(row["symbols"].as_buffer(), size, "zstd"), width)
-        self.bounds = np.append(0, np.flatnonzero(symbols == _MARKS.index(END)) + 1)
-        self.lengths = np.diff(self.bounds)
-
-        # Column k holds the symbol that stands k places before each symbol of a text.
-        self.columns = [symbols]
-        while len(self.columns) < order:
-            self.columns.append(np.roll(self.columns[-1], 1))
-            self.columns[-1][self.bounds[:-1]] = _MARKS.index(START)
-        self.slots = self.langs.dictionary_encode().indices.to_numpy().repeat(self.lengths)
-        for column in self.columns:
-            keys = self.slots * np.int64(len(self.alphabet))
-            keys += column
-            self.slots = pa.array(keys).dictionary_encode().indices.to_numpy()
+        self.symbols = np.frombuffer(pa.decompress(row["symbols"].as_buffer(), size, "zstd"), width)
+        self.bounds = np.append(0, np.flatnonzero(self.symbols == _MARKS.index(END)) + 1)
+        # One row per slot so far: the numbers of a language and of the symbols.
+        cell = np.promote_types(width, np.min_scalar_type(len(self.langs.dictionary)))
+        self.grams = np.empty((0, 1 + order), cell)
+
+    def slots(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For a few texts at a time: the slot of every symbol, and where each text starts."""
+        lengths, langs = np.diff(self.bounds), self.langs.indices.to_numpy()
+        for start, end in portions(lengths, _SYMBOLS_PER_STEP):
+            firsts, known = bounds_of(lengths[start:end])[:-1], len(self.grams)
+            columns = [self.symbols[self.bounds[start] : self.bounds[end]]]
+            while len(columns) < self.grams.shape[1] - 1:
+                columns.insert(0, np.roll(columns[0], 1))
+                columns[0][firsts] = _MARKS.index(START)
+            columns.insert(0, langs[start:end].astype(self.grams.dtype).repeat(lengths[start:end]))
+            self.grams, slots = _distinct_rows(np.vstack([self.grams, np.column_stack(columns)]))
+            yield slots[known:], firsts
+
+
+def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows in order of first appearance, and which of them each row is."""
+    row_type = pa.binary(matrix[0].nbytes)
+    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
+    encoded, width = rows.dictionary_encode(), matrix.shape[1]
+    _, content = encoded.dictionary.buffers()
+    distinct = np.frombuffer(content, matrix.dtype, len(encoded.dictionary) * width)
+    return distinct.reshape(-1, width), encoded.indices.to_numpy()
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[_Page]:
@@ -118,16 +134,17 @@ def _unpack(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[_Page]:
 
 def _list_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for page in _unpack(batches, order):
-        counts = np.bincount(page.slots)
-        example = np.empty(len(counts), np.int32)
-        example[page.slots] = np.arange(len(page.slots), dtype=np.int32)
-        symbols = [page.alphabet.take(column[example]) for column in page.columns[::-1]]
+        counts = np.zeros(0, np.int64)
+        for slots, _ in page.slots():
+            counts = np.pad(counts, (0, len(page.grams) - len(counts)))
+            counts += np.bincount(slots, minlength=len(counts))
+        lang, *symbols = np.ascontiguousarray(page.grams.T)
         yield pa.record_batch(
             {
                 "page": pa.repeat(page.row["page"], len(counts)),
                 "slot": np.arange(len(counts), dtype=np.int32),
-                "lang": page.langs.take(np.searchsorted(page.bounds, example, side="right") - 1),
-                "gram": pc.binary_join_element_wise(*symbols, " "),
+                "lang": page.langs.dictionary.take(lang),
+                "gram": pc.binary_join_element_wise(*map(page.alphabet.take, symbols), " "),
                 "count": counts,
             }
         )
@@ -136,11 +153,11 @@ def _list_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Re
 def _sum_scores(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for page in _unpack(batches, order):
         by_slot = page.row["log_probabilities"].values.to_numpy(zero_copy_only=False)
-        sums = np.add.reduceat(by_slot[page.slots], page.bounds[:-1])
+        sums = np.concatenate([np.add.reduceat(by_slot[slots], at) for slots, at in page.slots()])
         yield pa.record_batch(
             {
-                "lang": page.langs,
-                "n_symbols": page.lengths,
+                "lang": page.row["langs"].values,
+                "n_symbols": np.diff(page.bounds),
                 "log_probability": pa.array(sums, mask=np.isnan(sums)),
                 "key": page.row["keys"].values,
             }
