@@ -198,7 +198,7 @@ def test_totals_of_the_named_reports(spark, messy_dir):
     for name, report in named_reports.NAMED_REPORTS.items():
         rows = duck(messy_dir, sql.statement(name))
         sums = f"count(*), sum({report.control_column or 'null'})::double"
-        count, total = rows.aggregate(sums).fetchone()
+        ((count, total),) = rows.aggregate(sums).fetchall()
         expected.append((name, count, ",".join(rows.columns), total))
     assert_same_rows(publishing.warehouse_named_query(spark, messy_dir).collect(), expected)
 
