@@ -58,8 +58,8 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> Dat
     Other columns follow as text, since they can tell two records apart.
     """
     lines = records.read_lines(spark, list(map(files.exact_pattern, paths)))
-    survey = materialize(_survey(lines, feed))
-    layouts = survey.groupBy("header").agg(F.min("file"), F.bool_or("has_breaks")).collect()
+    outline = materialize(_outline(lines, feed))
+    layouts = outline.groupBy("header").agg(F.min("file"), F.bool_or("has_breaks")).collect()
     headers = sorted(header for header, _, _ in layouts)
     for header, file, _ in layouts:
         feed.require_columns(_column_names(header), file)
@@ -70,14 +70,15 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> Dat
         if len(headers) == 1:
             return rows.withColumn("layout", F.lit(0))
         number = (F.array_position(F.lit(headers), F.col("header")) - 1).cast("int")
-        return rows.join(F.broadcast(survey.select("file", number.alias("layout"))), "file")
+        return rows.join(F.broadcast(outline.select("file", number.alias("layout"))), "file")
 
     layout = F.col("layout")
     if any(has_breaks for _, _, has_breaks in layouts):
         body = with_layout(records.join_broken_lines(lines))
     else:
         # A scan does not say which line is first, so all that equal it go and the others return.
-        echoes = survey.select("file", F.explode(F.array_repeat("header", "echoes")).alias("value"))
+        copies = F.explode(F.array_repeat("header", "echoes")).alias("value")
+        echoes = outline.select("file", copies)
         others = with_layout(lines.select("file", "value"))
         body = others.where(F.col("value") != F.lit(headers)[layout]).union(with_layout(echoes))
     names = list(map(_column_names, headers))
@@ -85,7 +86,7 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> Dat
     return split.select(_typed_columns(names, layout, feed))
 
 
-def _survey(lines: DataFrame, feed: Feed) -> DataFrame:
+def _outline(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per file: its `header`, how many later lines are `echoes` of it, and if it `has_breaks`.
 
     Only lines that name a required column are told apart, so a task reports a few rows per file.
