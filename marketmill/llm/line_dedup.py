@@ -23,7 +23,7 @@ from marketmill.operators.joins import lookup
 
 _HASH = ["high", "low"]
 _PLACE = ["precedence", "text_hash", "position"]
-_VERDICTS = (
+_DECISIONS = (
     "high long, low long, precedence long, text_hash long, position int,"
     " is_settled boolean, is_witness boolean"
 )
@@ -80,12 +80,12 @@ def keep_bitmaps(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
         .repartitionByRange(*_HASH, *_PLACE)
         .sortWithinPartitions(*_HASH, *_PLACE)
     )
-    streamed = ordered.mapInArrow(partial(_stream_runs, min_docs=rule.min_docs), _VERDICTS)
-    verdicts = stored(streamed, "line-verdicts")
+    streamed = ordered.mapInArrow(partial(_stream_runs, min_docs=rule.min_docs), _DECISIONS)
+    decisions = stored(streamed, "line-decisions")
     dropped = (
-        verdicts.where("is_settled")
+        decisions.where("is_settled")
         .select(*_PLACE)
-        .unionByName(_settle_split_runs(verdicts.where("not is_settled"), rule.min_docs))
+        .unionByName(_settle_split_runs(decisions.where("not is_settled"), rule.min_docs))
     )
     return (
         dropped.groupBy(

@@ -79,16 +79,8 @@ def mentions(docs: DataFrame) -> DataFrame:
 
     mention, kind, body = F.col("mention"), F.col("kind"), F.col("body")
     kinds = (F.when(mention.rlike(f"^(?:{k.pattern})$"), name) for name, k in KINDS.items())
-    heads, tails = (
-        F.coalesce(
-            *(F.when(kind == name, F.regexp_extract(mention, end, 0)) for name, end in ends),
-            F.lit(""),
-        )
-        for ends in (
-            [(name, f"^{k.head}") for name, k in KINDS.items() if k.head],
-            [(name, f"{k.tail}$") for name, k in KINDS.items() if k.tail],
-        )
-    )
+    heads = _by_kind({name: f"^{k.head}" for name, k in KINDS.items() if k.head})
+    tails = _by_kind({name: f"{k.tail}$" for name, k in KINDS.items() if k.tail})
     body_length = F.length(mention) - F.length("head") - F.length("tail")
     identity = (
         F.when(kind == "secret", body)
@@ -105,6 +97,15 @@ def mentions(docs: DataFrame) -> DataFrame:
     )
 
 
+def _by_kind(patterns: dict[str, str]) -> Column:
+    """What the pattern of its kind matches in a `mention`; nothing for other kinds."""
+    parts = (
+        F.when(F.col("kind") == kind, F.regexp_extract("mention", pattern, 0))
+        for kind, pattern in patterns.items()
+    )
+    return F.coalesce(*parts, F.lit(""))
+
+
 def _mention_pattern(names: Column) -> Column:
     """Matches every structured mention, and the words of one document's names."""
     structured = F.lit("|".join(kind.pattern for kind in KINDS.values()))

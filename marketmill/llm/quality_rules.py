@@ -132,12 +132,12 @@ def _sift(lines: Column, limits: Limits) -> Column:
             ),
         )
 
-    def judge(line: Column) -> Column:
+    def with_rule(line: Column) -> Column:
         trimmed = F.btrim(line, F.lit(text.WHITE_SPACE))
         rule = text.let(trimmed, lambda content: _failed_rule(content, limits))
         return F.struct(line.alias("line"), rule.alias("rule"))
 
-    return text.let(F.transform(lines, judge), results)
+    return text.let(F.transform(lines, with_rule), results)
 
 
 def _failed_rule(line: Column, limits: Limits) -> Column:

@@ -70,7 +70,7 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text measures, the lines that the rules take from it, and its verdict."""
+    """Every document's text measures, the lines that the rules remove, and whether it stays."""
     return quality_rules.clean_lines(read(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
@@ -125,7 +125,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's perplexity under a model of the trusted ones, and its verdict."""
+    """Every document's perplexity under a model of the trusted ones, and whether it stays."""
     docs = read(spark, data_dir, "documents")
     return quality_classifier.classify(docs, trusted_documents(spark, data_dir)).select(
         "doc_id", "lang", "perplexity", "threshold", "kept"

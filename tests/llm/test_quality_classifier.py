@@ -88,8 +88,8 @@ def test_probabilities_after_any_context_sum_to_one(spark):
 def test_accuracy_on_labels_that_it_was_not_given(spark, large_dir):
     docs, labels = (queries.read(spark, large_dir, name) for name in ("documents", "labels"))
     trusted = quality_classifier.trusted_documents(docs, labels.where("doc_id % 2 = 0"))
-    verdicts = quality_classifier.classify(docs, trusted).join(labels, "doc_id")
-    shares = verdicts.where("doc_id % 2 = 1").groupBy("quality").agg(F.avg(F.expr("int(kept)")))
+    decisions = quality_classifier.classify(docs, trusted).join(labels, "doc_id")
+    shares = decisions.where("doc_id % 2 = 1").groupBy("quality").agg(F.avg(F.expr("int(kept)")))
     kept = dict(shares.collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
 
@@ -110,5 +110,5 @@ def test_odd_rows_and_junk(spark):
 def test_no_rows_and_no_trusted_text(spark):
     nothing, one = corpus(spark, []), corpus(spark, [(1, "Some text.")])
     assert quality_classifier.classify(nothing, one).isEmpty()
-    verdicts = quality_classifier.classify(one, nothing)
-    assert bag(verdicts, "perplexity", "threshold", "kept") == {(None, None, True): 1}
+    decisions = quality_classifier.classify(one, nothing)
+    assert bag(decisions, "perplexity", "threshold", "kept") == {(None, None, True): 1}

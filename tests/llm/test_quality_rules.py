@@ -55,11 +55,11 @@ def test_each_rule_removes_its_lines(spark):
 
 def test_a_document_may_lose_exactly_half_but_no_more(spark):
     rows = [(lost, "a b c d e f g h i.\n" + "x" * lost) for lost in (10, 11)]
-    verdicts = bag(quality_rules.clean_lines(corpus(spark, rows)), "doc_id", "kept")
-    assert set(verdicts) == {(10, True), (11, False)}
+    decisions = bag(quality_rules.clean_lines(corpus(spark, rows)), "doc_id", "kept")
+    assert set(decisions) == {(10, True), (11, False)}
 
 
-def test_verdicts_agree_with_labels(spark, large_dir):
+def test_decisions_agree_with_labels(spark, large_dir):
     judged = queries.line_quality(spark, large_dir).select("doc_id", "base_failed", "kept").cache()
     counts = bag(
         judged.where("not base_failed").join(queries.read(spark, large_dir, "labels"), "doc_id"),
