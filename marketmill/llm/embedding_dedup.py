@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from marketmill.llm.rows import stored
 from marketmill.operators.joins import lookup
 
 MAX_CELLS = 1024
+_SMALLEST_TILE = 512
 
 
 def near_duplicates(
@@ -39,7 +41,8 @@ def near_duplicates(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing; nor do vectors of different lengths. Repeated rows link with each other. A null id
-    never stands for a component that has another id. No rows give no rows.
+    never stands for a component that has another id. A pair exactly at the threshold is linked.
+    Other columns are ignored, whatever their names, and no rows give no rows.
     """
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
@@ -75,9 +78,14 @@ def near_duplicates(
 
 
 def _meetings(nodes: DataFrame, min_cosine: float, tile_size: int) -> DataFrame:
-    """Each vector once per `meeting` of its tile with one that may hold a neighbour."""
-    spark = nodes.sparkSession
-    wanted = min(nodes.count() * 5 // (4 * tile_size) + 1, MAX_CELLS)
+    """Each vector once per `meeting` of its tile with one that may hold a neighbour.
+
+    Tiles are made smaller where there would be fewer pairs of them than shuffle partitions.
+    """
+    spark, room = nodes.sparkSession, nodes.count() * 5 // 4
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tile_size = min(tile_size, max(room // isqrt(2 * partitions), _SMALLEST_TILE))
+    wanted = min(room // tile_size + 1, MAX_CELLS)
     sample = [row.v for row in nodes.orderBy(F.xxhash64("v")).limit(wanted).collect()] or [[1.0]]
     width = max(map(len, sample))
     centres = directions(np.array([vector + [0.0] * (width - len(vector)) for vector in sample]))
