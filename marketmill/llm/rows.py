@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.checkpoints import scratch_folder
+from marketmill.operators.joins import join_with_nulls
 
 ROW_KEY = "row_key"
 LAST_ID = 2**63 - 1
+HOT_ROW_COPIES = 10_000
 
 
 def column(name: str) -> Column:
@@ -43,9 +45,17 @@ def unwrap(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
 
 
 def fetch(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Give each row of `decisions` the `row` of `docs` that its row key names."""
-    distinct = docs.select(row_key(docs), wrapped(docs)).dropDuplicates([ROW_KEY])
-    return decisions.join(distinct, ROW_KEY)
+    """Give each row of `decisions` the `row` of `docs` that its row key names.
+
+    The join runs in the partitions that merged the repeated rows, so the text is shuffled once.
+    Only if some row is wanted very often is it shuffled again, so that Spark can split that key.
+    """
+    decisions = stored(decisions, "decisions")
+    key = row_key(docs).cast(decisions.schema[ROW_KEY].dataType).alias(ROW_KEY)
+    distinct = docs.select(key, wrapped(docs)).dropDuplicates([ROW_KEY])
+    if decisions.groupBy(ROW_KEY).count().where(F.col("count") > HOT_ROW_COPIES).isEmpty():
+        return decisions.hint("merge").join(distinct, ROW_KEY)
+    return join_with_nulls(decisions, distinct, ROW_KEY)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
