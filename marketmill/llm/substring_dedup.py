@@ -53,14 +53,17 @@ def remove_repeats(
 
     A null text has no words and stays null. A null id comes after all others. Rows that share an
     id take nothing from each other, and no rows give no rows. A task holds about `block_bytes` of
-    text at a time, or one document if that is longer; neither size changes the result.
+    text at a time, or one document if that is longer; neither size changes the result. Other
+    columns are carried along unless a result has their name.
     """
     if window < 1:
         raise ValueError(f"Cannot match windows of {window} words")
     size = docs.agg(F.sum(F.octet_length("text")) + 64 * F.count("*")).first()[0] or 0
     n_blocks = size // block_bytes + 1
+    # The partition number spreads even equal rows, and unlike a row number it survives a retry.
+    spread = F.xxhash64("doc_id", "text", F.spark_partition_id())
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"),
+        F.pmod(spread, F.lit(n_blocks)).cast("int").alias("block"),
         nulls_last("doc_id").alias("owner"),
         "text",
         wrapped(docs).withField("text", F.lit("")).alias("row"),

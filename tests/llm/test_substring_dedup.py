@@ -10,6 +10,7 @@ from marketmill.llm import substring_dedup
 from marketmill.llm.batches import bounds_of
 from marketmill.llm.fm_index import FMIndex
 from tests.llm.corpora import assert_carries_other_columns, bag, corpus, odd_rows, prose, words
+from tests.test_scaling import AS_IF_LARGE, largest_task_share, plan_of
 
 OWNED_SEQUENCES = st.lists(
     st.tuples(st.integers(-2, 4), st.lists(st.integers(0, 4), min_size=1, max_size=25)),
@@ -67,6 +68,15 @@ def test_keeps_the_layout_and_reports_spans(spark):
     assert_carries_other_columns(cleaned)
 
 
+def test_equal_rows_are_spread_and_the_text_is_shuffled_once(spark, settings):
+    rows = [(2, prose(0, 40)) if i % 3 == 0 else (i, prose(i, 40)) for i in range(3000)]
+    with settings({**AS_IF_LARGE, "spark.sql.shuffle.partitions": "16"}):
+        cleaned = substring_dedup.remove_repeats(corpus(spark, rows, 40), block_bytes=10_000)
+        assert largest_task_share(cleaned.select("doc_id", "text")) < 0.25
+        assert len(cleaned.collect()) == len(rows)
+        assert plan_of(cleaned).count("ReusedExchange") == 2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short"), (2, "too short")]])
 def test_no_windows(spark, rows):
     cleaned = substring_dedup.remove_repeats(corpus(spark, rows))
