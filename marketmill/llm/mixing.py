@@ -84,8 +84,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     quotas = drawn.groupBy("source_no").agg((F.max("block") + 1).alias("blocks"))
     words = sources.agg(F.sum("quota")).first()[0] or 0
     blocks = split_quotas(quotas, max(1, -(-words // recipe.shard_words)), recipe.seed)
+    # Block numbers compress so well that Spark would broadcast far more of them than it should.
     return (
-        drawn.join(blocks, ["source_no", "block"])
+        drawn.join(blocks.hint("merge"), ["source_no", "block"])
         .unionByName(draws.where(F.col("epoch").isNull()), allowMissingColumns=True)
         .withColumn("doc_id", F.col(ROW_KEY)["id"])
         .drop("source_no", "block")
