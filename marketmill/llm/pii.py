@@ -17,7 +17,7 @@ from marketmill.llm.rows import ROW_KEY, row_key, stored, unwrap, wrapped
 from marketmill.llm.text import or_empty
 from marketmill.operators.joins import lookup
 
-_SEPARATORS_MATTER = ("secret", "email", "ip_address")
+_SEPARATORS_MATTER = ("secret", "email", "ip_address", "ipv6_address")
 _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 _NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "

@@ -17,6 +17,12 @@ WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX_GROUP = r"(?::\p{XDigit}{1,4}+)"
+# The first group of public and of local addresses. Others would also match names in source code.
+_IPV6_NETWORK = r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
+_HEX_BYTE = r"\p{XDigit}{2}"
+_KEY_BLOCK_START, _KEY_BLOCK_END = "BEGIN [A-Z ]{0,20}PRIVATE KEY-----", "-----END"
+_WEB_TOKEN_START = "eyJ"
 _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|[ps]k[-_](?:live_|test_)?|xox[abps]-)"
 _SECRET_LABEL = (
     r"(?i:password|passwd|secret|token|api[_-]?key|access[_-]?key)[\"']? {0,3}[=:] {0,3}[\"']?"
@@ -30,11 +36,23 @@ KINDS = {
     ),
     "secret": Kind(
         rf"{_SECRET_LABEL}(?:(?<=[\"'=])|(?=[\w+/.-]{{0,255}}\d))[\w+/-][\w+/.-]{{4,}}[\w+/-]"
-        rf"|{_KEY_PREFIX}(?=[\w-]{{0,255}}[A-Z\d])[\w-]{{16,}}",
-        head=f"(?:{_SECRET_LABEL})?{_KEY_PREFIX}?",
+        rf"|{_KEY_PREFIX}(?=[\w-]{{0,255}}[A-Z\d])[\w-]{{16,}}"
+        rf"|{_WEB_TOKEN_START}[\w-]{{8,}}+(?:\.[\w-]{{8,}}+){{2}}"
+        rf"|{_KEY_BLOCK_START}[\s\w+/=]{{16,}}+{_KEY_BLOCK_END}",
+        head=f"(?:{_SECRET_LABEL})?(?:{_KEY_PREFIX}|{_WEB_TOKEN_START}|{_KEY_BLOCK_START})?",
+        tail=_KEY_BLOCK_END,
     ),
-    "iban": Kind(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?\d[A-Z\d]{0,2})?", head="[A-Z]{2}"),
+    "iban": Kind(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?\d[A-Z\d]{0,2})?"),
     "ip_address": Kind(rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
+    "ipv6_address": Kind(
+        rf"{_IPV6_NETWORK}(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}})",
+        head=_IPV6_NETWORK,
+    ),
+    # With hyphens it needs a letter, or it could be a date and time.
+    "mac_address": Kind(
+        rf"{_HEX_BYTE}(?::{_HEX_BYTE}){{5}}"
+        rf"|(?=[\d-]{{0,16}}[A-Fa-f]){_HEX_BYTE}(?:-{_HEX_BYTE}){{5}}"
+    ),
     "card": Kind(r"(?=\d)(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})"),
     "social_security": Kind(r"\d{3}-\d\d-\d{4}"),
     "phone": Kind(

@@ -16,6 +16,7 @@ from marketmill.operators.rows import union_all
 
 _ATTEMPTS_AT_OWN_LENGTH = 8
 _HASH_BLOCK_BYTES = 64
+_LOOKS_HEXADECIMAL = r"^(?=.*\d)[\da-f-]{8,}$"
 
 
 def assign(entities: DataFrame, key: bytes) -> DataFrame:
@@ -69,6 +70,8 @@ def _draw(key: bytes, attempt: int) -> Column:
     def by_kind(seed: Column) -> Column:
         return (
             F.when(kind == "ip_address", _address(shape, seed))
+            .when(kind.isin("ipv6_address", "mac_address"), _redraw(shape, seed, hex_if="^"))
+            .when(kind == "iban", _iban(F.left(identity, F.lit(2)), shape, seed))
             .when(kind == "card", _with_check_digit(_redraw(shape, seed, keep="^.")))
             .when(kind == "name", _name(shape, seed))
             .otherwise(_redraw(shape, seed))
@@ -77,8 +80,13 @@ def _draw(key: bytes, attempt: int) -> Column:
     return let(_hmac(key, F.concat_ws(":", F.lit(str(attempt)), kind, identity)), by_kind)
 
 
-def _redraw(shape: Column, seed: Column, keep: str = "^") -> Column:
-    """Replace each letter and digit by one like it, but for a start that matches `keep`."""
+def _redraw(
+    shape: Column, seed: Column, keep: str = "^", hex_if: str = _LOOKS_HEXADECIMAL
+) -> Column:
+    """Replace each letter and digit by one like it, but for a start that matches `keep`.
+
+    A shape that matches `hex_if` stays hexadecimal.
+    """
     lower = F.lower(shape)
 
     def replace(character: Column, at: Column, is_hex: Column) -> Column:
@@ -91,7 +99,7 @@ def _redraw(shape: Column, seed: Column, keep: str = "^") -> Column:
         )
 
     characters = let(
-        lower.rlike(r"^(?=.*\d)[\da-f-]{8,}$"),
+        lower.rlike(hex_if),
         lambda is_hex: F.transform(F.split(lower, ""), lambda c, at: replace(c, at, is_hex)),
     )
     return F.overlay(F.array_join(characters, ""), F.regexp_extract(lower, keep, 0), 1)
@@ -114,6 +122,21 @@ def _address(shape: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(shape, r"\."), octet), ".")
 
 
+def _iban(country: Column, shape: Column, seed: Column) -> Column:
+    """A new account in the same country, with the check digits of ISO 13616."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    def complete(account: Column) -> Column:
+        rotated = F.split(F.concat(account, country, F.lit("00")), "")
+        check = 98 - F.aggregate(rotated, F.lit(0), append)
+        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+    return let(_redraw(F.substr(shape, F.lit(5)), seed), complete)
+
+
 def _with_check_digit(number: Column) -> Column:
     """Replace the last digit so that the number passes the Luhn test."""
 
