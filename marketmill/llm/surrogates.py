@@ -65,31 +65,30 @@ def _permute_names(key: bytes) -> dict[str, str]:
 def _draw(key: bytes, attempt: int) -> Column:
     kind, identity = F.col("kind"), F.col("identity")
     filler = F.when(kind == "name", "e").otherwise("1")
-    shape = F.concat(F.repeat(filler, max(attempt - _ATTEMPTS_AT_OWN_LENGTH + 1, 0)), identity)
+    growth = F.repeat(filler, max(attempt - _ATTEMPTS_AT_OWN_LENGTH + 1, 0))
+    shape = F.concat(growth, F.lower(identity))
+    is_hex = kind.isin("ipv6_address", "mac_address") | shape.rlike(_LOOKS_HEXADECIMAL)
 
-    def by_kind(seed: Column) -> Column:
+    def made_valid(redrawn: Column) -> Column:
         return (
-            F.when(kind == "ip_address", _address(shape, seed))
-            .when(kind.isin("ipv6_address", "mac_address"), _redraw(shape, seed, hex_if="^"))
-            .when(kind == "iban", _iban(F.left(identity, F.lit(2)), shape, seed))
-            .when(kind == "card", _with_check_digit(_redraw(shape, seed, keep="^.")))
-            .when(kind == "name", _name(shape, seed))
-            .otherwise(_redraw(shape, seed))
+            F.when(kind == "iban", _iban(identity.substr(1, 2), F.substr(redrawn, F.lit(5))))
+            .when(kind == "card", _with_check_digit(F.overlay(redrawn, shape.substr(1, 1), 1)))
+            .when(kind == "name", _with_ending_of(shape, redrawn))
+            .otherwise(redrawn)
         )
 
-    return let(_hmac(key, F.concat_ws(":", F.lit(str(attempt)), kind, identity)), by_kind)
+    def from_seed(seed: Column) -> Column:
+        redrawn = let(is_hex, lambda stays_hex: _redraw(shape, seed, stays_hex))
+        address = F.when(kind == "ip_address", _address(shape, seed))
+        return address.otherwise(let(redrawn, made_valid))
 
+    return let(_hmac(key, F.concat_ws(":", F.lit(str(attempt)), kind, identity)), from_seed)
 
-def _redraw(
-    shape: Column, seed: Column, keep: str = "^", hex_if: str = _LOOKS_HEXADECIMAL
-) -> Column:
-    """Replace each letter and digit by one like it, but for a start that matches `keep`.
 
-    A shape that matches `hex_if` stays hexadecimal.
-    """
-    lower = F.lower(shape)
+def _redraw(shape: Column, seed: Column, is_hex: Column) -> Column:
+    """Replace each letter and digit by one like it."""
 
-    def replace(character: Column, at: Column, is_hex: Column) -> Column:
+    def replace(character: Column, at: Column) -> Column:
         alphabet = F.when(is_hex & character.rlike("[a-f]"), "abcdef")
         for pattern, letters in ALPHABETS.items():
             alphabet = alphabet.when(character.rlike(pattern), letters)
@@ -98,16 +97,12 @@ def _redraw(
             lambda choices: F.substr(choices, _below(F.length(choices), seed, at) + 1, F.lit(1)),
         )
 
-    characters = let(
-        lower.rlike(hex_if),
-        lambda is_hex: F.transform(F.split(lower, ""), lambda c, at: replace(c, at, is_hex)),
-    )
-    return F.overlay(F.array_join(characters, ""), F.regexp_extract(lower, keep, 0), 1)
+    return F.array_join(F.transform(F.split(shape, ""), replace), "")
 
 
-def _name(shape: Column, seed: Column) -> Column:
-    ending = F.regexp_extract(shape, f"(?<=..)(?:{'|'.join(NAME_ENDINGS)})$", 0)
-    return F.concat(_redraw(F.left(shape, F.length(shape) - F.length(ending)), seed), ending)
+def _with_ending_of(name: Column, redrawn: Column) -> Column:
+    ending = F.regexp_extract(name, f"(?<=..)(?:{'|'.join(NAME_ENDINGS)})$", 0)
+    return F.concat(F.left(redrawn, F.length(name) - F.length(ending)), ending)
 
 
 def _address(shape: Column, seed: Column) -> Column:
@@ -122,19 +117,16 @@ def _address(shape: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(shape, r"\."), octet), ".")
 
 
-def _iban(country: Column, shape: Column, seed: Column) -> Column:
-    """A new account in the same country, with the check digits of ISO 13616."""
+def _iban(country: Column, account: Column) -> Column:
+    """Put the check digits of ISO 13616 between a country code and an account."""
 
     def append(remainder: Column, character: Column) -> Column:
         value = F.conv(character, 36, 10).cast("int")
         return (remainder * F.when(value < 10, 10).otherwise(100) + value) % 97
 
-    def complete(account: Column) -> Column:
-        rotated = F.split(F.concat(account, country, F.lit("00")), "")
-        check = 98 - F.aggregate(rotated, F.lit(0), append)
-        return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
-
-    return let(_redraw(F.substr(shape, F.lit(5)), seed), complete)
+    rotated = F.split(F.concat(account, country, F.lit("00")), "")
+    check = 98 - F.aggregate(rotated, F.lit(0), append)
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
 
 
 def _with_check_digit(number: Column) -> Column:
