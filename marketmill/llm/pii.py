@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.llm import surrogates
-from marketmill.llm.pii_patterns import GIVEN_NAMES, KINDS, TITLES, WORD_END, WORD_START
+from marketmill.llm.pii_patterns import ANY_KIND, GIVEN_NAMES, KINDS, TITLES, WORD_END, WORD_START
 from marketmill.llm.rows import ROW_KEY, row_key, stored, unwrap, wrapped
 from marketmill.llm.text import or_empty
 from marketmill.operators.joins import lookup
@@ -108,10 +108,8 @@ def _by_kind(patterns: dict[str, str]) -> Column:
 
 def _mention_pattern(names: Column) -> Column:
     """Matches every structured mention, and the words of one document's names."""
-    structured = F.lit("|".join(kind.pattern for kind in KINDS.values()))
-    return F.concat(
-        F.lit(f"{WORD_START}(?:"), F.concat_ws("|", structured, names), F.lit(f"){WORD_END}")
-    )
+    choices = F.concat_ws("|", F.lit(ANY_KIND), names)
+    return F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(f"){WORD_END}"))
 
 
 def _formatted() -> Column:

@@ -61,6 +61,9 @@ KINDS = {
     ),
 }
 
+# No mention starts with two plain words. Ruling that out first spares most of a text the kinds.
+ANY_KIND = f"(?![A-Z]?+[a-z]++ [A-Za-z])(?:{'|'.join(kind.pattern for kind in KINDS.values())})"
+
 # Forms of address, which are followed by a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 
