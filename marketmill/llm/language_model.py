@@ -1,8 +1,8 @@
-"""Interpolated modified Kneser-Ney models (Chen and Goodman, 1998), one per language.
+"""Interpolated modified Kneser-Ney models (Chen and Goodman, 1998) of words, one per language.
 
-A model is a table of n-grams, built by aggregation and applied by joins, so it never has to fit on
-one machine. Texts stay in their pages: each page asks once for every distinct n-gram that it has,
-which also keeps the commonest n-grams from becoming hot keys.
+A model is a table of n-grams, built by aggregation and applied shard by shard, so it never has to
+fit on one machine. Texts stay in their pages: each page asks once for every distinct n-gram that it
+has, which also keeps the commonest n-grams from becoming hot keys.
 """
 
 from __future__ import annotations
@@ -24,102 +24,88 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """p(symbol | context) = the n-gram's `share` + the context's `backoff` * p(symbol | less).
+    """p(word | context) = (n-gram's `mass` + context's `freed` * p(word | less)) / its `total`.
 
-    Both tables are keyed by `lang` and `order`. At order 0 stands the uniform distribution over
-    the known symbols and one unknown.
+    The values of a `key` are the sums over its `entries`, of which there are about `n_entries`.
+    Below the single words stands the uniform distribution over the known symbols and one unknown;
+    the `mass` of the empty n-gram is their number. Only an unseen word is read as its shape: the
+    unknown's probability is divided among shapes by their `mass`, the known words that have them.
     """
 
-    grams: DataFrame
-    contexts: DataFrame
+    entries: DataFrame
+    n_entries: int
     order: int
-    literal_letters: int
 
     def perplexity(self, texts: DataFrame) -> DataFrame:
-        """For rows of `key`, `lang` and `text`: `key`, `lang`, `n_symbols` and `perplexity`.
+        """As `probabilities`, but summed up as `n_symbols` and `perplexity`.
 
         The end of a text is a symbol too, so an empty or null one has a perplexity. It is null
-        only for a language that the model has not seen. A null language comes back as "".
+        only for a language that the model has not seen.
         """
-        pages = materialize(_pages(texts, self.literal_letters))
-        asked = ngram_pages.page_grams(pages, self.order)
-        priced = self.probabilities(stored(asked.select("lang", "gram").distinct(), "ngrams"))
-        answers = (
-            asked.join(stored(priced, "ngram-probabilities"), ["lang", "gram"])
-            .groupBy("page")
-            .agg(F.sort_array(F.collect_list(F.struct("slot", F.log("p").alias("p")))).alias("all"))
-            .select("page", F.col("all.p").alias("log_probabilities"))
-        )
-        perplexity = F.exp(-F.col("log_probability") / F.col("n_symbols"))
-        return ngram_pages.page_scores(pages.join(answers, "page"), self.order).select(
-            "key", "lang", "n_symbols", perplexity.alias("perplexity")
-        )
+        n_symbols = F.size("log_probabilities").cast("long").alias("n_symbols")
+        log_probability = F.aggregate("log_probabilities", F.lit(0.0), lambda a, b: a + b)
+        perplexity = F.exp(-log_probability / n_symbols).alias("perplexity")
+        return self.probabilities(texts).select("key", "lang", n_symbols, "n_repeats", perplexity)
 
-    def probabilities(self, grams: DataFrame) -> DataFrame:
-        """Add `p`, the probability of its last symbol, to each distinct `lang` and `gram`."""
-        return self._interpolate(grams, self.order)
+    def probabilities(self, texts: DataFrame) -> DataFrame:
+        """For rows of `key`, `lang` and `text`: the `log_probabilities` of its words and its end.
 
-    def _interpolate(self, grams: DataFrame, order: int) -> DataFrame:
-        """Each distinct shorter n-gram is looked up once, for all longer ones that end in it."""
-        shares, backoffs = (
-            table.where(F.col("order") == order).drop("order")
-            for table in (self.grams, self.contexts)
-        )
-        p = F.coalesce("share", F.lit(0.0))
-        terms = grams.join(shares, ["lang", "gram"], "left")
-        if order:
-            suffix = F.substring_index("gram", " ", 1 - order)
-            suffixes = grams.select("lang", suffix.alias("gram")).distinct()
-            lower = self._interpolate(suffixes, order - 1)
-            p += F.coalesce("backoff", F.lit(1.0)) * F.col("p")
-            terms = (
-                terms.withColumn("context", F.substring_index("gram", " ", order - 1))
-                .join(backoffs, ["lang", "context"], "left")
-                .withColumn("suffix", suffix)
-                .join(lower.withColumnRenamed("gram", "suffix"), ["lang", "suffix"], "left")
-            )
-        return terms.select("lang", "gram", p.alias("p"))
-
-
-def train(docs: DataFrame, order: int = 3, literal_letters: int = 3) -> LanguageModel:
-    """Estimate a model per `lang` from every `text`; see `ngram_pages` for its symbols."""
+        With them come `key`, `lang`, with "" for null, and `n_repeats`, the number of words that
+        equal the one before.
+        """
+        pages = materialize(_pages(texts).withColumn("page", F.monotonically_increasing_id()))
+        return ngram_pages.page_scores(pages, self.entries, self.n_entries, self.order)
+
+
+def train(docs: DataFrame, order: int = 3) -> LanguageModel:
+    """Estimate a model per `lang` from every word of every `text`."""
     if order < 1:
         raise ValueError(f"Cannot train a model of order {order}")
-    pages = _pages(docs.select(F.lit(0).alias("key"), "lang", "text"), literal_letters)
-    counts = stored(_counts(ngram_pages.page_grams(pages, order), order), "ngram-counts")
-    count, level, context = F.col("count"), ["lang", "order"], ["lang", "order", "context"]
+    pages = _pages(docs.select(F.lit(0).alias("key"), "lang", "text"))
+    words = ngram_pages.word_columns(order)
+    counts = stored(_counts(ngram_pages.page_grams(pages, order), words), "ngram-counts")
+    count, level = F.col("count"), ["lang", "order"]
     levels = counts.groupBy(*level).agg(_discounts().alias("discounts"), F.count("*").alias("n"))
-    discounted = counts.join(levels, level).withColumns(
-        {"discount": F.col("discounts")[F.least(count, F.lit(3)) - 1], "context": _context()}
+    levels = stored(levels, "ngram-discounts")
+    discounted = counts.join(levels, level)
+    discount = F.col("discounts")[F.least(count, F.lit(3)) - 1]
+    grams = discounted.select(_key(*words), (count - discount).alias("mass"))
+    contexts = discounted.groupBy(_key(*words[:-1])).agg(
+        F.sum(discount).alias("freed"), F.sum(count).cast("double").alias("total")
     )
-    sums = (F.sum(count).alias("total"), (F.sum("discount") / F.sum(count)).alias("backoff"))
-    contexts = stored(discounted.groupBy(*context).agg(*sums), "ngram-contexts")
-    share = (count - F.col("discount")) / F.col("total")
-    seen = discounted.join(contexts, context).select(*level, "gram", share.alias("share"))
-    uniform = levels.where("`order` = 1").select("lang", F.lit(0), F.lit(""), 1 / (F.col("n") + 1))
-    grams = stored(seen.union(uniform), "ngram-shares")
-    return LanguageModel(grams, contexts.drop("total"), order, literal_letters)
+    vocabulary = counts.where((F.col("order") == 1) & ~_is_mark(words[-1], ngram_pages.END))
+    shapes = vocabulary.groupBy(_key("shape")).agg(F.count("*").alias("mass"))
+    sizes = levels.where(F.col("order") == 1).select(_key(), F.col("n").alias("mass"))
+    entries = union_all([grams, contexts, shapes, sizes]).fillna(0.0, ngram_pages.VALUES)
+    return LanguageModel(entries, 2 * counts.count(), order)
 
 
-def _pages(texts: DataFrame, literal_letters: int) -> DataFrame:
-    named = texts.select("key", or_empty("lang").alias("lang"), "text")
-    pages = ngram_pages.pages(named, literal_letters)
-    return pages.withColumn("page", F.monotonically_increasing_id())
+def _pages(texts: DataFrame) -> DataFrame:
+    return ngram_pages.pages(texts.select("key", or_empty("lang").alias("lang"), "text"))
 
 
-def _counts(page_grams: DataFrame, order: int) -> DataFrame:
+def _key(*words: str) -> Column:
+    """Hashing skips nulls, which stand for the words that a shorter n-gram lacks."""
+    return F.xxhash64("lang", *words).alias("key")
+
+
+def _is_mark(word: str, mark: str) -> Column:
+    return F.col(word) == F.xxhash64(F.lit(mark))
+
+
+def _counts(page_grams: DataFrame, words: list[str]) -> DataFrame:
     """How often each longest n-gram occurs, and after how many symbols each shorter one does.
 
     Nothing can stand before the start of a text, so n-grams that begin there keep their frequency.
     """
-    count = F.col("count")
-    by_order = {order: page_grams.groupBy("lang", "gram").agg(F.sum(count).alias("count"))}
+    count, order = F.col("count"), len(words)
+    by_order = {order: page_grams.groupBy("lang", *words, "shape").agg(F.sum(count).alias("count"))}
     for shorter in range(order - 1, 0, -1):
-        suffix = F.substring_index("gram", " ", -shorter)
-        weight = F.when(suffix.startswith(ngram_pages.START), count).otherwise(1)
+        suffix = words[-shorter:]
+        weight = F.when(_is_mark(suffix[0], ngram_pages.START), count).otherwise(1)
         by_order[shorter] = (
             by_order[shorter + 1]
-            .groupBy("lang", suffix.alias("gram"))
+            .groupBy("lang", *suffix, "shape")
             .agg(F.sum(weight).alias("count"))
         )
     return union_all(table.withColumn("order", F.lit(n)) for n, table in by_order.items())
@@ -135,7 +121,3 @@ def _discounts() -> Column:
     ]
     are_valid = F.forall(F.array(*estimates), lambda discount: discount > 0) & (seen[4] > 0)
     return F.when(are_valid, F.array(*estimates)).otherwise(F.lit(list(_FALLBACK_DISCOUNTS)))
-
-
-def _context() -> Column:
-    return F.expr("substring_index(gram, ' ', greatest(`order` - 1, 0))")

@@ -1,9 +1,8 @@
-"""Texts as compact pages of symbols, from which n-grams are counted and scored.
+"""Texts as compact pages of whole words, from which n-grams are counted and scored.
 
-A short lower-case word is a symbol of its own; such words are the frequent ones that carry a
-language's grammar. Any other word stands for its shape ("Hello," is "Aa,"), and a word that repeats
-the one before it is a symbol for that. So a model of these symbols judges how a text is written
-rather than what it is about, and a page has far fewer distinct n-grams than words.
+Every word is a symbol of its own, spelled exactly as written, and travels as a 64-bit hash. The key
+of an n-gram is Spark's `xxhash64` of its language and its words' hashes, so tasks and queries agree
+on it. A page asks a model for its distinct keys in blocks, one for each shard of the key range.
 """
 
 from __future__ import annotations
@@ -15,150 +14,242 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
+from xxhash import xxh64_intdigest
 
-from marketmill.llm.batches import bounds_of, portions, split_words, text_portions
+from marketmill.llm.batches import run_starts, split_words, text_portions
 
 # Marks that no word can be mistaken for, as they are white space.
-START, END, REPEAT = _MARKS = "\t", "\n", "\r"
+START, END = _MARKS = "\t", "\n"
+# What a model has for a key; see `LanguageModel`.
+VALUES = ("mass", "freed", "total")
 # Runs of small or caseless letters, of capitals and of digits, and what stands for them in a shape.
 _SHAPES = ((r"[\p{Ll}\p{Lo}\p{Lm}\pM]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\pN+", "0"))
-_PAGE = "langs array<string>, alphabet array<string>, n_symbols long, symbols binary"
-_GRAMS = "page long, slot int, lang string, gram string, count long"
-PAGE_BYTES = 2**25
-_PORTION_BYTES = 2**22
-_SYMBOLS_PER_STEP = 2**19
+_PAGE = "langs array<string>, hashes binary, shapes binary, n_symbols long, symbols binary"
+_BLOCKS = "page long, level int, shard long, block binary"
+PAGE_BYTES = 2**23
+_KEYS_PER_SHARD = 2**21
+_SPARK_SEED = 42
+_XXH64_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
+
+
+def pages(texts: DataFrame) -> DataFrame:
+    """Pack rows of `key`, `lang` and `text`."""
+    schema = StructType.fromDDL(_PAGE).add("keys", ArrayType(texts.schema["key"].dataType))
+    return texts.mapInArrow(_pack, schema)
 
 
-def pages(texts: DataFrame, literal_letters: int) -> DataFrame:
-    """Pack rows of `key`, `lang` and `text`, spelling out words of up to `literal_letters`."""
-    schema = StructType.fromDDL(_PAGE).add("keys", ArrayType(texts.schema["key"].dataType))
-    return texts.mapInArrow(partial(_pack, literal_letters=literal_letters), schema)
+def word_columns(order: int) -> list[str]:
+    """The names under which `page_grams` lists the hashes of an n-gram's words."""
+    return [f"word_{place}" for place in range(order)]
+
+
+def page_grams(packed: DataFrame, order: int) -> DataFrame:
+    """Each page's distinct n-grams by `lang`, with the last word's `shape` and their `count`."""
+    numbers = [*word_columns(order), "shape", "count"]
+    schema = ", ".join(["lang string", *(f"{name} long" for name in numbers)])
+    return packed.drop("keys").mapInArrow(partial(_list_grams, order=order), schema)
 
 
-def page_grams(numbered_pages: DataFrame, order: int) -> DataFrame:
-    """The distinct n-grams of each `page` by `lang`, each with its `slot` there and its `count`."""
-    return numbered_pages.drop("keys").mapInArrow(partial(_list_grams, order=order), _GRAMS)
+def page_scores(numbered: DataFrame, entries: DataFrame, n_entries: int, order: int) -> DataFrame:
+    """Per text: `key`, `lang`, `n_repeats` and the `log_probabilities` of its symbols.
 
+    The pages are read several times, and must keep their numbers in `page`. There are as many
+    shards as it takes for the `entries` and the requests of each to fit a task.
+    """
+    n_symbols = numbered.agg(F.sum("n_symbols")).first()[0] or 0
+    shards = 1 + (n_entries + order * n_symbols) // _KEYS_PER_SHARD
+    shard = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * shards, 32)
+    requests = numbered.drop("keys").mapInArrow(partial(_ask, order=order, shards=shards), _BLOCKS)
+    by_shard = entries.withColumn("shard", shard).groupBy("shard")
+    answers = by_shard.cogroup(requests.groupBy("shard")).applyInArrow(_answer, _BLOCKS)
 
-def page_scores(priced_pages: DataFrame, order: int) -> DataFrame:
-    """Per text: `key`, `lang`, `n_symbols`, and the sum of its slots' `log_probabilities`."""
-    schema = StructType.fromDDL("lang string, n_symbols long, log_probability double")
-    schema.add("key", priced_pages.schema["keys"].dataType.elementType)
-    return priced_pages.mapInArrow(partial(_sum_scores, order=order), schema)
+    def score(page: pa.Table, blocks: pa.Table) -> pa.Table:
+        return _score(next(_unpack(page.to_batches())), blocks, order)
 
+    schema = StructType.fromDDL("lang string, n_repeats long, log_probabilities array<double>")
+    schema.add("key", numbered.schema["keys"].dataType.elementType)
+    return numbered.groupBy("page").cogroup(answers.groupBy("page")).applyInArrow(score, schema)
 
-def _pack(batches: Iterator[pa.RecordBatch], literal_letters: int) -> Iterator[pa.RecordBatch]:
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, PAGE_BYTES):
-        alphabet, parts = pa.array(_MARKS), []
-        for portion in text_portions([batch], _PORTION_BYTES):
-            alphabet, symbols = _symbols(portion["text"], alphabet, literal_letters)
-            parts.append(symbols)
+        vocabulary, codes, bounds = split_words(batch["text"])
+        alphabet = pa.concat_arrays([pa.array(_MARKS), vocabulary.cast(pa.string())])
+        marks = np.tile(np.arange(len(_MARKS)), len(batch))
+        symbols = np.insert(codes + len(_MARKS), bounds.repeat(2)[1:-1], marks).astype(np.int32)
         yield pa.record_batch(
             {
                 "langs": _one_list(batch["lang"]),
-                "alphabet": _one_list(alphabet),
-                "n_symbols": [sum(map(len, parts))],
-                "symbols": [pa.compress(np.concatenate(parts).tobytes(), "zstd", asbytes=True)],
+                "hashes": [_hashes(alphabet).tobytes()],
+                "shapes": [pa.compress(_hashes(_shapes(alphabet)).tobytes(), "zstd", asbytes=True)],
+                "n_symbols": [len(symbols)],
+                "symbols": [pa.compress(symbols.tobytes(), "zstd", asbytes=True)],
                 "keys": _one_list(batch["key"]),
             }
         )
 
 
-def _symbols(texts: pa.Array, known: pa.Array, literal_letters: int) -> tuple[pa.Array, np.ndarray]:
-    """The `known` alphabet extended for these texts, and their symbols, with an end after each."""
-    vocabulary, codes, bounds = split_words(texts)
-    spellings = _spell(vocabulary.cast(pa.string()), literal_letters)
-    encoded = pa.concat_arrays([known, spellings]).dictionary_encode()
-    numbers = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
-    is_repeat = np.append(np.diff(codes, prepend=-1) == 0, False)
-    is_repeat[bounds] = False
-    symbols = np.where(is_repeat[:-1], _MARKS.index(REPEAT), numbers[len(known) :][codes])
-    return encoded.dictionary, np.insert(symbols, bounds[1:], _MARKS.index(END))
+def _shapes(words: pa.Array) -> pa.Array:
+    """The shape of "Hello," is " Aa,". The space keeps it apart from every word."""
+    for pattern, mark in _SHAPES:
+        words = pc.replace_substring_regex(words, pattern, mark)
+    return pc.binary_join_element_wise("", words, " ")
 
 
-def _spell(words: pa.Array, literal_letters: int) -> pa.Array:
-    is_plain = pc.and_(pc.utf8_is_alpha(words), pc.equal(pc.utf8_lower(words), words))
-    shapes = words.filter(pc.invert(is_plain))
-    for pattern, mark in _SHAPES:
-        shapes = pc.replace_substring_regex(shapes, pattern, mark)
-    plain = pc.if_else(pc.less_equal(pc.utf8_length(words), literal_letters), words, "a+")
-    return pc.replace_with_mask(plain, pc.invert(is_plain), shapes)
+def _hashes(strings: pa.Array) -> np.ndarray:
+    encoded = strings.cast(pa.binary()).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter((xxh64_intdigest(value, _SPARK_SEED) for value in distinct), np.uint64)
+    return hashes[encoded.indices.to_numpy()]
+
+
+def _extend(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """XXH64 of each hash with its key as the seed, which is how `xxhash64` adds a column."""
+    p1, p2, p3, p4, p5 = _XXH64_PRIMES
+    mixed = _rotate((keys + p5 + 8) ^ (_rotate(hashes * p2, 31) * p1), 27) * p1 + p4
+    for shift, factor in ((33, p2), (29, p3)):
+        mixed ^= mixed >> shift
+        mixed *= factor
+    return mixed ^ (mixed >> 32)
+
+
+def _rotate(numbers: np.ndarray, bits: int) -> np.ndarray:
+    return (numbers << bits) | (numbers >> (64 - bits))
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
+def _inflate(packed: pa.BinaryScalar, count: int, kind: type) -> np.ndarray:
+    size = count * np.dtype(kind).itemsize
+    return np.frombuffer(pa.decompress(packed.as_buffer(), size, "zstd"), kind)
+
+
+def _to_blocks(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    offsets = (bounds * numbers.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _from_blocks(blocks: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks.to_numpy()), kind)
+
+
 class _Page:
-    """A page unpacked. Each symbol ends one n-gram, and equal n-grams share their slot."""
-
-    def __init__(self, row: pa.StructScalar, order: int):
-        self.row, self.alphabet = row, row["alphabet"].values
-        self.langs = row["langs"].values.dictionary_encode()
-        width = np.min_scalar_type(len(self.alphabet))
-        size = row["n_symbols"].as_py() * width.itemsize
-        self.symbols = np.frombuffer(pa.decompress(row["symbols"].as_buffer(), size, "zstd"), width)
-        self.bounds = np.append(0, np.flatnonzero(self.symbols == _MARKS.index(END)) + 1)
-        # One row per slot so far: the numbers of a language and of the symbols.
-        cell = np.promote_types(width, np.min_scalar_type(len(self.langs.dictionary)))
-        self.grams = np.empty((0, 1 + order), cell)
-
-    def slots(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For a few texts at a time: the slot of every symbol, and where each text starts."""
-        lengths, langs = np.diff(self.bounds), self.langs.indices.to_numpy()
-        for start, end in portions(lengths, _SYMBOLS_PER_STEP):
-            firsts, known = bounds_of(lengths[start:end])[:-1], len(self.grams)
-            columns = [self.symbols[self.bounds[start] : self.bounds[end]]]
-            while len(columns) < self.grams.shape[1] - 1:
-                columns.insert(0, np.roll(columns[0], 1))
-                columns[0][firsts] = _MARKS.index(START)
-            columns.insert(0, langs[start:end].astype(self.grams.dtype).repeat(lengths[start:end]))
-            self.grams, slots = _distinct_rows(np.vstack([self.grams, np.column_stack(columns)]))
-            yield slots[known:], firsts
-
-
-def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows in order of first appearance, and which of them each row is."""
-    row_type = pa.binary(matrix[0].nbytes)
-    rows = pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)])
-    encoded, width = rows.dictionary_encode(), matrix.shape[1]
-    _, content = encoded.dictionary.buffers()
-    distinct = np.frombuffer(content, matrix.dtype, len(encoded.dictionary) * width)
-    return distinct.reshape(-1, width), encoded.indices.to_numpy()
-
-
-def _unpack(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[_Page]:
-    return (_Page(row, order) for batch in batches for row in batch.to_struct_array())
+    """A page unpacked. Each text lies between its marks, and only starts come before a start."""
+
+    def __init__(self, row: pa.StructScalar):
+        self.row = row
+        self.hashes = np.frombuffer(row["hashes"].as_py(), np.uint64)
+        self.shapes = _inflate(row["shapes"], len(self.hashes), np.uint64)
+        self.symbols = _inflate(row["symbols"], row["n_symbols"].as_py(), np.int32)
+        self.is_predicted = self.symbols != _MARKS.index(START)
+        self.bounds = np.append(np.flatnonzero(~self.is_predicted), len(self.symbols))
+        self.before = np.arange(len(self.symbols)) - self.is_predicted
+
+    def levels(self, order: int) -> Iterator[np.ndarray]:
+        """For each symbol, the key of its shape, then those of its last 0 to `order` symbols."""
+        keys = _hashes(self.row["langs"].values).repeat(np.diff(self.bounds))
+        yield _extend(keys, self.shapes[self.symbols])
+        yield keys
+        for _ in range(order):
+            keys = _extend(keys[self.before], self.hashes[self.symbols])
+            yield keys
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
+    return (_Page(row) for batch in batches for row in batch.to_struct_array())
 
 
 def _list_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for page in _unpack(batches, order):
-        counts = np.zeros(0, np.int64)
-        for slots, _ in page.slots():
-            counts = np.pad(counts, (0, len(page.grams) - len(counts)))
-            counts += np.bincount(slots, minlength=len(counts))
-        lang, *symbols = np.ascontiguousarray(page.grams.T)
+    for page in _unpack(batches):
+        *_, keys = page.levels(order)
+        places = np.flatnonzero(page.is_predicted)
+        places = places[np.argsort(keys[places])]
+        firsts = run_starts(keys[places])
+        counts, windows = np.diff(firsts, append=len(places)), [places[firsts]]
+        while len(windows) < order:
+            windows.insert(0, page.before[windows[0]])
+        words = (page.hashes[page.symbols[at]].view(np.int64) for at in windows)
+        texts = np.cumsum(~page.is_predicted)[windows[-1]] - 1
         yield pa.record_batch(
             {
-                "page": pa.repeat(page.row["page"], len(counts)),
-                "slot": np.arange(len(counts), dtype=np.int32),
-                "lang": page.langs.dictionary.take(lang),
-                "gram": pc.binary_join_element_wise(*map(page.alphabet.take, symbols), " "),
+                "lang": page.row["langs"].values.take(texts),
+                **dict(zip(word_columns(order), words)),
+                "shape": page.shapes[page.symbols[windows[-1]]].view(np.int64),
                 "count": counts,
             }
         )
 
 
-def _sum_scores(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for page in _unpack(batches, order):
-        by_slot = page.row["log_probabilities"].values.to_numpy(zero_copy_only=False)
-        sums = np.concatenate([np.add.reduceat(by_slot[slots], at) for slots, at in page.slots()])
-        yield pa.record_batch(
-            {
-                "lang": page.row["langs"].values,
-                "n_symbols": np.diff(page.bounds),
-                "log_probability": pa.array(sums, mask=np.isnan(sums)),
-                "key": page.row["keys"].values,
-            }
-        )
+def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    for page in _unpack(batches):
+        for level, keys in enumerate(map(np.sort, page.levels(order))):
+            distinct = keys[run_starts(keys)]
+            shard = ((distinct >> 32) * shards) >> 32
+            firsts = run_starts(shard)
+            yield pa.record_batch(
+                {
+                    "page": pa.repeat(page.row["page"], len(firsts)),
+                    "level": np.full(len(firsts), level, np.int32),
+                    "shard": shard[firsts].view(np.int64),
+                    "block": _to_blocks(distinct, np.append(firsts, len(distinct))),
+                }
+            )
+
+
+def _answer(entries: pa.Table, requests: pa.Table) -> pa.Table:
+    """Replace each key in the blocks by the sums of its entries' values."""
+    known = entries["key"].combine_chunks().dictionary_encode()
+    rows, absent = known.indices.to_numpy(), len(known.dictionary)
+    sums = [np.bincount(rows, entries[name].to_numpy(), absent + 1) for name in VALUES]
+    found = pc.index_in(_from_blocks(requests["block"], np.int64), known.dictionary)
+    values = np.column_stack(sums).astype(np.float64)[found.fill_null(absent).to_numpy()]
+    ends = np.cumsum(pc.binary_length(requests["block"]).to_numpy()) // values.itemsize
+    blocks = _to_blocks(values.ravel(), np.append(0, ends) * len(VALUES))
+    return requests.drop_columns("block").append_column("block", blocks)
+
+
+def _values(page: _Page, answers: pa.Table, order: int) -> Iterator[np.ndarray]:
+    """For each of the page's levels, the model's `VALUES` at every symbol."""
+    for level, keys in enumerate(page.levels(order)):
+        blocks = answers.filter(pc.equal(answers["level"], level)).sort_by("shard")["block"]
+        encoded = pa.array(keys).dictionary_encode()
+        values = np.empty((len(encoded.dictionary), len(VALUES)))
+        as_asked = np.argsort(encoded.dictionary.to_numpy())
+        values[as_asked] = _from_blocks(blocks, np.float64).reshape(values.shape)
+        yield values.take(encoded.indices.to_numpy(), axis=0).T
+
+
+def _score(page: _Page, answers: pa.Table, order: int) -> pa.Table:
+    levels = _values(page, answers, order)
+    alike = np.maximum(next(levels)[0], 1)
+    known, freed, total = next(levels)
+    known = np.where(known > 0, known, np.nan)
+    p = 1 / (known + 1)
+    for length, (mass, *as_context) in enumerate(levels, 1):
+        if length == 1:
+            p = np.where(mass > 0, p, p * alike / known)
+        freed, total = freed[page.before], total[page.before]
+        np.divide(mass + freed * p, total, out=p, where=total > 0)
+        freed, total = as_context
+    logs = pa.array(np.log(p[page.is_predicted]), from_pandas=True)
+    bounds = page.bounds - np.arange(len(page.bounds))
+    is_repeat = page.is_predicted & (page.symbols == page.symbols[page.before])
+    return pa.table(
+        {
+            "lang": page.row["langs"].values,
+            "n_repeats": np.add.reduceat(is_repeat, page.bounds[:-1], dtype=np.int64),
+            "log_probabilities": pa.ListArray.from_arrays(bounds, logs),
+            "key": page.row["keys"].values,
+        }
+    )

@@ -39,8 +39,9 @@ def classify(docs: DataFrame, trusted: DataFrame, cutoff: Cutoff = Cutoff()) ->
     equal texts on the same side. Both tables need `lang`; null and "" are one language, named "".
 
     A document at its threshold is kept, and so is one whose language has none. One without words,
-    null among them, never is. Ids play no part, repeated rows get equal results, and no rows give
-    no rows. A long text is scored whole, and other columns only tell rows apart.
+    null among them, never is, nor is one in which most words repeat the one before. Ids play no
+    part, repeated rows get equal results, and no rows give no rows. A long text is scored whole,
+    and other columns only tell rows apart.
     """
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(_HELD_OUT_ONE_IN)) == 0
     model = language_model.train(trusted.where(~is_held_out))
@@ -59,13 +60,15 @@ def classify(docs: DataFrame, trusted: DataFrame, cutoff: Cutoff = Cutoff()) ->
         .agg(F.when(is_measured, cutoff.margin * quantile).alias("threshold"))
     )
     is_plausible = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
+    # To a model of words, a run of one common word is no stranger than prose.
+    is_stuck = 2 * F.col("n_repeats") > F.col("n_symbols") - 1
     return lookup(scores.where(F.col("key").isNotNull()), thresholds, "lang").select(
         F.col("key").alias(ROW_KEY),
         F.col("key.id").alias("doc_id"),
         "lang",
         "perplexity",
         "threshold",
-        (has_words & is_plausible).alias("kept"),
+        (has_words & is_plausible & ~is_stuck).alias("kept"),
     )
 
 

@@ -7,20 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmill.llm import language_model, quality_classifier, queries
-from marketmill.llm.ngram_pages import END, REPEAT, START
+from marketmill.llm.ngram_pages import END, START
 from tests.llm.corpora import assert_carries_other_columns, bag, corpus, odd_rows, prose, words
 
 
-def plain_grams(text, order, literal_letters):
-    def symbol(word, before):
-        if word == before:
-            return REPEAT
-        if re.fullmatch("[a-z]+", word):
-            return word if len(word) <= literal_letters else "a+"
-        return re.sub("[0-9]+", "0", re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word)))
+def plain_shape(word):
+    return re.sub("[0-9]+", "0", re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word)))
 
-    split = words(text)
-    padded = [START] * (order - 1) + list(map(symbol, split, [None, *split])) + [END]
+
+def plain_grams(text, order):
+    padded = [START] * (order - 1) + words(text) + [END]
     return list(zip(*(padded[step:] for step in range(order))))
 
 
@@ -40,6 +36,7 @@ def plain_model(grams, order):
             discounts[n] = [0, *estimates] if min(estimates) > 0 else discounts[n]
         for gram, count in table.items():
             followers[gram[:-1]].append(count)
+    shapes = Counter(plain_shape(word) for (word,) in counts[1])
 
     def probability(gram):
         if not gram:
@@ -50,11 +47,15 @@ def plain_model(grams, order):
         freed = sum(discount[min(other, 3)] for other in seen)
         return (count - discount[min(count, 3)] + freed * probability(gram[1:])) / sum(seen)
 
-    return probability
+    def with_shape(gram):
+        share = max(shapes[plain_shape(gram[-1])], 1) / len(counts[1])
+        return probability(gram) * (1 if gram[-1:] in counts[1] else share)
+
+    return with_shape
 
 
-@pytest.mark.parametrize("order, literal_letters", [(3, 3), (4, 100), (1, 100)])
-def test_perplexities_equal_the_textbook_ones(spark, settings, order, literal_letters):
+@pytest.mark.parametrize("order", [3, 4, 1])
+def test_perplexities_equal_the_textbook_ones(spark, settings, order):
     langs = ["en", "en", None]
     trusted = [(i, prose(i, 80, vocabulary=900), langs[i % 3], "web") for i in range(45)]
     texts = [prose(f"new {i}", 50, 900) for i in range(9)] + [None, "", "x x x 12:30 ?!", "the"]
@@ -62,11 +63,11 @@ def test_perplexities_equal_the_textbook_ones(spark, settings, order, literal_le
     expected = {}
     for doc_id, text, lang, _ in scored:
         alike = [row[1] for row in trusted if row[2] == lang]
-        seen = [gram for known in alike for gram in plain_grams(known, order, literal_letters)]
-        chances = list(map(plain_model(seen, order), plain_grams(text, order, literal_letters)))
+        seen = [gram for known in alike for gram in plain_grams(known, order)]
+        chances = list(map(plain_model(seen, order), plain_grams(text, order)))
         expected[doc_id] = math.exp(-sum(map(math.log, chances)) / len(chances))
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        model = language_model.train(corpus(spark, trusted), order, literal_letters)
+        model = language_model.train(corpus(spark, trusted), order)
         docs = corpus(spark, [*scored, (99, "unseen language", "xx", "web")])
         found = model.perplexity(docs.withColumn("key", F.col("doc_id"))).collect()
     perplexities = {row.key: row.perplexity for row in found}
@@ -76,15 +77,37 @@ def test_perplexities_equal_the_textbook_ones(spark, settings, order, literal_le
 
 def test_probabilities_after_any_context_sum_to_one(spark):
     rows = [(i, prose(i, 80, vocabulary=300)) for i in range(30)]
-    model = language_model.train(corpus(spark, rows), order=3, literal_letters=100)
-    symbols = {gram[-1] for _, text in rows for gram in plain_grams(text, 3, 100)} | {"unknown"}
-    contexts = [f"{START} {START}", "of the", "never the", "never seen"]
-    grams = [("en", f"{context} {symbol}") for context in contexts for symbol in symbols]
-    priced = model.probabilities(spark.createDataFrame(grams, "lang string, gram string"))
-    sums = priced.groupBy(F.substring_index("gram", " ", 2)).sum("p").collect()
+    model = language_model.train(corpus(spark, rows), order=3)
+    known = {word for _, text in rows for word in words(text)}
+    unseen = {plain_shape(word).replace("a", "q").replace("A", "Q") for word in known} | {"?!"}
+    contexts = ["", "of the", "never the", "never seen"]
+    texts = [(start, "en", f"{start} {end}") for start in contexts for end in [*known, *unseen, ""]]
+    table = spark.createDataFrame(texts, "key string, lang string, text string")
+    sums = Counter()
+    for row in model.probabilities(table).collect():
+        sums[row.key] += math.exp(row.log_probabilities[len(words(row.key))])
     assert dict(sums) == pytest.approx(dict.fromkeys(contexts, 1.0))
 
 
+def test_scores_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
+    docs = corpus(spark, [(i, prose(i, 20)) for i in range(12)]).withColumn("key", F.col("doc_id"))
+    model = language_model.train(docs.where("doc_id < 3"))
+    whole = dict(model.perplexity(docs).select("key", "perplexity").collect())
+    monkeypatch.setattr("marketmill.llm.ngram_pages._KEYS_PER_SHARD", 5)
+    sharded = dict(model.perplexity(docs).select("key", "perplexity").collect())
+    assert len(whole) == 12 and sharded == pytest.approx(whole, rel=1e-9)
+
+
+def test_wrong_words_of_the_right_shapes_are_rejected(spark):
+    trusted = corpus(spark, [(i, prose(i, 100, vocabulary=300)) for i in range(120)])
+    clean = prose("new", 100, vocabulary=300)
+    # Deliberately corrupted text, made up for the test.
+    misspelt = re.sub("[A-Za-z]{4,}", lambda match: match[0] + "qx", clean)
+    docs = corpus(spark, [(1, clean), (2, misspelt), (3, "the " * 100)])
+    decisions = quality_classifier.classify(docs, trusted)
+    assert dict(decisions.select("doc_id", "kept").collect()) == {1: True, 2: False, 3: False}
+
+
 def test_accuracy_on_labels_that_it_was_not_given(spark, large_dir):
     docs, labels = (queries.read(spark, large_dir, name) for name in ("documents", "labels"))
     trusted = quality_classifier.trusted_documents(docs, labels.where("doc_id % 2 = 0"))
