@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm import language_model
+from marketmill.llm import language_model, text
 from marketmill.llm.rows import ROW_KEY, row_key, stored, wrapped
 from marketmill.operators.joins import key_set, lookup
+from marketmill.operators.rows import union_all
 
 _HELD_OUT_ONE_IN = 4
+_MIRRORED_LETTERS = ascii_lowercase[::-1] + ascii_uppercase[::-1]
 
 
 @dataclass(frozen=True)
@@ -19,7 +22,7 @@ class Cutoff:
     """A language's threshold: `margin` times a `quantile` of its held-out trusted perplexities.
 
     A quantile of the corpus itself would reject a fixed share of it, however clean it is. With
-    fewer than `min_documents` to measure, a language has no threshold.
+    fewer than `min_documents` to measure, a language is judged by a model of all languages.
     """
 
     quantile: float = 0.95
@@ -38,37 +41,42 @@ def classify(docs: DataFrame, trusted: DataFrame, cutoff: Cutoff = Cutoff()) ->
     Three quarters of the `trusted` texts train the model and the others set the thresholds, with
     equal texts on the same side. Both tables need `lang`; null and "" are one language, named "".
 
-    A document at its threshold is kept, and so is one whose language has none. One without words,
-    null among them, never is, nor is one in which most words repeat the one before. Ids play no
-    part, repeated rows get equal results, and no rows give no rows. A long text is scored whole,
-    and other columns only tell rows apart.
+    A language with too few trusted texts, or none, is judged by a model of them all. So thresholds
+    are null, and reject nothing, only if `trusted` has fewer than two different texts with words.
+
+    A document at its threshold is kept. One without words, null among them, never is, nor is one
+    in which most words repeat the one before. Ids play no part, repeated rows get equal results,
+    and no rows give no rows. A long text is scored whole, and other columns only tell rows apart.
     """
+    lang = text.or_empty("lang").alias("lang")
+    texts = docs.select(row_key(docs), lang, "text")
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(_HELD_OUT_ONE_IN)) == 0
-    model = language_model.train(trusted.where(~is_held_out))
-    texts = docs.select(row_key(docs).alias("key"), "lang", "text").unionByName(
-        trusted.where(is_held_out).select("lang", "text"), allowMissingColumns=True
+    trusted = trusted.where(F.col("text").rlike(text.WORD)).select(
+        lang, "text", is_held_out.alias("is_held_out")
     )
-    scores = stored(model.perplexity(texts), "perplexities")
+    n_held_out = F.count_if("is_held_out")
+    is_measured = n_held_out.between(max(cutoff.min_documents, 1), F.count("*") - 1)
+    langs = trusted.groupBy("lang").agg(is_measured.alias("is_measured"))
+    measured = key_set(stored(langs.where("is_measured"), "languages"), "lang")
 
-    # Rounding the logarithm bounds the distinct values, and so the memory of an exact quantile.
-    quantile = F.exp(F.percentile(F.round(F.log("perplexity"), 3), cutoff.quantile))
-    is_measured = F.count("perplexity") >= cutoff.min_documents
-    has_words = F.col("n_symbols") > 1
-    thresholds = (
-        scores.where(F.col("key").isNull() & has_words)
-        .groupBy("lang")
-        .agg(F.when(is_measured, cutoff.margin * quantile).alias("threshold"))
+    judged = _judge_by_language(
+        texts.join(measured, "lang", "semi"), trusted.join(measured, "lang", "semi"), cutoff
     )
+    others = texts.join(measured, "lang", "anti")
+    if not others.isEmpty():
+        judged = judged.unionByName(_judge_by_pool(others, trusted, cutoff))
+
+    n_words = F.col("n_symbols") - 1
     is_plausible = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     # To a model of words, a run of one common word is no stranger than prose.
-    is_stuck = 2 * F.col("n_repeats") > F.col("n_symbols") - 1
-    return lookup(scores.where(F.col("key").isNotNull()), thresholds, "lang").select(
-        F.col("key").alias(ROW_KEY),
-        F.col("key.id").alias("doc_id"),
+    is_stuck = 2 * F.col("n_repeats") > n_words
+    return judged.select(
+        ROW_KEY,
+        F.col(ROW_KEY)["id"].alias("doc_id"),
         "lang",
         "perplexity",
         "threshold",
-        (has_words & is_plausible & ~is_stuck).alias("kept"),
+        ((n_words > 0) & is_plausible & ~is_stuck).alias("kept"),
     )
 
 
@@ -76,3 +84,50 @@ def drop_rejected(docs: DataFrame, trusted: DataFrame, cutoff: Cutoff = Cutoff()
     """The rows of `docs` that `classify` keeps."""
     rejected = classify(docs, trusted, cutoff).where("not kept").select(ROW_KEY)
     return docs.select(row_key(docs), wrapped(docs)).join(rejected, ROW_KEY, "anti").select("row.*")
+
+
+def _judge_by_language(texts: DataFrame, trusted: DataFrame, cutoff: Cutoff) -> DataFrame:
+    """Each text's score under its own language's model, and that language's `threshold`."""
+    model = language_model.train(trusted.where("not is_held_out"))
+    scores = _scores(model, texts, trusted.where("is_held_out"), F.col("lang"))
+    return lookup(scores.where(F.col(ROW_KEY).isNotNull()), _thresholds(scores, cutoff), "lang")
+
+
+def _judge_by_pool(texts: DataFrame, trusted: DataFrame, cutoff: Cutoff) -> DataFrame:
+    """Each text's score under one model of all languages, and a `threshold` that suits its own.
+
+    Good text in a rare language is strange to such a model, so the threshold of all held-out texts
+    could reject the whole language. Its own held-out texts may therefore raise it. Where it has
+    none, all stand in with their letters swapped: good text in words that the model does not know.
+    """
+    digest = F.xxhash64("text")
+    least, most = trusted.agg(F.min(digest), F.max(digest)).first()
+    # However few the texts are, each side gets one.
+    is_held_out = (F.col("is_held_out") | (digest == least)) & (digest != most)
+    model = language_model.train(trusted.where(~is_held_out).withColumn("lang", F.lit("")))
+    held_out = trusted.where(is_held_out)
+    foreign = held_out.select(F.translate("text", ascii_letters, _MIRRORED_LETTERS).alias("text"))
+    scores = _scores(model, texts, union_all([held_out, foreign]), F.lit(""))
+
+    overall = dict(_thresholds(scores, cutoff, by=F.col("lang").isNull()).collect())
+    pooled, unknown = (F.lit(overall.get(is_foreign)) for is_foreign in (False, True))
+    judged = lookup(scores.where(F.col(ROW_KEY).isNotNull()), _thresholds(scores, cutoff), "lang")
+    return judged.withColumn("threshold", F.greatest(pooled, F.coalesce("threshold", unknown)))
+
+
+def _scores(
+    model: language_model.LanguageModel, texts: DataFrame, held_out: DataFrame, read_as: Column
+) -> DataFrame:
+    """Score both tables in the language `read_as`. Held-out texts have a null row key."""
+    rows = union_all([texts, held_out]).select(
+        F.struct(ROW_KEY, "lang").alias("key"), read_as.alias("lang"), "text"
+    )
+    scores = model.perplexity(rows).select("key.*", "n_symbols", "n_repeats", "perplexity")
+    return stored(scores, "perplexities")
+
+
+def _thresholds(scores: DataFrame, cutoff: Cutoff, by: Column | str = "lang") -> DataFrame:
+    # Rounding the logarithm bounds the distinct values, and so the memory of an exact quantile.
+    quantile = F.exp(F.percentile(F.round(F.log("perplexity"), 3), cutoff.quantile))
+    held_out = scores.where(F.col(ROW_KEY).isNull())
+    return held_out.groupBy(by).agg((cutoff.margin * quantile).alias("threshold"))

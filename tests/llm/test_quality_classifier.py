@@ -122,14 +122,32 @@ def test_odd_rows_and_junk(spark):
     draw = random.Random(1)
     # Deliberately corrupted text, made up for the test.
     junk = [" | ".join(prose(1, 50).split()), " ".join(f"{draw.random()}!!" for _ in range(50))]
-    unjudged = [(3, junk[0], None, None), (4, junk[0], "xx", "web")]
-    docs = corpus(spark, [*enumerate(junk), *unjudged, *odd_rows()])
+    untrusted = [(3, junk[0], None, None), (4, junk[0], "xx", "web")]
+    docs = corpus(spark, [*enumerate(junk), *untrusted, *odd_rows()])
     kept = quality_classifier.drop_rejected(docs, trusted).cache()
-    expected = [3, 4, 9004, 9006, 9006, 9006, -5, None, None]
+    expected = [9004, 9006, 9006, 9006, -5, None, None]
     assert bag(kept, "doc_id") == Counter((doc_id,) for doc_id in expected)
     assert_carries_other_columns(kept)
 
 
+@pytest.mark.parametrize("n_common, n_rare", [(400, 6), (2, 0)])
+def test_languages_with_few_trusted_texts_are_judged(spark, n_common, n_rare):
+    vowels = {"en": "aeiou", "rare": "uoaei", "unseen": "yyyyy"}
+
+    def written(seed, lang):
+        return prose(seed, 100, vocabulary=300).translate(str.maketrans("aeiou", vowels[lang]))
+
+    langs = ["en"] * n_common + ["rare"] * n_rare
+    trusted = corpus(spark, [(i, written(i, lang), lang, "web") for i, lang in enumerate(langs)])
+    clean = [(1, written("new", lang), lang, "web") for lang in vowels]
+    # Deliberately corrupted text, made up for the test.
+    junk = [(0, text.replace(" ", "$$$ "), lang, source) for _, text, lang, source in clean]
+    decisions = quality_classifier.classify(corpus(spark, clean + junk), trusted).collect()
+    assert all(row.threshold is not None for row in decisions)
+    expected = [(doc_id, lang, doc_id == 1) for doc_id, _, lang, _ in clean + junk]
+    assert sorted((row.doc_id, row.lang, row.kept) for row in decisions) == sorted(expected)
+
+
 def test_no_rows_and_no_trusted_text(spark):
     nothing, one = corpus(spark, []), corpus(spark, [(1, "Some text.")])
     assert quality_classifier.classify(nothing, one).isEmpty()
