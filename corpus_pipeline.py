@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences, in five stored stages.
+"""From raw documents to the packed tokens of training sequences, in five stored stages.
 
 Each stage takes the session, the documents that the one before it kept, and the corpus folder.
 All but the last return the columns that they were given. What a stage does with null, empty and
@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row; a document that was taken twice is placed twice."""
-    return queries.sequence_layout(docs)
+    """Every row's token `ids` and their places; a document taken twice is placed twice."""
+    return queries.packed_tokens(docs)
 
 
 STAGES = [

@@ -64,9 +64,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack `docs`, with a checksum for each piece's ids. The folder defaults to $TOKENIZER_DIR."""
+    return packing.pack(_token_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like `sequence_layout`, but with the `ids` that `packing.sequences` assembles."""
+    return packing.pack(_token_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
+def _token_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokens.token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:

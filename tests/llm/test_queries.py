@@ -1,15 +1,18 @@
 """The ready-made queries and the pipeline, on the sample corpus."""
 
+import os
 import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from marketmill.llm import queries, sql
+from marketmill.llm import packing, queries, sql
 from marketmill.llm.rows import stored
 from tests.llm.corpora import bag, corpus, odd_rows
 from tests.test_executor_loss import lose_executor_data
@@ -76,6 +79,21 @@ def test_every_stage_takes_effect_and_a_rerun_agrees(spark, small_dir, executor_
     assert bag(corpus_pipeline.run(spark, small_dir), "*") == bag(tables[-1], "*")
 
 
+def test_training_sequences_can_be_cut_from_the_last_stage_alone(spark, small_dir):
+    packed = corpus_pipeline.pack_sequences(spark, corpus(spark, odd_rows()), small_dir)
+    found = Counter()
+    for row in packing.sequences(packed).collect():
+        pieces = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        found.update(zip(row.doc_ids, map(tuple, pieces)))
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+    tokenizer, size, expected = Tokenizer.from_file(path), queries.SEQUENCE_TOKENS, Counter()
+    for doc_id, text in odd_rows():
+        ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, queries.END_OF_DOCUMENT)
+        expected.update((doc_id, ids[at : at + size]) for at in range(0, len(ids), size))
+    assert found == expected
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_stage_takes_odd_input(spark, small_dir, stage, rows):
