@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmill.sources.files import child
+from marketmill.sources.files import child, locate
 
 SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BUCKETS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,3 +42,42 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the shared folder."""
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new `scratch_folder`, and remove that folder again when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    file_system, path = locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def bucketed(parts: Iterable[DataFrame], folder: str, key: str, buckets: int) -> DataFrame:
+    """Store one or more `parts` in turn, as a table that needs no shuffle to be grouped by `key`.
+
+    Only a catalog can describe buckets, so the table has an entry there while it is written.
+    """
+    first, *others = parts
+    spark, name = first.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    try:
+        for part in (first, *others):
+            writer = part.write.bucketBy(min(buckets, _MAX_BUCKETS), key)
+            writer.saveAsTable(name, "parquet", "append", path=folder, compression="zstd")
+        return spark.table(name)
+    finally:
+        spark.sql(f"drop table if exists {name}")

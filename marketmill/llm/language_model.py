@@ -3,37 +3,45 @@
 A model is a table of n-grams, built by aggregation and applied shard by shard, so it never has to
 fit on one machine. Texts stay in their pages: each page asks once for every distinct n-gram that it
 has, which also keeps the commonest n-grams from becoming hot keys.
+
+The n-grams of a text take several times its space. So training and scoring go in a few waves, each
+of which gives back its working files before the next begins. No result depends on their number.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.checkpoints import materialize
+from marketmill.checkpoints import bucketed, scratch_folder, short_lived_shuffles, temporary_folder
 from marketmill.llm import ngram_pages
-from marketmill.llm.rows import stored
+from marketmill.llm.rows import stored, stored_briefly
 from marketmill.llm.text import or_empty
 from marketmill.operators.rows import union_all
 
-# Discounts for counts of 1, 2 and more, where too little text gives no valid estimate.
-_FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+_MAX_TRAINING_WAVES = 10
+_MAX_SCORING_WAVES = 8
+# Below these sizes, another wave would cost more in jobs than it saves in space.
+_SYMBOLS_PER_WAVE = 2**21
+_TEXT_BYTES_PER_WAVE = 2**25
+_TEXT_BYTES_PER_TASK = 2**24
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """p(word | context) = (n-gram's `mass` + context's `freed` * p(word | less)) / its `total`.
+    """p(word | context) = (discounted count + context's discounts * p(word | less)) / its total.
 
-    The values of a `key` are the sums over its `entries`, of which there are about `n_entries`.
-    Below the single words stands the uniform distribution over the known symbols and one unknown;
-    the `mass` of the empty n-gram is their number. Only an unseen word is read as its shape: the
-    unknown's probability is divided among shapes by their `mass`, the known words that have them.
+    `entries` holds keys with their `ngram_pages.VALUES`, as one block for each of `shards` ranges.
+    Below the single words stands the uniform distribution over the known symbols and one unknown.
+    Only an unseen word is read as its shape: the unknown's probability is divided among shapes by
+    their count, the known words that have them.
     """
 
     entries: DataFrame
-    n_entries: int
+    shards: int
     order: int
 
     def perplexity(self, texts: DataFrame) -> DataFrame:
@@ -45,79 +53,49 @@ class LanguageModel:
         n_symbols = F.size("log_probabilities").cast("long").alias("n_symbols")
         log_probability = F.aggregate("log_probabilities", F.lit(0.0), lambda a, b: a + b)
         perplexity = F.exp(-log_probability / n_symbols).alias("perplexity")
-        return self.probabilities(texts).select("key", "lang", n_symbols, "n_repeats", perplexity)
+        return self._score(texts, "key", "lang", n_symbols, "n_repeats", perplexity)
 
     def probabilities(self, texts: DataFrame) -> DataFrame:
         """For rows of `key`, `lang` and `text`: the `log_probabilities` of its words and its end.
 
         With them come `key`, `lang`, with "" for null, and `n_repeats`, the number of words that
-        equal the one before.
+        equal the one before. `texts` is read once per wave, so it should be a stored table.
         """
-        pages = materialize(_pages(texts).withColumn("page", F.monotonically_increasing_id()))
-        return ngram_pages.page_scores(pages, self.entries, self.n_entries, self.order)
+        return self._score(texts, "lang", "n_repeats", "log_probabilities", "key")
+
+    def _score(self, texts: DataFrame, *columns: Column | str) -> DataFrame:
+        size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        waves = min(1 + size // _TEXT_BYTES_PER_WAVE, _MAX_SCORING_WAVES)
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        tasks = max(size // waves // _TEXT_BYTES_PER_TASK, 2 * cores)
+
+        def score(wave: int) -> DataFrame:
+            due = texts.where(F.pmod(F.hash("text"), F.lit(waves)) == wave).coalesce(tasks)
+            numbered = _pages(due).withColumn("page", F.monotonically_increasing_id())
+            with stored_briefly(numbered, "pages") as pages:
+                scores = ngram_pages.page_scores(pages, self.entries, self.shards, self.order)
+                return stored(scores.select(*columns), "scores")
 
+        with short_lived_shuffles(texts.sparkSession):
+            return union_all([score(wave) for wave in range(waves)])
 
-def train(docs: DataFrame, order: int = 3) -> LanguageModel:
-    """Estimate a model per `lang` from every word of every `text`."""
+
+def train(docs: DataFrame, order: int = 3, folder: str | None = None) -> LanguageModel:
+    """Estimate a model per `lang` from every word of every `text`, and store it in a new folder."""
     if order < 1:
         raise ValueError(f"Cannot train a model of order {order}")
-    pages = _pages(docs.select(F.lit(0).alias("key"), "lang", "text"))
-    words = ngram_pages.word_columns(order)
-    counts = stored(_counts(ngram_pages.page_grams(pages, order), words), "ngram-counts")
-    count, level = F.col("count"), ["lang", "order"]
-    levels = counts.groupBy(*level).agg(_discounts().alias("discounts"), F.count("*").alias("n"))
-    levels = stored(levels, "ngram-discounts")
-    discounted = counts.join(levels, level)
-    discount = F.col("discounts")[F.least(count, F.lit(3)) - 1]
-    grams = discounted.select(_key(*words), (count - discount).alias("mass"))
-    contexts = discounted.groupBy(_key(*words[:-1])).agg(
-        F.sum(discount).alias("freed"), F.sum(count).cast("double").alias("total")
-    )
-    vocabulary = counts.where((F.col("order") == 1) & ~_is_mark(words[-1], ngram_pages.END))
-    shapes = vocabulary.groupBy(_key("shape")).agg(F.count("*").alias("mass"))
-    sizes = levels.where(F.col("order") == 1).select(_key(), F.col("n").alias("mass"))
-    entries = union_all([grams, contexts, shapes, sizes]).fillna(0.0, ngram_pages.VALUES)
-    return LanguageModel(entries, 2 * counts.count(), order)
+    spark, packed = docs.sparkSession, _pages(docs.select(F.lit(0).alias("key"), "lang", "text"))
+    with short_lived_shuffles(spark), temporary_folder(spark, "ngram-waves") as by_wave:
+        with stored_briefly(packed, "pages") as pages:
+            n_symbols = pages.agg(F.sum("n_symbols")).first()[0] or 0
+            waves = min(1 + n_symbols // _SYMBOLS_PER_WAVE, _MAX_TRAINING_WAVES)
+            shards = ngram_pages.shards_for(order * n_symbols)
+            count = partial(ngram_pages.page_entries, pages, order, order * n_symbols, waves=waves)
+            parts = bucketed(map(count, range(waves)), by_wave, "shard", shards)
+        whole = ngram_pages.merged(parts, shards)
+        entries = bucketed([whole], folder or scratch_folder(spark, "ngrams"), "shard", shards)
+    return LanguageModel(entries, shards, order)
 
 
 def _pages(texts: DataFrame) -> DataFrame:
     return ngram_pages.pages(texts.select("key", or_empty("lang").alias("lang"), "text"))
-
-
-def _key(*words: str) -> Column:
-    """Hashing skips nulls, which stand for the words that a shorter n-gram lacks."""
-    return F.xxhash64("lang", *words).alias("key")
-
-
-def _is_mark(word: str, mark: str) -> Column:
-    return F.col(word) == F.xxhash64(F.lit(mark))
-
-
-def _counts(page_grams: DataFrame, words: list[str]) -> DataFrame:
-    """How often each longest n-gram occurs, and after how many symbols each shorter one does.
-
-    Nothing can stand before the start of a text, so n-grams that begin there keep their frequency.
-    """
-    count, order = F.col("count"), len(words)
-    by_order = {order: page_grams.groupBy("lang", *words, "shape").agg(F.sum(count).alias("count"))}
-    for shorter in range(order - 1, 0, -1):
-        suffix = words[-shorter:]
-        weight = F.when(_is_mark(suffix[0], ngram_pages.START), count).otherwise(1)
-        by_order[shorter] = (
-            by_order[shorter + 1]
-            .groupBy("lang", *suffix, "shape")
-            .agg(F.sum(weight).alias("count"))
-        )
-    return union_all(table.withColumn("order", F.lit(n)) for n, table in by_order.items())
-
-
-def _discounts() -> Column:
-    """Aggregate the counts of one language and order to its three discounts."""
-    seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
-    scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
-    estimates = [
-        times - (times + 1) * scale * F.try_divide(seen[times + 1], seen[times])
-        for times in (1, 2, 3)
-    ]
-    are_valid = F.forall(F.array(*estimates), lambda discount: discount > 0) & (seen[4] > 0)
-    return F.when(are_valid, F.array(*estimates)).otherwise(F.lit(list(_FALLBACK_DISCOUNTS)))

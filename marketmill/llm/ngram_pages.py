@@ -1,14 +1,15 @@
 """Texts as compact pages of whole words, from which n-grams are counted and scored.
 
 Every word is a symbol of its own, spelled exactly as written, and travels as a 64-bit hash. The key
-of an n-gram is Spark's `xxhash64` of its language and its words' hashes, so tasks and queries agree
-on it. A page asks a model for its distinct keys in blocks, one for each shard of the key range.
+of an n-gram mixes the hashes of its language and its words. Keys are shuffled and stored in
+blocks, one for each shard of the key range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -18,26 +19,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 from xxhash import xxh64_intdigest
 
+from marketmill.llm import key_blocks
 from marketmill.llm.batches import run_starts, split_words, text_portions
 
 # Marks that no word can be mistaken for, as they are white space.
 START, END = _MARKS = "\t", "\n"
-# What a model has for a key; see `LanguageModel`.
-VALUES = ("mass", "freed", "total")
+# What a model has for an n-gram: its own count; then, of the n-grams that continue it, the sum of
+# the counts and how many have a count of 1, of 2 and of more. Most n-grams are continued just once.
+# That is not stored, but assumed for every known one without a total.
+VALUES = ("count", "total", "once", "twice", "more")
+# Discounts for counts of 1, 2 and more, where too little text gives no valid estimate.
+_FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Runs of small or caseless letters, of capitals and of digits, and what stands for them in a shape.
 _SHAPES = ((r"[\p{Ll}\p{Lo}\p{Lm}\pM]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\pN+", "0"))
+_ASCII_SHAPES = bytes.maketrans(
+    (ascii_letters + digits).encode(), b"a" * 26 + b"A" * 26 + b"0" * 10
+)
 _PAGE = "langs array<string>, hashes binary, shapes binary, n_symbols long, symbols binary"
-_BLOCKS = "page long, level int, shard long, block binary"
-PAGE_BYTES = 2**23
+_BLOCKS = f"{key_blocks.SCHEMA}, page long"
+PAGE_BYTES = 2**22
 _KEYS_PER_SHARD = 2**21
-_SPARK_SEED = 42
-_XXH64_PRIMES = (
-    0x9E3779B185EBCA87,
-    0xC2B2AE3D27D4EB4F,
-    0x165667B19E3779F9,
-    0x85EBCA77C2B2AE63,
-    0x27D4EB2F165667C5,
-)
+# While it is being counted, an n-gram takes about this many times the memory of an entry.
+_SIGHTING_WEIGHT = 4
+_ODD_FACTOR = 0x9E3779B185EBCA87
 
 
 def pages(texts: DataFrame) -> DataFrame:
@@ -46,30 +50,51 @@ def pages(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_pack, schema)
 
 
-def word_columns(order: int) -> list[str]:
-    """The names under which `page_grams` lists the hashes of an n-gram's words."""
-    return [f"word_{place}" for place in range(order)]
+def shards_for(n_keys: int) -> int:
+    """As many shards as it takes for each one's share of the keys to fit a task."""
+    return 1 + n_keys // _KEYS_PER_SHARD
+
+
+def page_entries(packed: DataFrame, order: int, n_grams: int, wave: int, waves: int) -> DataFrame:
+    """One of `waves` parts of the model of pages with `n_grams` in all, as a block per shard.
+
+    An n-gram belongs to the wave of its context, so each part is counted without the others.
+    """
+    shards, counters = shards_for(n_grams), shards_for(_SIGHTING_WEIGHT * n_grams // waves)
+    listing = partial(_list_grams, order=order, shards=counters, wave=wave, waves=waves)
+
+    def count(sightings: pa.Table) -> pa.Table:
+        return key_blocks.deal(*_count(sightings), shards)
+
+    sightings = packed.drop("keys").mapInArrow(listing, key_blocks.SCHEMA)
+    return merged(sightings.groupBy("shard").applyInArrow(count, key_blocks.SCHEMA), shards)
+
+
+def merged(entries: DataFrame, shards: int) -> DataFrame:
+    """One block per shard, with the sums of each key's values."""
 
+    def merge(blocks: pa.Table) -> pa.Table:
+        keys, values = _summed(*key_blocks.gather(blocks))
+        needed = np.flatnonzero((values[:, 0] > 0) | (values[:, 1] > 1))
+        return key_blocks.deal(keys[needed], values.take(needed, axis=0), shards)
 
-def page_grams(packed: DataFrame, order: int) -> DataFrame:
-    """Each page's distinct n-grams by `lang`, with the last word's `shape` and their `count`."""
-    numbers = [*word_columns(order), "shape", "count"]
-    schema = ", ".join(["lang string", *(f"{name} long" for name in numbers)])
-    return packed.drop("keys").mapInArrow(partial(_list_grams, order=order), schema)
+    return entries.groupBy("shard").applyInArrow(merge, key_blocks.SCHEMA)
 
 
-def page_scores(numbered: DataFrame, entries: DataFrame, n_entries: int, order: int) -> DataFrame:
+def page_scores(numbered: DataFrame, entries: DataFrame, shards: int, order: int) -> DataFrame:
     """Per text: `key`, `lang`, `n_repeats` and the `log_probabilities` of its symbols.
 
-    The pages are read several times, and must keep their numbers in `page`. There are as many
-    shards as it takes for the `entries` and the requests of each to fit a task.
+    The pages are read several times, and must keep their numbers in `page`. If they ask more of a
+    shard of `entries` than fits a task, they are divided among copies of it.
     """
     n_symbols = numbered.agg(F.sum("n_symbols")).first()[0] or 0
-    shards = 1 + (n_entries + order * n_symbols) // _KEYS_PER_SHARD
-    shard = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * shards, 32)
     requests = numbered.drop("keys").mapInArrow(partial(_ask, order=order, shards=shards), _BLOCKS)
-    by_shard = entries.withColumn("shard", shard).groupBy("shard")
-    answers = by_shard.cogroup(requests.groupBy("shard")).applyInArrow(_answer, _BLOCKS)
+    if (copies := shards_for(order * n_symbols // shards)) > 1:
+        first = F.col("shard") * copies
+        entries = entries.withColumn("shard", F.explode(F.sequence(first, first + copies - 1)))
+        requests = requests.withColumn("shard", first + F.pmod(F.xxhash64("page"), F.lit(copies)))
+    by_shard = entries.groupBy("shard").cogroup(requests.groupBy("shard"))
+    answers = by_shard.applyInArrow(_answer, _BLOCKS)
 
     def score(page: pa.Table, blocks: pa.Table) -> pa.Table:
         return _score(next(_unpack(page.to_batches())), blocks, order)
@@ -89,7 +114,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             {
                 "langs": _one_list(batch["lang"]),
                 "hashes": [_hashes(alphabet).tobytes()],
-                "shapes": [pa.compress(_hashes(_shapes(alphabet)).tobytes(), "zstd", asbytes=True)],
+                "shapes": [pa.compress(_shapes(alphabet).tobytes(), "zstd", asbytes=True)],
                 "n_symbols": [len(symbols)],
                 "symbols": [pa.compress(symbols.tobytes(), "zstd", asbytes=True)],
                 "keys": _one_list(batch["key"]),
@@ -97,32 +122,30 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _shapes(words: pa.Array) -> pa.Array:
-    """The shape of "Hello," is " Aa,". The space keeps it apart from every word."""
+def _shapes(words: pa.Array) -> np.ndarray:
+    """The hashes of the words' shapes, such as " Aa," for "Hello,". No word has that space."""
+    validity, offsets, letters = words.buffers()
+    # Words that differ only in their ASCII letters and digits meet the patterns once.
+    buffers = [validity, offsets, pa.py_buffer(letters.to_pybytes().translate(_ASCII_SHAPES))]
+    outlines = pa.Array.from_buffers(words.type, len(words), buffers).dictionary_encode()
+    shapes = outlines.dictionary
     for pattern, mark in _SHAPES:
-        words = pc.replace_substring_regex(words, pattern, mark)
-    return pc.binary_join_element_wise("", words, " ")
+        shapes = pc.replace_substring_regex(shapes, pattern, mark)
+    return _hashes(pc.binary_join_element_wise("", shapes, " "))[outlines.indices.to_numpy()]
 
 
 def _hashes(strings: pa.Array) -> np.ndarray:
-    encoded = strings.cast(pa.binary()).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter((xxh64_intdigest(value, _SPARK_SEED) for value in distinct), np.uint64)
-    return hashes[encoded.indices.to_numpy()]
+    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh64_intdigest, encoded), np.uint64, len(encoded))
 
 
 def _extend(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """XXH64 of each hash with its key as the seed, which is how `xxhash64` adds a column."""
-    p1, p2, p3, p4, p5 = _XXH64_PRIMES
-    mixed = _rotate((keys + p5 + 8) ^ (_rotate(hashes * p2, 31) * p1), 27) * p1 + p4
-    for shift, factor in ((33, p2), (29, p3)):
-        mixed ^= mixed >> shift
-        mixed *= factor
-    return mixed ^ (mixed >> 32)
-
-
-def _rotate(numbers: np.ndarray, bits: int) -> np.ndarray:
-    return (numbers << bits) | (numbers >> (64 - bits))
+    """Each key scrambled, one to one, plus a hash. The sums are as even as the hashes are."""
+    mixed = keys >> 32
+    mixed ^= keys
+    mixed *= _ODD_FACTOR
+    mixed += hashes
+    return mixed
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
@@ -134,117 +157,199 @@ def _inflate(packed: pa.BinaryScalar, count: int, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed.as_buffer(), size, "zstd"), kind)
 
 
-def _to_blocks(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = (bounds * numbers.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _from_blocks(blocks: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(blocks.to_numpy()), kind)
-
-
 class _Page:
     """A page unpacked. Each text lies between its marks, and only starts come before a start."""
 
     def __init__(self, row: pa.StructScalar):
         self.row = row
+        self.langs = _hashes(row["langs"].values)
         self.hashes = np.frombuffer(row["hashes"].as_py(), np.uint64)
         self.shapes = _inflate(row["shapes"], len(self.hashes), np.uint64)
         self.symbols = _inflate(row["symbols"], row["n_symbols"].as_py(), np.int32)
         self.is_predicted = self.symbols != _MARKS.index(START)
-        self.bounds = np.append(np.flatnonzero(~self.is_predicted), len(self.symbols))
-        self.before = np.arange(len(self.symbols)) - self.is_predicted
+        self.starts = np.flatnonzero(~self.is_predicted)
+        self.bounds = np.append(self.starts, len(self.symbols))
+
+    def spread(self, per_text: np.ndarray) -> np.ndarray:
+        """Each text's value at all its symbols."""
+        return per_text.repeat(np.diff(self.bounds))
+
+    def before(self, per_symbol: np.ndarray) -> np.ndarray:
+        """At each symbol, the value of the one before."""
+        shifted = np.roll(per_symbol, 1)
+        shifted[self.starts] = per_symbol[self.starts]
+        return shifted
 
     def levels(self, order: int) -> Iterator[np.ndarray]:
-        """For each symbol, the key of its shape, then those of its last 0 to `order` symbols."""
-        keys = _hashes(self.row["langs"].values).repeat(np.diff(self.bounds))
-        yield _extend(keys, self.shapes[self.symbols])
+        """For each symbol, the keys of its last 0 to `order` symbols."""
+        keys, hashes = self.spread(self.langs), self.hashes.take(self.symbols)
         yield keys
         for _ in range(order):
-            keys = _extend(keys[self.before], self.hashes[self.symbols])
+            keys = _extend(self.before(keys), hashes)
             yield keys
 
+    def questions(self, order: int) -> Iterator[np.ndarray]:
+        """For each text, the keys of its censuses and language; then of each shape and n-gram."""
+        yield from (_census(self.langs, length) for length in range(1, order + 1))
+        yield self.langs
+        levels = self.levels(order)
+        yield _extend(next(levels), self.shapes.take(self.symbols))
+        yield from levels
+
+
+def _census(langs: np.ndarray, length: int) -> np.ndarray:
+    """The keys under which the languages' n-grams of this length are tallied.
+
+    The values are their number, and how many of them have a count of 1, 2, 3 and 4.
+    """
+    return langs + length
+
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
     return (_Page(row) for batch in batches for row in batch.to_struct_array())
 
 
-def _list_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _list_grams(
+    batches: Iterator[pa.RecordBatch], order: int, shards: int, wave: int, waves: int
+) -> Iterator[pa.RecordBatch]:
     for page in _unpack(batches):
-        *_, keys = page.levels(order)
-        places = np.flatnonzero(page.is_predicted)
-        places = places[np.argsort(keys[places])]
-        firsts = run_starts(keys[places])
-        counts, windows = np.diff(firsts, append=len(places)), [places[firsts]]
-        while len(windows) < order:
-            windows.insert(0, page.before[windows[0]])
-        words = (page.hashes[page.symbols[at]].view(np.int64) for at in windows)
-        texts = np.cumsum(~page.is_predicted)[windows[-1]] - 1
-        yield pa.record_batch(
-            {
-                "lang": page.row["langs"].values.take(texts),
-                **dict(zip(word_columns(order), words)),
-                "shape": page.shapes[page.symbols[windows[-1]]].view(np.int64),
-                "count": counts,
-            }
-        )
+        found = np.concatenate(list(_sightings(page, order, wave, waves)))
+        grams, facts = _distinct(found[:, 0], found[:, 1:])
+        by_key = np.argsort(grams)
+        yield from key_blocks.deal(grams[by_key], facts.take(by_key, axis=0), shards).to_batches()
+
+
+def _sightings(page: _Page, order: int, wave: int, waves: int) -> Iterator[np.ndarray]:
+    """Rows of an n-gram's key, a variant of it, its context, its census and a frequency.
+
+    The longest n-grams count by their frequency, as do those that begin at the start of a text.
+    Others count by their variants, the n-grams with one more symbol in front. The variants of a
+    shape are its words; it has neither context nor census. What does not apply is zero.
+    """
+    keys = list(page.levels(order))
+    for length in range(1, order + 1):
+        # All words share the empty context, so they go by their own keys.
+        is_due = (keys[max(length - 1, 1)].astype(np.uint8) * np.uint16(waves)) >> 8 == wave
+        at = np.flatnonzero((page.before(is_due) if length > 1 else is_due) & page.is_predicted)
+        langs, grams, contexts = keys[0][at], keys[length][at], keys[length - 1][at - 1]
+        by_frequency = np.full(len(at), length == order)
+        for back in range(1, length):
+            by_frequency |= ~page.is_predicted.take(at - back, mode="clip")
+        variants = np.where(by_frequency, 0, keys[min(length + 1, order)][at])
+        yield np.column_stack([grams, variants, contexts, _census(langs, length), by_frequency])
+        if length == 1:
+            symbols = page.symbols[at]
+            shapes, blank = _extend(langs, page.shapes[symbols]), np.zeros((len(at), 3), np.uint64)
+            yield np.column_stack([shapes, grams, blank])[symbols != _MARKS.index(END)]
+
+
+def _distinct(grams: np.ndarray, facts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One sighting per n-gram and variant, with the frequencies added up."""
+    at, frequencies = key_blocks.sum_by(_extend(grams, facts[:, 0]), facts[:, -1])
+    facts = facts.take(at, axis=0).astype(np.uint64, copy=False)
+    facts[:, -1] = frequencies
+    return grams[at], facts
+
+
+def _count(sightings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of one shard's n-grams, and what they add to their contexts and censuses."""
+    grams, facts = _distinct(*key_blocks.gather(sightings))
+    at, counts = key_blocks.sum_by(grams, np.maximum(facts[:, -1], 1))
+    own = np.pad(counts[:, None], ((0, 0), (0, len(VALUES) - 1)))
+    has_context = facts[at, 2] != 0
+    _, contexts, census, _ = facts.take(at[has_context], axis=0).T
+    counts = counts[has_context]
+    # The count of the empty n-gram is the number of known symbols.
+    is_word = census == contexts + 1
+    followers = np.column_stack([is_word, counts, counts == 1, counts == 2, counts > 2])
+    tallies = np.column_stack([counts > 0, *(counts == times for times in (1, 2, 3, 4))])
+    parts = (grams[at], own), _summed(contexts, followers), _summed(census, tallies)
+    return _summed(*map(np.concatenate, zip(*parts)))
+
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at, sums = key_blocks.sum_by(keys, values)
+    return keys[at], sums
 
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
     for page in _unpack(batches):
-        for level, keys in enumerate(map(np.sort, page.levels(order))):
-            distinct = keys[run_starts(keys)]
-            shard = ((distinct >> 32) * shards) >> 32
-            firsts = run_starts(shard)
-            yield pa.record_batch(
-                {
-                    "page": pa.repeat(page.row["page"], len(firsts)),
-                    "level": np.full(len(firsts), level, np.int32),
-                    "shard": shard[firsts].view(np.int64),
-                    "block": _to_blocks(distinct, np.append(firsts, len(distinct))),
-                }
-            )
+        distinct = [keys[run_starts(keys)] for keys in map(np.sort, page.questions(order))]
+        keys = np.sort(np.concatenate(distinct))
+        keys = keys[run_starts(keys)]
+        blocks = key_blocks.deal(keys, np.empty((len(keys), 0), np.uint8), shards)
+        numbers = pa.repeat(page.row["page"], len(blocks))
+        yield from blocks.append_column("page", numbers).to_batches()
 
 
 def _answer(entries: pa.Table, requests: pa.Table) -> pa.Table:
-    """Replace each key in the blocks by the sums of its entries' values."""
-    known = entries["key"].combine_chunks().dictionary_encode()
-    rows, absent = known.indices.to_numpy(), len(known.dictionary)
-    sums = [np.bincount(rows, entries[name].to_numpy(), absent + 1) for name in VALUES]
-    found = pc.index_in(_from_blocks(requests["block"], np.int64), known.dictionary)
-    values = np.column_stack(sums).astype(np.float64)[found.fill_null(absent).to_numpy()]
-    ends = np.cumsum(pc.binary_length(requests["block"]).to_numpy()) // values.itemsize
-    blocks = _to_blocks(values.ravel(), np.append(0, ends) * len(VALUES))
+    """Replace each key in the blocks by its values in the shard's one block of `entries`."""
+    keys, values = np.zeros(1, np.uint64), np.zeros((1, len(VALUES)), np.uint8)
+    if len(entries) and len(requests):
+        keys, values = key_blocks.gather(entries)
+    values = np.pad(values, ((0, 1), (0, 0)))
+
+    def answer(block: bytes) -> bytes:
+        wanted, _ = key_blocks.unpack(block)
+        at = np.searchsorted(keys, wanted)
+        at[keys.take(at, mode="clip") != wanted] = len(keys)
+        return key_blocks.pack(wanted[:0], values.take(at, axis=0))
+
+    blocks = pa.array(map(answer, requests["block"].to_pylist()), pa.binary())
     return requests.drop_columns("block").append_column("block", blocks)
 
 
 def _values(page: _Page, answers: pa.Table, order: int) -> Iterator[np.ndarray]:
-    """For each of the page's levels, the model's `VALUES` at every symbol."""
-    for level, keys in enumerate(page.levels(order)):
-        blocks = answers.filter(pc.equal(answers["level"], level)).sort_by("shard")["block"]
-        encoded = pa.array(keys).dictionary_encode()
-        values = np.empty((len(encoded.dictionary), len(VALUES)))
-        as_asked = np.argsort(encoded.dictionary.to_numpy())
-        values[as_asked] = _from_blocks(blocks, np.float64).reshape(values.shape)
-        yield values.take(encoded.indices.to_numpy(), axis=0).T
+    """The model's values for each of the page's `questions`, a row per key."""
+    questions = list(page.questions(order))
+    # Up to single words, keys repeat so often that it pays to merge them before sorting.
+    n_short = len(questions) - (order - 1)
+    short = [pa.array(keys).dictionary_encode() for keys in questions[:n_short]]
+    questions[:n_short] = (keys.dictionary.to_numpy() for keys in short)
+    _, places = np.unique(np.concatenate(questions), return_inverse=True)
+    _, values = key_blocks.gather(answers.sort_by("shard"))
+    for number, at in enumerate(np.split(places, np.cumsum(list(map(len, questions[:-1]))))):
+        found = values.take(at, axis=0)
+        yield found.take(short[number].indices.to_numpy(), axis=0) if number < n_short else found
+
+
+def _discounts(census: np.ndarray) -> np.ndarray:
+    """From each row of a census, the discounts for counts of 0, 1, 2 and more."""
+    seen, times = census[:, 1:].astype(np.float64), np.arange(1, 4)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scale = seen[:, :1] / (seen[:, :1] + 2 * seen[:, 1:2])
+        estimates = times - (times + 1) * scale * (seen[:, 1:] / seen[:, :-1])
+    are_valid = (seen > 0).all(axis=1) & (estimates > 0).all(axis=1)
+    return np.pad(np.where(are_valid[:, None], estimates, _FALLBACK_DISCOUNTS), ((0, 0), (1, 0)))
 
 
 def _score(page: _Page, answers: pa.Table, order: int) -> pa.Table:
-    levels = _values(page, answers, order)
-    alike = np.maximum(next(levels)[0], 1)
-    known, freed, total = next(levels)
-    known = np.where(known > 0, known, np.nan)
-    p = 1 / (known + 1)
-    for length, (mass, *as_context) in enumerate(levels, 1):
+    values = _values(page, answers, order)
+    discounts = [_discounts(next(values)) for _ in range(order)]
+    shorter = next(values)
+    known = np.where(shorter[:, 0] > 0, shorter[:, 0].astype(np.float64), np.nan)
+    shape_share = np.maximum(next(values)[:, 0], 1) / page.spread(known)
+    p = page.spread(1 / (known + 1))
+    for length, (by_count, grams) in enumerate(zip(discounts, values), 1):
+        count = grams[:, 0]
+        own, total, once, twice, more = shorter.T
         if length == 1:
-            p = np.where(mass > 0, p, p * alike / known)
-        freed, total = freed[page.before], total[page.before]
+            np.multiply(p, shape_share, out=p, where=count == 0)
+            freed, total = map(page.spread, ((by_count[:, 1:] * shorter[:, 2:]).sum(axis=1), total))
+        else:
+            is_known = own > 0
+            is_known[page.starts] = known > 0
+            is_assumed = is_known & (total == 0)
+            followers = enumerate([once + is_assumed, twice, more], 1)
+            freed = sum(page.spread(by_count[:, n]) * some for n, some in followers)
+            freed, total = page.before(freed), page.before(total + is_assumed)
+        rows = page.spread(np.arange(0, by_count.size, by_count.shape[1]))
+        mass = count - by_count.take(rows + np.minimum(count, 3).astype(np.int8))
         np.divide(mass + freed * p, total, out=p, where=total > 0)
-        freed, total = as_context
+        shorter = grams
     logs = pa.array(np.log(p[page.is_predicted]), from_pandas=True)
     bounds = page.bounds - np.arange(len(page.bounds))
-    is_repeat = page.is_predicted & (page.symbols == page.symbols[page.before])
+    is_repeat = page.is_predicted & (page.symbols == page.before(page.symbols))
     return pa.table(
         {
             "lang": page.row["langs"].values,

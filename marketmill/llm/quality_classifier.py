@@ -8,8 +8,9 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.checkpoints import temporary_folder
 from marketmill.llm import language_model, text
-from marketmill.llm.rows import ROW_KEY, row_key, stored, wrapped
+from marketmill.llm.rows import ROW_KEY, row_key, stored, stored_briefly, wrapped
 from marketmill.operators.joins import key_set, lookup
 from marketmill.operators.rows import union_all
 
@@ -88,8 +89,8 @@ def drop_rejected(docs: DataFrame, trusted: DataFrame, cutoff: Cutoff = Cutoff()
 
 def _judge_by_language(texts: DataFrame, trusted: DataFrame, cutoff: Cutoff) -> DataFrame:
     """Each text's score under its own language's model, and that language's `threshold`."""
-    model = language_model.train(trusted.where("not is_held_out"))
-    scores = _scores(model, texts, trusted.where("is_held_out"), F.col("lang"))
+    training, held_out = trusted.where("not is_held_out"), trusted.where("is_held_out")
+    scores = _scores(training, texts, held_out, F.col("lang"))
     return lookup(scores.where(F.col(ROW_KEY).isNotNull()), _thresholds(scores, cutoff), "lang")
 
 
@@ -104,10 +105,9 @@ def _judge_by_pool(texts: DataFrame, trusted: DataFrame, cutoff: Cutoff) -> Data
     least, most = trusted.agg(F.min(digest), F.max(digest)).first()
     # However few the texts are, each side gets one.
     is_held_out = (F.col("is_held_out") | (digest == least)) & (digest != most)
-    model = language_model.train(trusted.where(~is_held_out).withColumn("lang", F.lit("")))
-    held_out = trusted.where(is_held_out)
+    training, held_out = trusted.where(~is_held_out), trusted.where(is_held_out)
     foreign = held_out.select(F.translate("text", ascii_letters, _MIRRORED_LETTERS).alias("text"))
-    scores = _scores(model, texts, union_all([held_out, foreign]), F.lit(""))
+    scores = _scores(training, texts, union_all([held_out, foreign]), F.lit(""))
 
     overall = dict(_thresholds(scores, cutoff, by=F.col("lang").isNull()).collect())
     pooled, unknown = (F.lit(overall.get(is_foreign)) for is_foreign in (False, True))
@@ -116,14 +116,17 @@ def _judge_by_pool(texts: DataFrame, trusted: DataFrame, cutoff: Cutoff) -> Data
 
 
 def _scores(
-    model: language_model.LanguageModel, texts: DataFrame, held_out: DataFrame, read_as: Column
+    training: DataFrame, texts: DataFrame, held_out: DataFrame, read_as: Column
 ) -> DataFrame:
-    """Score both tables in the language `read_as`. Held-out texts have a null row key."""
-    rows = union_all([texts, held_out]).select(
-        F.struct(ROW_KEY, "lang").alias("key"), read_as.alias("lang"), "text"
-    )
-    scores = model.perplexity(rows).select("key.*", "n_symbols", "n_repeats", "perplexity")
-    return stored(scores, "perplexities")
+    """Train, and score the two other tables, all as `read_as`. Held-out texts have no row key."""
+    with temporary_folder(texts.sparkSession, "ngrams") as folder:
+        model = language_model.train(training.withColumn("lang", read_as), folder=folder)
+        with stored_briefly(held_out, "held-out") as measured:
+            rows = union_all([texts, measured]).select(
+                F.struct(ROW_KEY, "lang").alias("key"), read_as.alias("lang"), "text"
+            )
+            scores = model.perplexity(rows).select("key.*", "n_symbols", "n_repeats", "perplexity")
+            return stored(scores, "perplexities")
 
 
 def _thresholds(scores: DataFrame, cutoff: Cutoff, by: Column | str = "lang") -> DataFrame:

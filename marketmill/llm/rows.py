@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.checkpoints import scratch_folder
+from marketmill.checkpoints import scratch_folder, temporary_folder
 from marketmill.operators.joins import join_with_nulls
+from marketmill.sources.files import child
 
 ROW_KEY = "row_key"
 LAST_ID = 2**63 - 1
@@ -60,7 +62,17 @@ def fetch(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into the shared folder, as Parquet that later reads can prune."""
-    folder = scratch_folder(rows.sparkSession, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `stored`, but the files last only until the block ends."""
+    with temporary_folder(rows.sparkSession, purpose) as folder:
+        yield _written(rows, child(folder, "rows"))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

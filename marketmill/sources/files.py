@@ -23,13 +23,13 @@ def child(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of `folder`; none if it is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -42,7 +42,7 @@ def exact_pattern(path: str) -> str:
 
 def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
     """The column names of a single Parquet file, without a Spark job; `None` for a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.isFile(location):
         return None
     parquet = spark._jvm.org.apache.parquet.hadoop
@@ -52,14 +52,14 @@ def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a one-line file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(f"{text}\n".encode())
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The line that `write_marker` wrote; `None` if it is missing or was cut short."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     with closing(file_system.open(location)) as stream:
@@ -67,6 +67,7 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return content[:-1].decode() if content.endswith(b"\n") else None
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of `path`, and the path as that takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

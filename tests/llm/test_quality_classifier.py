@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +99,31 @@ def test_scores_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
     assert len(whole) == 12 and sharded == pytest.approx(whole, rel=1e-9)
 
 
+def test_scores_do_not_depend_on_the_number_of_waves(spark, monkeypatch):
+    rows = [(i, prose(i, 60, vocabulary=200), "en" if i else "de", "web") for i in range(20)]
+    docs = corpus(spark, rows).withColumn("key", F.col("doc_id"))
+
+    def perplexities():
+        model = language_model.train(docs.where("doc_id < 12"))
+        return dict(model.perplexity(docs).select("key", "perplexity").collect())
+
+    at_once = perplexities()
+    monkeypatch.setattr(language_model, "_SYMBOLS_PER_WAVE", 300)
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_WAVE", 3000)
+    monkeypatch.setattr("marketmill.llm.ngram_pages._KEYS_PER_SHARD", 400)
+    assert len(at_once) == 20 and perplexities() == at_once
+
+
+def test_classifying_leaves_less_on_disk_than_the_text_takes(spark):
+    rows = [(i, prose(i, 2000, vocabulary=900)) for i in range(40)]
+    docs, shared = corpus(spark, rows), Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier, tables = set(shared.rglob("*")), spark.catalog.listTables()
+    decisions = quality_classifier.classify(docs, docs)
+    left = sum(path.stat().st_size for path in set(shared.rglob("*")) - earlier if path.is_file())
+    assert left < sum(len(text) for _, text in rows) / 4
+    assert decisions.count() == 40 and spark.catalog.listTables() == tables
+
+
 def test_wrong_words_of_the_right_shapes_are_rejected(spark):
     trusted = corpus(spark, [(i, prose(i, 100, vocabulary=300)) for i in range(120)])
     clean = prose("new", 100, vocabulary=300)
