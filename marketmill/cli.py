@@ -30,7 +30,6 @@ from marketmill.sources.csv import read_csv_feed
 from marketmill.sources.reports import save_report
 from marketmill.streaming.arrivals import Pace
 from marketmill.streaming.following import STREAMS, follow_feeds
-from marketmill.streaming.weekly_demand import ORDER_SHARDS
 
 AddCommand = Callable[..., argparse.ArgumentParser]
 
@@ -136,12 +135,6 @@ def _add_analysis_commands(add: AddCommand) -> None:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=_positive, help="bounds the work of a batch")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
-    stream.add_argument(
-        "--order-shards",
-        type=_positive,
-        default=ORDER_SHARDS,
-        help="tasks that share one order's items in weekly_demand; fixed for a target",
-    )
 
 
 def _backfill(
@@ -178,10 +171,8 @@ def _query(
         result.show(truncate=False)
 
 
-def _stream(
-    spark: SparkSession, name: str, feed_dir: str, target: str, order_shards: int, **pace
-) -> None:
-    follow_feeds(spark, name, feed_dir, target, Pace(**pace), order_shards).wait()
+def _stream(spark: SparkSession, name: str, feed_dir: str, target: str, **pace) -> None:
+    follow_feeds(spark, name, feed_dir, target, Pace(**pace)).wait()
 
 
 def _pair(text: str) -> tuple[str, str]:

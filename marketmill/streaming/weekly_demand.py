@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
 from marketmill.functions.fact import category, is_demand, purchase_date
-from marketmill.functions.numbers import MONEY_TOTAL
+from marketmill.functions.ids import pack_ids, unpack_ids
+from marketmill.functions.numbers import MONEY, MONEY_TOTAL
 from marketmill.functions.times import week_start
 from marketmill.marketplace import Marketplace
 from marketmill.operators.demand import VALUE, WEEK
 from marketmill.operators.joins import key_filter
 from marketmill.operators.model import item_gmv
-from marketmill.operators.rows import having_values
+from marketmill.operators.rows import having_values, union_all
 from marketmill.sources.feeds import CUSTOMERS, DIGEST, ITEMS, ORDERS
 from marketmill.sources.tables import write_table
 from marketmill.streaming.arrivals import Pace, StreamingJob
 from marketmill.streaming.upserts import UpsertTable
 
-ORDER_SHARDS = 8
+# One copy of every order and item row so far, with packed ids. Only orders have a week.
+SEEN = UpsertTable(
+    "seen_rows",
+    f"order_id binary, {DIGEST} binary, {WEEK} date, copies bigint, product_id binary, "
+    f"item_gmv_brl {MONEY}",
+    keys=["order_id", DIGEST],
+)
 WEEKLY = UpsertTable(
     "weekly_category_gmv",
     f"{WEEK} date, category string, {VALUE} {MONEY_TOTAL}",
     keys=[WEEK, "category"],
 )
+# The order ids of a larger batch are too many to be worth broadcasting.
+_SMALL_BATCH_ROWS = 1_000_000
+# Here a digest only has to tell the rows of one order apart.
+_DIGEST_BYTES = 16
 
 
 def start_weekly_demand(
@@ -34,13 +45,12 @@ def start_weekly_demand(
     market: Marketplace,
     target: str,
     pace: Pace = Pace(),
-    order_shards: int = ORDER_SHARDS,
 ) -> StreamingJob:
     """Follow both folders; `market` supplies customers, products and translations at the start.
 
-    The join emits each pair of order and item once, whichever came first, and each batch adds
-    its new pairs to the stored weeks. An order's items are salted over `order_shards` state
-    partitions, each with its own copy of the order; keep that number for the life of `target`.
+    An item may come any time before or after its order, so no row can ever be forgotten. They are
+    kept in the table `SEEN` instead of a state store, which would hold them in memory. Each batch
+    adds to the stored weeks the pairs of order and item that its new rows complete.
     """
     rows_per_id = having_values(market.staged(CUSTOMERS), "customer_id").groupBy("customer_id")
     repeated_ids = rows_per_id.count().where("count > 1").sortWithinPartitions("customer_id")
@@ -49,24 +59,21 @@ def start_weekly_demand(
     products = write_table(categories.sortWithinPartitions("product_id"), target, "categories")
 
     job = StreamingJob(spark, target, pace)
-    orders = job.arrivals(ORDERS, orders_dir, lambda rows: _dated_orders(rows, ambiguous))
-    items = job.arrivals(
-        ITEMS, items_dir, lambda rows: rows.select(DIGEST, "order_id", "product_id", item_gmv())
-    )
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(order_shards - 1)))
-    own_shard = F.pmod(F.hash(DIGEST), F.lit(order_shards))
-    sold = _first_copies(orders, every_shard).join(
-        _first_copies(items, own_shard), ["order_id", "shard"]
-    )
-
-    def add_to_weeks(new_pairs: DataFrame, batch: int) -> None:
-        added = _weekly_sums(new_pairs, products)
+    orders = job.arrivals(ORDERS, orders_dir, lambda rows: _compact(_dated_orders(rows, ambiguous)))
+    item_columns = (DIGEST, "order_id", "product_id", item_gmv())
+    items = job.arrivals(ITEMS, items_dir, lambda rows: _compact(rows.select(*item_columns)))
+    arrivals = having_values(union_all([orders, items]), "order_id")
+
+    def add_to_weeks(arrived: DataFrame, batch: int) -> None:
+        rows = materialize(_with_earlier_rows(arrived, target, batch))
+        SEEN.upsert(rows.where("is_new").drop("is_new"), target, batch)
+        added = _weekly_sums(_new_pairs(rows), products)
         so_far = WEEKLY.before(spark, target, batch)
         total = F.coalesce(F.col(VALUE) + F.col("added"), VALUE, "added").cast(MONEY_TOTAL)
         changed = added.join(so_far, WEEKLY.keys, "left").select(*WEEKLY.keys, total.alias(VALUE))
         WEEKLY.upsert(changed, target, batch)
 
-    return job.start(job.writer(sold).foreachBatch(add_to_weeks))
+    return job.start(job.writer(arrivals).foreachBatch(add_to_weeks))
 
 
 def read_weekly_demand(spark: SparkSession, target: str) -> DataFrame:
@@ -74,8 +81,28 @@ def read_weekly_demand(spark: SparkSession, target: str) -> DataFrame:
     return WEEKLY.read(spark, target).withColumn(VALUE, F.col(VALUE).cast("double"))
 
 
-def _first_copies(arrivals: DataFrame, shard: Column) -> DataFrame:
-    return arrivals.dropDuplicates([DIGEST]).withColumn("shard", shard).drop(DIGEST)
+def _compact(rows: DataFrame) -> DataFrame:
+    return pack_ids(rows).withColumn(DIGEST, F.substring(DIGEST, 1, _DIGEST_BYTES))
+
+
+def _with_earlier_rows(arrived: DataFrame, target: str, batch: int) -> DataFrame:
+    """One copy of each row of the batch's orders, which `is_new` if no earlier batch had it."""
+    is_small = arrived.count() <= _SMALL_BATCH_ROWS
+    its_orders = key_filter(arrived, "order_id") if is_small else lambda rows: rows
+    earlier = SEEN.before(arrived.sparkSession, target, batch, its_orders)
+    rows = union_all(
+        [earlier.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))]
+    )
+    copy = F.row_number().over(Window.partitionBy(*SEEN.keys).orderBy("is_new"))
+    return rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+
+
+def _new_pairs(rows: DataFrame) -> DataFrame:
+    """Items with their orders, where either is new. Adaptive execution splits a huge order."""
+    is_order, is_new_order = F.col(WEEK).isNotNull(), F.col("is_new").alias("is_new_order")
+    orders = rows.where(is_order).select("order_id", WEEK, "copies", is_new_order)
+    items = rows.where(~is_order).select("order_id", "product_id", "item_gmv_brl", "is_new")
+    return items.join(orders, "order_id").where("is_new or is_new_order")
 
 
 def _dated_orders(orders: DataFrame, ambiguous: DataFrame) -> DataFrame:
@@ -92,7 +119,7 @@ def _dated_orders(orders: DataFrame, ambiguous: DataFrame) -> DataFrame:
 def _weekly_sums(sold: DataFrame, products: DataFrame) -> DataFrame:
     """GMV `added` per week and category. Summing per product first leaves no hot join key."""
     added = F.sum(F.col("item_gmv_brl") * F.col("copies")).alias("added")
-    by_product = materialize(sold.groupBy(WEEK, "product_id").agg(added))
+    by_product = materialize(unpack_ids(sold.groupBy(WEEK, "product_id").agg(added)))
     return (
         by_product.join(key_filter(by_product, "product_id")(products), "product_id", "left")
         .groupBy(WEEK, category())

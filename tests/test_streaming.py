@@ -110,6 +110,21 @@ def test_copies_of_a_hot_row_are_merged_before_they_reach_the_state(spark, tmp_p
     assert [progress.numInputRows for progress in job.queries[-1].recentProgress] == [2000]
 
 
+def test_large_batches_of_weekly_demand_keep_no_rows_in_memory(
+    spark, messy_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("marketmill.streaming.weekly_demand._SMALL_BATCH_ROWS", 0, raising=False)
+    streamed, read, expected = CASES["weekly_demand"]
+    for feed in set(feeds.FEEDS) - set(streamed):
+        made_up.write_parquet(tmp_path / feeds.parquet_name(feed), feed, ROWS[feed])
+    deliver(tmp_path, streamed, range(FILES))
+    job = follow_feeds(spark, "weekly_demand", tmp_path, tmp_path / "target", Pace(2))
+    job.wait()
+    batches = [progress for query in job.queries for progress in query.recentProgress]
+    assert batches and not any(progress.stateOperators for progress in batches)
+    assert_matches_sql(read(spark, tmp_path / "target"), messy_dir, sql.statement(expected))
+
+
 @pytest.mark.parametrize(
     ("orders", "cut"), [(5, "PushedFilters: .*In"), (500, "Broadcast.*LeftSemi")]
 )
