@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
 from marketmill.concurrency import run_together
+from marketmill.functions.ids import pack_ids, unpack_ids
 from marketmill.functions.numbers import DEFAULT_USD_RATE, MONEY
 from marketmill.jobs import layout
 from marketmill.jobs.layout import (
@@ -30,7 +31,7 @@ from marketmill.operators.rows import union_all
 from marketmill.sources import feeds
 from marketmill.sources.csv import read_csv_feed
 from marketmill.sources.feeds import Feed
-from marketmill.sources.tables import read_table, write_table
+from marketmill.sources.tables import read_table, write_balanced, write_table
 
 TABLES = (*(f.staging_table for f in feeds.FEEDS), PRODUCTS, ITEMS, PAYMENTS, REVIEWS, FACT, AUDIT)
 
@@ -65,11 +66,12 @@ def load_rows(
 ) -> None:
     """Replace all of `TABLES` from raw rows; a feed that is left out counts as empty.
 
-    Each layer is built from the stored one below it, so every feed is cleaned only once.
+    Each layer is built from the stored one below it, so every feed is cleaned only once. Ids are
+    packed between the reads and the writes.
     """
     layout.Receipt.withdraw(spark, warehouse)
-    staged = _store_staging(spark, raw, warehouse)
-    fact = _store_model(staged, warehouse, usd_rate)
+    staged = {feed: pack_ids(rows) for feed, rows in _store_staging(spark, raw, warehouse).items()}
+    fact = pack_ids(_store_model(staged, warehouse, usd_rate))
     audit = write_table(quality.etl_quality_checks(staged[feeds.ORDERS], fact), warehouse, AUDIT)
     _store_first_load(audit, warehouse, layout.AUDIT_CHANGES)
     layout.Receipt(layout.FIRST_LOAD, usd_rate, is_modelled=True).write(spark, warehouse)
@@ -77,13 +79,16 @@ def load_rows(
 
 def stage_with_digest(spark: SparkSession, raw: Mapping[Feed, DataFrame], feed: Feed) -> DataFrame:
     """The cleaned rows of one feed of a delivery, if it has any, with their raw rows' digests."""
-    rows = raw[feed] if feed in raw else spark.range(0).select()
-    return cleaning.clean_values(feeds.with_digest(cleaning.dedupe_rows(rows), feed), feed)
+    distinct = cleaning.dedupe_rows(_delivered(spark, raw, feed))
+    return cleaning.clean_values(feeds.with_digest(distinct, feed), feed)
 
 
 def store_fact(fact: DataFrame, warehouse: str) -> DataFrame:
-    """Replace the stored fact, one partition per purchase month, and return it."""
-    write_table(layout.stamped_fact(fact, layout.FIRST_LOAD), warehouse, FACT, MONTH)
+    """Replace the stored fact, one partition per purchase month, and return it.
+
+    Its ids may be packed; they are stored as text.
+    """
+    _store_packed(layout.stamped_fact(fact, layout.FIRST_LOAD), warehouse, FACT, MONTH)
     return read_fact(fact.sparkSession, warehouse)
 
 
@@ -132,27 +137,47 @@ def warehouse_totals(spark: SparkSession, warehouse: str) -> DataFrame:
     return union_all(run_together(spark, (partial(totals, name) for name in TABLES)))
 
 
+def _delivered(spark: SparkSession, raw: Mapping[Feed, DataFrame], feed: Feed) -> DataFrame:
+    return raw[feed] if feed in raw else spark.range(0).select()
+
+
+def _rebalanced(rows: DataFrame, partition_by: str) -> DataFrame:
+    return unpack_ids(pack_ids(rows).hint("rebalance", partition_by))
+
+
+def _store_packed(rows: DataFrame, warehouse: str, name: str, partition_by: str) -> DataFrame:
+    return pack_ids(write_balanced(_rebalanced(rows, partition_by), warehouse, name, partition_by))
+
+
 def _store_first_load(rows: DataFrame, warehouse: str, name: str, *partition_by: str) -> DataFrame:
     marked = layout.with_load(rows, layout.FIRST_LOAD)
-    return write_table(marked, warehouse, name, LOAD, *partition_by)
+    return write_balanced(unpack_ids(marked), warehouse, name, LOAD, *partition_by)
 
 
 def _store_staging(
     spark: SparkSession, raw: Mapping[Feed, DataFrame], warehouse: str
 ) -> dict[Feed, DataFrame]:
-    cleaned = {feed: stage_with_digest(spark, raw, feed) for feed in feeds.FEEDS}
-    read_twice = (partial(materialize, cleaned[feed]) for feed in layout.ORDER_FEEDS)
-    cleaned.update(zip(layout.ORDER_FEEDS, run_together(spark, read_twice)))
+    """Store the staging tables. Digests do not compress, so they come after the last shuffle."""
+
+    def distinct_rows(feed: Feed) -> DataFrame:
+        rows = materialize(_delivered(spark, raw, feed))
+        return pack_ids(feeds.typed(cleaning.dedupe_stored_rows(rows), feed))
+
+    steps = (partial(distinct_rows, feed) for feed in layout.ORDER_FEEDS)
+    distinct = dict(zip(layout.ORDER_FEEDS, run_together(spark, steps)))
+    cleaned = {feed: cleaning.clean_values(rows, feed) for feed, rows in distinct.items()}
     first_homes = layout.first_homes(cleaned, layout.FIRST_LOAD)
-    homes = _store_first_load(first_homes, warehouse, layout.HOMES).drop(LOAD)
+    homes = pack_ids(_store_first_load(first_homes, warehouse, layout.HOMES).drop(LOAD))
 
     def store(feed: Feed) -> DataFrame:
+        name = feed.staging_table
         if feed not in layout.ORDER_FEEDS:
-            return _store_first_load(cleaned[feed], warehouse, feed.staging_table)
-        housed = join_with_nulls(cleaned[feed], homes, "order_id")
-        return _store_first_load(housed, warehouse, feed.staging_table, HOME)
+            return _store_first_load(stage_with_digest(spark, raw, feed), warehouse, name)
+        housed = _rebalanced(join_with_nulls(distinct[feed], homes, "order_id"), HOME)
+        rows = cleaning.clean_values(feeds.with_digest(housed, feed, HOME), feed)
+        return _store_first_load(rows, warehouse, name, HOME)
 
-    return dict(zip(cleaned, run_together(spark, (partial(store, feed) for feed in cleaned))))
+    return dict(zip(feeds.FEEDS, run_together(spark, (partial(store, f) for f in feeds.FEEDS))))
 
 
 def _store_model(staged: Mapping[Feed, DataFrame], warehouse: str, usd_rate: float) -> DataFrame:
@@ -160,17 +185,17 @@ def _store_model(staged: Mapping[Feed, DataFrame], warehouse: str, usd_rate: flo
 
     def store_items() -> DataFrame:
         dimension = model.dim_products(staged[feeds.PRODUCTS], staged[feeds.TRANSLATIONS])
-        products = _store_first_load(dimension, warehouse, PRODUCTS)
+        products = pack_ids(_store_first_load(dimension, warehouse, PRODUCTS))
         enriched = model.fct_order_item_enriched(staged[feeds.ITEMS], products, usd_rate, HOME)
-        return write_table(enriched, warehouse, ITEMS, HOME)
+        return _store_packed(enriched, warehouse, ITEMS, HOME)
 
     def store_payments() -> DataFrame:
         totals = model.fct_order_payment_agg(staged[feeds.PAYMENTS], usd_rate, HOME)
-        return write_table(totals, warehouse, PAYMENTS, HOME).drop(HOME)
+        return _store_packed(totals, warehouse, PAYMENTS, HOME).drop(HOME)
 
     def store_reviews() -> DataFrame:
         totals = model.fct_order_review_agg(staged[feeds.REVIEWS], HOME)
-        return write_table(totals, warehouse, REVIEWS, HOME).drop(HOME)
+        return _store_packed(totals, warehouse, REVIEWS, HOME).drop(HOME)
 
     orders, customers = staged[feeds.ORDERS], staged[feeds.CUSTOMERS]
     steps = [store_items, store_payments, store_reviews]

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.checkpoints import materialize
 from marketmill.functions.fact import UNKNOWN_CATEGORY
 from marketmill.functions.times import parse_time
 from marketmill.operators.rows import union_all
@@ -18,6 +19,7 @@ TEXT_DEFAULTS = {
     "review_comment_title": "",
     "review_comment_message": "",
 }
+_MAX_BROADCAST_HASHES = 2_000_000
 
 
 def dedupe_rows(rows: DataFrame) -> DataFrame:
@@ -29,6 +31,20 @@ def dedupe_rows(rows: DataFrame) -> DataFrame:
     return rows.select(F.struct("*").alias("row")).distinct().select("row.*")
 
 
+def dedupe_stored_rows(rows: DataFrame) -> DataFrame:
+    """`dedupe_rows` for a table that is cheaper to read three times than to shuffle once.
+
+    A row whose hash occurs once has no copy, and stays where it is. The others are compared in
+    full, as all rows are if the repeated hashes are measured to be too many to broadcast.
+    """
+    hashed = rows.select(F.struct("*").alias("row")).withColumn("hash", F.xxhash64("row"))
+    repeated = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    if repeated.count() > _MAX_BROADCAST_HASHES:
+        return dedupe_rows(rows)
+    single, alike = (hashed.join(F.broadcast(repeated), "hash", how) for how in ("anti", "semi"))
+    return single.select("row.*").union(dedupe_rows(alike.select("row.*")))
+
+
 def coerce_timestamps(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Parse the named text columns, with null for bad text; absent columns are skipped."""
     present = set(rows.columns)

@@ -209,7 +209,7 @@ def read_parquet_files(spark: SparkSession, paths: Sequence[str], feed: Feed) ->
     """The declared columns with their types, and then as text all others that any file has."""
     rows = spark.read.parquet(*map(exact_pattern, paths), mergeSchema=True)
     feed.require_columns(rows.columns, ", ".join(paths))
-    return rows.select(*_declared(rows, feed), *_undeclared(rows, feed))
+    return typed(rows, feed)
 
 
 def conformed(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -221,10 +221,19 @@ def conformed(raw: DataFrame, feed: Feed) -> DataFrame:
     return raw.select(*_declared(raw, feed), extras.alias(UNDECLARED))
 
 
-def with_digest(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Add a `DIGEST` that is equal for equal raw rows, whichever deliveries they come from."""
-    columns = [*_declared(raw, feed), *_undeclared(raw, feed)]
-    return raw.select(*columns, F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias(DIGEST))
+def typed(raw: DataFrame, feed: Feed) -> DataFrame:
+    """All declared columns with their types, and then all others as text."""
+    return raw.select(*_declared(raw, feed), *_undeclared(raw, feed))
+
+
+def with_digest(raw: DataFrame, feed: Feed, *carried: str) -> DataFrame:
+    """Add a `DIGEST` that is equal for equal raw rows, whichever deliveries they come from.
+
+    `carried` columns are no part of the raw row.
+    """
+    columns = [*_declared(raw, feed), *_undeclared(raw.drop(*carried), feed)]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias(DIGEST)
+    return raw.select(*columns, digest, *carried)
 
 
 def _declared(rows: DataFrame, feed: Feed) -> list[Column]:

@@ -48,10 +48,17 @@ def write_table(rows: DataFrame, warehouse: str, name: str, *partition_by: str)
     """Store `rows` as the table `name`, replacing an earlier one, and return the stored table.
 
     Partitioned output is rebalanced first: small partitions get one file, and hot ones are split.
-    Its schema is noted beside it, since without rows it has no file to take one from.
     """
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    replacing_writer(balanced, warehouse, name).partitionBy(*partition_by).save(**_FORMAT)
+    return write_balanced(balanced, warehouse, name, *partition_by)
+
+
+def write_balanced(rows: DataFrame, warehouse: str, name: str, *partition_by: str) -> DataFrame:
+    """`write_table` without its shuffle, for rows of which no task has many partitions.
+
+    A partitioned table's schema is noted beside it, since without rows it has no file to tell it.
+    """
+    replacing_writer(rows, warehouse, name).partitionBy(*partition_by).save(**_FORMAT)
     if partition_by:
         _note_schema(rows, warehouse, name)
     logger.info("Stored table %s in %s", name, warehouse)

@@ -1,5 +1,7 @@
 """Staging rules on a few odd rows."""
 
+import pytest
+
 from marketmill.operators import cleaning
 from marketmill.sources.feeds import ORDERS
 from tests.comparing import assert_same_rows
@@ -12,6 +14,16 @@ def test_nulls_and_numbers_compare_by_value_and_text_exactly(spark):
     assert_same_rows(cleaning.dedupe_rows(rows).collect(), kept)
 
 
+@pytest.mark.parametrize("limit", [100, 0])
+def test_stored_rows_with_equal_hashes_are_still_compared_in_full(spark, monkeypatch, limit):
+    monkeypatch.setattr(cleaning, "_MAX_BROADCAST_HASHES", limit)
+    # Hashing skips nulls, so the first two collide.
+    kept = [("a", None, 0.0), (None, "a", 0.0), (None, None, None), ("b", "", 1.0), ("", "", 2.0)]
+    repeated = [*kept, *kept[2:4], ("a", None, -0.0)]
+    rows = spark.createDataFrame(repeated, "`odd.name` string, hash string, row double")
+    assert_same_rows(cleaning.dedupe_stored_rows(rows).collect(), kept)
+
+
 def test_rows_that_become_equal_through_cleaning_both_stay(spark):
     raw = [("o1", "pending"), ("o1", "pending"), ("o1", "n/a"), ("o1", None)]
     rows = spark.createDataFrame(raw, "order_id string, order_approved_at string")
