@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
+from marketmill.concurrency import run_together
 from marketmill.functions.fact import FACT_ROWS, PERSON, gmv
+from marketmill.functions.ids import pack_ids
 from marketmill.functions.numbers import DEFAULT_USD_RATE
 from marketmill.operators import cleaning, model
 from marketmill.operators.joins import childless_keys, key_set, left_join_children, lookup
@@ -106,6 +108,13 @@ class Marketplace:
         """The order fact with all its columns."""
         return self._fact(model.order_totals(self.payment_totals(), self.review_totals()))
 
+    def packed_fact(self) -> DataFrame:
+        """The `fact` with packed ids, for storing it whole with about half the shuffled bytes.
+
+        Unlike the views, this runs jobs at once, to find the repeated rows.
+        """
+        return _PackedMarketplace(self).fact()
+
     def reviewed_sales(self) -> DataFrame:
         """The rows of the fact without the payment columns."""
         return self._fact(self.review_totals())
@@ -161,3 +170,16 @@ class Marketplace:
 
     def _itemless(self) -> DataFrame:
         return childless_keys(self.raw(feeds.ORDERS), self.raw(feeds.ITEMS), "order_id")
+
+
+class _PackedMarketplace(Marketplace):
+    """The feeds of another marketplace's fact, with packed ids."""
+
+    def __init__(self, source: Marketplace):
+        super().__init__(lambda feed: pack_ids(source.raw(feed)), source.usd_rate)
+        steps = [partial(cleaning.dedupe_stored_rows, source.raw(f)) for f in feeds.FACT_FEEDS]
+        spark = source.raw(feeds.ORDERS).sparkSession
+        self._distinct = dict(zip(feeds.FACT_FEEDS, run_together(spark, steps)))
+
+    def staged(self, feed: Feed) -> DataFrame:
+        return cleaning.clean_values(pack_ids(self._distinct[feed]), feed)

@@ -171,5 +171,5 @@ def fact_period_scan(spark: SparkSession, data_dir: str, target: str | None = No
 def _store_fact(spark: SparkSession, data_dir: str, target: str | None) -> tuple[str, str]:
     target = target or scratch_folder(spark, "reports")
     warehouse = child(target, "warehouse")
-    store_fact(Marketplace.from_folder(spark, data_dir).fact(), warehouse)
+    store_fact(Marketplace.from_folder(spark, data_dir).packed_fact(), warehouse)
     return target, warehouse

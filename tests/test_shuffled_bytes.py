@@ -7,6 +7,7 @@ import pytest
 
 from marketmill import Marketplace
 from marketmill.jobs import warehouse
+from marketmill.plans import publishing
 from marketmill.sources import feeds
 from tests import made_up
 
@@ -54,6 +55,17 @@ def bytes_per_order(spark, settings, tmp_path_factory):
     log.stop()
 
 
+@pytest.mark.parametrize(
+    ("query", "limit"),
+    [
+        (publishing.dashboard_extracts, 1600),
+    ],
+)
+def test_reports_from_the_feeds(spark, feed_dir, bytes_per_order, query, limit):
+    query(spark, feed_dir)
+    assert 0 < bytes_per_order() < limit
+
+
 def test_a_full_load(spark, feed_dir, bytes_per_order, tmp_path):
     market = Marketplace.from_folder(spark, feed_dir)
     warehouse.load_rows(spark, {feed: market.raw(feed) for feed in feeds.FACT_FEEDS}, tmp_path)
