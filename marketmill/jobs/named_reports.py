@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmill.functions.ids import pack_ids, unpack_ids
 from marketmill.jobs import business_reports as business
 from marketmill.jobs import customer_reports as customers
 from marketmill.jobs.forecast_reports import WEEKLY
@@ -24,9 +25,9 @@ _FROM_FACT: dict[Report, Callable[[DataFrame], DataFrame]] = {
     business.SELLERS: sellers.seller_performance,
     business.DELIVERY: sellers.delivery_time_vs_rating,
     business.GEOGRAPHY: geography.geographic_category_demand,
-    customers.ORDERS: cohorts.order_level,
+    customers.ORDERS: lambda fact: cohorts.order_level(pack_ids(fact)),
     customers.COHORTS: cohorts.customer_cohorts,
-    customers.RETENTION: cohorts.cohort_retention,
+    customers.RETENTION: lambda fact: cohorts.cohort_retention(pack_ids(fact)),
     customers.CHURN: churn.churn_90_plus_days,
     customers.SCORES: rfm.rfm_metrics,
     customers.SEGMENTS: lambda fact: rfm.rfm_segment_sizes(rfm.rfm_metrics(fact)),
@@ -40,4 +41,6 @@ def answer(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """All rows of one of `NAMED_REPORTS`, in its own order."""
     if name not in NAMED_REPORTS:
         raise ValueError(f"Unknown report {name!r}; choose from {list(NAMED_REPORTS)}")
-    return _FROM_FACT[NAMED_REPORTS[name]](read_fact(spark, warehouse))
+    # No report sorts by order ids, though some do by buyers and sellers.
+    fact = pack_ids(read_fact(spark, warehouse), ["order_id"])
+    return unpack_ids(_FROM_FACT[NAMED_REPORTS[name]](fact))

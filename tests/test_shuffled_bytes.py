@@ -59,6 +59,7 @@ def bytes_per_order(spark, settings, tmp_path_factory):
     ("query", "limit"),
     [
         (publishing.dashboard_extracts, 1600),
+        (publishing.warehouse_named_query, 1700),
     ],
 )
 def test_reports_from_the_feeds(spark, feed_dir, bytes_per_order, query, limit):
