@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.concurrency import run_together
+from marketmill.functions.ids import pack_ids, unpack_ids
 from marketmill.jobs.outputs import Report, save_reports
 from marketmill.jobs.warehouse import read_fact
 from marketmill.operators import churn, cohorts, rfm
@@ -46,13 +47,14 @@ def save_customer_reports(spark: SparkSession, warehouse: str, output_dir: str)
 
     Segment sizes and the summary are counted from the saved files, so they cannot disagree.
     """
-    fact = read_fact(spark, warehouse)
+    # Buyers stay text for the reports that sort by them.
+    fact = pack_ids(read_fact(spark, warehouse), ["order_id"])
 
     def save_lifecycle() -> DataFrame:
         reports = {
-            ORDERS: cohorts.order_level(fact),
+            ORDERS: unpack_ids(cohorts.order_level(pack_ids(fact))),
             COHORTS: cohorts.customer_cohorts(fact),
-            RETENTION: cohorts.cohort_retention(fact),
+            RETENTION: cohorts.cohort_retention(pack_ids(fact)),
             CHURN: churn.churn_90_plus_days(fact),
         }
         save_reports(spark, reports, output_dir)
