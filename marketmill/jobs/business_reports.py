@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from marketmill.functions.ids import pack_ids
 from marketmill.jobs.outputs import Report, save_reports
 from marketmill.jobs.warehouse import read_fact
 from marketmill.operators import geography, pricing, revenue, sellers
@@ -58,7 +59,8 @@ def save_business_reports(
     The reports are complete; `top_categories` is recorded in the summary as the number that
     charts of them should show.
     """
-    fact = read_fact(spark, warehouse)
+    # These reports only count orders, and never name one.
+    fact = pack_ids(read_fact(spark, warehouse), ["order_id"])
     scored_items = pricing.pricing_distribution_by_category(fact)
     summary = pricing.price_review_correlation(scored_items).select(
         F.lit(top_categories).alias("top_categories"), "correlation"

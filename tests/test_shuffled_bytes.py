@@ -61,6 +61,7 @@ def bytes_per_order(spark, settings, tmp_path_factory):
         (publishing.dashboard_extracts, 1600),
         (publishing.warehouse_named_query, 1700),
         (publishing.cohort_rfm_reports, 1400),
+        (publishing.business_insight_reports, 1000),
     ],
 )
 def test_reports_from_the_feeds(spark, feed_dir, bytes_per_order, query, limit):
