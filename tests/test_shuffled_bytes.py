@@ -62,6 +62,7 @@ def bytes_per_order(spark, settings, tmp_path_factory):
         (publishing.warehouse_named_query, 1700),
         (publishing.cohort_rfm_reports, 1400),
         (publishing.business_insight_reports, 1000),
+        (publishing.chart_trend_lines, 1000),
     ],
 )
 def test_reports_from_the_feeds(spark, feed_dir, bytes_per_order, query, limit):
