@@ -3,7 +3,7 @@
 Pieces of equal length are interchangeable. So Spark counts the lengths, the bins are planned on
 that histogram, which has at most one row per token of capacity, and Spark hands the n-th piece of
 each length the n-th place planned for it. The packing is that of the corpus as a whole, however it
-is partitioned.
+is partitioned. Only lengths and serial numbers are ranked; the tokens join them at the end.
 """
 
 from __future__ import annotations
@@ -34,19 +34,23 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ties are broken by a hash of the row, so reruns agree. A length that is null or not from 1 to
     `capacity` is an error. No rows give no rows.
     """
-    rows = stored(pieces.select(wrapped(pieces), F.col("length").cast("long")), "pieces")
+    rows = pieces.select(wrapped(pieces), F.col("length").cast("long")).withColumns(
+        {"tie": F.xxhash64(F.col("row").cast("string")), "serial": F.monotonically_increasing_id()}
+    )
+    rows = stored(rows, "pieces")
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(valid_length).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}")
 
     places = pieces.sparkSession.createDataFrame(_plan_places(counts, capacity))
-    numbered = with_position(rows, ["length", F.xxhash64(F.col("row").cast("string"))], "position")
+    numbered = with_position(rows.drop("row"), ["length", "tie"], "position")
     number, each = F.col("position") - F.col("first"), F.col("each")
+    placed = numbered.join(F.broadcast(places), "length").where(
+        (number >= 0) & (F.col("position") < F.col("end"))
+    )
     return unwrap(
-        numbered.join(F.broadcast(places), "length").where(
-            (number >= 0) & (F.col("position") < F.col("end"))
-        ),
+        rows.select("serial", "row").join(placed.hint("shuffle_hash"), "serial"),
         {
             "sequence_id": F.col("first_sequence") + F.call_function("div", number, each),
             "offset": F.col("first_offset") + number % each * F.col("length"),

@@ -1,6 +1,7 @@
 import os
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -95,6 +96,17 @@ def test_the_packing_does_not_depend_on_partitions(spark):
     assert bag(one, "*") == bag(other, "*")
 
 
+def test_the_ids_are_stored_only_once(spark):
+    draw = np.random.default_rng(1)
+    rows = [(1000 + n, draw.bytes(4 * (1000 + n))) for n in range(300)]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.rglob("*"))
+    packed = packing.pack(spark.createDataFrame(rows, "length long, ids binary"), 4096)
+    used = sum(path.stat().st_size for path in set(shared.rglob("*")) - earlier if path.is_file())
+    assert used < 1.3 * sum(len(ids) for _, ids in rows)
+    assert sorted((row.length, bytes(row.ids)) for row in packed.collect()) == rows
+
+
 @pytest.mark.parametrize("length", [None, 0, 65])
 def test_impossible_lengths_are_refused(spark, length):
     with pytest.raises(ValueError, match="from 1 to 64"):
