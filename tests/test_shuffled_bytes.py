@@ -7,8 +7,10 @@ import pytest
 
 from marketmill import Marketplace
 from marketmill.jobs import warehouse
+from marketmill.operators.joins import has_hot_key
 from marketmill.plans import publishing
 from marketmill.sources import feeds
+from marketmill.sources.csv import csv_name, read_csv_feed
 from tests import made_up
 
 ORDERS = 8000
@@ -74,3 +76,25 @@ def test_a_full_load(spark, feed_dir, bytes_per_order, tmp_path):
     market = Marketplace.from_folder(spark, feed_dir)
     warehouse.load_rows(spark, {feed: market.raw(feed) for feed in feeds.FACT_FEEDS}, tmp_path)
     assert 0 < bytes_per_order() < 1800
+
+
+def test_a_full_load_shuffles_nothing_just_to_write_it(spark, feed_dir, bytes_per_order, tmp_path):
+    market = Marketplace.from_folder(spark, feed_dir)
+    warehouse.load_rows(spark, {feed: market.raw(feed) for feed in feeds.FACT_FEEDS}, tmp_path)
+    assert 0 < bytes_per_order() < 1000
+
+
+def test_a_broken_csv_record_leaves_the_others_in_place(spark, bytes_per_order, tmp_path):
+    # Categories made up for the test.
+    feed, records = feeds.TRANSLATIONS, [f"{some_id(n)},{some_id(-n)}" for n in range(ORDERS)]
+    lines = [",".join(feed.declared), '"two\nlines",x', *records]
+    (tmp_path / csv_name(feed)).write_text("\n".join(lines))
+    names = dict(read_csv_feed(spark, str(tmp_path), feed).collect())
+    assert len(names) == ORDERS + 1 and names["two\nlines"] == "x"
+    assert 0 < bytes_per_order() < 5
+
+
+def test_only_a_key_with_very_many_rows_is_hot(spark):
+    even = spark.range(60_000)
+    assert not has_hot_key(even, "id") and not has_hot_key(even.limit(0), "id")
+    assert has_hot_key(even.selectExpr("least(id, 30000) as id"), "id")
