@@ -31,6 +31,12 @@ def unpack_ids(rows: DataFrame) -> DataFrame:
     return _convert(rows, ID_COLUMNS, "binary", _unpacked)
 
 
+def sort_by_texts(rows: DataFrame, first: Column | str, tie_break: str) -> DataFrame:
+    """Sort by `first` and then by the text of an id. Packed ids turn into text only afterwards."""
+    is_packed = dict(rows.dtypes)[tie_break] == "binary"
+    return unpack_ids(rows.orderBy(first, _unpacked(F.col(tie_break)) if is_packed else tie_break))
+
+
 def _convert(
     rows: DataFrame, columns: Sequence[str], kind: str, convert: Callable[[Column], Column]
 ) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.concurrency import run_together
+from marketmill.functions.fact import PERSON, is_known_purchase
 from marketmill.functions.ids import pack_ids, unpack_ids
-from marketmill.jobs.outputs import Report, save_reports
+from marketmill.jobs.outputs import Report, save_reports, shuffled_once
 from marketmill.jobs.warehouse import read_fact
 from marketmill.operators import churn, cohorts, rfm
 
@@ -47,14 +48,18 @@ def save_customer_reports(spark: SparkSession, warehouse: str, output_dir: str)
 
     Segment sizes and the summary are counted from the saved files, so they cannot disagree.
     """
-    # Buyers stay text for the reports that sort by them.
-    fact = pack_ids(read_fact(spark, warehouse), ["order_id"])
+    known = read_fact(spark, warehouse).where(is_known_purchase())
+    purchases = known.select(PERSON, "order_id", "order_purchase_timestamp", "item_gmv_brl")
+    with shuffled_once(pack_ids(purchases), PERSON) as by_buyer:
+        _save_all(spark, by_buyer, output_dir)
 
+
+def _save_all(spark: SparkSession, fact: DataFrame, output_dir: str) -> None:
     def save_lifecycle() -> DataFrame:
         reports = {
-            ORDERS: unpack_ids(cohorts.order_level(pack_ids(fact))),
+            ORDERS: unpack_ids(cohorts.order_level(fact)),
             COHORTS: cohorts.customer_cohorts(fact),
-            RETENTION: cohorts.cohort_retention(pack_ids(fact)),
+            RETENTION: cohorts.cohort_retention(fact),
             CHURN: churn.churn_90_plus_days(fact),
         }
         save_reports(spark, reports, output_dir)

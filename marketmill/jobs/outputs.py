@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.concurrency import run_together
+from marketmill.operators.joins import has_hot_key
 from marketmill.operators.rows import union_all
 from marketmill.sources.reports import read_report, save_report
 
+_ROWS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Report:
@@ -42,6 +46,25 @@ class Report:
         )
 
 
+@contextmanager
+def shuffled_once(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Stored `rows`, cached by `key`, so that the reports that group by it share one shuffle.
+
+    If one key has too many rows for a task, they stay as they are and each report combines its own.
+    """
+    if has_hot_key(rows, key, _ROWS_PER_TASK):
+        yield rows
+        return
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cached = rows.repartition(max(cores, 1 + rows.count() // _ROWS_PER_TASK), key).persist()
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def save_reports(spark: SparkSession, reports: Mapping[Report, DataFrame], folder: str) -> None:
     """Save several reports at once."""
     saves = (partial(save_report, rows, folder, report.name) for report, rows in reports.items())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketmill.checkpoints import materialize
 from marketmill.functions.fact import PERSON, is_known_purchase, purchase_date
+from marketmill.functions.ids import sort_by_texts
 from marketmill.functions.times import days_apart, month_start
 from marketmill.operators.ranking import top_k
 from marketmill.operators.rows import having_values
@@ -34,7 +35,7 @@ def churn_90_plus_days(fact: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     return (
         buyers.select(PERSON, "last_purchase_date", idle, "lifetime_orders")
         .where(F.col("days_since_last_order") >= days)
-        .orderBy(F.desc("days_since_last_order"), PERSON)
+        .transform(sort_by_texts, F.desc("days_since_last_order"), PERSON)
     )
 
 

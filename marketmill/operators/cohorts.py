@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions.fact import PERSON, gmv, is_known_purchase, purchase_date
+from marketmill.functions.ids import sort_by_texts
 from marketmill.functions.numbers import or_zero, percent, ratio, rounded_percent
 from marketmill.functions.times import days_apart, month_start, months_apart
 from marketmill.operators.ranking import median_of_counts
@@ -39,7 +40,7 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
         fact.where(is_known_purchase())
         .groupBy(PERSON)
         .agg(month_start(F.min(purchase_date())).alias("cohort_month"))
-        .orderBy("cohort_month", PERSON)
+        .transform(sort_by_texts, "cohort_month", PERSON)
     )
 
 

@@ -30,11 +30,11 @@ def lookup(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     return join_with_nulls(rows, having_values(summary, key), key, "left")
 
 
-def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether some key may have very many rows. Only counts per hash bucket are shuffled."""
+def has_hot_key(rows: DataFrame, key: str, limit: int = _HOT_KEY_ROWS) -> bool:
+    """Whether some key has about `limit` rows or more. Only counts per bucket are shuffled."""
     counts = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))).count()
     excess = F.max("count") - F.sum("count") / _KEY_BUCKETS
-    return bool(counts.agg(excess > _HOT_KEY_ROWS).first()[0])
+    return bool(counts.agg(excess > limit).first()[0])
 
 
 def childless_keys(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from marketmill.checkpoints import materialize
 from marketmill.concurrency import run_together
 from marketmill.functions.fact import PERSON, category, gmv, is_known_purchase, purchase_date
+from marketmill.functions.ids import pack_ids, sort_by_texts, unpack_ids
 from marketmill.functions.numbers import or_zero, percent, rounded_percent
 from marketmill.functions.times import days_apart
-from marketmill.operators.cleaning import dedupe_rows
 from marketmill.operators.ranking import exact_tiles, with_position
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -35,7 +35,7 @@ def segment() -> Column:
 def distinct_spending(fact: DataFrame) -> DataFrame:
     """The distinct amounts of each buyer, order and day: equal-priced units count once."""
     purchases = fact.where(is_known_purchase())
-    return dedupe_rows(purchases.select(PERSON, "order_id", purchase_date(), "item_gmv_brl"))
+    return purchases.select(PERSON, "order_id", purchase_date(), "item_gmv_brl").distinct()
 
 
 def rfm_measures(fact: DataFrame) -> tuple[DataFrame, int]:
@@ -48,7 +48,8 @@ def rfm_metrics(fact: DataFrame) -> DataFrame:
 
     Quintiles have equal sizes, so buyers with equal values are split by their id.
     """
-    return _exact_scores(distinct_spending(fact)).orderBy(F.desc("monetary"), PERSON)
+    scores = _exact_scores(distinct_spending(fact))
+    return sort_by_texts(pack_ids(scores), F.desc("monetary"), PERSON)
 
 
 def approx_rfm_scores(fact: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -175,6 +176,8 @@ def _measures(spending: DataFrame) -> tuple[DataFrame, int]:
 
 def _exact_scores(spending: DataFrame) -> DataFrame:
     buyers, buyer_count = _measures(spending)
+    # Ties go by the text of the id.
+    buyers = unpack_ids(buyers)
     return _with_scores(buyers, exact_tiles(buyers, buyer_count, MEASURES, PERSON, TILES))
 
 

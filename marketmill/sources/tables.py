@@ -13,8 +13,14 @@ from marketmill.sources import files
 
 logger = logging.getLogger(__name__)
 
-# Most bytes are hexadecimal ids, which zstd halves and snappy leaves as they are.
-_FORMAT = {"format": "parquet", "compression": "zstd"}
+# Most bytes are hexadecimal ids, which zstd halves and snappy leaves as they are. They repeat too
+# rarely for a dictionary, and the fastest level suits them best.
+_FORMAT = {
+    "format": "parquet",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 _SUCCESS = "_SUCCESS"
 _REPLACING = "_replacing"
 _SCHEMA = "_schema"

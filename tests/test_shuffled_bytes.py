@@ -7,6 +7,7 @@ import pytest
 
 from marketmill import Marketplace
 from marketmill.jobs import warehouse
+from marketmill.jobs.customer_reports import save_customer_reports
 from marketmill.operators.joins import has_hot_key
 from marketmill.plans import publishing
 from marketmill.sources import feeds
@@ -98,3 +99,15 @@ def test_only_a_key_with_very_many_rows_is_hot(spark):
     even = spark.range(60_000)
     assert not has_hot_key(even, "id") and not has_hot_key(even.limit(0), "id")
     assert has_hot_key(even.selectExpr("least(id, 30000) as id"), "id")
+
+
+@pytest.fixture(scope="module")
+def stored_fact(spark, feed_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    warehouse.store_fact(Marketplace.from_folder(spark, feed_dir).fact(), folder)
+    return folder
+
+
+def test_customer_reports_sort_packed_buyers(spark, stored_fact, bytes_per_order, tmp_path):
+    save_customer_reports(spark, stored_fact, str(tmp_path))
+    assert 0 < bytes_per_order() < 260
