@@ -8,6 +8,7 @@ import pytest
 from marketmill import Marketplace
 from marketmill.jobs import warehouse
 from marketmill.jobs.customer_reports import save_customer_reports
+from marketmill.jobs.merge import merge_rows
 from marketmill.operators.joins import has_hot_key
 from marketmill.plans import publishing
 from marketmill.sources import feeds
@@ -111,3 +112,13 @@ def stored_fact(spark, feed_dir, tmp_path_factory):
 def test_customer_reports_sort_packed_buyers(spark, stored_fact, bytes_per_order, tmp_path):
     save_customer_reports(spark, stored_fact, str(tmp_path))
     assert 0 < bytes_per_order() < 260
+
+
+def test_a_merge_restates_orders_with_packed_ids(spark, feed_dir, bytes_per_order, tmp_path):
+    market = Marketplace.from_folder(spark, feed_dir)
+    first = {feed: market.raw(feed) for feed in feeds.FACT_FEEDS}
+    late = {feeds.REVIEWS: first.pop(feeds.REVIEWS)}
+    warehouse.load_rows(spark, first, tmp_path)
+    loaded = bytes_per_order()
+    merge_rows(spark, late, tmp_path)
+    assert 0 < bytes_per_order() - loaded < 1800
