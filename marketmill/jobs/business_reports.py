@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.functions.ids import pack_ids
-from marketmill.jobs.outputs import Report, save_reports
+from marketmill.jobs.outputs import Report, save_reports, shuffled_once
 from marketmill.jobs.warehouse import read_fact
 from marketmill.operators import geography, pricing, revenue, sellers
 
@@ -49,6 +49,20 @@ GEOGRAPHY = Report(
 )
 SUMMARY = Report("summary", "top_categories bigint, correlation double", "correlation")
 REPORTS = (MONTHLY_GMV, CATEGORY_TOTALS, FUNNEL, PRICING, SELLERS, DELIVERY, GEOGRAPHY, SUMMARY)
+# What the reports that count distinct orders read.
+_ORDER_COUNT_COLUMNS = (
+    "order_id",
+    "order_status",
+    "order_approved_at",
+    "customer_state",
+    "customer_city",
+    "seller_id",
+    "product_category_name_english",
+    "item_gmv_brl",
+    "item_gmv_usd",
+    "delivery_days",
+    "avg_review_score",
+)
 
 
 def save_business_reports(
@@ -59,20 +73,21 @@ def save_business_reports(
     The reports are complete; `top_categories` is recorded in the summary as the number that
     charts of them should show.
     """
-    # These reports only count orders, and never name one.
-    fact = pack_ids(read_fact(spark, warehouse), ["order_id"])
+    # These reports only count orders, and the scorecards unpack their sellers.
+    fact = pack_ids(read_fact(spark, warehouse), ["order_id", "seller_id"])
     scored_items = pricing.pricing_distribution_by_category(fact)
     summary = pricing.price_review_correlation(scored_items).select(
         F.lit(top_categories).alias("top_categories"), "correlation"
     )
-    reports = {
-        MONTHLY_GMV: revenue.category_gmv_by_month(fact),
-        CATEGORY_TOTALS: revenue.top_categories_total_gmv(fact),
-        FUNNEL: revenue.conversion_funnel_by_category(fact),
-        PRICING: scored_items,
-        SELLERS: sellers.seller_performance(fact),
-        DELIVERY: sellers.delivery_time_vs_rating(fact),
-        GEOGRAPHY: geography.geographic_category_demand(fact),
-        SUMMARY: summary,
-    }
-    save_reports(spark, reports, output_dir)
+    with shuffled_once(fact.select(*_ORDER_COUNT_COLUMNS), "order_id") as by_order:
+        reports = {
+            MONTHLY_GMV: revenue.category_gmv_by_month(fact),
+            CATEGORY_TOTALS: revenue.top_categories_total_gmv(by_order),
+            FUNNEL: revenue.conversion_funnel_by_category(by_order),
+            PRICING: scored_items,
+            SELLERS: sellers.seller_performance(by_order),
+            DELIVERY: sellers.delivery_time_vs_rating(by_order),
+            GEOGRAPHY: geography.geographic_category_demand(by_order),
+            SUMMARY: summary,
+        }
+        save_reports(spark, reports, output_dir)

@@ -20,7 +20,6 @@ from marketmill.functions.numbers import (
     sum_to_the_cent,
 )
 from marketmill.functions.times import month_label, month_start
-from marketmill.operators.cleaning import dedupe_rows
 from marketmill.operators.ranking import top_k
 
 
@@ -83,7 +82,8 @@ def conversion_funnel_by_category(fact: DataFrame, min_orders: int = 50) -> Data
     is_approved = F.col("order_approved_at").isNotNull().alias("is_approved")
     orders = F.col("orders")
     return (
-        dedupe_rows(fact.select("order_id", category(), "order_status", is_approved))
+        fact.select("order_id", category(), "order_status", is_approved)
+        .distinct()
         .groupBy("category")
         .agg(
             F.count("*").alias("orders"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions.fact import gmv, purchase_date
+from marketmill.functions.ids import sort_by_texts
 from marketmill.functions.numbers import ratio, rounded_mean
 from marketmill.functions.regression import trend_line
 from marketmill.operators.ranking import top_k
@@ -24,7 +25,7 @@ def seller_performance(fact: DataFrame, min_orders: int = 20) -> DataFrame:
             rounded_mean(F.col("avg_review_score")).alias("avg_review_score"),
         )
         .where(F.col("seller_orders") >= min_orders)
-        .orderBy(F.desc("seller_gmv_brl"), "seller_id")
+        .transform(sort_by_texts, F.desc("seller_gmv_brl"), "seller_id")
     )
 
 

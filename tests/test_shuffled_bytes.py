@@ -7,6 +7,7 @@ import pytest
 
 from marketmill import Marketplace
 from marketmill.jobs import warehouse
+from marketmill.jobs.business_reports import save_business_reports
 from marketmill.jobs.customer_reports import save_customer_reports
 from marketmill.jobs.merge import merge_rows
 from marketmill.operators.joins import has_hot_key
@@ -122,3 +123,8 @@ def test_a_merge_restates_orders_with_packed_ids(spark, feed_dir, bytes_per_orde
     loaded = bytes_per_order()
     merge_rows(spark, late, tmp_path)
     assert 0 < bytes_per_order() - loaded < 1800
+
+
+def test_business_reports_group_packed_sellers(spark, stored_fact, bytes_per_order, tmp_path):
+    save_business_reports(spark, stored_fact, str(tmp_path))
+    assert 0 < bytes_per_order() < 100
