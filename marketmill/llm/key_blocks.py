@@ -17,26 +17,33 @@ from marketmill.llm.batches import run_starts
 SCHEMA = "shard long, block binary"
 # The number of keys, of rows, of values per row, and of bytes per value.
 _HEADER = "<IIBB"
-_KEY_BYTES = 8
+# The lower half of a distance is noise and stays as it is. The upper is compressed byte by byte.
+_HALF_BYTES = 4
 
 
 def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
     """One block. If `keys` is empty, its rows are told apart by their order alone."""
-    gaps = np.diff(keys, prepend=np.uint64(0))
-    narrow = values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
-    plain = gaps.view(np.uint8).reshape(-1, _KEY_BYTES).T.tobytes() + narrow.tobytes()
-    header = struct.pack(_HEADER, len(keys), *values.shape, narrow.itemsize)
-    return header + pa.compress(plain, "zstd", asbytes=True)
-
-
-def unpack(block: bytes) -> tuple[np.ndarray, np.ndarray]:
+    gaps = keys.copy()
+    gaps[1:] -= keys[:-1]
+    kind, half = np.min_scalar_type(values.max(initial=0)), len(keys) * _HALF_BYTES
+    plain = np.empty(half + values.size * kind.itemsize, np.uint8)
+    upper = gaps.view(np.uint8).reshape(-1, 2 * _HALF_BYTES).T[_HALF_BYTES:]
+    plain[:half].reshape(upper.shape)[:] = upper
+    plain[half:].view(kind).reshape(values.shape)[:] = values
+    header = struct.pack(_HEADER, len(keys), *values.shape, kind.itemsize)
+    return b"".join([header, gaps.astype(np.uint32), pa.compress(plain, "zstd")])
+
+
+def unpack(block: bytes | pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
     """The keys and values of a block; the values have the narrowest type that holds them."""
     count, rows, width, item = struct.unpack_from(_HEADER, block)
-    size = count * _KEY_BYTES + rows * width * item
-    plain = pa.decompress(block[struct.calcsize(_HEADER) :], size, "zstd")
-    gaps = np.frombuffer(plain, np.uint8, count * _KEY_BYTES).reshape(_KEY_BYTES, count).T.ravel()
-    values = np.frombuffer(plain, f"u{item}", rows * width, count * _KEY_BYTES)
-    return np.cumsum(gaps.view(np.uint64)), values.reshape(rows, width)
+    body, half = memoryview(block)[struct.calcsize(_HEADER) :], count * _HALF_BYTES
+    plain = np.frombuffer(pa.decompress(body[half:], half + rows * width * item, "zstd"), np.uint8)
+    gaps = np.frombuffer(body, np.uint32, count).astype(np.uint64)
+    for place, upper in enumerate(plain[:half].reshape(_HALF_BYTES, count), _HALF_BYTES):
+        if upper.any():
+            gaps.view(np.uint8)[place :: 2 * _HALF_BYTES] = upper
+    return np.cumsum(gaps, out=gaps), plain[half:].view(f"u{item}").reshape(rows, width)
 
 
 def deal(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
@@ -49,16 +56,47 @@ def deal(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
 
 def gather(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The keys and values of one or more blocks, end to end."""
-    keys, values = zip(*map(unpack, rows["block"].to_pylist()))
-    return np.concatenate(keys), np.concatenate(values)
+    blocks = [unpack(block.as_buffer()) for block in rows["block"]]
+    return blocks[0] if len(blocks) == 1 else tuple(map(np.concatenate, zip(*blocks)))
+
+
+def in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that sort the keys, and the sorted keys.
+
+    Sorting is several times faster than `argsort`, so each position rides in its key's lowest bits.
+    The rare keys that differ only there are put right afterwards.
+    """
+    lowest = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = keys & ~lowest
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= lowest
+    order = tagged.view(np.int64)
+    ordered = keys.take(order)
+    for prefix in np.unique(ordered[1:][ordered[1:] < ordered[:-1]] & ~lowest):
+        alike = slice(ordered.searchsorted(prefix), ordered.searchsorted(prefix | lowest, "right"))
+        order[alike] = order[alike][ordered[alike].argsort()]
+        ordered[alike].sort()
+    return order, ordered
+
+
+def ranks(keys: np.ndarray) -> np.ndarray:
+    """For each key, the number of distinct smaller ones."""
+    order, ordered = in_order(keys)
+    places = np.zeros(len(keys), np.int64)
+    places[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return places
 
 
 def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key in order: one of its positions, and the sum of its values."""
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
-    so_far = np.zeros((len(keys) + 1, *values.shape[1:]), np.min_scalar_type(values.sum()))
-    so_far[1:] = values.take(order, axis=0)
-    np.cumsum(so_far, axis=0, dtype=so_far.dtype, out=so_far)
-    so_far = so_far.take(np.append(firsts, len(keys)), axis=0)
-    return order[firsts], np.diff(so_far, axis=0)
+    order, ordered = in_order(keys)
+    at = order[run_starts(ordered)]
+    sums = values.take(at, axis=0).astype(np.min_scalar_type(values.sum()), copy=False)
+    # Most keys come once, so only the others have anything to add.
+    repeats = np.flatnonzero(ordered[1:] == ordered[:-1])
+    owners = repeats - np.arange(len(repeats))
+    firsts = run_starts(owners)
+    others = values.take(order[repeats + 1], axis=0)
+    sums[owners[firsts]] += np.add.reduceat(others, firsts, dtype=sums.dtype)
+    return at, sums

@@ -28,6 +28,7 @@ _MAX_SCORING_WAVES = 8
 _SYMBOLS_PER_WAVE = 2**21
 _TEXT_BYTES_PER_WAVE = 2**25
 _TEXT_BYTES_PER_TASK = 2**24
+_SYMBOLS_PER_TASK = 2**22
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,9 @@ def train(docs: DataFrame, order: int = 3, folder: str | None = None) -> Languag
             n_symbols = pages.agg(F.sum("n_symbols")).first()[0] or 0
             waves = min(1 + n_symbols // _SYMBOLS_PER_WAVE, _MAX_TRAINING_WAVES)
             shards = ngram_pages.shards_for(order * n_symbols)
+            # Every wave reads all pages, and every Python task has a fixed cost.
+            cores = spark.sparkContext.defaultParallelism
+            pages = pages.coalesce(max(n_symbols // _SYMBOLS_PER_TASK, 2 * cores))
             count = partial(ngram_pages.page_entries, pages, order, order * n_symbols, waves=waves)
             parts = bucketed(map(count, range(waves)), by_wave, "shard", shards)
         whole = ngram_pages.merged(parts, shards)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from string import ascii_letters, digits
 
 import numpy as np
@@ -141,10 +142,15 @@ def _hashes(strings: pa.Array) -> np.ndarray:
 
 def _extend(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Each key scrambled, one to one, plus a hash. The sums are as even as the hashes are."""
+    mixed = _scrambled(keys)
+    mixed += hashes
+    return mixed
+
+
+def _scrambled(keys: np.ndarray) -> np.ndarray:
     mixed = keys >> 32
     mixed ^= keys
     mixed *= _ODD_FACTOR
-    mixed += hashes
     return mixed
 
 
@@ -162,7 +168,9 @@ class _Page:
 
     def __init__(self, row: pa.StructScalar):
         self.row = row
-        self.langs = _hashes(row["langs"].values)
+        langs = row["langs"].values.dictionary_encode()
+        self.langs = _hashes(langs.dictionary)[langs.indices.to_numpy()]
+        self.seeds = _scrambled(self.langs)
         self.hashes = np.frombuffer(row["hashes"].as_py(), np.uint64)
         self.shapes = _inflate(row["shapes"], len(self.hashes), np.uint64)
         self.symbols = _inflate(row["symbols"], row["n_symbols"].as_py(), np.int32)
@@ -176,7 +184,8 @@ class _Page:
 
     def before(self, per_symbol: np.ndarray) -> np.ndarray:
         """At each symbol, the value of the one before."""
-        shifted = np.roll(per_symbol, 1)
+        shifted = np.empty_like(per_symbol)
+        shifted[1:] = per_symbol[:-1]
         shifted[self.starts] = per_symbol[self.starts]
         return shifted
 
@@ -184,17 +193,17 @@ class _Page:
         """For each symbol, the keys of its last 0 to `order` symbols."""
         keys, hashes = self.spread(self.langs), self.hashes.take(self.symbols)
         yield keys
-        for _ in range(order):
-            keys = _extend(self.before(keys), hashes)
+        for length in range(1, order + 1):
+            keys = self.before(_scrambled(keys)) if length > 1 else self.spread(self.seeds)
+            keys += hashes
             yield keys
 
     def questions(self, order: int) -> Iterator[np.ndarray]:
         """For each text, the keys of its censuses and language; then of each shape and n-gram."""
         yield from (_census(self.langs, length) for length in range(1, order + 1))
         yield self.langs
-        levels = self.levels(order)
-        yield _extend(next(levels), self.shapes.take(self.symbols))
-        yield from levels
+        yield self.spread(self.seeds) + self.shapes.take(self.symbols)
+        yield from islice(self.levels(order), 1, None)
 
 
 def _census(langs: np.ndarray, length: int) -> np.ndarray:
@@ -213,48 +222,51 @@ def _list_grams(
     batches: Iterator[pa.RecordBatch], order: int, shards: int, wave: int, waves: int
 ) -> Iterator[pa.RecordBatch]:
     for page in _unpack(batches):
-        found = np.concatenate(list(_sightings(page, order, wave, waves)))
-        grams, facts = _distinct(found[:, 0], found[:, 1:])
-        by_key = np.argsort(grams)
-        yield from key_blocks.deal(grams[by_key], facts.take(by_key, axis=0), shards).to_batches()
+        grams, *facts, frequencies = map(np.concatenate, zip(*_sightings(page, order, wave, waves)))
+        at, frequencies = key_blocks.sum_by(_extend(grams, facts[0]), frequencies)
+        by_key, grams = key_blocks.in_order(grams[at])
+        at = at[by_key]
+        rows = np.column_stack([*(fact[at] for fact in facts), frequencies[by_key]])
+        yield from key_blocks.deal(grams, rows, shards).to_batches()
 
 
-def _sightings(page: _Page, order: int, wave: int, waves: int) -> Iterator[np.ndarray]:
-    """Rows of an n-gram's key, a variant of it, its context, its census and a frequency.
+def _sightings(page: _Page, order: int, wave: int, waves: int) -> Iterator[list[np.ndarray]]:
+    """Columns of an n-gram's key, a variant of it, its context, its census and a frequency.
 
     The longest n-grams count by their frequency, as do those that begin at the start of a text.
     Others count by their variants, the n-grams with one more symbol in front. The variants of a
     shape are its words; it has neither context nor census. What does not apply is zero.
     """
-    keys = list(page.levels(order))
+    keys = list(page.levels(max(order - 1, 1)))
+
+    def keys_at(at: np.ndarray, length: int) -> np.ndarray:
+        if length < len(keys):
+            return keys[length][at]
+        return _extend(keys[-1][at - 1], page.hashes[page.symbols[at]])
+
     for length in range(1, order + 1):
         # All words share the empty context, so they go by their own keys.
         is_due = (keys[max(length - 1, 1)].astype(np.uint8) * np.uint16(waves)) >> 8 == wave
         at = np.flatnonzero((page.before(is_due) if length > 1 else is_due) & page.is_predicted)
-        langs, grams, contexts = keys[0][at], keys[length][at], keys[length - 1][at - 1]
+        langs, grams, contexts = keys[0][at], keys_at(at, length), keys[length - 1][at - 1]
         by_frequency = np.full(len(at), length == order)
         for back in range(1, length):
             by_frequency |= ~page.is_predicted.take(at - back, mode="clip")
-        variants = np.where(by_frequency, 0, keys[min(length + 1, order)][at])
-        yield np.column_stack([grams, variants, contexts, _census(langs, length), by_frequency])
+        variants = np.where(by_frequency, 0, keys_at(at, length + 1) if length < order else grams)
+        yield [grams, variants, contexts, _census(langs, length), by_frequency]
         if length == 1:
-            symbols = page.symbols[at]
-            shapes, blank = _extend(langs, page.shapes[symbols]), np.zeros((len(at), 3), np.uint64)
-            yield np.column_stack([shapes, grams, blank])[symbols != _MARKS.index(END)]
-
-
-def _distinct(grams: np.ndarray, facts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One sighting per n-gram and variant, with the frequencies added up."""
-    at, frequencies = key_blocks.sum_by(_extend(grams, facts[:, 0]), facts[:, -1])
-    facts = facts.take(at, axis=0).astype(np.uint64, copy=False)
-    facts[:, -1] = frequencies
-    return grams[at], facts
+            is_word = page.symbols[at] != _MARKS.index(END)
+            shapes = _extend(langs, page.shapes[page.symbols[at]])[is_word]
+            blank = np.zeros_like(shapes)
+            yield [shapes, grams[is_word], blank, blank, blank.astype(bool)]
 
 
 def _count(sightings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The counts of one shard's n-grams, and what they add to their contexts and censuses."""
-    grams, facts = _distinct(*key_blocks.gather(sightings))
-    at, counts = key_blocks.sum_by(grams, np.maximum(facts[:, -1], 1))
+    grams, facts = key_blocks.gather(sightings)
+    distinct, frequencies = key_blocks.sum_by(_extend(grams, facts[:, 0]), facts[:, -1].copy())
+    at, counts = key_blocks.sum_by(grams[distinct], np.maximum(frequencies, 1))
+    at = distinct[at]
     own = np.pad(counts[:, None], ((0, 0), (0, len(VALUES) - 1)))
     has_context = facts[at, 2] != 0
     _, contexts, census, _ = facts.take(at[has_context], axis=0).T
@@ -274,8 +286,8 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
     for page in _unpack(batches):
-        distinct = [keys[run_starts(keys)] for keys in map(np.sort, page.questions(order))]
-        keys = np.sort(np.concatenate(distinct))
+        keys = np.concatenate(list(page.questions(order)))
+        keys.sort()
         keys = keys[run_starts(keys)]
         blocks = key_blocks.deal(keys, np.empty((len(keys), 0), np.uint8), shards)
         numbers = pa.repeat(page.row["page"], len(blocks))
@@ -289,28 +301,34 @@ def _answer(entries: pa.Table, requests: pa.Table) -> pa.Table:
         keys, values = key_blocks.gather(entries)
     values = np.pad(values, ((0, 1), (0, 0)))
 
-    def answer(block: bytes) -> bytes:
-        wanted, _ = key_blocks.unpack(block)
+    def answer(block: pa.BinaryScalar) -> bytes:
+        wanted, _ = key_blocks.unpack(block.as_buffer())
         at = np.searchsorted(keys, wanted)
         at[keys.take(at, mode="clip") != wanted] = len(keys)
         return key_blocks.pack(wanted[:0], values.take(at, axis=0))
 
-    blocks = pa.array(map(answer, requests["block"].to_pylist()), pa.binary())
+    blocks = pa.array(map(answer, requests["block"]), pa.binary())
     return requests.drop_columns("block").append_column("block", blocks)
 
 
 def _values(page: _Page, answers: pa.Table, order: int) -> Iterator[np.ndarray]:
-    """The model's values for each of the page's `questions`, a row per key."""
+    """The model's values for each of the page's `questions`, a row per key.
+
+    Shapes and the longest n-grams are never continued, so they get only their count.
+    """
     questions = list(page.questions(order))
     # Up to single words, keys repeat so often that it pays to merge them before sorting.
     n_short = len(questions) - (order - 1)
     short = [pa.array(keys).dictionary_encode() for keys in questions[:n_short]]
     questions[:n_short] = (keys.dictionary.to_numpy() for keys in short)
-    _, places = np.unique(np.concatenate(questions), return_inverse=True)
-    _, values = key_blocks.gather(answers.sort_by("shard"))
+    places = key_blocks.ranks(np.concatenate(questions))
+    columns = np.ascontiguousarray(key_blocks.gather(answers.sort_by("shard"))[1].T)
     for number, at in enumerate(np.split(places, np.cumsum(list(map(len, questions[:-1]))))):
-        found = values.take(at, axis=0)
-        yield found.take(short[number].indices.to_numpy(), axis=0) if number < n_short else found
+        is_final = number in (n_short - 2, len(questions) - 1)
+        found = (columns[:1] if is_final else columns).take(at, axis=1)
+        if number < n_short:
+            found = found.take(short[number].indices.to_numpy(), axis=1)
+        yield found.T
 
 
 def _discounts(census: np.ndarray) -> np.ndarray:
